@@ -7,13 +7,13 @@ import re
 from collections.abc import Callable
 from pathlib import Path
 
-_INCLUDE = re.compile(r"\$\{(\w+)\}")
+_INCLUDE = re.compile(r"\$\{([\w./]+)\}")
 
 
 def _expanded(file: Path) -> str:
-    """A file's text, with `${name}` standing for the text of `name.sql` in the same folder."""
+    """A file's text, with `${name}` standing for the text of `name.sql` relative to it."""
     text = file.read_text(encoding="utf-8")
-    return _INCLUDE.sub(lambda match: _expanded(file.with_stem(match[1])), text)
+    return _INCLUDE.sub(lambda match: _expanded(file.parent / f"{match[1]}.sql"), text)
 
 
 def statement_for(query: Callable) -> str | None:
