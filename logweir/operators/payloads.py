@@ -53,7 +53,7 @@ def decode(records: DataFrame) -> DataFrame:
     values = {name: _READERS[name](strict_json.member("members", name)) for name in EVENT_COLUMNS}
     typed = derive(records, members=strict_json.only_object("payload")).transform(derive, **values)
     typed = derive(typed, timestamp=from_rfc3339("timestamp"))
-    malformed = " OR ".join(f"{name} IS NULL" for name in EVENT_COLUMNS)
+    malformed = " OR ".join(f"{name} IS NULL" for name in ("members", *EVENT_COLUMNS))
     event = {name: name for name in EVENT_COLUMNS}
     event.update(timestamp=whole_millis("timestamp"), log_level="level")
     decoded = derive_once(

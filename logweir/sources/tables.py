@@ -170,11 +170,16 @@ class Table:
 
         The key must determine the partition.
         """
+        newest = F.expr(f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY age) = 1")
 
         def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return stored.join(new, list(key), "left_anti").unionByName(new.where(keep))
+            both = stored.selectExpr("*", "1 AS age").unionByName(new.selectExpr("*", "0 AS age"))
+            return both.withColumn("is_newest", newest).where(f"is_newest AND ({keep})")
 
-        self.merge(changes, combine)
+        if self.is_empty():
+            self.append(changes.where(keep))
+        else:
+            self.merge(changes, combine)
 
     def touched(self, rows: DataFrame) -> list[str]:
         """The partition values that occur in the rows, as text."""

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import time
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -83,7 +83,7 @@ class _Flusher:
                     self._log(decoded, failure, attempt, written=False)
                     raise
             attempt += 1
-            time.sleep(self.retry.pause_seconds)
+            sleep(self.retry.pause_seconds)
 
     def _log(self, decoded: DataFrame, batch: Batch, attempts: int, written: bool) -> None:
         if self.flush_log:
