@@ -1,117 +1,174 @@
 """Strictly typed reading of JSON objects, inside the JVM.
 
-`from_json` with a struct schema turns 5 into '5' and misses a member whose name is in another
-case. Here an object is first read as a map of lower-cased names to variants, which remember the
-JSON type. Each `as_*` reader then gives a member's value, the zero value when the member is
-missing or null, and SQL null when it has the wrong type or is out of range.
+`from_json` alone is too lenient: it turns 5 into '5', misses a member whose name is in another
+case, and ignores text after the object. So it is trusted only with texts that a pattern shows to
+be usual: known members, exact names, right types. That is nearly all traffic.
+
+Any other text is read member by member, as a map from lower-cased names to texts. To keep the
+JSON types apart, a space is first put after every quote. Behind a string that is white space; at
+the start of one it is a mark that no number, literal, array or object begins with.
+
+Either way, unknown members are ignored and the last of a repeated name wins.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+
 from logweir.functions.text import let, quote
 
 MAX_UINT16 = 2**16 - 1
-MAX_INT64 = 2**63 - 1
 MAX_UINT64 = 2**64 - 1
 
-_MEMBERS = "map<string,variant>"
+_TEXTS = "map<string,string>"
 _STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _STARTS_WITH_NULL = r"^[ \t\r\n]*null"
 
+_UNESCAPED = r'(?>[^"\\\x00-\x1f]*)'
+_STRING = rf'"{_UNESCAPED}(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{{4}}){_UNESCAPED})*+"'
 
-def _any_case(members: str) -> str:
-    return f"transform_keys({members}, (name, value) -> lower(name))"
 
+@dataclass(frozen=True)
+class JsonType:
+    """What a member may hold.
 
-def _is_unset(value: str) -> str:
-    return f"({value} IS NULL OR is_variant_null({value}))"
+    `usual` is a pattern for spellings that are surely valid. `read` takes a member's marked text
+    and gives its value, or null if it has the wrong type or is out of range.
+    """
 
+    sql_type: str
+    zero: str
+    usual: str
+    read: Callable[[str], str]
 
-def first_object(text: str) -> str:
-    """The members of the JSON object that the text starts with; what follows is ignored.
+    def or_zero(self, value: str) -> str:
+        """A member of a decoded object, or the zero value if it was missing or null."""
+        # `from_json` leaves repeated keys in a map, and `map_concat` keeps the last of them.
+        settled = f"map_concat({value})" if self.sql_type == _TEXTS else value
+        return f"coalesce({settled}, {self.zero})"
 
-    JSON null counts as an object without members. Anything else gives SQL null.
-    """
-    members = _any_case(f"from_json({text}, '{_MEMBERS}', {_STANDARD_JSON})")
-    return f"coalesce({members}, if({text} RLIKE {quote(_STARTS_WITH_NULL)}, map(), NULL))"
 
+def _digits(at_most: int) -> str:
+    return f"(?:0|[1-9][0-9]{{0,{at_most - 1}}}+)"
 
-def only_object(text: str) -> str:
-    """Like `first_object`, but nothing except white space may follow the object.
 
-    `from_json` stops after one value, so the text is read as the first element of an array. The
-    second element is a marker with the text's own hash, which the text cannot forge.
-    """
-    marker = f"string(xxhash64({text}))"
-    wrapped = f"""concat('[', {text}, ',{{"', {marker}, '":0}}]')"""
-    return let(
-        "elements",
-        f"from_json({wrapped}, 'array<{_MEMBERS}>', {_STANDARD_JSON})",
-        f"""CASE WHEN size(elements) = 2 AND map_contains_key(elements[1], {marker})
-            THEN coalesce({_any_case("elements[0]")}, map()) END""",
-    )
+def _braces(member: str) -> str:
+    return rf'\{{(?:{member}(?:, ?(?=")|(?=\}})))*+\}}'
 
 
-def member(members: str, name: str) -> str:
-    """The last member with a name, in any case."""
-    return f"{members}[{quote(name.lower())}]"
+def _read_text(text: str) -> str:
+    return f"if(startswith({text}, ' '), substr({text}, 2), NULL)"
 
 
-def inner_object(members: str, name: str, text: str) -> str:
-    """The members of the object that is member `name` of the object read from `text`.
+def _number_reader(sql_type: str, condition: str) -> Callable[[str], str]:
+    """Reads the numbers that meet a condition on their value `{n}` and their `{text}`."""
 
-    A variant sorts its members. Where two names differ only in case, the inner object is
-    therefore read again from the text, to see which of them came last.
-    """
-    value = member(members, name)
-    as_sent = member(_any_case(f"from_json({text}, 'map<string,string>')"), name)
-    folded = let(
-        "folded",
-        _any_case("inner_members"),
-        f"if(size(folded) < size(inner_members), {first_object(as_sent)}, folded)",
-    )
-    read = let("inner_members", f"try_cast({value} AS {_MEMBERS})", folded)
-    return f"if({_is_unset(value)}, map(), {read})"
+    def read(text: str) -> str:
+        number = f"try_cast({text} AS {sql_type})"
+        is_valid = condition.format(n=number, text=text)
+        return f"if(NOT startswith({text}, ' ') AND {is_valid}, {number}, NULL)"
+
+    return read
+
+
+def _unsigned(sql_type: str, greatest: int, usual: str) -> JsonType:
+    in_range = f"btrim({{text}}, '0123456789') = '' AND {{n}} <= {greatest}"
+    return JsonType(sql_type, f"cast(0 AS {sql_type})", usual, _number_reader(sql_type, in_range))
+
+
+def _members(text: str) -> str:
+    return f"if(startswith({text}, '{{'), from_json({text}, '{_TEXTS}'), NULL)"
 
 
-def as_text(value: str, default: str = "") -> str:
-    """A JSON string."""
-    return f"""CASE WHEN {_is_unset(value)} THEN {quote(default)}
-        WHEN schema_of_variant({value}) = 'STRING' THEN string({value}) END"""
+def _read_text_map(text: str) -> str:
+    entry = f"struct(substr(e.key, 2), if(e.value IS NULL, '', {_read_text('e.value')}) AS text)"
+    checked = "if(exists(entries, e -> e.text IS NULL), NULL, map_from_entries(entries))"
+    return let("entries", f"transform(map_entries({_members(text)}), e -> {entry})", checked)
 
 
-def as_int64(value: str) -> str:
-    """A signed 64-bit integer, written without a fraction or an exponent."""
-    return f"""CASE WHEN {_is_unset(value)} THEN 0L
-        WHEN schema_of_variant({value}) = 'BIGINT' THEN bigint({value}) END"""
+TEXT = JsonType("string", "''", _STRING, _read_text)
+TEXT_MAP = JsonType(_TEXTS, "map()", _braces(f"{_STRING}: ?{_STRING}"), _read_text_map)
+# Integers have no fraction and no exponent.
+UINT16 = _unsigned("int", MAX_UINT16, _digits(4))
+UINT64 = _unsigned("decimal(20,0)", MAX_UINT64, f"(?:1[0-7][0-9]{{18}}|{_digits(19)})")
+INT64 = JsonType("bigint", "0L", f"-?{_digits(18)}", _number_reader("bigint", "true"))
+NUMBER = JsonType(
+    "double",
+    "0D",
+    rf"-?{_digits(18)}(?:\.[0-9]{{1,30}}+)?",
+    _number_reader("double", "abs({n}) < double('Infinity')"),
+)
 
 
-def as_uint16(value: str) -> str:
-    """An integer from 0 to 65535."""
-    return let("n", as_int64(value), f"if(n BETWEEN 0 AND {MAX_UINT16}, int(n), NULL)")
+def _read_fields(members: str, fields: Mapping[str, JsonType]) -> str:
+    """A struct from a map of marked members, or null if the map is null or any field is wrong."""
 
+    def field(name: str, kind: JsonType) -> str:
+        text = f"members[' {name.lower()}']"
+        return f"'{name}', if({text} IS NULL, {kind.zero}, {kind.read(text)})"
 
-def as_uint64(value: str) -> str:
-    """An integer from 0 to 2^64-1. A variant holds those beyond a bigint as decimals."""
-    number = f"try_cast({value} AS decimal(20,0))"
-    return f"""CASE WHEN {_is_unset(value)} THEN 0
-        WHEN schema_of_variant({value}) = 'BIGINT' AND {number} >= 0
-            OR schema_of_variant({value}) IN ('DECIMAL(19,0)', 'DECIMAL(20,0)')
-                AND {number} > {MAX_INT64} AND {number} <= {MAX_UINT64}
-        THEN {number} END"""
+    values = f"named_struct({', '.join(field(*item) for item in fields.items())})"
+    is_wrong = " OR ".join(["members IS NULL", *(f"fields.{name} IS NULL" for name in fields)])
+    any_case = f"transform_keys({members}, (name, text) -> lower(name))"
+    return let("members", any_case, let("fields", values, f"if({is_wrong}, NULL, fields)"))
 
 
-def as_number(value: str) -> str:
-    """Any JSON number that fits a double."""
-    number = f"try_cast({value} AS double)"
-    return f"""CASE WHEN {_is_unset(value)} THEN 0D
-        WHEN substring_index(schema_of_variant({value}), '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE')
-            AND abs({number}) < double('Infinity')
-        THEN {number} END"""
+def object_of(fields: Mapping[str, JsonType]) -> JsonType:
+    """An object with the given members, all optional, as a struct."""
+    names: dict[str, list[str]] = {}
+    for name, kind in fields.items():
+        names.setdefault(kind.usual, []).append(name)
+    members = "|".join(f'(?:{"|".join(alike)})": ?{usual}' for usual, alike in names.items())
+    return JsonType(
+        f"struct<{', '.join(f'{name}: {kind.sql_type}' for name, kind in fields.items())}>",
+        f"struct({', '.join(f'{kind.zero} AS {name}' for name, kind in fields.items())})",
+        _braces(f'"(?:{members})'),
+        lambda text: _read_fields(_members(text), fields),
+    )
+
+
+def _marked(text: str) -> str:
+    """The same JSON with a space at the start of every string, member names included.
+
+    Escaped backslashes and quotes are respelled by number first, so only delimiters are marked.
+    """
+    for character in '\\"':
+        short_escape, numeric_escape = f"\\{character}", f"\\u{ord(character):04x}"
+        text = f"replace({text}, {quote(short_escape)}, {quote(numeric_escape)})"
+    return f"""replace({text}, '"', '" ')"""
 
 
-def as_text_map(value: str) -> str:
-    """An object of strings. Its keys stay as sent, and null values become ''."""
-    texts = f"transform_values(try_cast({value} AS {_MEMBERS}), (k, v) -> {as_text('v')})"
-    checked = let("texts", texts, "if(exists(map_values(texts), v -> v IS NULL), NULL, texts)")
-    return f"if({_is_unset(value)}, map(), {checked})"
+def _read_object(text: str, fields: Mapping[str, JsonType], members: str) -> str:
+    kind = object_of(fields)
+    usual = rf"^{kind.usual}[\r\n]*+\z"
+    return f"""if({text} RLIKE {quote(usual)},
+        from_json({text}, '{kind.sql_type}'), {_read_fields(members, fields)})"""
+
+
+def first_object(text: str, fields: Mapping[str, JsonType]) -> str:
+    """The JSON object that the text starts with, as a struct; what follows it is ignored.
+
+    JSON null counts as an object without members. Malformed JSON, any other value, and a member
+    that is wrongly typed or out of range all give SQL null.
+    """
+    members = f"""coalesce(from_json({_marked(text)}, '{_TEXTS}', {_STANDARD_JSON}),
+        if({text} RLIKE {quote(_STARTS_WITH_NULL)}, map(), NULL))"""
+    return _read_object(text, fields, members)
+
+
+def only_object(text: str, fields: Mapping[str, JsonType]) -> str:
+    """Like `first_object`, but nothing except white space may follow the object.
+
+    `from_json` stops after one value, so the text is read as the first element of an array. The
+    second element holds the text's own hash, which the text cannot forge.
+    """
+    seal = f"string(xxhash64({text}))"
+    wrapped = f"""concat('[', {_marked(text)}, ',{{"', {seal}, '":null}}]')"""
+    members = let(
+        "elements",
+        f"from_json({wrapped}, 'array<{_TEXTS}>', {_STANDARD_JSON})",
+        f"""CASE WHEN size(elements) = 2 AND map_contains_key(elements[1], {seal})
+            THEN coalesce(elements[0], map()) END""",
+    )
+    return _read_object(text, fields, members)

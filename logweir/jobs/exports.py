@@ -22,7 +22,7 @@ def export_rest_bodies(logs: DataFrame, folder: str) -> None:
 def read_rest_bodies(spark: SparkSession, folder: str) -> DataFrame:
     """The exported lines as `body`, and as the nested struct `request`."""
     lines = configure(spark).read.schema("body string").text(folder)
-    return lines.withColumn("request", F.from_json("body", rest.body_schema()))
+    return lines.withColumn("request", F.from_json("body", rest.BODY_SCHEMA))
 
 
 def archive(logs: DataFrame, folder: str, quarantine: str) -> None:

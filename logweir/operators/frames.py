@@ -17,19 +17,25 @@ def aliased(expressions: Mapping[str, str]) -> list[str]:
     return [f"{expression} AS {name}" for name, expression in expressions.items()]
 
 
+def struct_of(expressions: Mapping[str, str]) -> str:
+    """Named SQL expressions as one struct."""
+    return f"struct({', '.join(aliased(expressions))})"
+
+
 def derive(frame: DataFrame, **expressions: str) -> DataFrame:
     """Add or replace columns, given as SQL expressions."""
     return frame.withColumns({name: F.expr(text) for name, text in expressions.items()})
 
 
-def derive_once(frame: DataFrame, keep: Sequence[str], **expressions: str) -> DataFrame:
-    """Select the `keep` columns and add others that are costly to compute.
+def derive_once(frame: DataFrame, **expressions: str) -> DataFrame:
+    """Add columns that are costly to compute.
 
     Catalyst pushes a filter below a projection by copying the projected expressions into it,
     which would parse each row several times. No filter moves below a generator, so the new
     columns come out of a generator of one row.
     """
-    return frame.selectExpr(*keep, f"inline(array(struct({', '.join(aliased(expressions))})))")
+    computed = frame.selectExpr("*", f"{struct_of(expressions)} AS computed")
+    return computed.selectExpr("* EXCEPT (computed)", "inline(array(computed))")
 
 
 def summarize(frame: DataFrame, keys: Sequence[str], **measures: str) -> DataFrame:

@@ -13,8 +13,9 @@ from logweir.functions.otlp import (
     severity_level,
     value_text,
 )
+from logweir.functions.text import let
 from logweir.functions.times import from_epoch_nanos, whole_millis
-from logweir.operators.frames import derive, derive_once
+from logweir.operators.frames import derive, derive_once, struct_of
 from logweir.sources import otlp_wire
 
 MAX_BODY_BYTES = 8 * 1024 * 1024
@@ -83,19 +84,17 @@ def validate(requests: DataFrame) -> DataFrame:
         level="record.log_level",
         timestamp="received_at",
     )
-    checked = (
-        with_text_records(requests)
-        .transform(derive, faults=f"transform(log_records, record -> {fault})")
+    faults = f"transform(log_records, record -> {fault})"
+    return (
+        derive_once(with_text_records(requests), faults=faults)
         .transform(derive, reason="get(array_compact(faults), 0)")
-    )
-    kept = [name for name in requests.columns if name not in ("resource_logs", "error")]
-    return derive_once(
-        checked,
-        [*kept, "resource_logs", "log_records", "resource_attrs"],
-        error=f"coalesce(error, if(reason IS NULL, NULL, '{MAPPING_FAILED}'))",
-        reason="reason",
-        bad_record_no="int(array_position(faults, reason)) - 1",
-        records="if(error IS NULL, bigint(size(faults)), NULL)",
+        .transform(
+            derive,
+            bad_record_no="int(array_position(faults, reason)) - 1",
+            records="if(error IS NULL, bigint(size(faults)), NULL)",
+            error=f"coalesce(error, if(reason IS NULL, NULL, '{MAPPING_FAILED}'))",
+        )
+        .drop("faults")
     )
 
 
@@ -104,16 +103,19 @@ def unnest(validated: DataFrame) -> DataFrame:
 
     A request that gives no events keeps one row, whose `record_no` is null.
     """
-    kept = [name for name in validated.columns if name not in ("resource_logs", "log_records")]
-    records = validated.selectExpr(
-        *kept, "posexplode_outer(if(error IS NULL, log_records, NULL)) AS (record_no, record)"
-    )
     sent_at = from_epoch_nanos("record.nanos")
-    return derive(
-        derive(records, attrs=MERGED_ATTRS),
-        timestamp=f"if(record.nanos <> 0, {sent_at}, {whole_millis('received_at')})",
-        id="cast(0 AS decimal(20,0))",
-        log_level="record.log_level",
-        message="record.message",
+    event = {
+        "timestamp": f"if(record.nanos <> 0, {sent_at}, {whole_millis('received_at')})",
+        "id": "cast(0 AS decimal(20,0))",
+        "log_level": "record.log_level",
+        "message": "record.message",
         **{field: field_value(field, "attrs") for field in FIELD_KEYS},
-    ).drop("record", "resource_attrs")
+        "attrs": "attrs",
+    }
+    accepted = "if(error IS NULL, log_records, NULL)"
+    return (
+        validated.selectExpr("*", f"posexplode_outer({accepted}) AS (record_no, record)")
+        .transform(derive, event=let("attrs", MERGED_ATTRS, struct_of(event)))
+        .selectExpr("*", "event.*")
+        .drop("resource_logs", "resource_attrs", "log_records", "record", "event")
+    )

@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from logweir.functions import strict_json
 from logweir.functions.events import INVALID_JSON, normal_level, or_zero, rejection_reason
+from logweir.functions.text import quote
 from logweir.functions.times import UNSET_TIME, from_rfc3339, to_rfc3339, whole_millis
-from logweir.operators.frames import aliased, derive, derive_once
-from logweir.schema import EVENT_COLUMNS, EVENT_FIELDS, SCALAR_COLUMNS, TEXT_COLUMNS, ddl
-
-PAYLOAD_SCHEMA = ddl({**EVENT_FIELDS, "timestamp": "string"})
+from logweir.operators.frames import derive, derive_once, struct_of
+from logweir.schema import EVENT_COLUMNS, SCALAR_COLUMNS, TEXT_COLUMNS
 
-_READERS = {
-    "timestamp": lambda value: strict_json.as_text(value, default=UNSET_TIME),
-    "id": strict_json.as_uint64,
-    **dict.fromkeys(TEXT_COLUMNS, strict_json.as_text),
-    "response_status": strict_json.as_uint16,
-    "response_duration_ms": strict_json.as_number,
-    "attrs": strict_json.as_text_map,
+MEMBERS = {
+    "timestamp": replace(strict_json.TEXT, zero=quote(UNSET_TIME)),
+    "id": strict_json.UINT64,
+    **dict.fromkeys(TEXT_COLUMNS, strict_json.TEXT),
+    "response_status": strict_json.UINT16,
+    "response_duration_ms": strict_json.NUMBER,
+    "attrs": strict_json.TEXT_MAP,
 }
 
 
@@ -27,7 +28,7 @@ def encoded_event() -> str:
     members = {name: or_zero(name) for name in EVENT_COLUMNS}
     members["timestamp"] = to_rfc3339("timestamp")
     members["attrs"] = "if(size(attrs) > 0, attrs, NULL)"
-    return f"to_json(struct({', '.join(aliased(members))}), map('ignoreNullFields', 'true'))"
+    return f"to_json({struct_of(members)}, map('ignoreNullFields', 'true'))"
 
 
 def read_published(records: DataFrame) -> DataFrame:
@@ -35,7 +36,8 @@ def read_published(records: DataFrame) -> DataFrame:
 
     Nothing is checked or normalised. Payloads of other producers need `decode`.
     """
-    return derive(records, event=f"from_json(payload, '{PAYLOAD_SCHEMA}')").selectExpr(
+    event = f"from_json(payload, '{strict_json.object_of(MEMBERS).sql_type}')"
+    return derive_once(records, event=event).selectExpr(
         *records.columns,
         "event.timestamp AS timestamp_text",
         "timestamp(event.timestamp) AS timestamp",
@@ -50,16 +52,16 @@ def decode(records: DataFrame) -> DataFrame:
     The level is normalised and the time cut to milliseconds. Only invalid records keep their
     `payload`, and their event columns mean nothing.
     """
-    values = {name: _READERS[name](strict_json.member("members", name)) for name in EVENT_COLUMNS}
-    typed = derive(records, members=strict_json.only_object("payload")).transform(derive, **values)
-    typed = derive(typed, timestamp=from_rfc3339("timestamp"))
-    malformed = " OR ".join(f"{name} IS NULL" for name in ("members", *EVENT_COLUMNS))
-    event = {name: name for name in EVENT_COLUMNS}
-    event.update(timestamp=whole_millis("timestamp"), log_level="level")
-    decoded = derive_once(
-        derive(typed, level=normal_level()),
-        records.columns,
-        **event,
-        reason=f"if({malformed}, '{INVALID_JSON}', {rejection_reason(level='level')})",
+    event = {name: kind.or_zero(f"sent.{name}") for name, kind in MEMBERS.items()}
+    sent_at = from_rfc3339(event["timestamp"])
+    event.update(timestamp=whole_millis("sent_at"), log_level=normal_level(event["log_level"]))
+    reason = f"""if(sent IS NULL OR sent_at IS NULL,
+        '{INVALID_JSON}', {rejection_reason(timestamp="sent_at")})"""
+    return (
+        derive_once(records, sent=strict_json.only_object("payload", MEMBERS))
+        .transform(derive, sent_at=sent_at)
+        .transform(derive, **event)
+        .transform(derive_once, reason=reason)
+        .transform(derive, payload="if(reason IS NULL, NULL, payload)")
+        .drop("sent", "sent_at")
     )
-    return derive(decoded, payload="if(reason IS NULL, NULL, payload)")

@@ -6,81 +6,90 @@ from pyspark.sql import DataFrame
 
 from logweir.functions import strict_json
 from logweir.functions.events import INVALID_JSON, normal_level, rejection_reason
+from logweir.functions.strict_json import INT64, NUMBER, TEXT, TEXT_MAP, UINT64, JsonType
 from logweir.functions.times import LAST_EPOCH_MS, whole_millis
-from logweir.operators.frames import aliased, derive, derive_once
-from logweir.schema import EVENT_COLUMNS, REQUEST_FIELDS
+from logweir.operators.frames import derive, derive_once
+from logweir.schema import EVENT_COLUMNS
 
 # The stages after decoding at which a request can fail.
 VALIDATION_FAILED = "validation failed"
 PUBLISH_FAILED = "publish failed"
 
-# The members of a body, by the object that holds them: member -> (column, type).
+# The members of a body: member -> (column, type), or the members of an inner object.
 LAYOUT = {
-    "top": {
-        "id": ("id", "decimal(20,0)"),
-        "timestamp": ("epoch_ms", "decimal(20,0)"),
-        "logLevel": ("log_level", "string"),
-        "message": ("message", "string"),
-    },
+    "id": ("id", UINT64),
+    "timestamp": ("epoch_ms", UINT64),
+    "logLevel": ("log_level", TEXT),
+    "message": ("message", TEXT),
     "metadata": {
-        "requestId": ("request_id", "string"),
-        "clientIp": ("client_ip", "string"),
-        "userAgent": ("user_agent", "string"),
-        "requestMethod": ("request_method", "string"),
-        "requestPath": ("request_path", "string"),
-        "responseStatus": ("response_status", "bigint"),
-        "responseDuration": ("response_duration_ms", "double"),
-        "extra": ("attrs", "map<string,string>"),
+        "requestId": ("request_id", TEXT),
+        "clientIp": ("client_ip", TEXT),
+        "userAgent": ("user_agent", TEXT),
+        "requestMethod": ("request_method", TEXT),
+        "requestPath": ("request_path", TEXT),
+        "responseStatus": ("response_status", INT64),
+        "responseDuration": ("response_duration_ms", NUMBER),
+        "extra": ("attrs", TEXT_MAP),
     },
     "source": {
-        "host": ("host", "string"),
-        "service": ("service", "string"),
-        "environment": ("environment", "string"),
-        "extra": ("source_attrs", "map<string,string>"),
+        "host": ("host", TEXT),
+        "service": ("service", TEXT),
+        "environment": ("environment", TEXT),
+        "extra": ("source_attrs", TEXT_MAP),
     },
 }
-_INNER_OBJECTS = ("metadata", "source")
-
-_READERS = {
-    "string": strict_json.as_text,
-    "decimal(20,0)": strict_json.as_uint64,
-    "bigint": strict_json.as_int64,
-    "double": strict_json.as_number,
-    "map<string,string>": strict_json.as_text_map,
-}
 
 
-def decode(requests: DataFrame) -> DataFrame:
-    """One row per request: its event columns, or the `error` stage and `reason` that reject it."""
-    values = {
-        column: _READERS[kind](strict_json.member(holder, member))
-        for holder, members in LAYOUT.items()
-        for member, (column, kind) in members.items()
+def _types(layout: dict) -> dict[str, JsonType]:
+    return {
+        member: strict_json.object_of(_types(entry)) if isinstance(entry, dict) else entry[1]
+        for member, entry in layout.items()
     }
-    inner = {name: strict_json.inner_object("top", name, "body") for name in _INNER_OBJECTS}
-    checked = (
-        derive(requests, top=strict_json.first_object("body"))
-        .transform(derive, **inner)
-        .transform(derive, **values)
+
+
+def _flattened(layout: dict, holder: str) -> dict[str, str]:
+    """Each column's value in the decoded object `holder`."""
+    columns = {}
+    for member, entry in layout.items():
+        if isinstance(entry, dict):
+            columns |= _flattened(entry, f"{holder}.{member}")
+        else:
+            column, kind = entry
+            columns[column] = kind.or_zero(f"{holder}.{member}")
+    return columns
+
+
+def _nested(layout: dict) -> str:
+    """The columns as one struct."""
+    members = (
+        f"{_nested(entry) if isinstance(entry, dict) else entry[0]} AS {member}"
+        for member, entry in layout.items()
+    )
+    return f"struct({', '.join(members)})"
+
+
+BODY_SCHEMA = strict_json.object_of(_types(LAYOUT)).sql_type
+
+
+def decode(requests: DataFrame) -> DataFrame:
+    """Add to each request its event columns, or the `error` stage and `reason` that reject it."""
+    error = f"""CASE WHEN sent IS NULL THEN '{INVALID_JSON}'
+        WHEN fault IS NOT NULL THEN '{VALIDATION_FAILED}'
+        WHEN epoch_ms > {LAST_EPOCH_MS} THEN '{PUBLISH_FAILED}' END"""
+    return (
+        derive_once(requests, sent=strict_json.first_object("body", _types(LAYOUT)))
+        .transform(derive, **_flattened(LAYOUT, "sent"))
         .transform(
             derive,
-            malformed=" OR ".join(f"{name} IS NULL" for name in (*LAYOUT, *values)),
             log_level=normal_level(),
             timestamp=f"""if(epoch_ms = 0, {whole_millis("received_at")},
                 timestamp_millis(bigint(least(epoch_ms, {LAST_EPOCH_MS}))))""",
             response_status=f"int(pmod(response_status, {strict_json.MAX_UINT16 + 1}))",
             attrs="map_filter(map_concat(source_attrs, attrs), (key, value) -> key <> '')",
         )
-        .transform(derive, reason=f"if(malformed, NULL, {rejection_reason()})")
-    )
-    return derive_once(
-        checked,
-        [*REQUEST_FIELDS, "body"],
-        **{name: name for name in EVENT_COLUMNS},
-        reason="reason",
-        error=f"""CASE WHEN malformed THEN '{INVALID_JSON}'
-            WHEN reason IS NOT NULL THEN '{VALIDATION_FAILED}'
-            WHEN epoch_ms > {LAST_EPOCH_MS} THEN '{PUBLISH_FAILED}' END""",
+        .transform(derive, fault=f"if(sent IS NULL, NULL, {rejection_reason()})")
+        .transform(derive_once, reason="fault", error=error)
+        .selectExpr(*requests.columns, *EVENT_COLUMNS, "error", "reason")
     )
 
 
@@ -100,22 +109,7 @@ def responses(decoded: DataFrame) -> DataFrame:
 
 def encode(events: DataFrame) -> DataFrame:
     """Each event as a REST `body`, with all its attrs in `metadata.extra`."""
-
-    def members(holder: str) -> list[str]:
-        return aliased({member: column for member, (column, _) in LAYOUT[holder].items()})
-
-    inner = [f"struct({', '.join(members(name))}) AS {name}" for name in _INNER_OBJECTS]
-    body = f"to_json(struct({', '.join(members('top') + inner)}))"
-    return derive(
+    columns = derive(
         events, epoch_ms="unix_millis(timestamp)", source_attrs="cast(map() AS map<string,string>)"
-    ).selectExpr(f"{body} AS body")
-
-
-def body_schema() -> str:
-    """The schema of a well-formed body, for `from_json`."""
-
-    def members(holder: str) -> list[str]:
-        return [f"{member}: {kind}" for member, (_, kind) in LAYOUT[holder].items()]
-
-    inner = [f"{name}: struct<{', '.join(members(name))}>" for name in _INNER_OBJECTS]
-    return f"struct<{', '.join(members('top') + inner)}>"
+    )
+    return columns.selectExpr(f"to_json({_nested(LAYOUT)}) AS body")

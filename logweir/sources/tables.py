@@ -155,13 +155,12 @@ class Table:
         batch: Batch | None = None,
     ) -> None:
         """Replace the partitions that the changes fall in by `combine(stored, changes)`."""
-        if self.is_empty():
+        if not self.partition_by or self.is_empty():
             self.rewrite(lambda stored: combine(stored, changes), batch=batch)
         elif not self.has(batch):
             changes.persist()
             try:
-                partitions = self.touched(changes) if self.partition_by else None
-                self.rewrite(lambda stored: combine(stored, changes), partitions, batch)
+                self.rewrite(lambda stored: combine(stored, changes), self.touched(changes), batch)
             finally:
                 changes.unpersist()
 
