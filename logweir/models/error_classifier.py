@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, SQLTransformer
+from pyspark.ml.feature import CountVectorizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.events import ERROR_COUNT, IS_ERROR
 from logweir.functions.text import let, numbers_masked, quote
-from logweir.operators.frames import derive, summarize
+from logweir.operators.frames import derive, materialize, summarize
 
-FEATURES = 2**16
+# The model knows at most this many terms, those that the most wordings have.
+VOCABULARY = 2**18
 
 # Applying this twice changes nothing, so training can go by wording and scoring by message.
 _WORDING = numbers_masked("lower(message)")
@@ -40,12 +41,12 @@ def train(logs: DataFrame, iterations: int = 25) -> PipelineModel:
     )
     stages = [
         SQLTransformer(statement=f"SELECT *, {_WORDS_AND_PAIRS} AS terms FROM __THIS__"),
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True),
+        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY, binary=True),
         LogisticRegression(
             weightCol="weight", regParam=1e-4, standardization=False, maxIter=iterations
         ),
     ]
-    return Pipeline(stages=stages).fit(examples.unionByName(prior))
+    return Pipeline(stages=stages).fit(materialize(examples.unionByName(prior)))
 
 
 def score(model: PipelineModel, logs: DataFrame) -> DataFrame:

@@ -59,7 +59,7 @@ _SUSPECTS = f"""concat(
         {_suspect("service", "service", "''")},
         {_suspect("host", "''", "'host=' || nullif(host, '')")},
         {_suspect("service on host", "service", "'host=' || nullif(host, '')")},
-        {_suspect("release", "service", "'version=' || nullif(attrs['service.version'], '')")}),
+        {_suspect("release", "service", "'version=' || nullif(version, '')")}),
     transform(traits, trait -> {_suspect("attribute", "''", "trait")}),
     transform(traits, trait -> {_suspect("service with attribute", "service", "trait")}))"""
 
@@ -114,17 +114,21 @@ def rank_causes(
     bursts = materialize(_burst_windows(windows, shares, seconds))
 
     burst = ["started_at", "ended_at"]
-    sightings = (
-        derive(logs.join(bursts, "window_start").join(shares, "service"), traits=_TRAITS)
-        .selectExpr(*burst, "log_level", "usual_share", f"inline({_SUSPECTS})")
-        .where("condition IS NOT NULL")
+    alike = summarize(
+        logs.join(bursts, "window_start"),
+        [*burst, "service", "host", "attrs['service.version'] AS version", f"{_TRAITS} AS traits"],
+        logs="count(*)",
+        errors=ERROR_COUNT,
+    )
+    sightings = alike.join(shares, "service").selectExpr(
+        *burst, "logs", "errors", "usual_share", f"inline({_SUSPECTS})"
     )
     suspects = summarize(
-        sightings,
+        sightings.where("condition IS NOT NULL"),
         [*burst, "kind", "service", "condition"],
-        logs="count(*)",
-        errors=ERROR_COUNT,
-        expected="sum(usual_share)",
+        expected="sum(logs * usual_share)",
+        logs="sum(logs)",
+        errors="sum(errors)",
     )
     suspects = materialize(suspects.where("errors > 0"))
     totals = suspects.where("kind = 'burst'").selectExpr(

@@ -10,7 +10,7 @@ from logweir.functions.events import percent
 from logweir.operators import otlp, payloads, rest
 from logweir.operators.frames import derive, summarize, union_all
 from logweir.schema import EVENT_COLUMNS, REQUEST_FIELDS
-from logweir.sources.datasets import OTLP_EXPORTS, OTLP_REQUESTS, REST_REQUESTS
+from logweir.sources.datasets import OTLP_EXPORTS, OTLP_REQUESTS, REST_REQUESTS, spread
 
 # The dataset that each channel delivers.
 CHANNELS = {"rest": REST_REQUESTS, "otlp_http": OTLP_REQUESTS, "otlp_grpc": OTLP_EXPORTS}
@@ -34,16 +34,18 @@ class Feeds:
     @classmethod
     def read(cls, spark: SparkSession, sources: dict[str, str]) -> Feeds:
         """Read the requests at a path per channel."""
-        return cls(**{name: CHANNELS[name].read(spark, path) for name, path in sources.items()})
+        return cls(**{n: spread(CHANNELS[n].read(spark, p), p) for n, p in sources.items()})
 
     @classmethod
     def stream(
         cls, spark: SparkSession, sources: dict[str, str], files_per_batch: int | None = None
     ) -> Feeds:
         """Follow the requests at a path per channel."""
-        return cls(
-            **{n: CHANNELS[n].stream(spark, path, files_per_batch) for n, path in sources.items()}
-        )
+        streams = {
+            name: spread(CHANNELS[name].stream(spark, path, files_per_batch), path)
+            for name, path in sources.items()
+        }
+        return cls(**streams)
 
 
 def decide_rest(requests: DataFrame) -> DataFrame:

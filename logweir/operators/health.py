@@ -37,11 +37,10 @@ def service_health_daily(logs: DataFrame) -> DataFrame:
         status_5xx=_status_count(5),
         hosts=_HOSTS,
     )
-    latency = percentiles.latency(daily, keys, percentiles.P95).drop("timed")
     week_before = """PARTITION BY service, environment ORDER BY unix_date(log_date)
         RANGE BETWEEN 7 PRECEDING AND 7 PRECEDING"""
     return derive(
-        counts.join(latency, keys, "left"),
+        percentiles.with_latency(counts, daily, keys, percentiles.P95),
         logs_week_before=f"coalesce(sum(logs) OVER ({week_before}), 0)",
     )
 
@@ -85,8 +84,7 @@ def route_latency(logs: DataFrame) -> DataFrame:
         paths="count(DISTINCT request_path)",
         status_5xx=_status_count(5),
     )
-    latency = percentiles.latency(calls, keys, {"p50_ms": 0.5, "p95_ms": 0.95})
-    return counts.join(latency.drop("timed"), keys, "left")
+    return percentiles.with_latency(counts, calls, keys, {"p50_ms": 0.5, "p95_ms": 0.95})
 
 
 def release_comparison(logs: DataFrame) -> DataFrame:
@@ -99,12 +97,11 @@ def release_comparison(logs: DataFrame) -> DataFrame:
     counts = summarize(
         versioned, keys, first_seen="min(ingested_at)", logs="count(*)", error_rate_pct=_ERROR_RATE
     )
-    latency = percentiles.latency(versioned, keys, percentiles.P95).drop("timed")
     previous = {
         f"previous_{name}": f"lag({name}) OVER (PARTITION BY service ORDER BY first_seen, version)"
         for name in ("version", "error_rate_pct", "p95_ms")
     }
-    return derive(counts.join(latency, keys, "left"), **previous)
+    return derive(percentiles.with_latency(counts, versioned, keys, percentiles.P95), **previous)
 
 
 def error_signatures(logs: DataFrame, new_since: datetime) -> DataFrame:

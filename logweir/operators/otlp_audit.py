@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from logweir.functions.events import is_known_level
 from logweir.functions.otlp import FIELD_KEYS, field_source, field_value, severity_level, value_kind
+from logweir.functions.text import let
 from logweir.operators import otlp
-from logweir.operators.frames import derive, summarize
+from logweir.operators.frames import derive, struct_of, summarize
 
 
 def _text_records(exports: DataFrame) -> DataFrame:
@@ -82,9 +83,8 @@ def severity_levels(exports: DataFrame) -> DataFrame:
 def field_sources(exports: DataFrame) -> DataFrame:
     """Per service and event field, how many records fill it from each attribute key."""
     sources = ", ".join(f"'{field}', {field_source(field, 'attrs')}" for field in FIELD_KEYS)
-    filled = (
-        derive(_text_records(exports), attrs=otlp.MERGED_ATTRS)
-        .selectExpr("attrs", f"{field_value('service', 'attrs')} AS service")
-        .selectExpr("service", f"stack({len(FIELD_KEYS)}, {sources}) AS (field, source_key)")
+    audit = struct_of({"service": field_value("service", "attrs"), "sources": f"map({sources})"})
+    filled = derive(_text_records(exports), audit=let("attrs", otlp.MERGED_ATTRS, audit)).selectExpr(
+        "audit.service", "explode(audit.sources) AS (field, source_key)"
     )
     return summarize(filled, ["service", "field", "source_key"], records="count(*)")

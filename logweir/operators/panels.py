@@ -11,10 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweir.functions.events import ERROR_COUNT, HAS_STATUS, HOUR, IS_ERROR, IS_TIMED, percent
+from logweir.functions.events import ERROR_COUNT, HAS_STATUS, HOUR, IS_ERROR, percent
 from logweir.operators import percentiles
 from logweir.operators.filters import ALL_LOGS, PATTERN_COLUMNS, LogFilter
-from logweir.operators.frames import derive, side_by_side, summarize
+from logweir.operators.frames import derive, summarize
 from logweir.operators.ranking import number_rows, top_rows
 
 RANKING_LENGTH = 10
@@ -49,7 +49,7 @@ def overview_kpis(logs: DataFrame, where: LogFilter = ALL_LOGS, by: Sequence[str
     """Total logs, errors, error rate, p95 latency, active services and distinct statuses."""
     logs = where.apply(logs)
     counts = headline_counts(headline_cells(logs, by), by)
-    return side_by_side(by, counts, percentiles.latency(logs, by, percentiles.P95)).selectExpr(
+    return percentiles.with_latency(counts, logs, by, percentiles.P95).selectExpr(
         *by,
         "total_logs",
         "errors",
@@ -103,7 +103,7 @@ def latency_percentiles(
 ) -> DataFrame:
     """Exact p50, p95 and p99 latency per hour."""
     hourly = derive(where.apply(logs), bucket=HOUR)
-    return percentiles.latency(hourly, [*by, "bucket"], percentiles.P50_P95_P99)
+    return percentiles.latency(hourly, [*by, "bucket"], percentiles.P50_P95_P99).drop("avg_ms")
 
 
 def slowest_paths(
@@ -113,13 +113,11 @@ def slowest_paths(
     limit: int = RANKING_LENGTH,
 ) -> DataFrame:
     """The request paths with the highest exact p95 latency."""
-    timed = where.apply(logs).where(f"request_path <> '' AND {IS_TIMED}")
-    keys = [*by, "request_path"]
-    means = summarize(timed, keys, avg_ms="avg(response_duration_ms)")
-    paths = percentiles.latency(timed, keys, percentiles.P95).join(means, keys)
+    calls = where.apply(logs).where("request_path <> ''")
+    paths = percentiles.latency(calls, [*by, "request_path"], percentiles.P95)
     # Rounded, so that floating-point noise does not decide between equally slow paths.
     order = [F.round("p95_ms", 6).desc(), "request_path"]
-    return top_rows(paths.selectExpr(*keys, "timed", "avg_ms", "p95_ms"), order, limit, by)
+    return top_rows(paths, order, limit, by)
 
 
 def recent_errors(

@@ -1,13 +1,21 @@
-"""Exact percentiles of groups that are too large for one task."""
+"""Exact percentiles of groups that are too large for one task.
+
+Spark's `percentile` holds all distinct values of a group in one task's memory. Here the values
+are first counted in narrow logarithmic bands, of which a group has a bounded number. The running
+total over the bands shows which band holds each wanted rank. Often that settles it, because the
+band has a single value or the rank is its first or last. For the remaining ranks a second scan
+fetches just their bands, and each of those is sorted on its own.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from logweir.functions.events import IS_TIMED
-from logweir.operators.frames import derive, summarize
+from logweir.operators.frames import derive, materialize, side_by_side, summarize
 
 P50_P95_P99 = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 P95 = {"p95_ms": 0.95}
@@ -15,60 +23,101 @@ P95 = {"p95_ms": 0.95}
 # Values in one band differ by less than 0.02%.
 BANDS_PER_DOUBLING = 4096
 
-# Lifts the logarithm of even the smallest double above 0, so that bands are ordered like values.
-_LEAST_EXPONENT = 1075
+# Up to this many unsettled ranks are broadcast to the second scan; more are joined by a shuffle.
+MAX_BROADCAST_RANKS = 200_000
+
+# With 1075 added, the logarithm of even the least double is above 0, so bands sort like values.
+_BAND = f"""if(value = 0, 0L,
+    bigint(signum(value)) * floor((log2(abs(value)) + 1075) * {BANDS_PER_DOUBLING}))"""
 
 
 def exact_percentiles(
     rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]
 ) -> DataFrame:
-    """Per group, the number of `observations` and one column per fraction.
-
-    Fraction p interpolates linearly at position p * (n - 1) among the n sorted values. Nulls are
-    left out. Without keys there is exactly one row.
+    """Per group, the number of `observations`, their `mean`, and one column per fraction.
 
-    Spark's `percentile` holds all distinct values of a group in one task's memory. Here equal
-    values are counted first, and those counts are added up in narrow logarithmic bands. The
-    running total over a group's bands, of which there is a bounded number, shows which bands hold
-    the wanted positions. Only those are sorted, each in a task of its own.
+    Fraction p interpolates linearly at position p * (n - 1) among the n sorted values. Null values
+    are left out, and keys must not be null. Without keys there is exactly one row.
     """
-    band = f"""if(value = 0, 0L, bigint(signum(value))
-        * floor((log2(abs(value)) + {_LEAST_EXPONENT}) * {BANDS_PER_DOUBLING}))"""
     values = rows.selectExpr(*keys, f"double({value}) AS value").where("value IS NOT NULL")
-    counts = derive(summarize(values, [*keys, "value"], copies="count(*)"), band=band)
+    values = derive(values, band=_BAND)
+    positions = {name: f"({p!r}D * (observations - 1))" for name, p in fractions.items()}
+    ranks = {f"{n}_{end}": end + at for n, at in positions.items() for end in ("floor", "ceil")}
+
+    groups = materialize(_locate_ranks(values, keys, ranks))
+    questions = groups.selectExpr(*keys, "inline(questions)")
+    groups = groups.drop("questions")
+    if open_ranks := questions.count():
+        asked = F.broadcast(questions) if open_ranks <= MAX_BROADCAST_RANKS else questions
+        groups = side_by_side(keys, groups, _look_inside_bands(values, keys, asked, ranks))
 
+    interpolated = (
+        f"{name}_floor + ({name}_ceil - {name}_floor) * ({at} - floor{at}) AS {name}"
+        for name, at in positions.items()
+    )
+    return groups.selectExpr(*keys, "observations", "mean", *interpolated)
+
+
+def _locate_ranks(values: DataFrame, keys: Sequence[str], ranks: Mapping[str, str]) -> DataFrame:
+    """Per group, the value at each rank that its band settles, and `questions` for the others."""
     group = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    positions = {name: f"({p!r}D * (observations - 1))" for name, p in fractions.items()}
-    wanted_bands = derive(
-        summarize(counts, [*keys, "band"], size="sum(copies)"),
+    bands = summarize(
+        values,
+        [*keys, "band"],
+        size="count(*)",
+        total="sum(value)",
+        least="min(value)",
+        greatest="max(value)",
+    ).transform(
+        derive,
         observations=f"sum(size) OVER ({group})",
         below=f"sum(size) OVER ({group} ORDER BY band ROWS UNBOUNDED PRECEDING) - size",
-    ).where(" OR ".join(f"{at} > below - 1 AND {at} < below + size" for at in positions.values()))
-
-    in_band = f"PARTITION BY {', '.join([*keys, 'band'])} ORDER BY value ROWS UNBOUNDED PRECEDING"
-    ranked = derive(
-        counts.join(wanted_bands, [*keys, "band"]),
-        last_rank=f"below + sum(copies) OVER ({in_band}) - 1",
     )
 
-    def value_at(rank: str) -> str:
-        return f"max(value) FILTER (WHERE {rank} > last_rank - copies AND {rank} <= last_rank)"
-
-    neighbours = summarize(
-        ranked,
+    settled, questions = {}, []
+    for name, rank in ranks.items():
+        holds_rank = f"FILTER (WHERE {rank} - below BETWEEN 0 AND size - 1)"
+        settled[name] = f"""max(CASE WHEN {rank} = below OR least = greatest THEN least
+            WHEN {rank} = below + size - 1 THEN greatest END) {holds_rank}"""
+        questions.append(
+            f"""if({settled[name]} IS NULL AND count(*) > 0, struct(
+                '{name}' AS rank_name,
+                max(band) {holds_rank} AS band,
+                max({rank} - below) {holds_rank} AS rank_in_band), NULL)"""
+        )
+    return summarize(
+        bands,
         keys,
-        **{f"{name}_low": value_at(f"floor{at}") for name, at in positions.items()},
-        **{f"{name}_high": value_at(f"ceil{at}") for name, at in positions.items()},
-        observations="coalesce(max(observations), 0)",
+        **settled,
+        questions=f"array_compact(array({', '.join(questions)}))",
+        mean="sum(total) / sum(size)",
+        observations="coalesce(sum(size), 0)",
     )
-    interpolated = (
-        f"{name}_low + ({name}_high - {name}_low) * ({at} - floor{at}) AS {name}"
-        for name, at in positions.items()
+
+
+def _look_inside_bands(
+    values: DataFrame, keys: Sequence[str], questions: DataFrame, ranks: Mapping[str, str]
+) -> DataFrame:
+    """Per group with questions, the value at each rank that they ask for."""
+    question = [*keys, "rank_name", "rank_in_band"]
+    in_band = values.join(questions, [*keys, "band"])
+    counts = summarize(in_band, [*question, "value"], copies="count(*)")
+    so_far = f"PARTITION BY {', '.join(question)} ORDER BY value ROWS UNBOUNDED PRECEDING"
+    answers = derive(counts, below=f"sum(copies) OVER ({so_far}) - copies").where(
+        "rank_in_band - below BETWEEN 0 AND copies - 1"
     )
-    return neighbours.selectExpr(*keys, "observations", *interpolated)
+    by_rank = {name: f"max(value) FILTER (WHERE rank_name = '{name}')" for name in ranks}
+    return summarize(answers, keys, **by_rank)
 
 
 def latency(logs: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
-    """Exact percentiles of the durations above 0, and their number as `timed`."""
+    """The durations above 0 of each group: their number (`timed`), `avg_ms` and percentiles."""
     found = exact_percentiles(logs.where(IS_TIMED), keys, "response_duration_ms", fractions)
-    return found.withColumnRenamed("observations", "timed")
+    return found.withColumnsRenamed({"observations": "timed", "mean": "avg_ms"})
+
+
+def with_latency(
+    summary: DataFrame, logs: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]
+) -> DataFrame:
+    """Add latency percentiles to a summary of the logs; they are null for groups with none."""
+    return side_by_side(keys, summary, latency(logs, keys, fractions).drop("timed", "avg_ms"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from logweir.functions.events import ERROR_COUNT, HAS_STATUS, percent
 from logweir.functions.times import floor_div, window_start
-from logweir.operators.frames import derive, summarize, union_all
+from logweir.operators.frames import derive, materialize, summarize, union_all
 
 # A window is alarming with at least this many errors, if they are at least this share of its logs.
 MIN_ERRORS = 2
@@ -131,14 +131,16 @@ def fatal_context(logs: DataFrame, span: timedelta = timedelta(minutes=5)) -> Da
     the totals before its offset, and of the block before, where it reads those from its offset on.
     """
     block, offset = _in_blocks("timestamp", span)
-    hosted = logs.where("host <> ''")
-    counts = {"logs": "count(*)", "warnings": "count_if(log_level = 'WARN')", "errors": ERROR_COUNT}
-    instants = summarize(hosted, ["host", "timestamp"], **counts, message="min(message)")
+    hosted = derive(logs.where("host <> ''"), block=block)
     fatals = hosted.where("log_level = 'FATAL'").select("host", "service", "timestamp").distinct()
     probes = derive(fatals, blocks_back="explode(array(0, 1))")
+    probes = materialize(derive(probes, block=f"{block} - blocks_back"))
+
+    nearby = hosted.join(probes, ["host", "block"], "left_semi")
+    counts = {"logs": "count(*)", "warnings": "count_if(log_level = 'WARN')", "errors": ERROR_COUNT}
+    instants = summarize(nearby, ["host", "block", "timestamp"], **counts, message="min(message)")
     timeline = derive(
         union_all([instants, probes]),
-        block=f"{block} - coalesce(blocks_back, 0)",
         into_block=offset,
         entry="if(blocks_back IS NULL, struct(timestamp, message), NULL)",
     )

@@ -99,7 +99,7 @@ def ingest_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The HTTP answer to each REST request. The rejected ones are also quarantined."""
-    decided = gateway.decide_rest(REST_REQUESTS.load(spark, data_dir))
+    decided = gateway.decide_rest(REST_REQUESTS.load_spread(spark, data_dir))
     rejected_requests(spark, work_folder(spark, "quarantine")).append(gateway.rejects(decided))
     return rest.responses(decided)
 
@@ -130,7 +130,7 @@ def rejects_by_sender(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def otlp_decode_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log records inside OTLP bodies as they were sent, before mapping and validation."""
-    return otlp_audit.raw_records(otlp.parse_bodies(OTLP_REQUESTS.load(spark, data_dir)))
+    return otlp_audit.raw_records(otlp.parse_bodies(OTLP_REQUESTS.load_spread(spark, data_dir)))
 
 
 def otlp_attribute_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -207,7 +207,7 @@ def writer_halt_on_poison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the records of all topics that the writer could not store, and return them."""
-    deliveries = TOPIC_RECORDS.load(spark, data_dir)
+    deliveries = TOPIC_RECORDS.load_spread(spark, data_dir)
     rejects = replay.quarantine_invalid(deliveries, work_folder(spark, "quarantine"))
     return rejects.drop("appended_at")
 

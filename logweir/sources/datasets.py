@@ -18,6 +18,10 @@ from logweir.schema import (
 from logweir.session import configure
 from logweir.sources.files import Folder
 
+# The usual size of a Parquet row group, and how much of a file is worth a task that decodes it.
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
+_DECODE_TASK_BYTES = 256 * 1024
+
 
 def no_rows(spark: SparkSession, fields: Mapping[str, str]) -> DataFrame:
     """An empty frame with the given columns."""
@@ -37,6 +41,18 @@ def stream_parquet(
     return reader.parquet(f"{folder.path[:-1]}[{folder.path[-1]}]" if folder.is_file() else path)
 
 
+def spread(rows: DataFrame, path: str) -> DataFrame:
+    """Deal the rows of a lone file among the cores, if it has too few row groups to occupy them.
+
+    Only worth its shuffle before work that costs far more than reading, such as decoding.
+    """
+    spark = rows.sparkSession
+    source, cores = Folder(spark, path), spark.sparkContext.defaultParallelism
+    size = source.file_size() if source.is_file() else 0
+    tasks = min(cores, size // _DECODE_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows
+
+
 @dataclass(frozen=True)
 class Dataset:
     """A kind of input. A data folder holds each kind as `<name>.parquet`, a file or a folder."""
@@ -59,6 +75,10 @@ class Dataset:
         """Read the dataset from its usual place in a data folder."""
         return self.read(spark, self.location(data_dir))
 
+    def load_spread(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """Like `load`, for rows that are about to be decoded. See `spread`."""
+        return spread(self.load(spark, data_dir), self.location(data_dir))
+
 
 STORED_LOGS = Dataset("stored_logs", LOG_FIELDS)
 REST_REQUESTS = Dataset("rest_requests", {**REQUEST_FIELDS, "body": "string"})

@@ -28,6 +28,9 @@ class Folder:
     def is_file(self) -> bool:
         return self._fs.isFile(self._at(""))
 
+    def file_size(self) -> int:
+        return self._fs.getFileStatus(self._at("")).getLen()
+
     def create(self) -> None:
         if not self.exists():
             self._fs.mkdirs(self._at(""))

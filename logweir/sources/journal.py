@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logweir.schema import ddl
 from logweir.session import configure
-from logweir.sources.datasets import no_rows, stream_parquet
+from logweir.sources.datasets import no_rows, spread, stream_parquet
 from logweir.sources.files import Folder
 
 
@@ -68,7 +68,7 @@ class Journal:
         """Replay the journal from its start, then follow it."""
         self.folder.create()
         rows = stream_parquet(self.spark, self.folder.path, self._stored_fields(), files_per_batch)
-        return rows.selectExpr(*self.fields)
+        return spread(rows.selectExpr(*self.fields), self.folder.path)
 
     def _scan(self, name: str) -> DataFrame:
         reader = self.spark.read.schema(ddl(self._stored_fields()))

@@ -37,7 +37,7 @@ def test_exact_percentiles_match_numpy(spark):
     fractions = {"least": 0.0, "p10": 0.1, "p50": 0.5, "p99": 0.99, "greatest": 1.0}
     rows = [(name, float(x)) for name, sample in groups.items() for x in sample] + [("one", None)]
     expected = [
-        {"name": name, "observations": len(sample)}
+        {"name": name, "observations": len(sample), "mean": float(np.mean(sample))}
         | {column: float(np.quantile(sample, p)) for column, p in fractions.items()}
         for name, sample in groups.items()
     ]
