@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import sys
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -125,7 +125,7 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the folders that a log table no longer reads."""
-    for folder in LogTable(spark, args.table).unused_folders():
+    for folder in LogTable(spark, args.table).unused_folders(timedelta(hours=args.min_age)):
         print(folder)
 
 
@@ -146,6 +146,12 @@ def _panel(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(_PANELS[args.name](read_logs(spark, args.table), where), args)
 
 
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a Spark SQL statement, in which the log table is called `logs`."""
+    read_logs(spark, args.table).createOrReplaceTempView("logs")
+    _show(spark.sql(args.statement), args)
+
+
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Refresh all panels for all saved views."""
     dashboard.refresh(spark, args.table, args.views, args.folder)
@@ -211,7 +217,8 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--now", **now)
     sub.add_argument("--days", type=int, default=RETENTION_DAYS)
     command(_compact, "table")
-    command(_unused, "table")
+    sub = command(_unused, "table")
+    sub.add_argument("--min-age", type=float, default=24, metavar="HOURS")
     command(_archive, "table", "folder", "quarantine")
     command(_restore, "folder", "table", "quarantine")
 
@@ -223,6 +230,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument(f"--{name.replace('_', '-')}", metavar="PATTERN")
     sub.add_argument("--search", metavar="TEXT")
 
+    command(_sql, "table").add_argument("statement")
     command(_dashboard, "table", "views", "folder")
 
     sub = command(_live, "folder", topics=True)

@@ -37,7 +37,7 @@ def train(logs: DataFrame, iterations: int = 25) -> PipelineModel:
     )
     # Half an example of each class keeps the fit defined when the logs lack a class.
     prior = logs.sparkSession.sql(
-        "SELECT '' AS message, explode(array(0D, 1D)) AS label, 0.5D AS weight"
+        "SELECT '#' AS message, explode(array(0D, 1D)) AS label, 0.5D AS weight"
     )
     stages = [
         SQLTransformer(statement=f"SELECT *, {_WORDS_AND_PAIRS} AS terms FROM __THIS__"),

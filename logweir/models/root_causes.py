@@ -24,7 +24,7 @@ from logweir.operators.timelines import MIN_ERRORS, with_runs
 # A service's window is raised with at least this multiple of its usual errors and this evidence.
 MIN_LIFT = 3.0
 WINDOW_EVIDENCE = 3.0
-# Adjoining raised windows are a burst when together they have this evidence.
+# Adjoining raised windows are a burst when those of one service add up to this evidence.
 BURST_EVIDENCE = 10.0
 # What a suspect with two conditions must gain over one with a single condition.
 CONDITION_PENALTY = 3.0
@@ -38,6 +38,8 @@ _IGNORED_KEYS = (
     *(key for keys in FIELD_KEYS.values() for key in keys),
 )
 
+_BURST = ["started_at", "ended_at"]
+
 _EVIDENCE = """if(errors <= expected, 0D, errors * ln(errors / expected)
     + if(errors = logs, 0D, (logs - errors) * ln((logs - errors) / (logs - expected))))"""
 
@@ -88,14 +90,40 @@ def _burst_windows(windows: DataFrame, shares: DataFrame, seconds: int) -> DataF
         .where(f"errors >= greatest({MIN_ERRORS}, {MIN_LIFT} * expected)")
         .where(f"evidence >= {WINDOW_EVIDENCE}")
     )
-    runs = with_runs(summarize(raised, ["window_start"], evidence="max(evidence)"), seconds)
+    runs = with_runs(raised.select("window_start").distinct(), seconds)
     run = "OVER (PARTITION BY run_no)"
-    return runs.selectExpr(
+    periods = runs.selectExpr(
         "window_start",
         f"min(window_start) {run} AS started_at",
         f"timestampadd(SECOND, {seconds}, max(window_start) {run}) AS ended_at",
-        f"sum(evidence) {run} >= {BURST_EVIDENCE} AS is_burst",
-    ).where("is_burst")
+    )
+    services = summarize(
+        raised.join(periods, "window_start"), [*_BURST, "service"], evidence="sum(evidence)"
+    )
+    bursts = services.where(f"evidence >= {BURST_EVIDENCE}").select(*_BURST).distinct()
+    step = f"INTERVAL {seconds} SECONDS"
+    return derive(bursts, window_start=f"explode(sequence(started_at, ended_at - {step}, {step}))")
+
+
+def _suspects(burst_logs: DataFrame, shares: DataFrame) -> DataFrame:
+    """Per burst and suspect that has errors: its `logs`, `errors` and `expected` errors."""
+    alike = summarize(
+        burst_logs,
+        [*_BURST, "service", "host", "attrs['service.version'] AS version", f"{_TRAITS} AS traits"],
+        logs="count(*)",
+        errors=ERROR_COUNT,
+    )
+    sightings = alike.join(shares, "service").selectExpr(
+        *_BURST, "logs", "errors", "usual_share", f"inline({_SUSPECTS})"
+    )
+    suspects = summarize(
+        sightings.where("condition IS NOT NULL"),
+        [*_BURST, "kind", "service", "condition"],
+        expected="sum(logs * usual_share)",
+        logs="sum(logs)",
+        errors="sum(errors)",
+    )
+    return suspects.where("errors > 0")
 
 
 def rank_causes(
@@ -112,35 +140,25 @@ def rank_causes(
     )
     shares = materialize(_usual_shares(windows))
     bursts = materialize(_burst_windows(windows, shares, seconds))
+    suspects = materialize(_suspects(logs.join(bursts, "window_start"), shares))
 
-    burst = ["started_at", "ended_at"]
-    alike = summarize(
-        logs.join(bursts, "window_start"),
-        [*burst, "service", "host", "attrs['service.version'] AS version", f"{_TRAITS} AS traits"],
-        logs="count(*)",
-        errors=ERROR_COUNT,
-    )
-    sightings = alike.join(shares, "service").selectExpr(
-        *burst, "logs", "errors", "usual_share", f"inline({_SUSPECTS})"
+    totals = suspects.where("kind = 'burst'").selectExpr(
+        *_BURST, "logs AS burst_logs", "errors AS burst_errors", "errors - expected AS surplus"
     )
-    suspects = summarize(
-        sightings.where("condition IS NOT NULL"),
-        [*burst, "kind", "service", "condition"],
-        expected="sum(logs * usual_share)",
-        logs="sum(logs)",
-        errors="sum(errors)",
+    # A condition that all of a service's logs meet only names that service again.
+    services = suspects.where("kind = 'service'").selectExpr(
+        *_BURST, "service", "logs AS service_logs"
     )
-    suspects = materialize(suspects.where("errors > 0"))
-    totals = suspects.where("kind = 'burst'").selectExpr(
-        *burst, "logs AS burst_logs", "errors AS burst_errors", "errors - expected AS surplus"
+    telling = suspects.join(services, [*_BURST, "service"], "left").where(
+        "kind <> 'burst' AND (kind = 'service' OR logs IS DISTINCT FROM service_logs)"
     )
     penalty = f"if(service <> '' AND condition <> '', {CONDITION_PENALTY}, 0)"
-    scored = derive(suspects.where("kind <> 'burst'"), score=f"round({_EVIDENCE} - {penalty}, 6)")
+    scored = derive(telling, score=f"round({_EVIDENCE} - {penalty}, 6)")
     order = [F.desc("score"), "condition", "service", "kind"]
-    ranked = top_rows(scored.where("score > 0"), order, limit, burst)
+    ranked = top_rows(scored.where("score > 0"), order, limit, _BURST)
     explained = percent("(errors - expected)", "greatest(surplus, errors - expected)")
-    return ranked.join(totals, burst).selectExpr(
-        *burst,
+    return ranked.join(totals, _BURST).selectExpr(
+        *_BURST,
         "burst_logs",
         "burst_errors",
         "place",

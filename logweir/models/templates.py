@@ -5,6 +5,9 @@ punctuation and spacing are compared word by word. The fixed words of a template
 position in all its shapes, while each value of a slot occurs in only a few. So a word is a slot
 if it is much rarer at its position than the other words of its shape are at theirs. Shapes are
 counted rather than logs, so that a very common value does not pass for a fixed word.
+
+The rule is applied a second time to its own results. That catches the values which only looked
+common because another template, or another slot, gave them many shapes.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from logweir.functions.events import ERROR_COUNT
-from logweir.functions.text import let, quote
+from logweir.functions.text import one_of, quote
 from logweir.operators.frames import derive, materialize, summarize
 
 SLOT = "<*>"
@@ -26,64 +29,92 @@ _NUMBER_OR_ID = rf"(?<!{_LETTER})(?:[\p{{L}}\p{{M}}]*+\p{{N}}{_LETTER}*+|[a-f]{{
 _WORD = quote(f"{_STACK_FRAMES}|{_LETTER}++")
 
 # The masks are words themselves, so a message and its shape have their words at equal positions.
-_FRAMES_MASK = quote("\n at 0")
-_NUMBER_MASK = quote("0")
-_SHAPE = f"""regexp_replace(
-    regexp_replace(message, {quote(_STACK_FRAMES)}, {_FRAMES_MASK}),
-    {quote(_NUMBER_OR_ID)}, {_NUMBER_MASK})"""
+_FRAMES_MASK = "\n at 0"
+_SLOT_MASK = "0"
+_MASKS = (_SLOT_MASK, _FRAMES_MASK)
 
 
-def learn(logs: DataFrame) -> DataFrame:
-    """One row per `shape_id`, with its `template` and the word positions of its `slots`."""
-    shapes = materialize(logs.selectExpr(f"{_SHAPE} AS shape").distinct())
+def _shape(message: str) -> str:
+    """The masked message. A stack trace at its end is no part of the template."""
+    for pattern, mask in (
+        (_STACK_FRAMES, _FRAMES_MASK),
+        (rf"{_FRAMES_MASK}\z", ""),
+        (_NUMBER_OR_ID, _SLOT_MASK),
+    ):
+        message = f"regexp_replace({message}, {quote(pattern)}, {quote(mask)})"
+    return message
+
+
+def _id(shape: str) -> str:
+    return f"unhex(md5({shape}))"
+
+
+def _in_words(shapes: DataFrame) -> DataFrame:
+    """Add each shape's `words`, and the `gaps` before, between and after them."""
+    return derive(
+        shapes, words=f"regexp_extract_all(shape, {_WORD}, 0)", gaps=f"split(shape, {_WORD})"
+    )
+
+
+def _mask_rare_words(shapes: DataFrame) -> DataFrame:
+    """Per distinct `shape`: its `shape_id`, and as the new `shape` itself with its slots masked."""
     words = (
-        shapes.selectExpr(
-            "unhex(md5(shape)) AS shape_id",
-            f"split(shape, {_WORD}) AS gap",
-            f"regexp_extract_all(shape, {_WORD}, 0) AS word",
+        _in_words(materialize(shapes.select("shape").distinct()))
+        .transform(derive, shape_id=_id("shape"), layout="xxhash64(gaps)")
+        .selectExpr(
+            "shape_id", "layout", "posexplode_outer(arrays_zip(gaps, words)) AS (position, piece)"
         )
-        .selectExpr("shape_id", "xxhash64(gap) AS layout", "arrays_zip(gap, word) AS pieces")
-        .selectExpr("shape_id", "layout", "posexplode_outer(pieces) AS (position, piece)")
-        .selectExpr("shape_id", "layout", "position", "piece.gap", "piece.word")
-        .transform(derive, masked=f"word IN ({_NUMBER_MASK}, {_FRAMES_MASK})")
+        .selectExpr("shape_id", "layout", "position", "piece.gaps AS gap", "piece.words AS word")
     )
-    place = ["layout", "position", "word"]
-    shared = summarize(words.where("NOT masked"), place, shapes="count(*)").where("shapes > 1")
+    place, is_unmasked = ["layout", "position", "word"], f"NOT {one_of('word', _MASKS)}"
+    shared = summarize(words.where(is_unmasked), place, shapes="count(*)").where("shapes > 1")
     counted = derive(
         words.join(materialize(shared), place, "left"),
-        shapes="if(NOT masked, coalesce(shapes, 1), NULL)",
+        shapes=f"if({is_unmasked}, coalesce(shapes, 1), NULL)",
     )
     rebuilt = summarize(
         counted,
         ["shape_id"],
-        pieces="sort_array(collect_list(struct(position, gap, word, masked, shapes)))",
+        pieces="sort_array(collect_list(struct(position, gap, word, shapes)))",
         typical="get(sort_array(collect_list(shapes)), int(count(shapes) div 2))",
     )
-    is_slot = f"(p.masked OR p.shapes * {RARITY} < typical)"
-    spelled = f"transform(pieces, p -> concat_ws('', p.gap, if({is_slot}, '{SLOT}', p.word)))"
-    return rebuilt.selectExpr(
-        "shape_id",
-        f"array_join({spelled}, '') AS template",
-        f"filter(pieces, p -> {is_slot}).position AS slots",
+    piece = f"concat_ws('', p.gap, if(p.shapes * {RARITY} < typical, '{_SLOT_MASK}', p.word))"
+    masked = f"array_join(transform(pieces, p -> {piece}), '')"
+    return rebuilt.selectExpr("shape_id", f"{masked} AS shape")
+
+
+def learn(logs: DataFrame) -> DataFrame:
+    """One row per `shape_id`, with its `template` and the word positions of its `slots`."""
+    first = materialize(_mask_rare_words(derive(logs, shape=_shape("message"))))
+    is_slot = one_of("word", _MASKS)
+    piece = f"concat_ws('', gap, if({is_slot}, '{SLOT}', word))"
+    final = _in_words(_mask_rare_words(first)).selectExpr(
+        "shape_id AS first_id",
+        f"array_join(zip_with(gaps, words, (gap, word) -> {piece}), '') AS template",
+        f"array_compact(transform(words, (word, i) -> if({is_slot}, i, NULL))) AS slots",
     )
+    shapes = first.selectExpr("shape_id", f"{_id('shape')} AS first_id")
+    return shapes.join(materialize(final), "first_id").drop("first_id")
 
 
 def assign(logs: DataFrame, templates: DataFrame) -> DataFrame:
-    """Add each log's `template_id`, `template` and the `parameters` that fill its slots.
+    """Add each log's `template_id`, `template`, slot `parameters` and `stack_trace`.
 
-    `templates` is the stored result of `learn`. A log whose shape it lacks gets nulls.
+    Together they spell the whole message. `templates` is the stored result of `learn`; a log whose
+    shape it lacks has no template.
     """
-    parameters = let(
-        "words", f"regexp_extract_all(message, {_WORD}, 0)", "transform(slots, i -> get(words, i))"
-    )
+    last_word = "get(words, size(words) - 1)"
+    ends_in_frames = f"contains({last_word}, '\\n') AND endswith(message, {last_word})"
     return (
-        derive(logs, shape_id=f"unhex(md5({_SHAPE}))")
+        derive(logs, shape_id=_id(_shape("message")))
         .join(templates, "shape_id", "left")
+        .transform(derive, words=f"regexp_extract_all(message, {_WORD}, 0)")
         .selectExpr(
             *logs.columns,
             "left(md5(template), 16) AS template_id",
             "template",
-            f"{parameters} AS parameters",
+            "transform(slots, i -> get(words, i)) AS parameters",
+            f"if({ends_in_frames}, {last_word}, '') AS stack_trace",
         )
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logweir.functions.events import percent
 from logweir.operators import otlp, payloads, rest
-from logweir.operators.frames import derive, summarize, union_all
+from logweir.operators.frames import derive, derive_once, summarize, union_all
 from logweir.schema import EVENT_COLUMNS, REQUEST_FIELDS
 from logweir.sources.datasets import OTLP_EXPORTS, OTLP_REQUESTS, REST_REQUESTS, spread
 
@@ -70,15 +70,16 @@ def _otlp(feeds: Feeds) -> list[DataFrame]:
     if feeds.otlp_http is not None:
         typed.append(derive(otlp.parse_bodies(feeds.otlp_http), channel="'otlp_http'"))
     if feeds.otlp_grpc is not None:
-        typed.append(
-            derive(feeds.otlp_grpc, channel="'otlp_grpc'", error="string(NULL)", body="binary(NULL)")
-        )
+        never_encoded = {"error": "string(NULL)", "body": "binary(NULL)"}
+        typed.append(derive(feeds.otlp_grpc, channel="'otlp_grpc'", **never_encoded))
     if not typed:
         return []
+    # The generator of `derive_once` keeps Catalyst from copying the mapping into both branches.
+    requests = derive_once(union_all(typed), protocol="'otlp'")
     # A gRPC export arrives typed, so a rejected one is kept as JSON.
     body = """CASE WHEN error IS NULL THEN NULL
         WHEN channel = 'otlp_grpc' THEN binary(to_json(resource_logs)) ELSE body END"""
-    return [derive(otlp.validate(union_all(typed)), protocol="'otlp'", body=body)]
+    return [derive(otlp.validate(requests), body=body)]
 
 
 def outcomes(feeds: Feeds) -> DataFrame:

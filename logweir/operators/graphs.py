@@ -20,7 +20,7 @@ from logweir.operators.frames import derive, materialize, summarize, union_all
 # A tree of up to this many nodes is resolved inside one row.
 SMALL_TREE = 256
 
-# How many edges one task contracts, and how many Arrow batches of them it holds at a time.
+# How many edges one task collapses, and how many Arrow batches of them it holds at a time.
 EDGES_PER_TASK = 100_000
 _BATCHES_AT_ONCE = 100
 
@@ -99,12 +99,12 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
     Every edge leads from a `node` to a lesser `label`. The large-star and small-star steps are
     those of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Between them
-    each task contracts the edges that it holds, which saves passes and never adds an edge.
+    each task collapses the edges that it holds, which saves passes and never adds an edge.
     """
     edges = materialize(edges)
     tasks = max(1, math.ceil(edges.count() / edges_per_task))
     while True:
-        edges = materialize(_contract_in_tasks(edges.repartitionByRange(tasks, "label", "node")))
+        edges = materialize(_collapse_in_tasks(edges.repartitionByRange(tasks, "label", "node")))
         if _are_stars(edges):
             return edges
         edges = _small_star(_large_star(edges))
@@ -133,8 +133,8 @@ def _are_stars(edges: DataFrame) -> bool:
     return roles.where("as_node > 0 AND edges > 1").isEmpty()
 
 
-def _contract_in_tasks(edges: DataFrame) -> DataFrame:
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _collapse_in_tasks(edges: DataFrame) -> DataFrame:
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while held := list(islice(batches, _BATCHES_AT_ONCE)):
             ends = pa.chunked_array([batch[side] for side in (0, 1) for batch in held])
             names = pc.unique(ends).sort()
@@ -148,7 +148,7 @@ def _contract_in_tasks(edges: DataFrame) -> DataFrame:
             moved = np.flatnonzero(least != np.arange(len(names)))
             yield pa.record_batch({"node": names.take(moved), "label": names.take(least[moved])})
 
-    return edges.select("node", "label").mapInArrow(contract, "node string, label string")
+    return edges.select("node", "label").mapInArrow(collapse, "node string, label string")
 
 
 def shortest_hops(edges: DataFrame) -> DataFrame:

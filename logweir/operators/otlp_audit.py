@@ -84,7 +84,6 @@ def field_sources(exports: DataFrame) -> DataFrame:
     """Per service and event field, how many records fill it from each attribute key."""
     sources = ", ".join(f"'{field}', {field_source(field, 'attrs')}" for field in FIELD_KEYS)
     audit = struct_of({"service": field_value("service", "attrs"), "sources": f"map({sources})"})
-    filled = derive(_text_records(exports), audit=let("attrs", otlp.MERGED_ATTRS, audit)).selectExpr(
-        "audit.service", "explode(audit.sources) AS (field, source_key)"
-    )
+    audited = derive(_text_records(exports), audit=let("attrs", otlp.MERGED_ATTRS, audit))
+    filled = audited.selectExpr("audit.service", "explode(audit.sources) AS (field, source_key)")
     return summarize(filled, ["service", "field", "source_key"], records="count(*)")

@@ -45,7 +45,9 @@ def headline_counts(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def overview_kpis(logs: DataFrame, where: LogFilter = ALL_LOGS, by: Sequence[str] = ()) -> DataFrame:
+def overview_kpis(
+    logs: DataFrame, where: LogFilter = ALL_LOGS, by: Sequence[str] = ()
+) -> DataFrame:
     """Total logs, errors, error rate, p95 latency, active services and distinct statuses."""
     logs = where.apply(logs)
     counts = headline_counts(headline_cells(logs, by), by)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.events import IS_TIMED
-from logweir.operators.frames import derive, materialize, side_by_side, summarize
+from logweir.operators.frames import derive, materialize, side_by_side, summarize, union_all
 
 P50_P95_P99 = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 P95 = {"p95_ms": 0.95}
@@ -26,6 +26,9 @@ BANDS_PER_DOUBLING = 4096
 # Up to this many unsettled ranks are broadcast to the second scan; more are joined by a shuffle.
 MAX_BROADCAST_RANKS = 200_000
 
+# A position lies between two whole ranks.
+_ENDS = ("floor", "ceil")
+
 # With 1075 added, the logarithm of even the least double is above 0, so bands sort like values.
 _BAND = f"""if(value = 0, 0L,
     bigint(signum(value)) * floor((log2(abs(value)) + 1075) * {BANDS_PER_DOUBLING}))"""
@@ -41,26 +44,35 @@ def exact_percentiles(
     """
     values = rows.selectExpr(*keys, f"double({value}) AS value").where("value IS NOT NULL")
     values = derive(values, band=_BAND)
-    positions = {name: f"({p!r}D * (observations - 1))" for name, p in fractions.items()}
-    ranks = {f"{n}_{end}": end + at for n, at in positions.items() for end in ("floor", "ceil")}
-
-    groups = materialize(_locate_ranks(values, keys, ranks))
-    questions = groups.selectExpr(*keys, "inline(questions)")
-    groups = groups.drop("questions")
-    if open_ranks := questions.count():
-        asked = F.broadcast(questions) if open_ranks <= MAX_BROADCAST_RANKS else questions
-        groups = side_by_side(keys, groups, _look_inside_bands(values, keys, asked, ranks))
-
-    interpolated = (
-        f"{name}_floor + ({name}_ceil - {name}_floor) * ({at} - floor{at}) AS {name}"
-        for name, at in positions.items()
+    ranks = {
+        f"{name}_{end}": f"{end}({fraction!r}D * (observations - 1))"
+        for name, fraction in fractions.items()
+        for end in _ENDS
+    }
+    located = materialize(_locate_ranks(values, keys, ranks))
+    unsettled = located.where("value IS NULL").select(*keys, "rank_name", "band", "rank_in_band")
+    if count := unsettled.count():
+        asked = F.broadcast(unsettled) if count <= MAX_BROADCAST_RANKS else unsettled
+        located = union_all([located, _look_inside_bands(values, keys, asked)])
+
+    def interpolated(name: str, fraction: float) -> str:
+        low, high = (f"max(if(rank_name = '{name}_{end}', value, NULL))" for end in _ENDS)
+        position = f"({fraction!r}D * (max(observations) - 1))"
+        return f"{low} + ({high} - {low}) * ({position} - floor{position})"
+
+    return summarize(
+        located,
+        keys,
+        observations="coalesce(max(observations), 0)",
+        mean="max(mean)",
+        **{name: interpolated(name, fraction) for name, fraction in fractions.items()},
     )
-    return groups.selectExpr(*keys, "observations", "mean", *interpolated)
 
 
 def _locate_ranks(values: DataFrame, keys: Sequence[str], ranks: Mapping[str, str]) -> DataFrame:
-    """Per group, the value at each rank that its band settles, and `questions` for the others."""
-    group = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    """One row per group and rank: its `band`, its `rank_in_band`, and its `value` if settled."""
+    group = f"PARTITION BY {', '.join(keys)} ORDER BY band" if keys else "ORDER BY band"
+    whole = f"OVER ({group} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     bands = summarize(
         values,
         [*keys, "band"],
@@ -70,44 +82,37 @@ def _locate_ranks(values: DataFrame, keys: Sequence[str], ranks: Mapping[str, st
         greatest="max(value)",
     ).transform(
         derive,
-        observations=f"sum(size) OVER ({group})",
-        below=f"sum(size) OVER ({group} ORDER BY band ROWS UNBOUNDED PRECEDING) - size",
+        observations=f"sum(size) {whole}",
+        total=f"sum(total) {whole}",
+        below=f"sum(size) OVER ({group} ROWS UNBOUNDED PRECEDING) - size",
     )
-
-    settled, questions = {}, []
-    for name, rank in ranks.items():
-        holds_rank = f"FILTER (WHERE {rank} - below BETWEEN 0 AND size - 1)"
-        settled[name] = f"""max(CASE WHEN {rank} = below OR least = greatest THEN least
-            WHEN {rank} = below + size - 1 THEN greatest END) {holds_rank}"""
-        questions.append(
-            f"""if({settled[name]} IS NULL AND count(*) > 0, struct(
-                '{name}' AS rank_name,
-                max(band) {holds_rank} AS band,
-                max({rank} - below) {holds_rank} AS rank_in_band), NULL)"""
+    offsets = ", ".join(f"'{name}', {rank} - below" for name, rank in ranks.items())
+    return (
+        bands.selectExpr("*", f"stack({len(ranks)}, {offsets}) AS (rank_name, rank_in_band)")
+        .where("rank_in_band BETWEEN 0 AND size - 1")
+        .selectExpr(
+            *keys,
+            "observations",
+            "total / observations AS mean",
+            "rank_name",
+            "band",
+            "rank_in_band",
+            """CASE WHEN rank_in_band = 0 OR least = greatest THEN least
+                WHEN rank_in_band = size - 1 THEN greatest END AS value""",
         )
-    return summarize(
-        bands,
-        keys,
-        **settled,
-        questions=f"array_compact(array({', '.join(questions)}))",
-        mean="sum(total) / sum(size)",
-        observations="coalesce(sum(size), 0)",
     )
 
 
-def _look_inside_bands(
-    values: DataFrame, keys: Sequence[str], questions: DataFrame, ranks: Mapping[str, str]
-) -> DataFrame:
-    """Per group with questions, the value at each rank that they ask for."""
-    question = [*keys, "rank_name", "rank_in_band"]
-    in_band = values.join(questions, [*keys, "band"])
-    counts = summarize(in_band, [*question, "value"], copies="count(*)")
-    so_far = f"PARTITION BY {', '.join(question)} ORDER BY value ROWS UNBOUNDED PRECEDING"
-    answers = derive(counts, below=f"sum(copies) OVER ({so_far}) - copies").where(
-        "rank_in_band - below BETWEEN 0 AND copies - 1"
+def _look_inside_bands(values: DataFrame, keys: Sequence[str], ranks: DataFrame) -> DataFrame:
+    """The `value` at each of the given ranks. Equal values are counted before they are sorted."""
+    rank = [*keys, "rank_name", "rank_in_band"]
+    counts = summarize(values.join(ranks, [*keys, "band"]), [*rank, "value"], copies="count(*)")
+    so_far = f"PARTITION BY {', '.join(rank)} ORDER BY value ROWS UNBOUNDED PRECEDING"
+    return (
+        derive(counts, below=f"sum(copies) OVER ({so_far}) - copies")
+        .where("rank_in_band - below BETWEEN 0 AND copies - 1")
+        .select(*keys, "rank_name", "value")
     )
-    by_rank = {name: f"max(value) FILTER (WHERE rank_name = '{name}')" for name in ranks}
-    return summarize(answers, keys, **by_rank)
 
 
 def latency(logs: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:

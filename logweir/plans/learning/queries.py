@@ -70,6 +70,7 @@ def mine_message_templates(spark: SparkSession, data_dir: str) -> DataFrame:
         "template_id",
         "template",
         "to_json(parameters) AS parameters",
+        "stack_trace",
     )
 
 

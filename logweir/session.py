@@ -23,6 +23,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Frames kept for several writes also get partitions sized at run time.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The JVM's own Unicode case rules spare every executor seconds of loading ICU tables.
     "spark.sql.icu.caseMappings.enabled": "false",
 }

@@ -34,7 +34,9 @@ class Broker(Protocol):
     def read(self, topics: Sequence[str] | None = None) -> DataFrame:
         """What the topics (default: all) hold now."""
 
-    def stream(self, topics: Sequence[str] | None = None, batch_size: int | None = None) -> DataFrame:
+    def stream(
+        self, topics: Sequence[str] | None = None, batch_size: int | None = None
+    ) -> DataFrame:
         """Replay the topics from their earliest record, then follow them."""
 
 
@@ -89,7 +91,9 @@ class FolderBroker:
             return deliveries
         return deliveries.where(F.col("topic").isin(_distinct_topics(topics)))
 
-    def stream(self, topics: Sequence[str] | None = None, batch_size: int | None = None) -> DataFrame:
+    def stream(
+        self, topics: Sequence[str] | None = None, batch_size: int | None = None
+    ) -> DataFrame:
         """Each named topic is a source of its own, which opens only that topic's files."""
         files = batch_size and max(1, batch_size // self._journal.rows_per_file)
         if topics is None:
@@ -119,7 +123,9 @@ class KafkaBroker:
         reader = self._spark.read.format("kafka").options(**self.source_options(topics))
         return from_kafka_rows(reader.load())
 
-    def stream(self, topics: Sequence[str] | None = None, batch_size: int | None = None) -> DataFrame:
+    def stream(
+        self, topics: Sequence[str] | None = None, batch_size: int | None = None
+    ) -> DataFrame:
         options = self.source_options(topics, batch_size)
         return from_kafka_rows(self._spark.readStream.format("kafka").options(**options).load())
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import time
 import uuid
+from datetime import timedelta
 
 from pyspark.sql import SparkSession
 
@@ -35,9 +37,12 @@ class Folder:
         if not self.exists():
             self._fs.mkdirs(self._at(""))
 
-    def names(self, pattern: str) -> list[str]:
-        """The last path segments of what matches a glob pattern."""
+    def names(self, pattern: str, min_age: timedelta | None = None) -> list[str]:
+        """The last path segments of what matches a glob pattern and has not changed lately."""
         matches = self._fs.globStatus(self._at(pattern)) or []
+        if min_age:
+            newest_ms = 1000 * (time.time() - min_age.total_seconds())
+            matches = [match for match in matches if match.getModificationTime() <= newest_ms]
         return [match.getPath().getName() for match in matches]
 
     def last_name(self, pattern: str) -> str | None:

@@ -11,18 +11,21 @@ import json
 import time
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.schema import ddl
-from logweir.session import configure
+from logweir.session import configure, overridden
 from logweir.sources.datasets import no_rows
 from logweir.sources.files import Folder
 from logweir.sources.journal import Batch
 
 MANIFESTS = "_manifests"
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 class SchemaMismatch(ValueError):
     """A table or an input does not have the expected columns and types."""
@@ -196,11 +199,14 @@ class Table:
             self.folder.discard(name)
             del self._replaced_at[name]
 
-    def unused_folders(self) -> list[str]:
-        """Data folders that are no part of the table: replaced, abandoned or being written."""
-        present = [name for write in self.folder.names("write=*") for name in self._leaves(write)]
-        used = set(self._manifest().folders)
-        return [self.folder.location(name) for name in present if name not in used]
+    def unused_folders(self, min_age: timedelta = timedelta(days=1)) -> list[str]:
+        """Data folders that were replaced or abandoned, for the operator to delete.
+
+        A write in progress is no part of the table yet either, hence the minimum age.
+        """
+        writes = self.folder.names("write=*", min_age)
+        present = {name for write in writes for name in self._leaves(write)}
+        return sorted(map(self.folder.location, present.difference(self._manifest().folders)))
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Gather each partition into few tasks. Spark splits those that are too large for one."""
@@ -231,7 +237,10 @@ class Table:
 
     def _load(self, reader, folders: Sequence[str]) -> DataFrame:
         paths = [self.folder.location(name) for name in folders]
-        return reader.option("basePath", self.folder.path).load(paths)
+        # Left alone, Spark would list the folders with one task each.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with overridden(self.spark, {_LISTING_TASKS: cores}):
+            return reader.option("basePath", self.folder.path).load(paths)
 
     def _manifest(self) -> Manifest:
         manifest = _last_manifest(self.folder) or Manifest(0, self.fields)

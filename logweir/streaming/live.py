@@ -57,7 +57,7 @@ class LiveView(ABC):
             self.store(table, rows, batch)
             table.release(READER_GRACE_SECONDS)
 
-        return runner.start(changes, handle, self._progress, interval)
+        return runner.start(changes, handle, self._progress, interval, stateful=True)
 
     def read(self) -> DataFrame:
         """The view as of the last finished batch."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from logweir.session import overridden
@@ -12,13 +12,23 @@ from logweir.sources.journal import Batch
 
 Handler = Callable[[DataFrame, Batch], None]
 
-# State is kept on disk, and only its changes are saved after each batch.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_MIN_STATE_PARTITIONS = 8
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Keep state on disk, save only its changes, and give it one partition per core.
+
+    Every partition is opened and committed in every batch, so a shuffle width chosen for large
+    batch jobs would be slow here. The first run fixes the number; `spark.default.parallelism`
+    sets it for a cluster that will grow.
+    """
+    partitions = max(spark.sparkContext.defaultParallelism, _MIN_STATE_PARTITIONS)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
 
 
 def stream_writer(rows: DataFrame, progress: str, interval: float | None) -> DataStreamWriter:
@@ -30,7 +40,11 @@ def stream_writer(rows: DataFrame, progress: str, interval: float | None) -> Dat
 
 
 def start(
-    rows: DataFrame, handle: Handler, progress: str, interval: float | None = None
+    rows: DataFrame,
+    handle: Handler,
+    progress: str,
+    interval: float | None = None,
+    stateful: bool = False,
 ) -> StreamingQuery:
     """Pass each batch of new or changed rows to a handler.
 
@@ -44,7 +58,8 @@ def start(
         handle(frame, Batch(query_id, number))
 
     writer = stream_writer(rows, progress, interval).outputMode("update")
-    with overridden(rows.sparkSession, _STATE_SETTINGS):
+    spark = rows.sparkSession
+    with overridden(spark, _state_settings(spark) if stateful else {}):
         return writer.foreachBatch(handle_batch).start()
 
 

@@ -137,7 +137,8 @@ def start_writer(
         retry,
         after_write,
     )
-    return runner.start(payloads.decode(deliveries), flusher, progress, flush_interval)
+    decoded = payloads.decode(deliveries)
+    return runner.start(decoded, flusher, progress, flush_interval, stateful=drop_copies)
 
 
 def _first_copies(deliveries: DataFrame) -> DataFrame:

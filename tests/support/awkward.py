@@ -334,8 +334,8 @@ def otlp_requests() -> list[dict]:
         '"attributes":[{"key":"k","value":{"doubleValue":NaN}}]',
         '"attributes":[{"key":"k","value":{"bytesValue":"_-8"}}]',
     ):
-        record = {"body": {"stringValue": "m"}, "member": 0}
-        texts.append(json.dumps({"resourceLogs": [_resource(record)]}).replace('"member": 0', member))
+        export = {"resourceLogs": [_resource({"body": {"stringValue": "m"}, "member": 0})]}
+        texts.append(json.dumps(export).replace('"member": 0', member))
     texts += ["", "{}", "[]", "null", texts[2] + " #sent", texts[2][:-9], BOM + texts[2]]
 
     unknown_field = b"\x78\x01"

@@ -1,6 +1,7 @@
 """The command line, from requests to panels."""
 
 import json
+import shlex
 
 import pytest
 
@@ -16,7 +17,7 @@ def run(spark, tmp_path, capsys):
     """Run a command in which '@' stands for the test's folder, and return what it printed."""
 
     def command(line: str, status: int = 0) -> str:
-        assert main(line.replace("@", f"{tmp_path}/").split()) == status
+        assert main(shlex.split(line.replace("@", f"{tmp_path}/"))) == status
         return capsys.readouterr().out
 
     return command
@@ -25,7 +26,10 @@ def run(spark, tmp_path, capsys):
 @pytest.fixture
 def requests(tmp_path) -> str:
     bodies = [{"message": text, "source": {"service": "till"}} for text in ("sold", "returned", "")]
-    rows = [{"request_no": n, "received_at": NOON, "body": json.dumps(b)} for n, b in enumerate(bodies)]
+    rows = [
+        {"request_no": number, "received_at": NOON, "body": json.dumps(body)}
+        for number, body in enumerate(bodies)
+    ]
     return add_file(tmp_path, rows, REST_REQUESTS)
 
 
@@ -34,6 +38,7 @@ def test_a_log_travels_from_request_to_panel_and_expires(spark, tmp_path, run, r
     run("writer --broker @topics --table @logs --state @writer")
     listed = run("panel log_viewer --table @logs --until 2025-04-02T12:30 --search SOLD")
     assert "sold" in listed and "returned" not in listed
+    assert "returned" in run("sql --table @logs 'SELECT min(message) FROM logs'")
     assert "till" in run("live TopServices --broker @topics --folder @top")
 
     counters = run("metrics --gateway-state @gateway --writer-state @writer").splitlines()
@@ -43,7 +48,7 @@ def test_a_log_travels_from_request_to_panel_and_expires(spark, tmp_path, run, r
 
     run("archive --table @logs --folder @archive --quarantine @invalid")
     assert "dropped" in run("sweep --table @logs")
-    assert "log_date=2025-04-02" in run("unused --table @logs")
+    assert "log_date=2025-04-02" in run("unused --table @logs --min-age 0")
     run("restore --folder @archive --table @logs --quarantine @damaged")
     assert values(read_logs(spark, f"{tmp_path}/logs"), "message") == ["returned", "sold"]
 

@@ -107,7 +107,8 @@ def assert_frequent(found: list[dict], exact: Counter, total: int) -> None:
 
 def test_frequent_messages(spark, data_dir):
     exact = Counter(row["message"] for row in stored(data_dir))
-    assert_frequent(rows_of(queries.approx_frequent_messages(spark, data_dir)), exact, exact.total())
+    found = rows_of(queries.approx_frequent_messages(spark, data_dir))
+    assert_frequent(found, exact, exact.total())
 
 
 def test_frequent_messages_among_far_more_rare_ones_than_counters(spark):

@@ -102,7 +102,7 @@ def test_planted_templates_are_recovered(spark):
     writers = {
         "user <*> opened <*> <*>": lambda n: f"user {pick(names)} opened {pick(things)} {n}",
         "cache miss for <*>:<*>": lambda n: f"cache miss for {pick(things)}:{n:x}0",
-        "cannot load <*><*>": lambda n: f"cannot load {pick(things)}" + "\n\tat a.b(c:1)" * n,
+        "cannot load <*>": lambda n: f"cannot load {pick(things)}" + "\n\tat a.b(c:1)" * n,
         "connection opened": lambda n: "connection opened",
         "connection closed": lambda n: "connection closed",
         "?!": lambda n: "?!",
@@ -121,12 +121,13 @@ def test_planted_templates_are_recovered(spark):
 
 def test_template_and_parameters_give_the_message_back(spark, data_dir):
     assigned = rows_of(queries.mine_message_templates(spark, data_dir))
-    assert Counter(r["message"] for r in assigned) == Counter(r["message"] for r in stored(data_dir))
+    assert sorted(r["message"] for r in assigned) == sorted(r["message"] for r in stored(data_dir))
     for row in assigned:
         parts = zip(row["template"].split(templates.SLOT), [*json.loads(row["parameters"]), ""])
-        assert "".join(fixed + parameter for fixed, parameter in parts) == row["message"]
+        filled = "".join(fixed + parameter for fixed, parameter in parts)
+        assert filled + row["stack_trace"] == row["message"]
     volumes = Counter(row["template"] for row in assigned)
-    assert len(volumes) < 150
+    assert len(volumes) < 70
     catalog = queries.template_catalog(spark, data_dir)
     assert values(catalog, "template", "logs") == sorted(volumes.items())
 
@@ -146,7 +147,10 @@ def first_suspects(spark) -> dict:
             timestamp=at(seconds=6 * step),
             service=chance.choice(["api", "db", "web"]),
             host=chance.choice(["h1", "h2", "h3"]),
-            attrs={"service.version": chance.choice("12"), "region": chance.choice(["east", "west"])},
+            attrs={
+                "service.version": chance.choice("12"),
+                "region": chance.choice(["east", "west"]),
+            },
         )
         is_faulty = step // 600 in faults and faults[step // 600](row)
         failed = chance.random() < (0.8 if is_faulty else 0.02)

@@ -59,8 +59,9 @@ def test_forest_roots_match_a_walk(spark, small_tree):
         "chain": {str(n): str(n - 1) for n in range(64)},
         "star": {"hub": None} | {str(n): "hub" for n in range(40)},
         "loop": {"a": "b", "b": "c", "c": "a", "tail": "a", "root": None},
-        **{f"t{t}": {n: pick([None, *"abcdefgh".replace(n, "")]) for n in "abcdefg"} for t in range(30)},
     }
+    for number in range(30):
+        forest[f"t{number}"] = {n: pick([None, *"abcdefgh".replace(n, "")]) for n in "abcdefg"}
     expected = []
     for tree, parents in forest.items():
         for node in parents:
@@ -68,8 +69,9 @@ def test_forest_roots_match_a_walk(spark, small_tree):
             while parents[path[-1]] in parents and len(path) <= len(parents):
                 path.append(parents[path[-1]])
             place = {"root": path[-1], "depth": len(path) - 1, "orphaned": bool(parents[path[-1]])}
-            in_cycle = len(path) > len(parents)
-            expected.append({"tree": tree, "node": node} | (dict.fromkeys(place) if in_cycle else place))
+            if len(path) > len(parents):
+                place = dict.fromkeys(place)
+            expected.append({"tree": tree, "node": node, **place})
     rows = [(tree, *link) for tree, parents in forest.items() for link in parents.items()]
     nodes = table_of(spark, rows, "tree", "node", "parent")
     assert_same_rows(graphs.forest_roots(nodes, small_tree), expected)
@@ -83,7 +85,7 @@ def test_components_are_found_across_tasks(spark):
     pairs = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star[1:])]
     pairs += [*zip(tangle, tangle[1:]), *(chance.sample(tangle, 2) for _ in range(60))]
     edges = table_of(spark, [(max(pair), min(pair)) for pair in pairs], "node", "label")
-    expected = [(n, min(group)) for group in (chain, star, tangle) for n in group if n != min(group)]
+    expected = [(n, min(part)) for part in (chain, star, tangle) for n in part if n != min(part)]
     found = graphs.connected_components(edges, edges_per_task=110)
     assert values(found, "node", "label") == sorted(expected)
 

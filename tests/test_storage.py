@@ -2,7 +2,7 @@
 
 import json
 from collections import defaultdict
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -160,7 +160,8 @@ def test_only_folders_written_by_the_same_run_are_deleted(spark, table):
     assert own.exists()
     later_run.release()
     assert earlier.exists() and not own.exists()
-    assert later_run.unused_folders() == [str(earlier.parent)]
+    assert later_run.unused_folders() == []
+    assert later_run.unused_folders(min_age=timedelta(0)) == [str(earlier.parent)]
     with pytest.raises(ValueError, match="not written by this run"):
         later_run.folder.discard(earlier.parent.parent.name)
 
@@ -263,5 +264,5 @@ def test_archives_quarantine_invalid_logs_and_damaged_lines(spark, tmp_path, tab
     (lines / "log_date=2025-04-02" / "cut.txt").write_text('{"message":"made-up damaged li\n')
     exports.restore(str(lines), table, f"{tmp_path}/damaged")
     assert_same_rows(table.read().select(*EVENT_COLUMNS), [log()])
-    reasons = [values(spark.read.parquet(f"{tmp_path}/{n}"), "reason") for n in ("invalid", "damaged")]
-    assert reasons == [["source.service is required"], ["invalid json"]]
+    for folder, reason in (("invalid", "source.service is required"), ("damaged", "invalid json")):
+        assert values(spark.read.parquet(f"{tmp_path}/{folder}"), "reason") == [reason]
