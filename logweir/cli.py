@@ -72,7 +72,7 @@ def _writer(spark: SparkSession, args: argparse.Namespace) -> None:
     writer.start_writer(
         spark,
         args.broker,
-        LogTable(spark, args.table),
+        LogTable(spark, args.table, writer.DIGEST_FIELDS if args.drop_copies else None),
         quarantine=None if args.strict else f"{args.state}/quarantine",
         progress=f"{args.state}/progress",
         flush_log=f"{args.state}/flushes",

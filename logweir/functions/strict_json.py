@@ -25,8 +25,15 @@ _TEXTS = "map<string,string>"
 _STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _STARTS_WITH_NULL = r"^[ \t\r\n]*null"
 
+# Escapes for the two halves of a surrogate pair. A half on its own is no character.
+_HIGH_HALF = r"\\u[dD][89abAB][0-9a-fA-F]{2}"
+_LOW_HALF = r"\\u[dD][c-fC-F][0-9a-fA-F]{2}"
+_LONE_HALF = f"{_HIGH_HALF}(?!{_LOW_HALF})|{_LOW_HALF}(?<!{_HIGH_HALF}{_LOW_HALF})"
+_REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
+
+_ESCAPE = rf'\\["\\/bfnrt]|\\u(?![dD][89a-fA-F])[0-9a-fA-F]{{4}}|{_HIGH_HALF}{_LOW_HALF}'
 _UNESCAPED = r'(?>[^"\\\x00-\x1f]*)'
-_STRING = rf'"{_UNESCAPED}(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{{4}}){_UNESCAPED})*+"'
+_STRING = rf'"{_UNESCAPED}(?:(?=\\)(?:{_ESCAPE}){_UNESCAPED})*+"'
 
 
 @dataclass(frozen=True)
@@ -132,10 +139,12 @@ def _marked(text: str) -> str:
     """The same JSON with a space at the start of every string, member names included.
 
     Escaped backslashes and quotes are respelled by number first, so only delimiters are marked.
+    Half a surrogate pair becomes U+FFFD.
     """
     for character in '\\"':
         short_escape, numeric_escape = f"\\{character}", f"\\u{ord(character):04x}"
         text = f"replace({text}, {quote(short_escape)}, {quote(numeric_escape)})"
+    text = f"regexp_replace({text}, {quote(_LONE_HALF)}, {quote(_REPLACEMENT)})"
     return f"""replace({text}, '"', '" ')"""
 
 

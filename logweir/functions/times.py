@@ -19,7 +19,7 @@ _RFC_3339 = (
 
 def floor_div(number: str, divisor: int) -> str:
     """Integer division towards minus infinity, so that times before 1970 are cut like others."""
-    return f"(({number} - pmod({number}, {divisor})) div {divisor})"
+    return f"({number} div {divisor} - if({number} % {divisor} < 0, 1, 0))"
 
 
 def whole_millis(timestamp: str) -> str:

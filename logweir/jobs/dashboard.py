@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from logweir.operators import panels, percentiles
@@ -58,15 +60,16 @@ def _columns(panel: str, rows: DataFrame, names: Sequence[str], bucket: str = "'
 
 
 def _charts(logs: DataFrame, views: DataFrame) -> list[DataFrame]:
-    overview = (
-        views.select("view_id")
-        .join(panels.overview_kpis(logs, by=_VIEW), "view_id", "left")
-        .fillna(0, list(_HEADLINE_COUNTS))
-    )
+    # These three run small jobs of their own for their percentiles, which can overlap.
+    timed_panels = (panels.overview_kpis, panels.latency_percentiles, panels.slowest_paths)
+    in_this_job_group = inheritable_thread_target(logs.sparkSession)
+    with ThreadPoolExecutor(len(timed_panels)) as pool:
+        running = [pool.submit(in_this_job_group(panel), logs, by=_VIEW) for panel in timed_panels]
+    kpis, latency, paths = (future.result() for future in running)
+    overview = views.select(_VIEW).join(kpis, _VIEW, "left").fillna(0, list(_HEADLINE_COUNTS))
     volume = panels.volume_by_level(logs, by=_VIEW)
     errors = panels.errors_over_time(logs, by=_VIEW)
     statuses = panels.http_status_counts(logs, by=_VIEW)
-    latency = panels.latency_percentiles(logs, by=_VIEW)
     return [
         _columns("overview_kpis", overview, [*_HEADLINE_COUNTS, "p95_ms"]),
         _series("volume_by_level", volume, "log_level", "logs", _HOUR_TEXT),
@@ -74,7 +77,7 @@ def _charts(logs: DataFrame, views: DataFrame) -> list[DataFrame]:
         _series("top_services", panels.top_services(logs, by=_VIEW), "service", "logs"),
         _series("http_status_counts", statuses, "response_status", "logs"),
         _columns("latency_percentiles", latency, list(percentiles.P50_P95_P99), _HOUR_TEXT),
-        _series("slowest_paths", panels.slowest_paths(logs, by=_VIEW), "request_path", "p95_ms"),
+        _series("slowest_paths", paths, "request_path", "p95_ms"),
     ]
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from logweir.jobs.gateway import request_totals, run_gateway
+from logweir.sources.files import Folder
 from logweir.sources.log_table import LogTable
 from logweir.streaming.writer import start_writer
 
@@ -20,6 +21,8 @@ def ingest(spark: SparkSession, sources: dict[str, str], table: LogTable, folder
     else may write to the table meanwhile, as its growth is checked against the gateway's count.
     """
     topics, counters = f"{folder}/topics", f"{folder}/counters"
+    if Folder(spark, topics).exists():
+        raise FileExistsError(f"{folder} holds an earlier run")
     before = table.create().read()
     run_gateway(spark, sources, topics, f"{folder}/rejected_requests", counters)
     start_writer(

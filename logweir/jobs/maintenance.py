@@ -63,14 +63,17 @@ def compact(table: LogTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame
     Returns `files_before` and `files_after` per day. The new files replace the old ones in one
     step at the end, so an interrupted run changes nothing and can simply be repeated.
     """
-    before = table.files()
-    wanted = {day: (files, math.ceil(size / target_bytes)) for day, files, size in before.collect()}
-    slices = {day: needed for day, (files, needed) in wanted.items() if files > needed}
+    before = table.files().toArrow()
+    slices = {
+        day["log_date"]: needed
+        for day in before.to_pylist()
+        if day["files"] > (needed := math.ceil(day["bytes"] / target_bytes))
+    }
     if slices:
         table.rewrite(lambda logs: in_slices(logs, "log_date", slices), slices, balance=False)
     return side_by_side(
         ["log_date"],
-        before.selectExpr("log_date", "files AS files_before"),
+        table.spark.createDataFrame(before).selectExpr("log_date", "files AS files_before"),
         table.files().selectExpr("log_date", "files AS files_after"),
     )
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.functions.events import LOG_DATE
 from logweir.operators import offsets, payloads
 from logweir.operators.frames import cached, derive, materialize, summarize
 from logweir.schema import PARTITION_KEY, RECORD_KEY, RECORD_KEY_FIELDS
@@ -107,15 +106,10 @@ def resume_strictly(deliveries: DataFrame, group: ConsumerGroup, table: LogTable
 
 
 def merge_records(deliveries: DataFrame, table: LogTable, quarantine: str, load_no: int) -> None:
-    """Store the records that the table lacks, by topic, partition and offset. Repeatable.
-
-    A record always decodes to the same day, so only the days of this load are searched.
-    """
+    """Store the records that the table lacks, by topic, partition and offset. Repeatable."""
     key = list(RECORD_KEY)
     rejects = rejected_records(table.spark, quarantine)
     with cached(payloads.decode(offsets.distinct_records(deliveries))) as records:
-        events = derive(records.where("reason IS NULL"), log_date=LOG_DATE, load_no=f"{load_no:d}")
-        if not table.create().is_empty():
-            events = events.join(table.read(table.touched(events)), key, "left_anti")
-        table.append_events(events)
+        events = derive(records.where("reason IS NULL"), load_no=f"{load_no:d}")
+        table.append_events(table.lacking(events, key))
         rejects.append(records.where("reason IS NOT NULL").join(rejects.read(), key, "left_anti"))

@@ -91,6 +91,7 @@ def compact_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact a table that daily appends left in pieces, and describe each day afterwards."""
     table = _table_of_daily_appends(spark, data_dir)
     files = maintenance.compact(table)
+    table.release()
     days = summarize(
         table.read(),
         ["log_date"],

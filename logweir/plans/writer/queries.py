@@ -34,10 +34,10 @@ _BRIEF = ("timestamp", "id", "log_level", "service", "message")
 class _WriterSite:
     """A log table, a quarantine and saved progress in one new folder, for one or more runs."""
 
-    def __init__(self, spark: SparkSession) -> None:
+    def __init__(self, spark: SparkSession, extra_fields: dict[str, str] | None = None) -> None:
         self.spark = spark
         self.folder = work_folder(spark, "writer")
-        self.table = LogTable(spark, f"{self.folder}/logs")
+        self.table = LogTable(spark, f"{self.folder}/logs", extra_fields)
         self.topics = f"{self.folder}/topics"
         self.flush_log = f"{self.folder}/flushes"
 
@@ -75,7 +75,7 @@ def stream_drop_retries(
     spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC
 ) -> DataFrame:
     """Stream a topic into a log table, storing each distinct payload once."""
-    site = _WriterSite(spark)
+    site = _WriterSite(spark, writer.DIGEST_FIELDS)
     site.drain(TOPIC_RECORDS.location(data_dir), topics=[topic], drop_copies=True)
     return site.table.read().select(
         "timestamp", "id", "log_level", "service", "host", "request_id", "message"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +24,7 @@ class LogTable(Table):
     def __init__(
         self, spark: SparkSession, path: str, extra_fields: Mapping[str, str] | None = None
     ) -> None:
-        self.extra_fields = dict(extra_fields or {})
-        fields = {**LOG_FIELDS, **self.extra_fields, "log_date": "date"}
+        fields = {**LOG_FIELDS, **(extra_fields or {}), "log_date": "date"}
         super().__init__(spark, path, fields, partition_by="log_date", sort_by=SORT_KEY)
 
     def append_logs(self, logs: DataFrame, batch: Batch | None = None) -> None:
@@ -38,13 +37,20 @@ class LogTable(Table):
 
     def append_events(self, events: DataFrame, batch: Batch | None = None) -> None:
         """Add valid events: times cut to milliseconds, nulls zeroed, `ingested_at` stamped."""
-        logs = events.selectExpr(
-            f"{whole_millis('timestamp')} AS timestamp",
-            *(f"{or_zero(name)} AS {name}" for name in EVENT_COLUMNS if name != "timestamp"),
-            f"{whole_millis('current_timestamp()')} AS ingested_at",
-            *self.extra_fields,
-        )
-        self.append_logs(logs, batch)
+        stored = {name: or_zero(name) for name in EVENT_COLUMNS}
+        stored["timestamp"] = whole_millis("timestamp")
+        stored["ingested_at"] = whole_millis("current_timestamp()")
+        self.append_logs(events.withColumns({n: F.expr(e) for n, e in stored.items()}), batch)
+
+    def lacking(self, events: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The events whose key is not stored yet.
+
+        Equal keys must mean equal timestamps, so that only the events' own days need searching.
+        """
+        if self.is_empty():
+            return events
+        days = self.touched(events.selectExpr(f"{LOG_DATE} AS log_date"))
+        return events.join(self.read(days), list(key), "left_anti")
 
     def check_files(self) -> None:
         """Raise `SchemaMismatch` unless the newest data files have the log columns and types."""

@@ -12,8 +12,9 @@ import time
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import timedelta
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.schema import ddl
@@ -75,7 +76,10 @@ def check_fields(found: Mapping[str, str], expected: Mapping[str, str], subject:
 
 
 class Table:
-    """A table in a folder, optionally partitioned by one date or integer column."""
+    """A table in a folder, optionally partitioned by one date or integer column.
+
+    An existing table must have the given fields. Any others that it has are kept.
+    """
 
     def __init__(
         self,
@@ -87,15 +91,16 @@ class Table:
     ) -> None:
         self.spark = configure(spark)
         self.folder = Folder(spark, path)
-        self.fields = dict(fields)
+        existing = _last_manifest(self.folder)
+        self.fields = existing.fields if existing else dict(fields)
+        check_fields(self.fields, fields, f"table {self.folder.path}")
         self.partition_by = partition_by
         self.sort_by = tuple(sort_by)
         self._replaced_at: dict[str, float] = {}
 
-    def create(self):
-        """Create the table if it is absent. An existing one keeps its rows, and is checked."""
-        manifest = self._manifest()
-        if manifest.version == 0:
+    def create(self) -> Self:
+        """Create the table if it is absent. An existing one keeps its rows."""
+        if self._manifest().version == 0:
             self._save(Manifest(1, self.fields))
         return self
 
@@ -106,10 +111,6 @@ class Table:
     def is_empty(self) -> bool:
         return not self._manifest().folders
 
-    def partitions(self) -> list[str]:
-        """The partition values, as text."""
-        return sorted({_partition_of(name) for name in self._manifest().folders})
-
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The rows as of now, of all partitions or the given ones. Later writes do not show."""
         return self._scan(self._manifest().folders_of(partitions))
@@ -235,7 +236,7 @@ class Table:
         reader = self.spark.read.format("parquet").schema(ddl({**self.fields, "write": "string"}))
         return self._load(reader, folders).selectExpr(*self.fields)
 
-    def _load(self, reader, folders: Sequence[str]) -> DataFrame:
+    def _load(self, reader: DataFrameReader, folders: Sequence[str]) -> DataFrame:
         paths = [self.folder.location(name) for name in folders]
         # Left alone, Spark would list the folders with one task each.
         cores = str(self.spark.sparkContext.defaultParallelism)
@@ -244,7 +245,8 @@ class Table:
 
     def _manifest(self) -> Manifest:
         manifest = _last_manifest(self.folder) or Manifest(0, self.fields)
-        check_fields(manifest.fields, self.fields, f"table {self.folder.path}")
+        if manifest.fields != self.fields:
+            raise SchemaMismatch(f"table {self.folder.path} was created with other columns")
         return manifest
 
     def _save(self, manifest: Manifest) -> bool:
@@ -269,7 +271,7 @@ class Table:
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The rows of any table, with the columns that its manifest declares."""
-    manifest = _last_manifest(Folder(spark, path))
-    if manifest is None:
+    table = Table(spark, path, {})
+    if not table.fields:
         raise FileNotFoundError(f"there is no table at {path}")
-    return Table(spark, path, manifest.fields).read()
+    return table.read()

@@ -21,6 +21,9 @@ from logweir.streaming import runner
 
 BATCH_SIZE = 50_000_000
 
+# The column that a log table needs beside the usual ones, to recognise copies of its payloads.
+DIGEST_FIELDS = {"payload_digest": "binary"}
+
 # One row per flush and topic. A flush that gave up has no events written and one write error.
 FLUSH_FIELDS = {
     "flush_no": "bigint",
@@ -52,14 +55,12 @@ class _Flusher:
     quarantine: Journal | None
     flush_log: Journal | None
     retry: Retry
+    drop_copies: bool
     after_write: Callable[[Batch], None] | None
 
     def __call__(self, decoded: DataFrame, batch: Batch) -> None:
         with cached(decoded):
             invalid = decoded.where("reason IS NOT NULL")
-            if self.table.has(batch):
-                # Nothing may be left to write, but state is only saved for a batch that was read.
-                decoded.count()
             if not self.quarantine and (poison := invalid.first()):
                 place = f"{poison.topic}/{poison.partition_no} at offset {poison.offset_no}"
                 raise PoisonRecord(f"{place}: {poison.reason}")
@@ -75,7 +76,7 @@ class _Flusher:
         attempt = 1
         while True:
             try:
-                self.table.append_events(decoded.where("reason IS NULL"), batch)
+                self.table.append_events(self._events_to_store(decoded), batch)
                 return attempt
             except Exception:
                 if attempt >= self.retry.attempts:
@@ -85,6 +86,14 @@ class _Flusher:
             attempt += 1
             sleep(self.retry.pause_seconds)
 
+    def _events_to_store(self, decoded: DataFrame) -> DataFrame:
+        events = decoded.where("reason IS NULL")
+        if not self.drop_copies:
+            return events
+        # Unlike a stream's dropDuplicates, this merges copies within each task before the shuffle.
+        key = list(DIGEST_FIELDS)
+        return self.table.lacking(events.dropDuplicates(key), key)
+
     def _log(self, decoded: DataFrame, batch: Batch, attempts: int, written: bool) -> None:
         if self.flush_log:
             counts = summarize(
@@ -123,27 +132,22 @@ def start_writer(
     and a batch that is redone after a crash is not stored twice. Late events go to their own day.
 
     Invalid records go to `quarantine`. If that is None, they stop the writer before their batch
-    is written. With `drop_copies`, a payload that was ever seen before is skipped, at the price
-    of one digest in the state per distinct payload. `after_write` is called between a batch's
-    write and its commit.
+    is written. With `drop_copies`, a payload that the table already holds is skipped; the table
+    needs the `DIGEST_FIELDS` for that, and is the only state. `after_write` is called between a
+    batch's write and its commit.
     """
     deliveries = open_broker(spark, broker).stream(topics, batch_size).drop("headers")
     if drop_copies:
-        deliveries = _first_copies(deliveries)
+        deliveries = derive(deliveries, payload_digest="unhex(sha2(payload, 256))")
     flusher = _Flusher(
         table.create(),
         rejected_records(spark, quarantine) if quarantine else None,
         Journal(spark, flush_log, FLUSH_FIELDS) if flush_log else None,
         retry,
+        drop_copies,
         after_write,
     )
-    decoded = payloads.decode(deliveries)
-    return runner.start(decoded, flusher, progress, flush_interval, stateful=drop_copies)
-
-
-def _first_copies(deliveries: DataFrame) -> DataFrame:
-    digests = derive(deliveries, digest="unhex(sha2(payload, 256))")
-    return digests.dropDuplicates(["digest"]).drop("digest")
+    return runner.start(payloads.decode(deliveries), flusher, progress, flush_interval)
 
 
 def flushes(spark: SparkSession, flush_log: str) -> DataFrame:

@@ -117,6 +117,8 @@ def _objects(valid: str, variants: list[str]) -> list[str | None]:
         f'"message":"{ZERO_WIDTH_SPACE}"',
         '"message":"raw\nbreak"',
         f'"message":{json.dumps("🚢 " + chr(0))}',
+        f'"message":{json.dumps("half " + chr(0xD83D) + "🚢" + chr(0xDEA2))}',
+        f'"message":{json.dumps(chr(92) * 3 + chr(34) + " ud83d" + chr(92) + "ud83d")}',
         '"other":{"message":4,"deep":[[{}]]}',
         '"other":NaN',
         '"other":01',

@@ -54,6 +54,8 @@ _JSON = json.JSONDecoder(object_pairs_hook=tuple, parse_constant=_refuse)
 def _typed(value, zero, *types):
     if value is not None and type(value) not in (types or (type(zero),)):
         raise ValueError("wrong type")
+    if isinstance(value, str):
+        return value.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
     return zero if value is None else value
 
 
@@ -71,7 +73,7 @@ class _Members:
         return _typed(self._get(name), zero)
 
     def texts(self, name: str) -> dict:
-        return {key: _typed(value, "") for key, value in dict(_typed(self._get(name), ())).items()}
+        return {_typed(k, ""): _typed(v, "") for k, v in dict(_typed(self._get(name), ())).items()}
 
     def whole(self, name: str, allowed: range) -> int:
         return value if (value := _typed(self._get(name), 0)) in allowed else _refuse(name)
@@ -154,6 +156,10 @@ def is_json(request: dict) -> bool:
     return "json" in (request["content_type"] or "").lower()
 
 
+# A quoted integer must be a JSON number, but the protobuf library also lets "007" through.
+_ZERO_PADDED = re.compile(r'(?i)(nano|int_?value)": ?"-?0[0-9]')
+
+
 def _severity_number(name: re.Match) -> str:
     return str(4 * BANDS.index(name[1]) + int(name[2] or 1)) if name[1] in BANDS else name[0]
 
@@ -164,7 +170,7 @@ def otlp_body(request: dict) -> list | None:
     try:
         if is_json(request):
             text = re.sub(r'"SEVERITY_NUMBER_([A-Z]+)([234]?)"', _severity_number, body.decode())
-            if type(_JSON.decode(text)) is not tuple:
+            if type(_JSON.decode(text)) is not tuple or _ZERO_PADDED.search(text):
                 return None
             message = json_format.Parse(text, Request())
         else:

@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from logweir.jobs import replay
+from logweir.jobs import maintenance, replay
 from logweir.plans.writer import queries
 from logweir.schema import DEFAULT_TOPIC, RECORD_KEY
 from logweir.sources import brokers
@@ -153,8 +153,8 @@ class FlakyTable(LogTable):
 
 
 @pytest.fixture
-def table(spark, tmp_path) -> FlakyTable:
-    return FlakyTable(spark, f"{tmp_path}/logs")
+def table(spark, tmp_path, request) -> FlakyTable:
+    return FlakyTable(spark, f"{tmp_path}/logs", getattr(request, "param", None))
 
 
 @pytest.fixture
@@ -202,13 +202,15 @@ def test_without_a_quarantine_poison_stops_every_run(table, write):
     assert values(table.read(), "message") == ["a"]
 
 
-def test_copies_are_recognised_after_a_crash(table, write):
+@pytest.mark.parametrize("table", [writer.DIGEST_FIELDS], indirect=True)
+def test_copies_are_recognised_after_a_crash_and_a_compaction(spark, table, write):
     def crash(batch):
         raise OSError("power cut")
 
     with pytest.raises(StreamingQueryException, match="power cut"):
         write(record(0, "a"), record(1, "a"), drop_copies=True, after_write=crash)
     write(record(2, "a"), record(3, "b"), drop_copies=True)
+    maintenance.compact(LogTable(spark, table.folder.path))
     write(record(9, "b", partition_no=4), drop_copies=True)
     assert values(table.read(), "message") == ["a", "b"]
 
