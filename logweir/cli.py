@@ -13,12 +13,12 @@ from logweir.jobs import dashboard, exports, maintenance, metrics, replay
 from logweir.jobs.ingest import ingest
 from logweir.operators import panels, payloads
 from logweir.operators.filters import DEFAULT_RANGE, PATTERN_COLUMNS, LogFilter
-from logweir.operators.gateway import CHANNELS
 from logweir.plans.catalog import all_queries
 from logweir.schema import DEFAULT_TOPIC, RETENTION_DAYS
 from logweir.session import build_session
 from logweir.sources.brokers import open_broker
 from logweir.sources.datasets import OFFSET_COMMITS
+from logweir.sources.feeds import CHANNELS
 from logweir.sources.log_table import LogTable, read_logs
 from logweir.streaming import live, writer
 from logweir.streaming.gateway import start_gateway
@@ -129,6 +129,11 @@ def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
         print(folder)
 
 
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a log table's events as REST bodies, which `--rest raw:FOLDER` takes in again."""
+    exports.export_rest_bodies(read_logs(spark, args.table), args.folder)
+
+
 def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a log table's events as payload lines."""
     exports.archive(read_logs(spark, args.table), args.folder, args.quarantine)
@@ -219,6 +224,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_compact, "table")
     sub = command(_unused, "table")
     sub.add_argument("--min-age", type=float, default=24, metavar="HOURS")
+    command(_export, "table", "folder")
     command(_archive, "table", "folder", "quarantine")
     command(_restore, "folder", "table", "quarantine")
 

@@ -8,6 +8,7 @@ from logweir.operators import gateway
 from logweir.operators.frames import cached, derive
 from logweir.schema import DEFAULT_TOPIC
 from logweir.sources.brokers import Broker, open_broker
+from logweir.sources.feeds import Feeds
 from logweir.sources.journal import Batch, Journal
 from logweir.sources.quarantine import rejected_requests
 
@@ -57,9 +58,12 @@ def run_gateway(
     counters: str | None = None,
     topic: str = DEFAULT_TOPIC,
 ) -> None:
-    """Publish the events of the requests at `sources`, a path per channel in use."""
+    """Publish the events of the requests at `sources`, a location per channel in use.
+
+    This is a single batch. For a backlog too large to keep at once, use `start_gateway`.
+    """
     outputs = Gateway(spark, broker, quarantine, counters, topic)
-    outputs.deliver(gateway.dispatches(gateway.Feeds.read(spark, sources)))
+    outputs.deliver(gateway.dispatches(Feeds.read(spark, sources)))
 
 
 def request_totals(spark: SparkSession, counters: str) -> DataFrame:

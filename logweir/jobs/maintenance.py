@@ -36,16 +36,20 @@ def retention_cutoff(now: datetime, days: int = RETENTION_DAYS) -> datetime:
     return (as_utc(now) - timedelta(days=days)).replace(microsecond=0) + timedelta(seconds=1)
 
 
+def retained(logs: DataFrame, now: datetime, days: int = RETENTION_DAYS) -> DataFrame:
+    """The logs that have not expired, for readers that must not see any between two sweeps."""
+    return LogFilter(time_from=retention_cutoff(now, days)).apply(logs)
+
+
 def sweep(table: LogTable, now: datetime, days: int = RETENTION_DAYS) -> DataFrame:
     """Remove expired logs from the table, and report per day what went and what stayed.
 
     Wholly expired days are dropped as folders. At most one day, that of the cutoff, is rewritten.
     """
-    cutoff = retention_cutoff(now, days)
-    expired = LogFilter(time_to=cutoff).apply(table.read())
+    expired = LogFilter(time_to=retention_cutoff(now, days)).apply(table.read())
     removed = materialize(summarize(expired, ["log_date"], removed="count(*)"))
     if affected := table.touched(removed):
-        table.rewrite(LogFilter(time_from=cutoff).apply, affected)
+        table.rewrite(lambda logs: retained(logs, now, days), affected)
     kept = summarize(table.read(), ["log_date"], kept="count(*)", oldest_kept="min(timestamp)")
     return side_by_side(["log_date"], removed, kept).selectExpr(
         "log_date",

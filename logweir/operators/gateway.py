@@ -2,52 +2,18 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from logweir.functions.events import percent
 from logweir.operators import otlp, payloads, rest
 from logweir.operators.frames import derive, derive_once, summarize, union_all
 from logweir.schema import EVENT_COLUMNS, REQUEST_FIELDS
-from logweir.sources.datasets import OTLP_EXPORTS, OTLP_REQUESTS, REST_REQUESTS, spread
-
-# The dataset that each channel delivers.
-CHANNELS = {"rest": REST_REQUESTS, "otlp_http": OTLP_REQUESTS, "otlp_grpc": OTLP_EXPORTS}
+from logweir.sources.feeds import Feeds
 
 _OUTCOME = ("protocol", "channel", *REQUEST_FIELDS, "error", "reason", "bad_record_no", "records")
 _EVENTS = "if(error IS NULL, records, 0) AS events"
 
 
-@dataclass(frozen=True)
-class Feeds:
-    """The requests of each channel. A channel that is not in use is None."""
-
-    rest: DataFrame | None = None
-    otlp_http: DataFrame | None = None
-    otlp_grpc: DataFrame | None = None
-
-    def __post_init__(self) -> None:
-        if self.rest is None and self.otlp_http is None and self.otlp_grpc is None:
-            raise ValueError("the gateway needs at least one request feed")
-
-    @classmethod
-    def read(cls, spark: SparkSession, sources: dict[str, str]) -> Feeds:
-        """Read the requests at a path per channel."""
-        return cls(**{n: spread(CHANNELS[n].read(spark, p), p) for n, p in sources.items()})
-
-    @classmethod
-    def stream(
-        cls, spark: SparkSession, sources: dict[str, str], files_per_batch: int | None = None
-    ) -> Feeds:
-        """Follow the requests at a path per channel."""
-        streams = {
-            name: spread(CHANNELS[name].stream(spark, path, files_per_batch), path)
-            for name, path in sources.items()
-        }
-        return cls(**streams)
-
-
 def decide_rest(requests: DataFrame) -> DataFrame:
     """Decode REST requests into the terms that all channels share; only rejects keep a `body`."""
     return derive(

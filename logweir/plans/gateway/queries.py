@@ -14,6 +14,7 @@ from logweir.plans.shapes import flat_events
 from logweir.session import work_folder
 from logweir.sources.brokers import FolderBroker
 from logweir.sources.datasets import OTLP_EXPORTS, OTLP_REQUESTS, REST_REQUESTS
+from logweir.sources.feeds import CHANNELS, Feeds
 from logweir.sources.log_table import LogTable
 from logweir.sources.quarantine import rejected_requests
 from logweir.streaming.gateway import start_gateway
@@ -22,14 +23,12 @@ _REQUEST_NO = "bigint(headers['request_no']) AS request_no"
 _RECORD_NO = "int(headers['record_no']) AS record_no"
 
 
-def _sources(data_dir: str, channels: Iterable[str] = gateway.CHANNELS) -> dict[str, str]:
-    return {name: gateway.CHANNELS[name].location(data_dir) for name in channels}
+def _sources(data_dir: str, channels: Iterable[str] = CHANNELS) -> dict[str, str]:
+    return {name: CHANNELS[name].location(data_dir) for name in channels}
 
 
-def _outcomes(
-    spark: SparkSession, data_dir: str, channels: Iterable[str] = gateway.CHANNELS
-) -> DataFrame:
-    return gateway.outcomes(gateway.Feeds.read(spark, _sources(data_dir, channels)))
+def _outcomes(spark: SparkSession, data_dir: str, channels: Iterable[str] = CHANNELS) -> DataFrame:
+    return gateway.outcomes(Feeds.read(spark, _sources(data_dir, channels)))
 
 
 def _published_events(spark: SparkSession, data_dir: str, channel: str) -> DataFrame:

@@ -54,7 +54,7 @@ def host_clusters(spark: SparkSession, data_dir: str, clusters: int = 4) -> Data
 
 
 def _with_templates(spark: SparkSession, data_dir: str) -> DataFrame:
-    logs = STORED_LOGS.load(spark, data_dir)
+    logs = STORED_LOGS.load_spread(spark, data_dir)
     learned = materialize(templates.learn(logs), work_folder(spark, "templates"))
     return templates.assign(logs, learned)
 

@@ -6,9 +6,10 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from logweir.jobs.gateway import Gateway
-from logweir.operators.gateway import Feeds, dispatches
+from logweir.operators.gateway import dispatches
 from logweir.schema import DEFAULT_TOPIC
 from logweir.sources.brokers import Broker
+from logweir.sources.feeds import FILES_PER_BATCH, Feeds
 from logweir.streaming import runner
 
 
@@ -21,10 +22,10 @@ def start_gateway(
     progress: str,
     counters: str | None = None,
     topic: str = DEFAULT_TOPIC,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     interval: float | None = None,
 ) -> StreamingQuery:
-    """Follow the requests at `sources`, a path per channel, and publish their events.
+    """Follow the requests at `sources`, a location per channel, and publish their events.
 
     The stream has no state and no watermark, so nothing is dropped for being late or resent.
     `request_totals` gives the running counts at `counters`.

@@ -4,12 +4,15 @@ import json
 import shlex
 
 import pytest
+from google.protobuf.json_format import ParseDict
 
 from logweir.cli import main
+from logweir.sources.brokers import FolderBroker
 from logweir.sources.datasets import DASHBOARD_VIEWS, REST_REQUESTS, STORED_LOGS, TOPIC_RECORDS
 from logweir.sources.log_table import read_logs
 from logweir.sources.tables import read_table
-from tests.support.rows import NOON, add_file, values
+from tests.support import plain
+from tests.support.rows import NOON, add_file, log, values
 
 
 @pytest.fixture
@@ -63,6 +66,23 @@ def test_bulk_commands(spark, tmp_path, run, requests, awkward_dir):
     assert spark.read.parquet(f"{tmp_path}/result").count() == 10
 
 
+def test_raw_bodies_are_taken_from_lines_and_files(spark, tmp_path, run):
+    run(f"export --table {add_file(tmp_path, [log(message='exported')])} --folder @lines")
+    (tmp_path / "files").mkdir()
+    service = {"key": "service", "value": {"stringValue": "till"}}
+    record = {"body": {"stringValue": "posted"}, "attributes": [service]}
+    export = {"resourceLogs": [{"scopeLogs": [{"logRecords": [record]}]}]}
+    (tmp_path / "files/a.json").write_text(json.dumps(export))
+    (tmp_path / "files/json.pb").write_bytes(ParseDict(export, plain.Request()).SerializeToString())
+
+    feeds = "--rest raw:@lines --otlp-http raw:@files"
+    run(f"ingest {feeds} --table @logs --state @run")
+    stored = read_logs(spark, f"{tmp_path}/logs")
+    assert values(stored, "message") == ["exported", "posted", "posted"]
+    run(f"gateway {feeds} --broker @topics --state @gateway")
+    assert FolderBroker(spark, f"{tmp_path}/topics").read().count() == 3
+
+
 def test_a_blocked_strict_load_exits_with_a_failure(run, awkward_dir):
     source = f"--broker {TOPIC_RECORDS.location(awkward_dir)} --group writer"
     assert "message is required" in run(f"resume {source} --table @logs --state @s --strict", 1)

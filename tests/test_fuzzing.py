@@ -8,6 +8,7 @@ import random
 from logweir.operators import gateway, payloads
 from logweir.schema import EVENT_COLUMNS
 from logweir.sources.datasets import OTLP_REQUESTS, REST_REQUESTS, TOPIC_RECORDS
+from logweir.sources.feeds import Feeds
 from tests.support import plain
 from tests.support.rows import assert_same_rows, frame, stored
 
@@ -57,7 +58,7 @@ def test_damaged_otlp_bodies(spark, sample_dir):
         body = bytearray(request["body"])
         body[chance.randrange(len(body))] ^= 1 << chance.randrange(8)
         requests.append(request | {"request_no": number, "body": bytes(body)})
-    outcomes = gateway.outcomes(gateway.Feeds(otlp_http=frame(spark, requests, OTLP_REQUESTS)))
+    outcomes = gateway.outcomes(Feeds(otlp_http=frame(spark, requests, OTLP_REQUESTS)))
     assert_same_rows(
         outcomes.select("request_no", "error", "reason", "bad_record_no", "records"),
         [plain.otlp_request(request) for request in requests],

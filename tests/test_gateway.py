@@ -13,6 +13,7 @@ from logweir.plans.gateway import queries
 from logweir.schema import DEFAULT_TOPIC, EVENT_COLUMNS
 from logweir.sources.brokers import FolderBroker
 from logweir.sources.datasets import OTLP_EXPORTS, OTLP_REQUESTS, REST_REQUESTS
+from logweir.sources.feeds import CHANNELS
 from logweir.sources.log_table import LogTable
 from logweir.sources.quarantine import rejected_requests
 from logweir.streaming.gateway import start_gateway
@@ -27,7 +28,7 @@ def decide(channel: str, requests: list[dict]) -> list[dict]:
 
 @pytest.fixture(scope="module")
 def outcomes(data_dir) -> list[dict]:
-    feeds = gateway.CHANNELS.items()
+    feeds = CHANNELS.items()
     return [o for channel, dataset in feeds for o in decide(channel, stored(data_dir, dataset))]
 
 
@@ -41,7 +42,7 @@ def expected_counters(outcomes: list[dict]) -> list[dict]:
     ]
 
 
-@pytest.mark.parametrize("channel", gateway.CHANNELS)
+@pytest.mark.parametrize("channel", CHANNELS)
 def test_published_events(spark, data_dir, outcomes, channel):
     expected = plain.events_of([o for o in outcomes if o["channel"] == channel])
     assert_same_rows(getattr(queries, f"{channel}_ingest")(spark, data_dir), expected)
@@ -220,7 +221,7 @@ def test_stream_redoes_an_interrupted_batch_without_publishing_it_twice(spark, t
     places = {name: f"{tmp_path}/{name}" for name in ("quarantine", "counters", "progress")}
 
     def deliver(half: int) -> None:
-        sources = {c: add_file(tmp_path, feeds[c][half::2], gateway.CHANNELS[c]) for c in feeds}
+        sources = {c: add_file(tmp_path, feeds[c][half::2], CHANNELS[c]) for c in feeds}
         start_gateway(spark, sources, broker, **places).awaitTermination()
 
     with pytest.raises(Exception, match="no reply"):

@@ -9,6 +9,7 @@ from logweir.operators.filters import select_by_views
 from logweir.plans.catalog import all_queries
 from logweir.session import CHECKPOINT_DIR, overridden, work_folder
 from logweir.sources.datasets import DASHBOARD_VIEWS, REST_REQUESTS, STORED_LOGS, TOPIC_RECORDS
+from logweir.sources.feeds import CHANNELS, Feeds
 from logweir.sources.log_table import LogTable
 from tests.support.rows import frame, log, plan_of, values
 
@@ -68,8 +69,8 @@ def test_filtering_decoded_rows_does_not_parse_them_again(spark, awkward_dir):
 
 
 def test_the_gateway_needs_no_shuffle_and_one_trip_to_python(spark, awkward_dir):
-    sources = {name: dataset.location(awkward_dir) for name, dataset in gateway.CHANNELS.items()}
-    plan = plan_of(gateway.dispatches(gateway.Feeds.read(spark, sources)))
+    sources = {name: dataset.location(awkward_dir) for name, dataset in CHANNELS.items()}
+    plan = plan_of(gateway.dispatches(Feeds.read(spark, sources)))
     assert "Exchange" not in plan
     assert plan.count("ArrowEvalPython") == 1
 
