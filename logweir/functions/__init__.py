@@ -2,6 +2,6 @@
 
 Each function takes expressions as text and returns an expression as text, for `selectExpr`,
 `where` and `F.expr`. The decoders are trees of thousands of nodes; as text they reach the JVM in
-one call, where `Column` objects would need a call per node. Values that come from users or from
+one call, where `Column` objects would need a call per node. Texts that come from users or from
 data never pass through here: they enter a plan through `F.lit`.
 """

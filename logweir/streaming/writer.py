@@ -25,6 +25,7 @@ BATCH_SIZE = 50_000_000
 DIGEST_FIELDS = {"payload_digest": "binary"}
 
 # One row per flush and topic. A flush that gave up has no events written and one write error.
+# A dropped copy counts as written, because its event is in the table.
 FLUSH_FIELDS = {
     "flush_no": "bigint",
     "topic": "string",

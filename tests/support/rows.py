@@ -105,14 +105,17 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
         numbers = [-math.inf if row[name] is None else round(row[name], 6) for name in inexact]
         return repr([_comparable(row[name]) for name in exact]), numbers
 
-    for got, wanted in zip(sorted(actual, key=order), sorted(expected, key=order)):
+    def in_order(rows: list[dict]) -> list[tuple]:
+        return sorted(((order(row), row) for row in rows), key=lambda pair: pair[0])
+
+    for (key, got), (wanted_key, wanted) in zip(in_order(actual), in_order(expected)):
         close = all(
             got[name] == wanted[name]
             or None not in (got[name], wanted[name])
             and math.isclose(got[name], wanted[name], rel_tol=1e-9, abs_tol=1e-12)
             for name in inexact
         )
-        assert close and order(got)[0] == order(wanted)[0], f"got {got}, expected {wanted}"
+        assert close and key[0] == wanted_key[0], f"got {got}, expected {wanted}"
 
 
 def plan_of(result: DataFrame) -> str:

@@ -1,5 +1,7 @@
 """Every query that SQL can state gives what its statement gives in DuckDB."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from logweir.plans.catalog import all_queries
@@ -9,9 +11,22 @@ from tests.support.rows import assert_same_rows, run_sql
 STATED = {name: query for name, query in all_queries().items() if statement_for(query)}
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir, request) -> dict[str, Future]:
+    """The results of the selected queries. One small query leaves most cores idle, so four run."""
+    selected = {
+        item.callspec.params["name"] for item in request.session.items if item.path == request.path
+    }
+
+    def run(name: str):
+        return STATED[name](spark.newSession(), data_dir).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in sorted(selected)}
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, data_dir, name):
-    expected = run_sql(data_dir, statement_for(STATED[name]))
-    result = STATED[name](spark, data_dir)
-    assert result.columns == expected.column_names
-    assert_same_rows(result, expected.to_pylist())
+def test_query_matches_its_statement(data_dir, results, name):
+    found, expected = results[name].result(), run_sql(data_dir, statement_for(STATED[name]))
+    assert found.column_names == expected.column_names
+    assert_same_rows(found.to_pylist(), expected.to_pylist())

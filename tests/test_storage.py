@@ -75,8 +75,9 @@ def test_a_batch_is_appended_once(spark, table):
 
 def test_a_time_slice_opens_only_its_days(spark, table):
     table.append_logs(frame(spark, [log(timestamp=at(days=day), id=day) for day in range(4)]))
+    # Damage made up for the test: opening one of these files would fail the query.
     for file in files_of(table, "04-02") | files_of(table, "04-05"):
-        file.write_text("unreadable on purpose")
+        file.write_text("not Parquet")
     midnights = datetime(2025, 4, 3), datetime(2025, 4, 5)
     found = lookups.service_slice(table.read(), "api", *midnights)
     assert values(found, "id") == [1, 2]
@@ -261,7 +262,8 @@ def test_a_gateway_reads_exported_bodies_back_as_the_same_events(spark, sample_d
 def test_archives_quarantine_invalid_logs_and_damaged_lines(spark, tmp_path, table):
     lines = tmp_path / "lines"
     exports.archive(frame(spark, [log(), log(service=" ")]), str(lines), f"{tmp_path}/invalid")
-    (lines / "log_date=2025-04-02" / "cut.txt").write_text('{"message":"made-up damaged li\n')
+    # A cut line, made up for the test.
+    (lines / "log_date=2025-04-02" / "cut.txt").write_text('{"message":"damaged li\n')
     exports.restore(str(lines), table, f"{tmp_path}/damaged")
     assert_same_rows(table.read().select(*EVENT_COLUMNS), [log()])
     for folder, reason in (("invalid", "source.service is required"), ("damaged", "invalid json")):
