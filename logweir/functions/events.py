@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from logweir.functions.text import is_blank, one_of, trimmed
-from logweir.functions.times import UNSET_TIME
 from logweir.schema import DEFAULT_LEVEL, ERROR_LEVELS, EVENT_FIELDS, LEVELS
 
 # Why an event is refused, in the order of the checks. Senders match on these texts.
@@ -60,5 +59,4 @@ def rejection_reason(
         WHEN {is_blank(message)} THEN '{MESSAGE_REQUIRED}'
         WHEN {is_blank(service)} THEN '{SERVICE_REQUIRED}'
         WHEN {level} <> '' AND NOT {is_known_level(level)} THEN '{LEVEL_INVALID}'
-        WHEN {timestamp} IS NULL OR {timestamp} = timestamp '{UNSET_TIME}'
-            THEN '{TIMESTAMP_REQUIRED}' END"""
+        WHEN {timestamp} IS NULL THEN '{TIMESTAMP_REQUIRED}' END"""

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from logweir.jobs.gateway import request_totals, run_gateway
+from logweir.jobs.gateway import run_gateway
+from logweir.sources.brokers import FolderBroker
 from logweir.sources.files import Folder
 from logweir.sources.log_table import LogTable
 from logweir.streaming.writer import start_writer
@@ -17,20 +18,19 @@ class CountMismatch(RuntimeError):
 def ingest(spark: SparkSession, sources: dict[str, str], table: LogTable, folder: str) -> int:
     """Carry the requests at `sources` into the table, and return the number of events stored.
 
-    `folder` is a new location for this run's topic, quarantines, counters and progress. Nothing
-    else may write to the table meanwhile, as its growth is checked against the gateway's count.
+    `folder` is a new location for this run's topic, quarantines and progress. Nothing else may
+    write to the table meanwhile, because its growth is checked against the topic.
     """
-    topics, counters = f"{folder}/topics", f"{folder}/counters"
-    if Folder(spark, topics).exists():
+    if Folder(spark, folder).exists("topics"):
         raise FileExistsError(f"{folder} holds an earlier run")
-    before = table.create().read()
-    run_gateway(spark, sources, topics, f"{folder}/rejected_requests", counters)
+    broker = FolderBroker(spark, f"{folder}/topics")
+    before = 0 if table.is_empty() else table.read().count()
+    run_gateway(spark, sources, broker, f"{folder}/rejected_requests")
     start_writer(
-        spark, topics, table, quarantine=f"{folder}/rejected_records", progress=f"{folder}/progress"
+        spark, broker, table, quarantine=f"{folder}/rejected_records", progress=f"{folder}/progress"
     ).awaitTermination()
 
-    (published,) = request_totals(spark, counters).selectExpr("sum(events)").first()
-    stored = table.read().count() - before.count()
+    published, stored = broker.read().count(), table.read().count() - before
     if stored != published:
         raise CountMismatch(f"{published} events were published, but {stored} were stored")
     return stored

@@ -24,7 +24,7 @@ from logweir.operators.timelines import MIN_ERRORS, with_runs
 # A service's window is raised with at least this multiple of its usual errors and this evidence.
 MIN_LIFT = 3.0
 WINDOW_EVIDENCE = 3.0
-# Adjoining raised windows are a burst when those of one service add up to this evidence.
+# A service's adjoining raised windows are a burst when they add up to this evidence.
 BURST_EVIDENCE = 10.0
 # What a suspect with two conditions must gain over one with a single condition.
 CONDITION_PENALTY = 3.0
@@ -81,8 +81,8 @@ def _usual_shares(windows: DataFrame) -> DataFrame:
 def _burst_windows(windows: DataFrame, shares: DataFrame, seconds: int) -> DataFrame:
     """One row per window of a burst, with the burst's `started_at` and `ended_at`.
 
-    Raised windows of all services are merged, because a failure spreads to its callers. That
-    leaves at most one row per window of the calendar to put in order.
+    Bursts of different services that touch are merged, because a failure spreads to its callers.
+    That leaves at most one row per window of the calendar to put in order.
     """
     raised = (
         derive(windows.join(shares, "service"), expected="logs * usual_share")
@@ -90,19 +90,17 @@ def _burst_windows(windows: DataFrame, shares: DataFrame, seconds: int) -> DataF
         .where(f"errors >= greatest({MIN_ERRORS}, {MIN_LIFT} * expected)")
         .where(f"evidence >= {WINDOW_EVIDENCE}")
     )
-    runs = with_runs(raised.select("window_start").distinct(), seconds)
+    service_runs = derive(
+        with_runs(raised, seconds, ["service"]),
+        evidence="sum(evidence) OVER (PARTITION BY service, run_no)",
+    )
+    bursting = service_runs.where(f"evidence >= {BURST_EVIDENCE}").select("window_start").distinct()
     run = "OVER (PARTITION BY run_no)"
-    periods = runs.selectExpr(
+    return with_runs(bursting, seconds).selectExpr(
         "window_start",
         f"min(window_start) {run} AS started_at",
         f"timestampadd(SECOND, {seconds}, max(window_start) {run}) AS ended_at",
     )
-    services = summarize(
-        raised.join(periods, "window_start"), [*_BURST, "service"], evidence="sum(evidence)"
-    )
-    bursts = services.where(f"evidence >= {BURST_EVIDENCE}").select(*_BURST).distinct()
-    step = f"INTERVAL {seconds} SECONDS"
-    return derive(bursts, window_start=f"explode(sequence(started_at, ended_at - {step}, {step}))")
 
 
 def _suspects(burst_logs: DataFrame, shares: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweir.session import work_folder
+from logweir.session import overridden, work_folder
 
 
 def aliased(expressions: Mapping[str, str]) -> list[str]:
@@ -72,7 +72,9 @@ def materialize(frame: DataFrame, path: str | None = None) -> DataFrame:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame for the several writes of a `with` block. Lost parts are recomputed."""
-    frame.persist()
+    # Compressing costs a fifth as much as decoding, and is wasted on rows that are read twice.
+    with overridden(frame.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+        frame.persist()
     try:
         yield frame
     finally:

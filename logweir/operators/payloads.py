@@ -55,8 +55,8 @@ def decode(records: DataFrame) -> DataFrame:
     event = {name: kind.or_zero(f"sent.{name}") for name, kind in MEMBERS.items()}
     sent_at = from_rfc3339(event["timestamp"])
     event.update(timestamp=whole_millis("sent_at"), log_level=normal_level(event["log_level"]))
-    reason = f"""if(sent IS NULL OR sent_at IS NULL,
-        '{INVALID_JSON}', {rejection_reason(timestamp="sent_at")})"""
+    broken_rule = rejection_reason(timestamp=f"nullif(sent_at, timestamp '{UNSET_TIME}')")
+    reason = f"if(sent IS NULL OR sent_at IS NULL, '{INVALID_JSON}', {broken_rule})"
     return (
         derive_once(records, sent=strict_json.only_object("payload", MEMBERS))
         .transform(derive, sent_at=sent_at)

@@ -28,6 +28,7 @@ from logweir.streaming.subscriptions import ConsumptionLedger, subscribe
 # Where a query delivers the records in two waves, the second starts here by default.
 SECOND_WAVE = datetime(2025, 4, 4)
 
+_MIN_TASK_RECORDS = 1000
 _BRIEF = ("timestamp", "id", "log_level", "service", "message")
 
 
@@ -104,7 +105,8 @@ def writer_micro_batches(
     site, backlog = _WriterSite(spark), _topic(spark, data_dir, topic)
     waiting = backlog.count()
     batch_size = batch_size or min(math.ceil(0.4 * waiting) or 1, writer.BATCH_SIZE)
-    records_per_file = min(batch_size, RECORDS_PER_FILE)
+    tasks = min(spark.sparkContext.defaultParallelism, math.ceil(batch_size / _MIN_TASK_RECORDS))
+    records_per_file = min(batch_size // tasks, RECORDS_PER_FILE)
     broker = FolderBroker(spark, site.topics, records_per_file)
     broker.mirror(backlog.repartition(math.ceil(waiting / records_per_file) or 1))
 

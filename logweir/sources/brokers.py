@@ -13,7 +13,9 @@ from logweir.session import configure
 from logweir.sources.journal import Batch, Journal
 
 KAFKA_SCHEME = "kafka://"
-RECORDS_PER_FILE = 500_000
+
+# One task decodes a whole file, so this bounds the slowest task of a batch.
+RECORDS_PER_FILE = 100_000
 
 DELIVERY_FIELDS = {
     "partition_no": "bigint",

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.functions.events import LOG_DATE, or_zero
+from logweir.functions.events import LOG_DATE, or_zero, rejection_reason
 from logweir.functions.times import whole_millis
 from logweir.schema import EVENT_COLUMNS, LOG_FIELDS
 from logweir.sources.datasets import STORED_LOGS
@@ -36,8 +36,13 @@ class LogTable(Table):
         self.replace(logs.withColumn("log_date", F.expr(LOG_DATE)))
 
     def append_events(self, events: DataFrame, batch: Batch | None = None) -> None:
-        """Add valid events: times cut to milliseconds, nulls zeroed, `ingested_at` stamped."""
+        """Add events: times cut to milliseconds, nulls zeroed, `ingested_at` stamped.
+
+        One invalid event fails the append, and then none of its events are stored.
+        """
+        reason = rejection_reason()
         stored = {name: or_zero(name) for name in EVENT_COLUMNS}
+        stored["message"] = f"if({reason} IS NULL, message, raise_error({reason}))"
         stored["timestamp"] = whole_millis("timestamp")
         stored["ingested_at"] = whole_millis("current_timestamp()")
         self.append_logs(events.withColumns({n: F.expr(e) for n, e in stored.items()}), batch)

@@ -36,7 +36,7 @@ class ConcurrentRewrite(RuntimeError):
     """Another job replaced the partitions that this one was rewriting. Run it again."""
 
 
-@dataclass
+@dataclass(frozen=True)
 class Manifest:
     """One version of a table: its data folders, and the last batch of each producer."""
 
@@ -54,14 +54,19 @@ class Manifest:
         wanted = set(map(str, partitions))
         return [name for name in self.folders if _partition_of(name) in wanted]
 
+    def after(self, added: list[str], replaced: set[str], batch: Batch | None) -> Manifest:
+        """The next version."""
+        kept = [name for name in self.folders if name not in replaced]
+        batches = self.batches | ({batch.producer: batch.number} if batch else {})
+        return Manifest(self.version + 1, self.fields, kept + added, batches)
+
 
 def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
-def _last_manifest(folder: Folder) -> Manifest | None:
-    name = folder.last_name(f"{MANIFESTS}/*.json")
-    return Manifest(**json.loads(folder.read_text(f"{MANIFESTS}/{name}"))) if name else None
+def _manifest_name(version: int) -> str:
+    return f"{MANIFESTS}/{version:012d}.json"
 
 
 def check_fields(found: Mapping[str, str], expected: Mapping[str, str], subject: str) -> None:
@@ -91,8 +96,9 @@ class Table:
     ) -> None:
         self.spark = configure(spark)
         self.folder = Folder(spark, path)
-        existing = _last_manifest(self.folder)
-        self.fields = existing.fields if existing else dict(fields)
+        last = self.folder.last_name(f"{MANIFESTS}/*.json")
+        self._known = self._fetch(f"{MANIFESTS}/{last}") if last else Manifest(0, dict(fields))
+        self.fields = self._known.fields
         check_fields(self.fields, fields, f"table {self.folder.path}")
         self.partition_by = partition_by
         self.sort_by = tuple(sort_by)
@@ -243,15 +249,22 @@ class Table:
         with overridden(self.spark, {_LISTING_TASKS: cores}):
             return reader.option("basePath", self.folder.path).load(paths)
 
+    def _fetch(self, name: str) -> Manifest:
+        return Manifest(**json.loads(self.folder.read_text(name)))
+
     def _manifest(self) -> Manifest:
-        manifest = _last_manifest(self.folder) or Manifest(0, self.fields)
+        """The current version. Versions have no gaps, so the history need not be listed."""
+        manifest = self._known
+        while self.folder.exists(name := _manifest_name(manifest.version + 1)):
+            manifest = self._fetch(name)
         if manifest.fields != self.fields:
             raise SchemaMismatch(f"table {self.folder.path} was created with other columns")
+        self._known = manifest
         return manifest
 
     def _save(self, manifest: Manifest) -> bool:
-        name = f"{MANIFESTS}/{manifest.version:012d}.json"
-        return self.folder.create_text(name, json.dumps(asdict(manifest)))
+        text = json.dumps(asdict(manifest))
+        return self.folder.create_text(_manifest_name(manifest.version), text)
 
     def _commit(self, added: list[str], replaced: Collection[str], batch: Batch | None) -> None:
         """Save the next version, starting over whenever another job saves one first."""
@@ -259,11 +272,7 @@ class Table:
         while not (manifest := self._manifest()).has(batch):
             if not replaced.issubset(manifest.folders):
                 raise ConcurrentRewrite(self.folder.path)
-            manifest.version += 1
-            manifest.folders = [name for name in manifest.folders if name not in replaced] + added
-            if batch:
-                manifest.batches[batch.producer] = batch.number
-            if self._save(manifest):
+            if self._save(manifest.after(added, replaced, batch)):
                 own = filter(self.folder.made, replaced)
                 self._replaced_at.update(dict.fromkeys(own, time.monotonic()))
                 return

@@ -4,9 +4,9 @@ import json
 import random
 from collections import Counter, defaultdict
 from datetime import UTC, date, datetime, timedelta
+from itertools import pairwise
 
 import numpy as np
-import pytest
 from pyspark.ml import PipelineModel
 
 from logweir.models import error_classifier, host_clusters, root_causes, templates
@@ -132,9 +132,8 @@ def test_template_and_parameters_give_the_message_back(spark, data_dir):
     assert values(catalog, "template", "logs") == sorted(volumes.items())
 
 
-@pytest.fixture(scope="module")
-def first_suspects(spark) -> dict:
-    """The top suspect of each burst in three days of traffic with four planted faults."""
+def test_each_planted_fault_is_the_first_suspect_of_its_burst(spark):
+    # Which logs fail, by the hour of three days of traffic in which they do.
     faults = {
         10: lambda row: row["service"] == "db",
         25: lambda row: row["host"] == "h1",
@@ -156,16 +155,26 @@ def first_suspects(spark) -> dict:
         failed = chance.random() < (0.8 if is_faulty else 0.02)
         logs.append(row | {"log_level": "ERROR" if failed else "INFO"})
     ranked = root_causes.rank_causes(frame(spark, logs)).where("place = 1")
-    return {
+    first_suspects = {
         round((row["started_at"] - at()) / timedelta(hours=1)): (row["service"], row["condition"])
         for row in rows_of(ranked)
     }
-
-
-def test_each_planted_fault_is_the_first_suspect_of_its_burst(first_suspects):
     assert first_suspects == {
         10: ("db", ""),
         25: ("", "host=h1"),
         40: ("web", "version=2"),
         55: ("api", "region=west"),
     }
+
+
+def test_suspects_are_ranked_with_their_true_counts(spark, data_dir):
+    logs = stored(data_dir)
+    ranking = rows_of(queries.incident_root_causes(spark, data_dir).orderBy("started_at", "place"))
+    for row, following in pairwise(ranking):
+        assert following["place"] == 1 or following["score"] <= row["score"]
+    for row in ranking:
+        during = [one for one in logs if row["started_at"] <= one["timestamp"] < row["ended_at"]]
+        assert (row["burst_logs"], row["burst_errors"]) == (len(during), sum(map(is_error, during)))
+        if row["kind"] == "service":
+            own = [one for one in during if one["service"] == row["service"]]
+            assert (row["logs"], row["errors"]) == (len(own), sum(map(is_error, own)))

@@ -67,6 +67,12 @@ def test_wrong_columns_are_refused(spark, tmp_path, table):
         LogTable(spark, f"{tmp_path}/other").create()
 
 
+def test_one_invalid_event_fails_the_whole_append(spark, table):
+    with pytest.raises(Exception, match="source.service is required"):
+        table.append_events(frame(spark, [log(), log(service=" "), log()]))
+    assert table.is_empty()
+
+
 def test_a_batch_is_appended_once(spark, table):
     for batch in (Batch("a", 0), Batch("a", 1), Batch("a", 1), Batch("a", 0), Batch("b", 0)):
         table.append_logs(frame(spark, [log(message=f"{batch.producer}{batch.number}")]), batch)
