@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from logweir.functions.events import HOUR, IS_ERROR
 from logweir.operators import panels, percentiles
-from logweir.operators.filters import select_by_views
-from logweir.operators.frames import materialize, summarize, union_all
+from logweir.operators.filters import VIEW_START, select_by_views
+from logweir.operators.frames import derive, materialize, summarize, union_all
+from logweir.session import concurrently
 from logweir.sources.datasets import DASHBOARD_VIEWS
 from logweir.sources.log_table import read_logs
 from logweir.sources.tables import Table
@@ -36,9 +37,11 @@ _CHARTED_COLUMNS = (
     "response_status",
     "response_duration_ms",
 )
-_HEADLINE_COUNTS = ("total_logs", "errors", "error_rate_pct", "active_services")
+_TOTALS = ("total_logs", "errors", "error_rate_pct", "active_services")
 _HOUR_TEXT = "date_format(bucket, 'yyyy-MM-dd HH:mm')"
-_LISTS = {"recent_errors": panels.recent_errors, "log_viewer": panels.log_viewer}
+
+# The two lists, each with the logs that it can show.
+_LISTS = {panels.recent_errors: IS_ERROR, panels.log_viewer: "true"}
 
 
 def _series(panel: str, rows: DataFrame, series: str, value: str, bucket: str = "''") -> DataFrame:
@@ -59,55 +62,76 @@ def _columns(panel: str, rows: DataFrame, names: Sequence[str], bucket: str = "'
     return _series(panel, stacked, "series", "value", bucket)
 
 
-def _charts(logs: DataFrame, views: DataFrame) -> list[DataFrame]:
-    # These three run small jobs of their own for their percentiles, which can overlap.
-    timed_panels = (panels.overview_kpis, panels.latency_percentiles, panels.slowest_paths)
-    in_this_job_group = inheritable_thread_target(logs.sparkSession)
-    with ThreadPoolExecutor(len(timed_panels)) as pool:
-        running = [pool.submit(in_this_job_group(panel), logs, by=_VIEW) for panel in timed_panels]
-    kpis, latency, paths = (future.result() for future in running)
-    overview = views.select(_VIEW).join(kpis, _VIEW, "left").fillna(0, list(_HEADLINE_COUNTS))
-    volume = panels.volume_by_level(logs, by=_VIEW)
-    errors = panels.errors_over_time(logs, by=_VIEW)
-    statuses = panels.http_status_counts(logs, by=_VIEW)
-    return [
-        _columns("overview_kpis", overview, [*_HEADLINE_COUNTS, "p95_ms"]),
-        _series("volume_by_level", volume, "log_level", "logs", _HOUR_TEXT),
-        _series("errors_over_time", errors, "'errors'", "errors", _HOUR_TEXT),
-        _series("top_services", panels.top_services(logs, by=_VIEW), "service", "logs"),
-        _series("http_status_counts", statuses, "response_status", "logs"),
-        _columns("latency_percentiles", latency, list(percentiles.P50_P95_P99), _HOUR_TEXT),
-        _series("slowest_paths", paths, "request_path", "p95_ms"),
-    ]
-
-
-def _lists(logs: DataFrame, views: DataFrame) -> list[DataFrame]:
-    parts = []
-    for name, panel in _LISTS.items():
-        entries = panel(logs, by=_VIEW).selectExpr(
-            "view_id",
-            f"'{name}' AS panel",
-            "'' AS bucket",
-            "'rows' AS series",
-            "1D AS value",
-            "place",
-            "to_json(struct(* EXCEPT (view_id, place))) AS entry",
-        )
-        parts += [_series(name, views, "'rows'", "0"), entries]
-    return parts
+def _overview(charted: DataFrame, views: DataFrame) -> DataFrame:
+    kpis = views.select(_VIEW).join(panels.overview_kpis(charted, by=_VIEW), _VIEW, "left")
+    return _columns("overview_kpis", kpis.fillna(0, _TOTALS), [*_TOTALS, "p95_ms"])
+
+
+def _latency(charted: DataFrame) -> DataFrame:
+    hours = panels.latency_percentiles(charted, by=_VIEW)
+    return _columns("latency_percentiles", hours, list(percentiles.P50_P95_P99), _HOUR_TEXT)
+
+
+def _slowest(charted: DataFrame) -> DataFrame:
+    paths = panels.slowest_paths(charted, by=_VIEW)
+    return _series("slowest_paths", paths, "request_path", "p95_ms")
+
+
+def _counts(charted: DataFrame) -> DataFrame:
+    volume = panels.volume_by_level(charted, by=_VIEW)
+    errors = panels.errors_over_time(charted, by=_VIEW)
+    statuses = panels.http_status_counts(charted, by=_VIEW)
+    return union_all(
+        [
+            _series("volume_by_level", volume, "log_level", "logs", _HOUR_TEXT),
+            _series("errors_over_time", errors, "'errors'", "errors", _HOUR_TEXT),
+            _series("top_services", panels.top_services(charted, by=_VIEW), "service", "logs"),
+            _series("http_status_counts", statuses, "response_status", "logs"),
+        ]
+    )
+
+
+def _newest_hours(views: DataFrame, listable: DataFrame) -> DataFrame:
+    """The views, each cut to the last hours that hold enough of its logs to fill a list."""
+    hours = summarize(listable, [*_VIEW, f"{HOUR} AS bucket"], logs="count(*)")
+    newer = "sum(logs) OVER (PARTITION BY view_id ORDER BY bucket DESC) - logs"
+    needed = derive(hours, newer=newer).where(f"newer < {panels.LIST_LENGTH}")
+    starts = summarize(needed, _VIEW, first_hour="min(bucket)")
+    return derive(views.join(starts, _VIEW), time_from=f"greatest({VIEW_START}, first_hour)")
+
+
+def _list(panel: Callable, logs: DataFrame, charted: DataFrame, views: DataFrame) -> DataFrame:
+    newest = select_by_views(logs, _newest_hours(views, charted.where(_LISTS[panel])))
+    entries = panel(newest, by=_VIEW).selectExpr(
+        "view_id",
+        f"'{panel.__name__}' AS panel",
+        "'' AS bucket",
+        "'rows' AS series",
+        "1D AS value",
+        "place",
+        "to_json(struct(* EXCEPT (view_id, place))) AS entry",
+    )
+    return union_all([_series(panel.__name__, views, "'rows'", "0"), entries])
 
 
 def refresh(spark: SparkSession, logs: str, views: str, output: str) -> Table:
     """Compute every panel for every view, and replace the table at `output` with them.
 
-    The filters run once for all charts, which then read only the few columns that they need.
+    The views' ranges are scanned once, keeping only the few columns that the charts need. Those
+    also tell which hours the two lists have to read.
     """
-    settings = DASHBOARD_VIEWS.read(spark, views)
-    selected = select_by_views(read_logs(spark, logs), settings)
-    charted = materialize(selected.selectExpr(*_VIEW, *_CHARTED_COLUMNS))
-    rows = union_all(_charts(charted, settings) + _lists(selected, settings))
+    stored, settings = read_logs(spark, logs), DASHBOARD_VIEWS.read(spark, views)
+    charted = materialize(select_by_views(stored, settings).selectExpr(*_VIEW, *_CHARTED_COLUMNS))
+    parts = concurrently(
+        spark,
+        partial(_overview, charted, settings),
+        partial(_latency, charted),
+        partial(_slowest, charted),
+        partial(_counts, charted),
+        *(partial(_list, panel, stored, charted, settings) for panel in _LISTS),
+    )
     table = Table(spark, output, PANEL_FIELDS, "view_id", ["panel", "bucket", "series", "place"])
-    table.replace(rows)
+    table.replace(union_all(parts))
     return table
 
 

@@ -27,11 +27,11 @@ def read_rest_bodies(spark: SparkSession, folder: str) -> DataFrame:
 
 def archive(logs: DataFrame, folder: str, quarantine: str) -> None:
     """Write valid logs as one payload per line, in a folder per day, and quarantine the others."""
-    checked = derive(logs, reason=rejection_reason())
+    checked = derive(logs, reason=rejection_reason(), log_date=LOG_DATE)
     (
         checked.where("reason IS NULL")
-        .selectExpr(f"{LOG_DATE} AS log_date", f"{payloads.encoded_event()} AS payload")
         .hint("rebalance", "log_date")
+        .selectExpr("log_date", f"{payloads.encoded_event()} AS payload")
         .write.partitionBy("log_date")
         .text(folder)
     )

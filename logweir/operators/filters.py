@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from functools import reduce
@@ -17,6 +17,7 @@ from logweir.operators.frames import derive
 
 PATTERN_COLUMNS = ("service", "environment", "log_level", "host")
 DEFAULT_RANGE = timedelta(hours=1)
+VIEW_START = f"coalesce(time_from, time_to - INTERVAL {DEFAULT_RANGE.total_seconds()} SECONDS)"
 
 # Up to this many views are written into the plan as constants; more are joined.
 MAX_INLINE_VIEWS = 64
@@ -63,32 +64,45 @@ class LogFilter:
         return cls(now - span, now, **filters)
 
     def condition(self) -> Column:
-        tests = []
-        if self.time_from:
-            tests.append(F.col("timestamp") >= instant(self.time_from))
-        if self.time_to:
-            tests.append(F.col("timestamp") < instant(self.time_to))
+        tests = [F.expr(self.time_range())]
         for name in PATTERN_COLUMNS:
             if pattern := getattr(self, name):
                 tests.append(F.col(name).rlike(pattern))
         if self.search:
             tests.append(F.lower("message").contains(F.lower(F.lit(self.search))))
-        return reduce(and_, tests) if tests else F.lit(True)
+        return reduce(and_, tests)
+
+    def time_range(self) -> str:
+        """The time range as a condition on `timestamp`."""
+        return self._within("timestamp", lambda moment: f"timestamp '{moment.isoformat()}'")
+
+    def day_range(self) -> str:
+        """The days that the time range touches, as a condition on the partition `log_date`."""
+        return self._within("log_date", lambda moment: f"date '{moment.date()}'")
+
+    def _within(self, column: str, constant: Callable[[datetime], str]) -> str:
+        bounds = ["true"]
+        if self.time_from:
+            bounds.append(f"{column} >= {constant(as_utc(self.time_from))}")
+        if self.time_to:
+            bounds.append(f"{column} <= {constant(as_utc(self.time_to) - timedelta.resolution)}")
+        return " AND ".join(bounds)
 
     def apply(self, logs: DataFrame) -> DataFrame:
         """The selected logs. Of a day-partitioned table, only the days in range are read."""
-        if "log_date" in logs.columns:
-            if self.time_from:
-                logs = logs.where(f"log_date >= date '{as_utc(self.time_from).date()}'")
-            if self.time_to:
-                last_moment = as_utc(self.time_to) - timedelta.resolution
-                logs = logs.where(f"log_date <= date '{last_moment.date()}'")
-        return logs if self == ALL_LOGS else logs.where(self.condition())
+        return logs if self == ALL_LOGS else _on_days_of(logs, [self]).where(self.condition())
 
 
 ALL_LOGS = LogFilter()
 
 
+def _on_days_of(logs: DataFrame, filters: Iterable[LogFilter]) -> DataFrame:
+    """A filter on `timestamp` prunes no partitions, so this adds one on `log_date` if it exists."""
+    if "log_date" not in logs.columns:
+        return logs
+    return logs.where(" OR ".join(sorted({one.day_range() for one in filters})))
+
+
 def select_by_views(
     logs: DataFrame, views: DataFrame, max_inline: int = MAX_INLINE_VIEWS
 ) -> DataFrame:
@@ -97,9 +111,7 @@ def select_by_views(
     A few views become constants of a single scan, which needs no join, compiles each pattern once
     and skips the days outside all ranges. Many views are joined to the logs by day.
     """
-    default_from = F.col("time_to") - F.lit(DEFAULT_RANGE)
-    views = views.withColumn("time_from", F.coalesce("time_from", default_from))
-    views = views.where("time_from < time_to")
+    views = derive(views, time_from=VIEW_START).where("time_from < time_to")
     settings = views.selectExpr(
         "view_id",
         "unix_micros(time_from)",
@@ -114,12 +126,10 @@ def select_by_views(
         view_id: LogFilter(*(_EPOCH + timedelta(microseconds=t) for t in (start, end)), *texts)
         for view_id, start, end, *texts in settings
     }
-    span = LogFilter(
-        min(view.time_from for view in filters.values()),
-        max(view.time_to for view in filters.values()),
-    )
+    in_any_range = " OR ".join(sorted({view.time_range() for view in filters.values()}))
+    candidates = _on_days_of(logs, filters.values()).where(in_any_range)
     matches = [F.when(view.condition(), F.expr(f"{view_id}L")) for view_id, view in filters.items()]
-    tagged = span.apply(logs).select(F.explode(F.array(*matches)).alias("view_id"), "*")
+    tagged = candidates.select(F.explode(F.array(*matches)).alias("view_id"), "*")
     return tagged.where("view_id IS NOT NULL")
 
 

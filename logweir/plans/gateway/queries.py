@@ -134,7 +134,7 @@ def otlp_decode_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def otlp_attribute_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged attributes of every exported log record, as text and with their origin."""
-    return otlp_audit.attribute_values(OTLP_EXPORTS.load(spark, data_dir))
+    return otlp_audit.attribute_values(OTLP_EXPORTS.load_spread(spark, data_dir))
 
 
 def otlp_severity_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,4 +144,4 @@ def otlp_severity_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def otlp_field_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attribute keys from which each service's event fields are filled."""
-    return otlp_audit.field_sources(OTLP_EXPORTS.load(spark, data_dir))
+    return otlp_audit.field_sources(OTLP_EXPORTS.load_spread(spark, data_dir))

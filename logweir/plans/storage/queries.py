@@ -134,7 +134,7 @@ def hourly_rollup_upsert(
 def export_rest_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the logs as REST bodies, and read their members back from the exported files."""
     folder = work_folder(spark, "export")
-    exports.export_rest_bodies(STORED_LOGS.load(spark, data_dir), folder)
+    exports.export_rest_bodies(STORED_LOGS.load_spread(spark, data_dir), folder)
     return exports.read_rest_bodies(spark, folder).selectExpr(
         "request.id",
         "bigint(request.timestamp) AS epoch_ms",

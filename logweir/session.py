@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -16,7 +18,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A repeated JSON member or attribute key overrides the earlier one.
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # INT96 timestamps carry no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Hot join keys and hot days are split at run time, even where that costs a shuffle.
@@ -70,6 +71,14 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
+def concurrently(spark: SparkSession, *steps: Callable[[], DataFrame]) -> list[DataFrame]:
+    """Run independent steps at once, so that the small jobs of one fill the gaps of another."""
+    in_this_job_group = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(in_this_job_group(step)) for step in steps]
+    return [future.result() for future in running]
+
+
 def work_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder that every executor can reach, under `spark.checkpoint.dir`.
 

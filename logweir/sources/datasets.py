@@ -76,7 +76,7 @@ class Dataset:
         return self.read(spark, self.location(data_dir))
 
     def load_spread(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """Like `load`, for rows that are about to be decoded. See `spread`."""
+        """Like `load`, for rows that are about to be decoded or encoded. See `spread`."""
         return spread(self.load(spark, data_dir), self.location(data_dir))
 
 

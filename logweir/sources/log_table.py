@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from logweir.functions.events import LOG_DATE, or_zero, rejection_reason
 from logweir.functions.times import whole_millis
 from logweir.schema import EVENT_COLUMNS, LOG_FIELDS
-from logweir.sources.datasets import STORED_LOGS
+from logweir.sources.datasets import STORED_LOGS, no_rows
 from logweir.sources.files import Folder
 from logweir.sources.journal import Batch
 from logweir.sources.tables import MANIFESTS, Table, check_fields
@@ -57,6 +57,15 @@ class LogTable(Table):
         days = self.touched(events.selectExpr(f"{LOG_DATE} AS log_date"))
         return events.join(self.read(days), list(key), "left_anti")
 
+    def files(self) -> DataFrame:
+        """Per `log_date`, the number of data `files` and their `bytes`. No file is opened."""
+        if self.is_empty():
+            return no_rows(self.spark, {"log_date": "date", "files": "bigint", "bytes": "bigint"})
+        listing = self._load(self.spark.read.format("binaryFile"), self._manifest().folders)
+        return listing.groupBy(F.col("log_date").cast("date").alias("log_date")).agg(
+            F.count("*").alias("files"), F.sum("length").alias("bytes")
+        )
+
     def check_files(self) -> None:
         """Raise `SchemaMismatch` unless the newest data files have the log columns and types."""
         for name in self._manifest().folders[-1:]:

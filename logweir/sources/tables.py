@@ -121,16 +121,6 @@ class Table:
         """The rows as of now, of all partitions or the given ones. Later writes do not show."""
         return self._scan(self._manifest().folders_of(partitions))
 
-    def files(self) -> DataFrame:
-        """Per partition, the number of data `files` and their `bytes`. No file is opened."""
-        partition = {self.partition_by: self.fields[self.partition_by]}
-        folders = self._manifest().folders
-        if not folders:
-            return no_rows(self.spark, {**partition, "files": "bigint", "bytes": "bigint"})
-        listing = self._load(self.spark.read.format("binaryFile"), folders)
-        key = F.col(self.partition_by).cast(partition[self.partition_by]).alias(self.partition_by)
-        return listing.groupBy(key).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
-
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add the rows, unless the batch has been applied."""
         if not self.has(batch):

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from logweir.jobs import batches, dashboard, exports, maintenance
 from logweir.jobs.rollups import HourlyRollup
-from logweir.operators import gateway, lookups, rest
+from logweir.operators import gateway, lookups, panels, rest
+from logweir.operators.filters import select_by_views
 from logweir.plans.storage import queries
 from logweir.schema import EVENT_COLUMNS, LOG_FIELDS
 from logweir.sources.datasets import DASHBOARD_VIEWS, EVENT_BATCHES, STORED_LOGS
@@ -90,6 +91,16 @@ def test_a_time_slice_opens_only_its_days(spark, table):
     assert "PushedFilters: [IsNotNull(timestamp)" in plan_of(found)
 
 
+def test_views_open_no_day_between_their_ranges(spark, table):
+    table.append_logs(frame(spark, [log(timestamp=at(days=day), id=day) for day in range(3)]))
+    # Damage made up for the test, as above.
+    for file in files_of(table, "04-03"):
+        file.write_text("not Parquet")
+    views = [{"view_id": day, "time_to": at(days=day, seconds=1)} for day in (0, 2)]
+    selected = select_by_views(table.read(), frame(spark, views, DASHBOARD_VIEWS))
+    assert values(selected, "view_id", "id") == [(0, 0), (2, 2)]
+
+
 def test_an_append_during_a_rewrite_survives_it(spark, table):
     other = LogTable(spark, table.folder.path)
     table.append_logs(frame(spark, [log(message="old")]))
@@ -192,6 +203,16 @@ def test_a_dashboard_refresh_replaces_the_one_before(spark, tmp_path, table):
     assert entries == [("log_viewer", "disk full"), ("recent_errors", "disk full")]
 
 
+def test_the_stored_lists_are_those_of_the_whole_ranges(spark, tmp_path, data_dir):
+    logs, views = STORED_LOGS.location(data_dir), DASHBOARD_VIEWS.location(data_dir)
+    entries = dashboard.refresh(spark, logs, views, f"{tmp_path}/panels").read().where("place > 0")
+    selected = select_by_views(STORED_LOGS.read(spark, logs), DASHBOARD_VIEWS.read(spark, views))
+    for panel in (panels.recent_errors, panels.log_viewer):
+        listed = entries.where(F.col("panel") == panel.__name__)
+        expected = values(panel(selected, by=["view_id"]), "view_id", "place", "message")
+        assert values(listed, "view_id", "place", "get_json_object(entry, '$.message')") == expected
+
+
 def test_compacted_days_hold_what_was_appended(spark, data_dir):
     days = defaultdict(list)
     for row in stored(data_dir):
