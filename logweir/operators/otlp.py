@@ -16,9 +16,7 @@ from logweir.functions.otlp import (
 from logweir.functions.text import let
 from logweir.functions.times import from_epoch_nanos, whole_millis
 from logweir.operators.frames import derive, derive_once, struct_of
-from logweir.sources import otlp_wire
-
-MAX_BODY_BYTES = 8 * 1024 * 1024
+from logweir.sources.otlp_wire import MAX_BODY_BYTES, resource_logs
 
 # The stages at which a request can fail.
 INVALID_OTLP_JSON = "invalid otlp json"
@@ -27,10 +25,10 @@ MAPPING_FAILED = "otlp mapping failed"
 
 IS_JSON = "coalesce(contains(lower(content_type), 'json'), false)"
 
-# The attributes of `record`: its own, which win, and those of its resource.
-RECORD_ATTRS = "record.attrs"
-RESOURCE_ATTRS = "resource_attrs[record.resource_no]"
-MERGED_ATTRS = f"map_concat({RESOURCE_ATTRS}, {RECORD_ATTRS})"
+# In the rows of `explode_records`: the resource's attributes, overlaid by the record's own.
+MERGED_ATTRS = "map_concat(inherited, record.attrs)"
+
+_INHERITED = "resource_attrs[record.resource_no]"
 
 
 def parse_bodies(requests: DataFrame) -> DataFrame:
@@ -39,7 +37,7 @@ def parse_bodies(requests: DataFrame) -> DataFrame:
     The endpoint reads no more than `MAX_BODY_BYTES` of a body, so a longer one ends mid-way.
     """
     body = F.expr(f"substr(coalesce(body, X''), 1, {MAX_BODY_BYTES})")
-    parsed = requests.withColumn("resource_logs", otlp_wire.resource_logs(body, F.expr(IS_JSON)))
+    parsed = requests.withColumn("resource_logs", resource_logs(body, F.expr(IS_JSON)))
     stage = f"if({IS_JSON}, '{INVALID_OTLP_JSON}', '{INVALID_OTLP_PROTOBUF}')"
     return derive(parsed, error=f"if(resource_logs IS NULL, {stage}, NULL)")
 
@@ -72,6 +70,17 @@ def with_text_records(exports: DataFrame) -> DataFrame:
     )
 
 
+def explode_records(requests: DataFrame, records: str = "log_records") -> DataFrame:
+    """One row per `record`, with its `record_no` and the attributes `inherited` from its resource.
+
+    A request without records keeps one row, whose `record_no` is null. The one resource is picked
+    straight away, so that the list of all resources is not copied into every row.
+    """
+    exploded = requests.selectExpr("*", f"posexplode_outer({records}) AS (record_no, record)")
+    picked = derive_once(exploded, inherited=_INHERITED)
+    return picked.drop("resource_logs", "resource_attrs", "log_records")
+
+
 def validate(requests: DataFrame) -> DataFrame:
     """Accept or reject each request as a whole, within its own row and so without a shuffle.
 
@@ -80,7 +89,7 @@ def validate(requests: DataFrame) -> DataFrame:
     """
     fault = rejection_reason(
         message="record.message",
-        service=field_value("service", RECORD_ATTRS, RESOURCE_ATTRS),
+        service=field_value("service", "record.attrs", _INHERITED),
         level="record.log_level",
         timestamp="received_at",
     )
@@ -112,10 +121,11 @@ def unnest(validated: DataFrame) -> DataFrame:
         **{field: field_value(field, "attrs") for field in FIELD_KEYS},
         "attrs": "attrs",
     }
-    accepted = "if(error IS NULL, log_records, NULL)"
+    # Under `let` the fields stay out of whole-stage code, where they would make one method that is
+    # too long for the JVM to compile.
     return (
-        validated.selectExpr("*", f"posexplode_outer({accepted}) AS (record_no, record)")
+        explode_records(validated, "if(error IS NULL, log_records, NULL)")
         .transform(derive, event=let("attrs", MERGED_ATTRS, struct_of(event)))
         .selectExpr("*", "event.*")
-        .drop("resource_logs", "resource_attrs", "log_records", "record", "event")
+        .drop("record", "inherited", "event")
     )

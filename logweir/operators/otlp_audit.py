@@ -12,12 +12,7 @@ from logweir.operators.frames import derive, struct_of, summarize
 
 
 def _text_records(exports: DataFrame) -> DataFrame:
-    # The outer variant, because a plain explode would convert the records a second time just to
-    # test whether there are any.
-    records = otlp.with_text_records(exports).selectExpr(
-        "request_no", "resource_attrs", "posexplode_outer(log_records) AS (record_no, record)"
-    )
-    return records.where("record_no IS NOT NULL")
+    return otlp.explode_records(otlp.with_text_records(exports)).where("record_no IS NOT NULL")
 
 
 def raw_records(parsed: DataFrame) -> DataFrame:
@@ -62,7 +57,7 @@ def attribute_values(exports: DataFrame) -> DataFrame:
             "record_no",
             "attr_key",
             "attr_value",
-            f"if(map_contains_key({otlp.RECORD_ATTRS}, attr_key), 'record', 'resource') AS origin",
+            "if(map_contains_key(record.attrs, attr_key), 'record', 'resource') AS origin",
         )
     )
 

@@ -13,7 +13,7 @@ from logweir.plans.gateway import queries
 from logweir.schema import DEFAULT_TOPIC, EVENT_COLUMNS
 from logweir.sources.brokers import FolderBroker
 from logweir.sources.datasets import OTLP_EXPORTS, OTLP_REQUESTS, REST_REQUESTS
-from logweir.sources.feeds import CHANNELS
+from logweir.sources.feeds import CHANNELS, Feeds
 from logweir.sources.log_table import LogTable
 from logweir.sources.quarantine import rejected_requests
 from logweir.streaming.gateway import start_gateway
@@ -202,6 +202,23 @@ def test_only_the_first_eight_mebibytes_of_a_body_count(spark):
     assert values(parsed, "request_no", "error") == [(0, None), (1, None), (2, "invalid otlp json")]
 
 
+def test_extreme_requests_do_not_stall_the_job(spark):
+    # Both are made up for the test: a value nested sixty deep, and one resource per record.
+    value = {"stringValue": "m"}
+    resource = {"attributes": [{"key": "service", "value": {"stringValue": "s" * 200}}]}
+    wide = [{"resource": resource, "scopeLogs": [{"logRecords": [{"body": value}]}]}] * 20_000
+    for _ in range(60):
+        value = {"arrayValue": {"values": [value]}}
+    deep = [{"resource": resource, "scopeLogs": [{"logRecords": [{"body": value}]}]}]
+    requests = [
+        {"request_no": n, "received_at": NOON, "content_type": "json", "body": body.encode()}
+        for n, body in enumerate(json.dumps({"resourceLogs": logs}) for logs in (wide, deep))
+    ]
+    sent = gateway.dispatches(Feeds(otlp_http=frame(spark, requests, OTLP_REQUESTS)))
+    totals = sent.selectExpr("count(payload) AS events", "max(error) AS error")
+    assert rows_of(totals) == [{"events": 20_000, "error": "invalid otlp json"}]
+
+
 def test_stream_redoes_an_interrupted_batch_without_publishing_it_twice(spark, tmp_path):
     class BrokerThatDropsOneReply(FolderBroker):
         dropped = False
