@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,11 +67,12 @@ def compact(table: LogTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame
     Returns `files_before` and `files_after` per day. The new files replace the old ones in one
     step at the end, so an interrupted run changes nothing and can simply be repeated.
     """
-    before = table.files().toArrow()
+    # Days are handled as text, because a sender's clock may name one that Python's dates cannot.
+    before = derive(table.files(), day="string(log_date)").toArrow()
     slices = {
-        day["log_date"]: needed
-        for day in before.to_pylist()
-        if day["files"] > (needed := math.ceil(day["bytes"] / target_bytes))
+        row["day"]: needed
+        for row in before.drop_columns("log_date").to_pylist()
+        if row["files"] > (needed := math.ceil(row["bytes"] / target_bytes))
     }
     if slices:
         table.rewrite(lambda logs: in_slices(logs, "log_date", slices), slices, balance=False)
@@ -82,7 +83,7 @@ def compact(table: LogTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame
     )
 
 
-def in_slices(logs: DataFrame, day: str, slices: Mapping[date, int]) -> DataFrame:
+def in_slices(logs: DataFrame, day: str, slices: Mapping[str, int]) -> DataFrame:
     """Deal logs read from files into a given number of tasks per day, no task taking two days.
 
     A row's position in its file takes part in the choice, so even identical rows are spread.

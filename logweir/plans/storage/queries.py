@@ -40,7 +40,7 @@ def _table_of_daily_appends(spark: SparkSession, data_dir: str) -> LogTable:
     logs = STORED_LOGS.load(spark, data_dir)
     table = LogTable(spark, work_folder(spark, "logs")).create()
     ingest_date = "to_date(ingested_at)"
-    if days := summarize(logs, [ingest_date], logs="count(*)").collect():
+    if days := summarize(logs, [f"string({ingest_date})"], logs="count(*)").collect():
         slices = {day: math.ceil(count / _LOGS_PER_APPEND_TASK) for day, count in days}
         appends = derive(maintenance.in_slices(logs, ingest_date, slices), log_date=LOG_DATE)
         table.rewrite(lambda empty: appends, balance=False)

@@ -151,6 +151,13 @@ def test_compaction_splits_a_large_day_even_of_identical_rows(spark, table):
     assert table.read().count() == 200
 
 
+def test_compaction_copes_with_days_beyond_the_year_9999(spark, table):
+    far_off = F.expr("timestamp '9999-12-31T23:59:59-10:00'")
+    for _ in range(2):
+        table.append_events(frame(spark, [log()]).withColumn("timestamp", far_off))
+    assert values(maintenance.compact(table), "files_before", "files_after") == [(2, 1)]
+
+
 def test_a_sweep_touches_only_expired_days_and_only_once(spark, table):
     offsets = [{"days": -1}, {"milliseconds": 999}, {"seconds": 1}, {"days": 1}, {"days": 99}]
     table.append_logs(frame(spark, [log(timestamp=at(**o), id=n) for n, o in enumerate(offsets)]))
