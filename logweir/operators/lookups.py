@@ -16,6 +16,7 @@ from logweir.operators.ranking import top_rows
 def count_by_level(logs: DataFrame) -> DataFrame:
     """Logs per level, with the level's `place` by frequency."""
     counts = summarize(logs, ["log_level"], logs="count(*)")
+    # Validation keeps the levels to a handful, which bounds the window.
     return derive(counts, place="row_number() OVER (ORDER BY logs DESC, log_level)")
 
 

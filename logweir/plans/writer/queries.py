@@ -148,7 +148,8 @@ def writer_restart(
     """
     site, stopped_at = _WriterSite(spark), []
     broker = FolderBroker(spark, site.topics)
-    early, late = _waves(_topic(spark, data_dir, topic), second_wave)
+    deliveries = TOPIC_RECORDS.load_spread(spark, data_dir).where(F.col("topic") == topic)
+    early, late = _waves(deliveries, second_wave)
 
     def stop_before_commit(batch: Batch) -> None:
         stopped_at.append(batch)
@@ -239,6 +240,7 @@ def topic_fan_in(
     broker = FolderBroker(spark, f"{folder}/topics")
     ledger = ConsumptionLedger(spark, f"{folder}/ledger")
     deliveries = TOPIC_RECORDS.load(spark, data_dir)
+    # A subscription is a list of names, one per topic.
     topics = [row.topic for row in deliveries.select("topic").distinct().collect()]
     if topics:
         early, late = _waves(deliveries, second_wave)

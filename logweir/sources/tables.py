@@ -181,7 +181,7 @@ class Table:
             self.merge(changes, combine)
 
     def touched(self, rows: DataFrame) -> list[str]:
-        """The partition values that occur in the rows, as text."""
+        """The partition values that occur in the rows, as text: one per folder to be written."""
         values = rows.selectExpr(f"string({self.partition_by})").distinct()
         return [value for (value,) in values.collect()]
 
