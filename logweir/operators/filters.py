@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from functools import reduce
 from operator import and_
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,7 +59,7 @@ class LogFilter:
     search: str | None = None
 
     @classmethod
-    def last(cls, span: timedelta = DEFAULT_RANGE, now: datetime | None = None, **filters):
+    def last(cls, span: timedelta = DEFAULT_RANGE, now: datetime | None = None, **filters) -> Self:
         """The filter for a span of time up to now; by default the last hour."""
         now = now or datetime.now(UTC)
         return cls(now - span, now, **filters)

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from logweir.schema import (
     EVENT_FIELDS,
@@ -18,6 +19,9 @@ from logweir.schema import (
 from logweir.session import configure
 from logweir.sources.files import Folder
 
+# Bounds a batch, so that a long backlog is worked off and committed in steps.
+FILES_PER_BATCH = 10_000
+
 # The usual size of a Parquet row group, and how much of a file is worth a task that decodes it.
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 _DECODE_TASK_BYTES = 256 * 1024
@@ -29,13 +33,17 @@ def no_rows(spark: SparkSession, fields: Mapping[str, str]) -> DataFrame:
     return spark.sql(f"SELECT {columns} WHERE false")
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader whose batches have at most so many files, by default `FILES_PER_BATCH`."""
+    reader = configure(spark).readStream
+    return reader.option("maxFilesPerTrigger", files_per_batch or FILES_PER_BATCH)
+
+
 def stream_parquet(
     spark: SparkSession, path: str, fields: Mapping[str, str], files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files of a folder, or one file: first those present, then new ones."""
-    reader = configure(spark).readStream.schema(ddl(fields))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, files_per_batch).schema(ddl(fields))
     folder = Folder(spark, path)
     # The file source takes a folder or a pattern, so a single file is named by a pattern.
     return reader.parquet(f"{folder.path[:-1]}[{folder.path[-1]}]" if folder.is_file() else path)

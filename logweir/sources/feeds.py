@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from logweir.session import configure
-from logweir.sources.datasets import OTLP_EXPORTS, OTLP_REQUESTS, REST_REQUESTS, spread
+from logweir.sources.datasets import OTLP_EXPORTS, OTLP_REQUESTS, REST_REQUESTS, file_stream, spread
 
 # The dataset that each channel delivers.
 CHANNELS = {"rest": REST_REQUESTS, "otlp_http": OTLP_REQUESTS, "otlp_grpc": OTLP_EXPORTS}
@@ -17,9 +17,6 @@ CHANNELS = {"rest": REST_REQUESTS, "otlp_http": OTLP_REQUESTS, "otlp_grpc": OTLP
 # Marks a location that holds bare bodies: for REST one per line, for OTLP one per file.
 RAW_PREFIX = "raw:"
 
-# Bounds a batch, so that a long backlog is worked off and committed in steps.
-FILES_PER_BATCH = 10_000
-
 _WHOLE_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -48,14 +45,13 @@ class Feeds:
 
     @classmethod
     def stream(
-        cls, spark: SparkSession, sources: Mapping[str, str], files_per_batch: int = FILES_PER_BATCH
+        cls, spark: SparkSession, sources: Mapping[str, str], files_per_batch: int | None = None
     ) -> Feeds:
         """Follow the requests at a location per channel."""
 
         def feed(channel: str, location: str) -> DataFrame:
             if location.startswith(RAW_PREFIX):
-                reader = configure(spark).readStream.option("maxFilesPerTrigger", files_per_batch)
-                return _raw_requests(reader, channel, location)
+                return _raw_requests(file_stream(spark, files_per_batch), channel, location)
             return spread(CHANNELS[channel].stream(spark, location, files_per_batch), location)
 
         return cls(**{channel: feed(channel, location) for channel, location in sources.items()})
