@@ -20,6 +20,7 @@ from logweir.sources.brokers import open_broker
 from logweir.sources.datasets import OFFSET_COMMITS
 from logweir.sources.feeds import CHANNELS
 from logweir.sources.log_table import LogTable, read_logs
+from logweir.sources.tables import open_table
 from logweir.streaming import live, writer
 from logweir.streaming.gateway import start_gateway
 
@@ -124,8 +125,8 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List the folders that a log table no longer reads."""
-    for folder in LogTable(spark, args.table).unused_folders(timedelta(hours=args.min_age)):
+    """List the folders that a table of any kind no longer reads."""
+    for folder in open_table(spark, args.table).unused_folders(timedelta(hours=args.min_age)):
         print(folder)
 
 

@@ -202,7 +202,8 @@ class Table:
         A write in progress is no part of the table yet either, hence the minimum age.
         """
         writes = self.folder.names("write=*", min_age)
-        present = {name for write in writes for name in self._leaves(write)}
+        present = {name for write in writes for name in self._partition_folders(write)}
+        present |= {write for write in writes if self.folder.last_name(f"{write}/*.parquet")}
         return sorted(map(self.folder.location, present.difference(self._manifest().folders)))
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
@@ -219,12 +220,10 @@ class Table:
             rows = rows.sortWithinPartitions(*self._partition_columns(), *self.sort_by)
         write = self.folder.new_name("write=")
         rows.write.partitionBy(*self._partition_columns()).parquet(self.folder.location(write))
-        return self._leaves(write)
+        return self._partition_folders(write) if self.partition_by else [write]
 
-    def _leaves(self, write: str) -> list[str]:
-        if not self.partition_by:
-            return [write]
-        return [f"{write}/{name}" for name in self.folder.names(f"{write}/{self.partition_by}=*")]
+    def _partition_folders(self, write: str) -> list[str]:
+        return [f"{write}/{name}" for name in self.folder.names(f"{write}/*=*")]
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -268,9 +267,9 @@ class Table:
                 return
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of any table, with the columns that its manifest declares."""
+def open_table(spark: SparkSession, path: str) -> Table:
+    """Any existing table, for reading, with the columns that its manifest declares."""
     table = Table(spark, path, {})
     if not table.fields:
         raise FileNotFoundError(f"there is no table at {path}")
-    return table.read()
+    return table

@@ -21,7 +21,7 @@ from logweir.operators.ranking import top_rows
 from logweir.operators.timelines import IS_ALARMING
 from logweir.schema import EVENT_FIELDS, ddl
 from logweir.sources.journal import Batch
-from logweir.sources.tables import Table, read_table
+from logweir.sources.tables import Table, open_table
 from logweir.streaming import runner
 
 # How long replaced files stay, for the dashboard queries that are still reading them.
@@ -61,7 +61,7 @@ class LiveView(ABC):
 
     def read(self) -> DataFrame:
         """The view as of the last finished batch."""
-        return self.present(read_table(self.spark, self._table_path).drop("week"))
+        return self.present(open_table(self.spark, self._table_path).read().drop("week"))
 
     @abstractmethod
     def changes(self, logs: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from logweir.cli import main
 from logweir.sources.brokers import FolderBroker
 from logweir.sources.datasets import DASHBOARD_VIEWS, REST_REQUESTS, STORED_LOGS, TOPIC_RECORDS
 from logweir.sources.log_table import read_logs
-from logweir.sources.tables import read_table
+from logweir.sources.tables import open_table
 from tests.support import plain
 from tests.support.rows import NOON, add_file, log, values
 
@@ -61,7 +61,8 @@ def test_bulk_commands(spark, tmp_path, run, requests, awkward_dir):
     assert run(f"ingest --rest {requests} --table @logs --state @run") == "2 events stored\n"
     assert "files_after" in run("compact --table @logs")
     run(f"dashboard --table @logs --views {DASHBOARD_VIEWS.location(awkward_dir)} --folder @panels")
-    assert not read_table(spark, f"{tmp_path}/panels").isEmpty()
+    assert not open_table(spark, f"{tmp_path}/panels").is_empty()
+    assert run("unused --table @panels --min-age 0") == ""
     run(f"--output @result query latest_logs --data {awkward_dir}")
     assert spark.read.parquet(f"{tmp_path}/result").count() == 10
 
