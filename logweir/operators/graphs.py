@@ -148,7 +148,8 @@ def _collapse_in_tasks(edges: DataFrame) -> DataFrame:
             moved = np.flatnonzero(least != np.arange(len(names)))
             yield pa.record_batch({"node": names.take(moved), "label": names.take(least[moved])})
 
-    return edges.select("node", "label").mapInArrow(collapse, "node string, label string")
+    kind = edges.schema["node"].dataType.simpleString()
+    return edges.select("node", "label").mapInArrow(collapse, f"node {kind}, label {kind}")
 
 
 def shortest_hops(edges: DataFrame) -> DataFrame:
