@@ -44,6 +44,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     rows = stage(
         pieces.drop("sequence_id", "offset").selectExpr(
             "struct(*) AS row",
+            "monotonically_increasing_id() AS row_no",
             f"if(length BETWEEN 1 AND {capacity}, bigint(length), 0) AS length",
             "xxhash64(doc_id, piece) AS lot",
         )
@@ -54,13 +55,14 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     slots = F.broadcast(spark.createDataFrame(_slots(plan)))
 
     block = f"floor({unit_interval('lot')} * {blocks_for(sum(histogram.values()))})"
-    queued = ranked(rows, ["length"], block, ["lot", "row.doc_id", "row.piece"])
+    queued = ranked(rows.drop("row"), ["length"], block, ["lot", "row_no"])
     fits = F.expr("length = slot_length AND rank >= first_rank AND rank < end_rank")
-    return queued.join(slots, fits, "left").selectExpr(
-        "row.*",
+    places = queued.join(slots, fits).selectExpr(
+        "row_no",
         "first_sequence + (rank - first_rank) DIV per_sequence AS sequence_id",
         "first_offset + (rank - first_rank) % per_sequence * slot_length AS offset",
     )
+    return rows.join(places, "row_no", "left").select("row.*", "sequence_id", "offset")
 
 
 def assemble(packed: DataFrame) -> DataFrame:
