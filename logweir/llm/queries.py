@@ -8,16 +8,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweir.llm.corpus import BENCHMARK, DOCUMENTS
+from logweir.llm import toxicity
+from logweir.llm.corpus import BENCHMARK, DOCUMENTS, LABELS, PAGES
 from logweir.llm.decontamination import contamination
+from logweir.llm.html_extraction import extract_main_text, learn_weights
 from logweir.llm.jaccard_join import similarity_classes
 from logweir.llm.packing import pack
 from logweir.llm.phrase_index import PhraseIndex
+from logweir.llm.quality import judge_quality
 from logweir.llm.sharding import assign_shards
 from logweir.llm.substring_dedup import remove_repeats
+from logweir.llm.surrogates import replace_personal_data
 from logweir.llm.tokenization import token_pieces
 from logweir.operators.frames import derive
 
+# A document is taken for toxic from this score on.
+TOXIC_SCORE = 0.3
+
+# The session setting with the secret for surrogates. The fallback is public, and only makes trial
+# runs repeatable: whoever knows the secret can test whether a given person was in the corpus.
+SURROGATE_SECRET = "spark.logweir.surrogate.secret"
+_TRIAL_SECRET = "trial"
+
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words lost to 13-word windows of earlier ones, and a digest of the rest."""
@@ -27,14 +39,17 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 2,048 tokens."""
-    return packing_manifest(DOCUMENTS.load_spread(spark, data_dir))
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article as plain text, with weights learned from the pages that mark theirs."""
+    pages = PAGES.load_spread(spark, data_dir)
+    extracted = extract_main_text(pages, learn_weights(pages))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """Encode and pack documents, keeping a checksum in place of each piece's ids."""
-    return pack(token_pieces(docs).selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32"))
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens."""
+    pieces = token_pieces(DOCUMENTS.load_spread(spark, data_dir))
+    return pack(pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32"))
 
 
 def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +64,43 @@ def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality counts, and whether the cutoffs certified for its language keep it."""
+    judged = judge_quality(DOCUMENTS.load_spread(spark, data_dir), LABELS.load(spark, data_dir))
+    return judged.selectExpr(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "array_join(broken_rules, ',') AS broken_rules",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. A quarter of them is `held_out` from training, to measure it by."""
+    held_out = "crc32(string(doc_id)) % 4 = 2"
+    docs = derive(DOCUMENTS.load_spread(spark, data_dir), held_out=held_out)
+    labels = LABELS.load(spark, data_dir).where(f"NOT {held_out}")
+    scored = toxicity.train(docs.where("NOT held_out"), labels).score(docs)
+    return scored.selectExpr(
+        "doc_id", "held_out", "score", f"int(score >= {TOXIC_SCORE}D) AS predicted"
+    )
+
+
+def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with surrogates for its personal data, and how many were put in."""
+    docs = DOCUMENTS.load_spread(spark, data_dir).select("doc_id", "text")
+    return replace_personal_data(docs, surrogate_secret(spark))
+
+
+def surrogate_secret(spark: SparkSession) -> str:
+    return spark.conf.get(SURROGATE_SECRET, _TRIAL_SECRET)
+
+
 def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates, and its number of links."""
     return similarity_classes(DOCUMENTS.load_spread(spark, data_dir))
