@@ -143,10 +143,11 @@ def _given_name(names: GivenNames) -> str:
         for gender in ("female", "male")
         for script, pool in names.by_script(gender).items()
     )
-    invented = f"{_scrambled(_grown('left(model, greatest(2, length(model) - 2))'))} || right(model, 2)"
-    listed = f"gender IS NOT NULL AND attempt < {_ATTEMPTS_PER_SIZE} AND model <> value"
-    model = f"CASE WHEN gender IS NULL THEN value {pools} ELSE value END"
-    return let("model", model, f"if({listed}, model, {invented})")
+    model = "coalesce(listed, value)"
+    stem = f"left({model}, greatest(2, length({model}) - 2))"
+    invented = f"{_scrambled(_grown(stem))} || right({model}, 2)"
+    chosen = f"if(listed IS NULL OR attempt >= {_ATTEMPTS_PER_SIZE}, {invented}, listed)"
+    return let("listed", f"CASE WHEN gender IS NULL THEN string(NULL) {pools} END", chosen)
 
 
 def _proposal(secret: str, names: GivenNames) -> str:
