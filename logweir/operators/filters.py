@@ -23,6 +23,9 @@ VIEW_START = f"coalesce(time_from, time_to - INTERVAL {DEFAULT_RANGE.total_secon
 # Up to this many views are written into the plan as constants; more are joined.
 MAX_INLINE_VIEWS = 64
 
+# All of a pattern up to its next '$' that is neither escaped nor inside a character class.
+_UP_TO_END_ANCHOR = r"(?s)\G((?:\\.|\[\^?\]?(?:\\.|[^\]])*+\]|[^$])*+)\$"
+
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
@@ -36,6 +39,17 @@ def instant(moment: datetime) -> Column:
     return F.expr(f"timestamp '{as_utc(moment).isoformat()}'")
 
 
+def during(column: str, start: datetime | None, end: datetime | None) -> Column:
+    """Whether a time lies from `start` up to `end`. None leaves that side open."""
+    after_start = F.col(column) >= instant(start) if start else F.lit(True)
+    return after_start & (F.col(column) < instant(end)) if end else after_start
+
+
+def _as_in_re2(pattern: Column) -> Column:
+    """The pattern with '$' for the very end of the text, and '.' for all but a line feed."""
+    return F.concat(F.lit("(?d)"), F.regexp_replace(pattern, _UP_TO_END_ANCHOR, r"$1\\z"))
+
+
 def any_of(values: Iterable[str]) -> str:
     """A pattern that matches exactly the given values, as picked in a multi-value filter."""
     return rf"\A(?:{'|'.join(map(re.escape, values))})\z"
@@ -68,7 +82,7 @@ class LogFilter:
         tests = [F.expr(self.time_range())]
         for name in PATTERN_COLUMNS:
             if pattern := getattr(self, name):
-                tests.append(F.col(name).rlike(pattern))
+                tests.append(F.regexp_like(name, _as_in_re2(F.lit(pattern))))
         if self.search:
             tests.append(F.lower("message").contains(F.lower(F.lit(self.search))))
         return reduce(and_, tests)
@@ -81,6 +95,14 @@ class LogFilter:
         """The days that the time range touches, as a condition on the partition `log_date`."""
         return self._within("log_date", lambda moment: f"date '{moment.date()}'")
 
+    def touches_day(self, day: str) -> bool:
+        """`day_range` for the name of a partition, whose year may lie beyond Python's dates."""
+        numbers = tuple(map(int, day.rsplit("-", 2)))
+        if self.time_from and numbers < as_utc(self.time_from).timetuple()[:3]:
+            return False
+        last = self.time_to and as_utc(self.time_to) - timedelta.resolution
+        return not last or numbers <= last.timetuple()[:3]
+
     def _within(self, column: str, constant: Callable[[datetime], str]) -> str:
         bounds = ["true"]
         if self.time_from:
@@ -104,13 +126,19 @@ def _on_days_of(logs: DataFrame, filters: Iterable[LogFilter]) -> DataFrame:
     return logs.where(" OR ".join(sorted({one.day_range() for one in filters})))
 
 
+def span_of(views: DataFrame) -> LogFilter:
+    """The least time range that covers those of all the views."""
+    ends = views.selectExpr(f"unix_micros(min({VIEW_START}))", "unix_micros(max(time_to))").first()
+    return LogFilter(*(_EPOCH + timedelta(microseconds=end or 0) for end in ends))
+
+
 def select_by_views(
     logs: DataFrame, views: DataFrame, max_inline: int = MAX_INLINE_VIEWS
 ) -> DataFrame:
     """One row per view and log that it selects, with the `view_id`. The logs may be a stream.
 
     A few views become constants of a single scan, which needs no join, compiles each pattern once
-    and skips the days outside all ranges. Many views are joined to the logs by day.
+    and skips the days outside all ranges. Many views are joined by day, to the logs of their span.
     """
     views = derive(views, time_from=VIEW_START).where("time_from < time_to")
     settings = views.selectExpr(
@@ -135,11 +163,15 @@ def select_by_views(
 
 
 def _join_views(logs: DataFrame, views: DataFrame) -> DataFrame:
-    view_days = derive(views, view_day="explode(sequence(to_date(time_from), to_date(time_to)))")
+    patterns = {f"{n}_pattern": _as_in_re2(F.col(f"{n}_pattern")) for n in PATTERN_COLUMNS}
+    each_day = "explode(sequence(to_date(time_from), to_date(time_to)))"
+    view_days = derive(views.withColumns(patterns), view_day=each_day)
+    # Joining on the partition column lets Spark skip the days between the views as well.
+    day = "log_date" if "log_date" in logs.columns else LOG_DATE
     tests = [
-        f"{LOG_DATE} = view_day",
-        "timestamp >= time_from AND timestamp < time_to",
-        *(f"{name} RLIKE coalesce({name}_pattern, '')" for name in PATTERN_COLUMNS),
-        "(coalesce(search_text, '') = '' OR contains(lower(message), lower(search_text)))",
+        F.expr(f"{day} = view_day AND timestamp >= time_from AND timestamp < time_to"),
+        *(F.expr(f"{name} RLIKE coalesce({name}_pattern, '')") for name in PATTERN_COLUMNS),
+        F.expr("coalesce(search_text, '') = '' OR contains(lower(message), lower(search_text))"),
     ]
-    return logs.join(view_days, F.expr(" AND ".join(tests))).select("view_id", *logs.columns)
+    joined = span_of(views).apply(logs).join(view_days, reduce(and_, tests))
+    return joined.select("view_id", *logs.columns)

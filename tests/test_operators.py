@@ -122,6 +122,19 @@ def test_many_views_select_the_same_logs_as_few(spark, awkward_dir):
     assert select_by_views(logs, views.limit(0)).isEmpty()
 
 
+@pytest.mark.parametrize("max_inline", [0, 9])
+def test_a_dollar_is_the_very_end_unless_it_is_literal(spark, max_inline):
+    logs = frame(spark, [log(service=name) for name in ("api", "api\n", "a\ri", "api$")])
+    patterns = ["^(a.i$|db$)", "api[$]$", r"api\$"]
+    views = [
+        {"view_id": number, "time_to": at(seconds=1), "service_pattern": pattern}
+        for number, pattern in enumerate(patterns)
+    ]
+    selected = select_by_views(logs, frame(spark, views, DASHBOARD_VIEWS), max_inline)
+    expected = [(0, "a\ri"), (0, "api"), (1, "api$"), (2, "api$")]
+    assert values(selected, "view_id", "service") == expected
+
+
 def test_picked_values_are_taken_literally(spark):
     names = ["a.b", "aXb", "a.b2", "a.b\n", "(c) d|配", ""]
     logs = frame(spark, [log(service=name) for name in names])
