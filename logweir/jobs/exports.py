@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logweir.functions.events import LOG_DATE, rejection_reason
 from logweir.operators import payloads, rest
-from logweir.operators.frames import cached, derive
+from logweir.operators.frames import derive, spooled
 from logweir.schema import LOG_FIELDS
 from logweir.session import configure
 from logweir.sources.journal import Journal
@@ -43,6 +43,6 @@ def restore(folder: str, table: LogTable, quarantine: str) -> None:
     """Append an archive's events to a log table by the writer's rules; quarantine damaged lines."""
     lines = table.spark.read.schema("payload string").text(folder).select("payload")
     rejects = Journal(table.spark, quarantine, {"reason": "string", "payload": "string"})
-    with cached(payloads.decode(lines)) as decoded:
+    with spooled(payloads.decode(lines)) as decoded:
         table.create().append_events(decoded.where("reason IS NULL"))
         rejects.append(decoded.where("reason IS NOT NULL"))

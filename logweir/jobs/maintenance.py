@@ -3,24 +3,38 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
-from datetime import datetime, timedelta
+from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweir.functions.events import HAS_REQUEST, LOG_DATE
+from logweir.functions.text import one_of
 from logweir.operators import inventory
-from logweir.operators.filters import LogFilter, as_utc
-from logweir.operators.frames import derive, materialize, side_by_side, summarize
+from logweir.operators.filters import LogFilter
+from logweir.operators.frames import (
+    derive,
+    materialize,
+    side_by_side,
+    spooled,
+    summarize,
+    union_all,
+)
 from logweir.schema import RETENTION_DAYS
-from logweir.sources.log_table import LogTable
+from logweir.sources.log_table import SORT_KEY, LogTable, retention_cutoff
+from logweir.sources.tables import Write
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
 def load(logs: DataFrame, table: LogTable) -> None:
-    """Bulk-load stored logs unchanged, creating the table if needed, and check what was written."""
-    table.create().append_logs(logs)
+    """Bulk-load stored logs unchanged, creating the table if needed, and check what was written.
+
+    The files of a day get separate ranges of the sort key, so a filter on service skips most.
+    """
+    order = [LOG_DATE, *SORT_KEY, "xxhash64(request_id, host, ingested_at)"]
+    table.create().append_logs(logs.repartitionByRange(*map(F.expr, order)), balance=False)
     table.check_files()
 
 
@@ -31,26 +45,18 @@ def deduplicate(logs: DataFrame, path: str) -> LogTable:
     return table
 
 
-def retention_cutoff(now: datetime, days: int = RETENTION_DAYS) -> datetime:
-    """The oldest timestamp to keep. A log expires `days` after its timestamp's whole second."""
-    return (as_utc(now) - timedelta(days=days)).replace(microsecond=0) + timedelta(seconds=1)
-
-
-def retained(logs: DataFrame, now: datetime, days: int = RETENTION_DAYS) -> DataFrame:
-    """The logs that have not expired, for readers that must not see any between two sweeps."""
-    return LogFilter(time_from=retention_cutoff(now, days)).apply(logs)
-
-
 def sweep(table: LogTable, now: datetime, days: int = RETENTION_DAYS) -> DataFrame:
     """Remove expired logs from the table, and report per day what went and what stayed.
 
     Wholly expired days are dropped as folders. At most one day, that of the cutoff, is rewritten.
     """
-    expired = LogFilter(time_to=retention_cutoff(now, days)).apply(table.read())
+    cutoff = retention_cutoff(now, days)
+    expired = LogFilter(time_to=cutoff).apply(table.scan(table.writes()))
     removed = materialize(summarize(expired, ["log_date"], removed="count(*)"))
     if affected := table.touched(removed):
-        table.rewrite(lambda logs: retained(logs, now, days), affected)
-    kept = summarize(table.read(), ["log_date"], kept="count(*)", oldest_kept="min(timestamp)")
+        table.rewrite(LogFilter(time_from=cutoff).apply, affected)
+    stored = table.scan(table.writes())
+    kept = summarize(stored, ["log_date"], kept="count(*)", oldest_kept="min(timestamp)")
     return side_by_side(["log_date"], removed, kept).selectExpr(
         "log_date",
         "coalesce(removed, 0) AS removed",
@@ -61,37 +67,74 @@ def sweep(table: LogTable, now: datetime, days: int = RETENTION_DAYS) -> DataFra
     )
 
 
+def erase_clients(table: LogTable, clients: Sequence[str]) -> DataFrame:
+    """Remove the logs that name a client, and all others of the same requests.
+
+    A log names a client if its `client_ip` or any attribute is that address. Returns per day the
+    `direct_rows` and `linked_rows` that went, and what was `kept`. All affected days change in one
+    step, so an interrupted run still finds the links when it is repeated. Replaced files that an
+    earlier run wrote are left to the operator: the erasure is complete once `unused_folders` are
+    deleted.
+    """
+    if not clients or not all(clients):
+        raise ValueError("at least one client address is required, and none may be empty")
+    direct = f"exists(array_append(map_values(attrs), client_ip), v -> {one_of('v', clients)})"
+    stored = table.scan(table.writes())
+    linking = stored.where(f"{direct} AND {HAS_REQUEST}").selectExpr("request_id", "true AS linked")
+    with spooled(linking.distinct()) as requests:
+
+        def marked(logs: DataFrame) -> DataFrame:
+            fate = f"CASE WHEN {direct} THEN 'direct' WHEN linked THEN 'linked' END"
+            return derive(logs.join(requests, "request_id", "left"), fate=fate)
+
+        counts = {f"{fate}_rows": f"count_if(fate = '{fate}')" for fate in ("direct", "linked")}
+        erased = marked(stored).where("fate IS NOT NULL")
+        removed = materialize(summarize(erased, ["log_date"], **counts))
+        if affected := table.touched(removed):
+            table.rewrite(lambda logs: marked(logs).where("fate IS NULL"), affected)
+    table.release()
+    sizes = {"kept": "count(*)", "kept_message_bytes": "sum(octet_length(message))"}
+    kept = summarize(table.scan(table.writes()), ["log_date"], **sizes)
+    return side_by_side(["log_date"], removed, kept).fillna(0)
+
+
 def compact(table: LogTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite the days that have more files than their size calls for, in sorted order.
+    """Merge each day's undersized files into ones with separate ranges of the sort key.
 
-    Returns `files_before` and `files_after` per day. The new files replace the old ones in one
-    step at the end, so an interrupted run changes nothing and can simply be repeated.
+    A write whose files have at least half the target size on average is left alone. Returns
+    `files_before` and `files_after` per day. The new files replace the old ones in one step at the
+    end, so an interrupted run changes nothing and can simply be repeated.
     """
+    before = materialize(table.files(by_write=True))
     # Days are handled as text, because a sender's clock may name one that Python's dates cannot.
-    before = derive(table.files(), day="string(log_date)").toArrow()
-    slices = {
-        row["day"]: needed
-        for row in before.drop_columns("log_date").to_pylist()
-        if row["files"] > (needed := math.ceil(row["bytes"] / target_bytes))
-    }
-    if slices:
-        table.rewrite(lambda logs: in_slices(logs, "log_date", slices), slices, balance=False)
+    undersized = summarize(
+        before.where(f"2 * bytes < files * {target_bytes}"),
+        ["string(log_date) AS day"],
+        writes="collect_list(write)",
+        files="sum(files)",
+        bytes="sum(bytes)",
+    )
+    needed, small = {}, set()
+    for day, writes, files, size in undersized.collect():
+        if files > (count := math.ceil(size / target_bytes)):
+            needed[day] = count
+            small.update(Write.named(f"log_date={day}/write={write}") for write in writes)
+
+    def merged(logs: DataFrame) -> DataFrame:
+        large = {day: count for day, count in needed.items() if count > 1}
+        day = F.col("log_date").cast("string")
+        # A row's position in its file breaks ties, so even identical rows are spread.
+        logs = derive(logs, row_no="_metadata.row_index")
+        split = [
+            logs.where(day == value).repartitionByRange(count, *SORT_KEY, "row_no")
+            for value, count in large.items()
+        ]
+        return union_all([logs.where(~day.isin(*large)).repartition("log_date"), *split])
+
+    if needed:
+        table.rewrite(merged, needed, balance=False, only=small)
     return side_by_side(
         ["log_date"],
-        table.spark.createDataFrame(before).selectExpr("log_date", "files AS files_before"),
+        summarize(before, ["log_date"], files_before="sum(files)"),
         table.files().selectExpr("log_date", "files AS files_after"),
     )
-
-
-def in_slices(logs: DataFrame, day: str, slices: Mapping[str, int]) -> DataFrame:
-    """Deal logs read from files into a given number of tasks per day, no task taking two days.
-
-    A row's position in its file takes part in the choice, so even identical rows are spread.
-    """
-    ranges, tasks = [], 0
-    for value, count in slices.items():
-        ranges.append(f"date '{value}', struct({tasks} AS first, {count} AS count)")
-        tasks += count
-    dealt = derive(logs, tasks=f"map({', '.join(ranges)})[{day}]", row_no="_metadata.row_index")
-    task = "tasks.first + int(pmod(xxhash64(timestamp, row_no), tasks.count))"
-    return dealt.repartitionById(tasks, F.expr(task)).drop("tasks", "row_no")

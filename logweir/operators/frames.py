@@ -9,7 +9,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweir.session import overridden, work_folder
+from logweir.session import overridden, shared_folder, work_folder
+from logweir.sources.files import Folder
+
+# The most 64-bit words that the filter of `possibly_among` has.
+_FILTER_WORDS = 2**20
 
 
 def aliased(expressions: Mapping[str, str]) -> list[str]:
@@ -69,9 +73,33 @@ def materialize(frame: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def possibly_among(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key one of the others has, and a few more, without shuffling the rows.
+
+    The others' keys set three bits each in a Bloom filter, whose size has a fixed bound.
+    """
+    hashed = f"xxhash64({', '.join(key)})"
+    word = f"pmod({hashed}, {_FILTER_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {n}) & 63))" for n in (40, 46, 52))
+    words = summarize(others, [f"{word} AS filter_word"], filter_bits=f"bit_or({bits})")
+    matches = f"{word} = filter_word AND (({bits}) & ~filter_bits) = 0"
+    return rows.join(F.broadcast(words), F.expr(matches), "left_semi")
+
+
+@contextmanager
+def spooled(frame: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` a frame of any size for the several reads of a `with` block, then delete it."""
+    folder = Folder(frame.sparkSession, shared_folder(frame.sparkSession))
+    name = folder.new_name("spool-")
+    try:
+        yield materialize(frame, folder.location(name))
+    finally:
+        folder.discard(name)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame for the several writes of a `with` block. Lost parts are recomputed."""
+    """Keep a frame of bounded size on the executors for a `with` block. Lost parts are redone."""
     # Compressing costs a fifth as much as decoding, and is wasted on rows that are read twice.
     with overridden(frame.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
         frame.persist()

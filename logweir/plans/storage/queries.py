@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from datetime import datetime
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from logweir.functions.events import LOG_DATE
 from logweir.functions.text import entries_text
 from logweir.jobs import batches, exports, maintenance
 from logweir.jobs.rollups import HourlyRollup
 from logweir.operators import lookups, payloads
 from logweir.operators.batches import validate
-from logweir.operators.filters import instant
-from logweir.operators.frames import derive, side_by_side, summarize
+from logweir.operators.filters import during, instant
+from logweir.operators.frames import derive, materialize, side_by_side, summarize, union_all
 from logweir.plans.shapes import flat_events
 from logweir.schema import RETENTION_DAYS, SCALAR_COLUMNS
 from logweir.session import work_folder
@@ -37,13 +34,15 @@ def _loaded_table(spark: SparkSession, data_dir: str) -> LogTable:
 
 def _table_of_daily_appends(spark: SparkSession, data_dir: str) -> LogTable:
     """A log table with separate files for each day of ingestion."""
-    logs = STORED_LOGS.load(spark, data_dir)
+    logs = derive(
+        STORED_LOGS.load(spark, data_dir), day="to_date(ingested_at)", row_no="_metadata.row_index"
+    )
     table = LogTable(spark, work_folder(spark, "logs")).create()
-    ingest_date = "to_date(ingested_at)"
-    if days := summarize(logs, [f"string({ingest_date})"], logs="count(*)").collect():
-        slices = {day: math.ceil(count / _LOGS_PER_APPEND_TASK) for day, count in days}
-        appends = derive(maintenance.in_slices(logs, ingest_date, slices), log_date=LOG_DATE)
-        table.rewrite(lambda empty: appends, balance=False)
+    days = summarize(logs, ["day"], tasks=f"ceil(count(*) / {_LOGS_PER_APPEND_TASK})")
+    days = materialize(derive(days, first_task="sum(tasks) OVER (ORDER BY day) - tasks"))
+    if tasks := days.selectExpr("sum(tasks)").first()[0]:
+        dealt = derive(logs.join(days, "day"), task="int(first_task + row_no % tasks)")
+        table.append_logs(dealt.repartitionById(tasks, "task"), balance=False)
     return table
 
 
@@ -87,6 +86,48 @@ def retention_sweep(
     return report
 
 
+def table_auto_expiry(
+    spark: SparkSession,
+    data_dir: str,
+    appends: Sequence[datetime] = (
+        datetime(2025, 3, 25),
+        datetime(2025, 4, 2, 9, 30),
+        datetime(2025, 4, 5, 9, 30),
+    ),
+    last_read: datetime = datetime(2025, 4, 20, 12),
+    days: int = RETENTION_DAYS,
+) -> DataFrame:
+    """Fill a table that expires its logs by itself, and watch what readers and the disk hold.
+
+    Each append takes what was ingested until then, and the last one all that is left.
+    """
+    logs, path = STORED_LOGS.load(spark, data_dir), work_folder(spark, "logs")
+    LogTable(spark, path, retention_days=days).create()
+    periods, readings = dict(zip(appends, pairwise([None, *appends[:-1], None]))), []
+    for clock in (*appends, last_read):
+        table, (start, end) = LogTable(spark, path, now=clock), periods.get(clock, (None, None))
+        if clock in periods:
+            table.append_logs(logs.where(during("ingested_at", start, end)))
+        files = spark.read.schema("timestamp timestamp").parquet(path, recursiveFileLookup=True)
+        reading = side_by_side(
+            [],
+            summarize(logs.where(during("ingested_at", None, end)), [], appended="count(*)"),
+            summarize(table.read(), [], visible="count(*)", oldest_visible="min(timestamp)"),
+            summarize(files, [], on_disk="count(*)"),
+        )
+        readings.append(materialize(reading.select(instant(clock).alias("clock"), "*")))
+    return union_all(readings)
+
+
+def erase_client_logs(
+    spark: SparkSession,
+    data_dir: str,
+    clients: Sequence[str] = ("203.0.113.9", "10.0.0.1", "2001:db8::0:4"),
+) -> DataFrame:
+    """Load a log table, erase some clients and their requests from it, and report on each day."""
+    return maintenance.erase_clients(_loaded_table(spark, data_dir), clients)
+
+
 def compact_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact a table that daily appends left in pieces, and describe each day afterwards."""
     table = _table_of_daily_appends(spark, data_dir)
@@ -121,12 +162,11 @@ def hourly_rollup_upsert(
 
     The last increment is submitted again, as a scheduler's retry would, and counts once.
     """
-    logs, ingested_at = STORED_LOGS.load(spark, data_dir), F.col("ingested_at")
+    logs = STORED_LOGS.load(spark, data_dir)
     rollup = HourlyRollup(spark, work_folder(spark, "rollup"))
     periods = list(pairwise([None, *cuts, None]))
     for start, end in [*periods, periods[-1]]:
-        increment = logs.where(ingested_at >= instant(start)) if start else logs
-        increment = increment.where(ingested_at < instant(end)) if end else increment
+        increment = logs.where(during("ingested_at", start, end))
         rollup.apply(f"ingested from {start} to {end}", increment)
     return rollup.read()
 

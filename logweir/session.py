@@ -79,16 +79,21 @@ def concurrently(spark: SparkSession, *steps: Callable[[], DataFrame]) -> list[D
     return [future.result() for future in running]
 
 
-def work_folder(spark: SparkSession, label: str) -> str:
-    """Name a new folder that every executor can reach, under `spark.checkpoint.dir`.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
     Only a single-machine session may leave that setting unset; it gets a temporary folder.
     """
     context = spark.sparkContext
     shared = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="logweir-"))
         shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{label}-{uuid.uuid4().hex[:16]}"
+    return shared.rstrip("/")
+
+
+def work_folder(spark: SparkSession, label: str) -> str:
+    """Name a new folder inside the `shared_folder`."""
+    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:16]}"

@@ -8,6 +8,9 @@ from datetime import timedelta
 
 from pyspark.sql import SparkSession
 
+# Part of the name of everything that this run makes, which is all that it may ever delete.
+_RUN_ID = uuid.uuid4().hex[:20]
+
 
 class Folder:
     """A folder on HDFS, an object store or the local disk. Names are relative to it."""
@@ -16,7 +19,6 @@ class Folder:
         self.path = str(path).rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._made: set[str] = set()
 
     def location(self, name: str = "") -> str:
         return f"{self.path}/{name}" if name else self.path
@@ -33,32 +35,27 @@ class Folder:
     def file_size(self) -> int:
         return self._fs.getFileStatus(self._at("")).getLen()
 
-    def create(self) -> None:
-        if not self.exists():
-            self._fs.mkdirs(self._at(""))
+    def create(self, name: str = "") -> None:
+        """Make the folder, or one inside it, unless it exists."""
+        if not (self.exists(name) or self._fs.mkdirs(self._at(name))):
+            raise OSError(f"could not create {self.location(name)}")
 
     def names(self, pattern: str, min_age: timedelta | None = None) -> list[str]:
-        """The last path segments of what matches a glob pattern and has not changed lately."""
+        """What matches a glob pattern and has not changed lately."""
         matches = self._fs.globStatus(self._at(pattern)) or []
         if min_age:
             newest_ms = 1000 * (time.time() - min_age.total_seconds())
             matches = [match for match in matches if match.getModificationTime() <= newest_ms]
-        return [match.getPath().getName() for match in matches]
-
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest of `names`, without fetching the others from the JVM."""
-        matches = self._fs.globStatus(self._at(pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+        depth = pattern.count("/") + 1
+        return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in matches]
 
-    def new_name(self, prefix: str) -> str:
+    def new_name(self, prefix: str = "") -> str:
         """An unused name for something that the caller is about to write."""
-        name = f"{prefix}{uuid.uuid4().hex}"
-        self._made.add(name)
-        return name
+        return f"{prefix}{_RUN_ID}{uuid.uuid4().hex[-14:]}"
 
     def made(self, name: str) -> bool:
-        """Whether the name is, or lies inside, one that this object handed out."""
-        return name.partition("/")[0] in self._made
+        """Whether the name is, or lies inside, one that `new_name` handed out in this run."""
+        return _RUN_ID in name
 
     def discard(self, name: str) -> None:
         """Delete something written under `new_name`. Nothing else is ever deleted."""
@@ -67,11 +64,13 @@ class Folder:
         self._fs.delete(self._at(name), True)
 
     def publish(self, draft: str, name: str) -> bool:
-        """Rename a draft into place. If the name is taken, drop the draft and return False."""
+        """Rename a draft into place. If the name is taken, drop the draft and return False.
+
+        Not every file system makes this atomic, so rivals for a name must have equal contents.
+        """
         if not self.exists(name):
             self._fs.mkdirs(self._at(name).getParent())
             if self._fs.rename(self._at(draft), self._at(name)):
-                self._made.discard(draft)
                 return True
             if not self.exists(name):
                 raise OSError(f"could not create {self.location(name)}")

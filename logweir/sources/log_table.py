@@ -2,38 +2,87 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from contextlib import suppress
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from logweir.functions.events import LOG_DATE, or_zero, rejection_reason
 from logweir.functions.times import whole_millis
+from logweir.operators.filters import ALL_LOGS, LogFilter, as_utc
+from logweir.operators.frames import derive, possibly_among, summarize
 from logweir.schema import EVENT_COLUMNS, LOG_FIELDS
 from logweir.sources.datasets import STORED_LOGS, no_rows
 from logweir.sources.files import Folder
 from logweir.sources.journal import Batch
-from logweir.sources.tables import MANIFESTS, Table, check_fields
+from logweir.sources.tables import DEFINITION, ConcurrentRewrite, Table, check_fields
 
 SORT_KEY = ("service", "timestamp", "id")
 
 
+def retention_cutoff(now: datetime, days: int) -> datetime:
+    """The oldest timestamp to keep. A log expires `days` after its timestamp's whole second."""
+    return (as_utc(now) - timedelta(days=days)).replace(microsecond=0) + timedelta(seconds=1)
+
+
 class LogTable(Table):
-    """A log table. `extra_fields` are columns that a job keeps beside the usual ones."""
+    """A log table. `extra_fields` are columns that a job keeps beside the usual ones.
+
+    A table that was created with `retention_days` remembers them. Reads then leave out the logs
+    that have expired by `now`, which defaults to the present, and appends drop the expired days.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, extra_fields: Mapping[str, str] | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        extra_fields: Mapping[str, str] | None = None,
+        retention_days: int | None = None,
+        now: datetime | None = None,
     ) -> None:
         fields = {**LOG_FIELDS, **(extra_fields or {}), "log_date": "date"}
-        super().__init__(spark, path, fields, partition_by="log_date", sort_by=SORT_KEY)
-
-    def append_logs(self, logs: DataFrame, batch: Batch | None = None) -> None:
+        settings = {"retention_days": retention_days}
+        super().__init__(spark, path, fields, "log_date", SORT_KEY, settings)
+        self.retention_days = self._definition.get("retention_days")
+        if retention_days not in (None, self.retention_days):
+            raise ValueError(f"table {path} was created with a retention of {self.retention_days}")
+        self._now = now
+
+    def unexpired(self) -> LogFilter:
+        """Selects the logs that the table's own retention still keeps."""
+        if self.retention_days is None:
+            return ALL_LOGS
+        return LogFilter(retention_cutoff(self._now or datetime.now(UTC), self.retention_days))
+
+    def read(self, partitions: Iterable | None = None) -> DataFrame:
+        kept = self.unexpired()
+        days = self.partitions() if partitions is None else map(str, partitions)
+        return kept.apply(super().read(filter(kept.touches_day, days)))
+
+    def select(self, where: LogFilter) -> DataFrame:
+        """The logs that a filter selects. Only the days of its time range are even listed."""
+        return where.apply(self.read(filter(where.touches_day, self.partitions())))
+
+    def append_logs(
+        self, logs: DataFrame, batch: Batch | None = None, balance: bool = True
+    ) -> None:
         """Add rows that were stored before, unchanged and with their `ingested_at`."""
-        self.append(logs.withColumn("log_date", F.expr(LOG_DATE)), batch)
+        kept = self.unexpired()
+        self.append(derive(kept.apply(logs), log_date=LOG_DATE), batch, balance)
+        if self.retention_days is not None:
+            self._drop_days([day for day in self.partitions() if not kept.touches_day(day)])
+
+    def _drop_days(self, days: Sequence[str]) -> None:
+        if filled := [day for day in days if self.writes([day])]:
+            # Whoever else is at those days, the next append tries again.
+            with suppress(ConcurrentRewrite):
+                self.rewrite(lambda logs: logs.limit(0), filled)
+            self.release()
 
     def replace_logs(self, logs: DataFrame) -> None:
         """Like `append_logs`, but the rows become the table's whole content."""
-        self.replace(logs.withColumn("log_date", F.expr(LOG_DATE)))
+        self.replace(derive(logs, log_date=LOG_DATE))
 
     def append_events(self, events: DataFrame, batch: Batch | None = None) -> None:
         """Add events: times cut to milliseconds, nulls zeroed, `ingested_at` stamped.
@@ -43,38 +92,39 @@ class LogTable(Table):
         reason = rejection_reason()
         stored = {name: or_zero(name) for name in EVENT_COLUMNS}
         stored["message"] = f"if({reason} IS NULL, message, raise_error({reason}))"
-        stored["timestamp"] = whole_millis("timestamp")
+        stored["timestamp"] = whole_millis(f"coalesce(timestamp, raise_error({reason}))")
         stored["ingested_at"] = whole_millis("current_timestamp()")
-        self.append_logs(events.withColumns({n: F.expr(e) for n, e in stored.items()}), batch)
+        self.append_logs(derive(events, **stored), batch)
 
     def lacking(self, events: DataFrame, key: Sequence[str]) -> DataFrame:
         """The events whose key is not stored yet.
 
         Equal keys must mean equal timestamps, so that only the events' own days need searching.
+        Of those, only the key columns are read, and only the likely matches reach the join.
         """
         if self.is_empty():
             return events
-        days = self.touched(events.selectExpr(f"{LOG_DATE} AS log_date"))
-        return events.join(self.read(days), list(key), "left_anti")
-
-    def files(self) -> DataFrame:
-        """Per `log_date`, the number of data `files` and their `bytes`. No file is opened."""
-        if self.is_empty():
-            return no_rows(self.spark, {"log_date": "date", "files": "bigint", "bytes": "bigint"})
-        listing = self._load(self.spark.read.format("binaryFile"), self._manifest().folders)
-        return listing.groupBy(F.col("log_date").cast("date").alias("log_date")).agg(
-            F.count("*").alias("files"), F.sum("length").alias("bytes")
-        )
+        stored = self.read(self.touched(events.selectExpr(f"{LOG_DATE} AS log_date")))
+        return events.join(possibly_among(stored.select(*key), events, key), list(key), "left_anti")
+
+    def files(self, by_write: bool = False) -> DataFrame:
+        """Per `log_date`, and optionally `write`, the data `files` and their `bytes`."""
+        if writes := self.writes():
+            listing = self._load(self.spark.read.format("binaryFile"), writes)
+        else:
+            listing = no_rows(self.spark, {"log_date": "date", "write": "string", "length": "long"})
+        keys = ["date(log_date) AS log_date", *(["write"] if by_write else [])]
+        return summarize(listing, keys, files="count(*)", bytes="sum(length)")
 
     def check_files(self) -> None:
-        """Raise `SchemaMismatch` unless the newest data files have the log columns and types."""
-        for name in self._manifest().folders[-1:]:
-            stored = self.spark.read.parquet(self.folder.location(name))
+        """Raise `SchemaMismatch` unless the last day's files have the log columns and types."""
+        for write in self.writes(self.partitions()[-1:])[-1:]:
+            stored = self.spark.read.parquet(self.folder.location(write.name))
             check_fields(dict(stored.dtypes), LOG_FIELDS, f"files of {self.folder.path}")
 
 
-def read_logs(spark: SparkSession, path: str) -> DataFrame:
-    """Read a log table, or plain Parquet files with the log columns."""
-    if Folder(spark, path).exists(MANIFESTS):
-        return LogTable(spark, path).read()
-    return STORED_LOGS.read(spark, path)
+def read_logs(spark: SparkSession, path: str, where: LogFilter = ALL_LOGS) -> DataFrame:
+    """Read the selected logs of a log table, or of plain Parquet files with the log columns."""
+    if Folder(spark, path).exists(DEFINITION):
+        return LogTable(spark, path).select(where)
+    return where.apply(STORED_LOGS.read(spark, path))

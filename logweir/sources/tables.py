@@ -1,18 +1,18 @@
-"""Parquet tables whose appends and rewrites take effect at once or not at all.
+"""Partitioned Parquet folders whose appends can be repeated and whose rewrites can be interrupted.
 
-Overwriting Parquet partitions in place loses rows when the job dies half way, and appending a
-replayed batch doubles them. So every write goes to a new `write=` folder, and then a small JSON
-manifest names the folders that make up the table.
+Overwriting partitions in place loses rows when the job dies half way, and appending a replayed
+batch doubles them. So a write puts a `write=` folder of its own into each partition, and those
+count once an empty marker says that all are there. No two writes share a name, so appends never
+compete. A rewrite's folder also has a note of the folders beside it that it replaces.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
-import time
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
 from datetime import timedelta
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +23,10 @@ from logweir.sources.datasets import no_rows
 from logweir.sources.files import Folder
 from logweir.sources.journal import Batch
 
-MANIFESTS = "_manifests"
+DEFINITION = "_table.json"
 
+_MARKERS = "_commits"
+_NOTE = "_replaces.json"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -33,40 +35,26 @@ class SchemaMismatch(ValueError):
 
 
 class ConcurrentRewrite(RuntimeError):
-    """Another job replaced the partitions that this one was rewriting. Run it again."""
+    """Another job is rewriting the same partitions. This one changed nothing; run it again."""
 
 
-@dataclass(frozen=True)
-class Manifest:
-    """One version of a table: its data folders, and the last batch of each producer."""
+class Write(NamedTuple):
+    """One folder of data. Its `generation` is 0 for an append, and rises with each rewrite."""
 
-    version: int
-    fields: dict[str, str]
-    folders: list[str] = field(default_factory=list)
-    batches: dict[str, int] = field(default_factory=dict)
-
-    def has(self, batch: Batch | None) -> bool:
-        return batch is not None and self.batches.get(batch.producer, -1) >= batch.number
-
-    def folders_of(self, partitions: Iterable | None) -> list[str]:
-        if partitions is None:
-            return self.folders
-        wanted = set(map(str, partitions))
-        return [name for name in self.folders if _partition_of(name) in wanted]
-
-    def after(self, added: list[str], replaced: set[str], batch: Batch | None) -> Manifest:
-        """The next version."""
-        kept = [name for name in self.folders if name not in replaced]
-        batches = self.batches | ({batch.producer: batch.number} if batch else {})
-        return Manifest(self.version + 1, self.fields, kept + added, batches)
-
-
-def _partition_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+    partition: str
+    generation: int
+    batch: str
+    attempt: str
 
+    @classmethod
+    def named(cls, name: str) -> Write:
+        partition, write = name.split("/write=")
+        generation, batch, attempt = write.split("-")
+        return cls(partition, int(generation), batch, attempt)
 
-def _manifest_name(version: int) -> str:
-    return f"{MANIFESTS}/{version:012d}.json"
+    @property
+    def name(self) -> str:
+        return f"{self.partition}/write={self.generation}-{self.batch}-{self.attempt}"
 
 
 def check_fields(found: Mapping[str, str], expected: Mapping[str, str], subject: str) -> None:
@@ -80,10 +68,14 @@ def check_fields(found: Mapping[str, str], expected: Mapping[str, str], subject:
         raise SchemaMismatch(f"{subject}: {'; '.join(faults)}")
 
 
+def _key(batch: Batch) -> str:
+    return hashlib.sha256(f"{batch.producer}/{batch.number}".encode()).hexdigest()[:32]
+
+
 class Table:
     """A table in a folder, optionally partitioned by one date or integer column.
 
-    An existing table must have the given fields. Any others that it has are kept.
+    An existing table must have the given fields. It keeps any others, and its own `settings`.
     """
 
     def __init__(
@@ -93,38 +85,63 @@ class Table:
         fields: Mapping[str, str],
         partition_by: str | None = None,
         sort_by: Sequence[str] = (),
+        settings: Mapping | None = None,
     ) -> None:
         self.spark = configure(spark)
         self.folder = Folder(spark, path)
-        last = self.folder.last_name(f"{MANIFESTS}/*.json")
-        self._known = self._fetch(f"{MANIFESTS}/{last}") if last else Manifest(0, dict(fields))
-        self.fields = self._known.fields
+        self._definition = dict(settings or {}, fields=dict(fields), partition_by=partition_by)
+        if self.folder.exists(DEFINITION):
+            self._definition = json.loads(self.folder.read_text(DEFINITION))
+        self.fields = self._definition["fields"]
         check_fields(self.fields, fields, f"table {self.folder.path}")
-        self.partition_by = partition_by
+        self.partition_by = self._definition["partition_by"]
         self.sort_by = tuple(sort_by)
-        self._replaced_at: dict[str, float] = {}
+        self._column = self.partition_by or "part"
+        self._winners: dict[str, str] = {}
 
     def create(self) -> Self:
         """Create the table if it is absent. An existing one keeps its rows."""
-        if self._manifest().version == 0:
-            self._save(Manifest(1, self.fields))
+        if not self.folder.exists(DEFINITION):
+            self.folder.create_text(DEFINITION, json.dumps(self._definition))
+        elif json.loads(self.folder.read_text(DEFINITION))["fields"] != self.fields:
+            raise SchemaMismatch(f"table {self.folder.path} was created with other columns")
         return self
 
     def has(self, batch: Batch | None) -> bool:
         """Whether the batch has been applied."""
-        return self._manifest().has(batch)
+        return batch is not None and self._winner(_key(batch)) is not None
+
+    def partitions(self) -> list[str]:
+        """The values that have a folder, as text. Nothing inside those is listed."""
+        return [name.partition("=")[2] for name in self.folder.names(f"{self._column}=*")]
 
     def is_empty(self) -> bool:
-        return not self._manifest().folders
+        return not any(self.writes([value]) for value in reversed(self.partitions()))
+
+    def writes(self, partitions: Iterable | None = None) -> list[Write]:
+        """The folders that hold the rows of all partitions, or of the given ones."""
+        return self._current(self._listed(partitions))
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The rows as of now, of all partitions or the given ones. Later writes do not show."""
-        return self._scan(self._manifest().folders_of(partitions))
+        return self.scan(self.writes(partitions))
+
+    def scan(self, writes: Sequence[Write]) -> DataFrame:
+        """The rows in some folders."""
+        if not writes:
+            return no_rows(self.spark, self.fields)
+        stored = {self._column: "int", **self.fields, "write": "string"}
+        reader = self.spark.read.format("parquet").schema(ddl(stored))
+        return self._load(reader, writes).selectExpr(*self.fields)
+
+    def append(self, rows: DataFrame, batch: Batch | None = None, balance: bool = True) -> None:
+        """Add the rows, unless the batch has been applied.
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add the rows, unless the batch has been applied."""
+        Each partition is gathered into few tasks, and Spark splits those too large for one. With
+        `balance` off, the rows' own partitioning decides how they are divided among files.
+        """
         if not self.has(batch):
-            self._commit(self._write(self._balanced(rows)), [], batch)
+            self._write(rows, batch, balance)
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the table's whole content."""
@@ -133,20 +150,32 @@ class Table:
     def rewrite(
         self,
         change: Callable[[DataFrame], DataFrame],
-        partitions: Iterable | None = None,
+        partitions: Collection | None = None,
         batch: Batch | None = None,
         balance: bool = True,
+        only: Collection[Write] | None = None,
     ) -> None:
         """Replace the rows of the partitions (default: all) by `change` of them.
 
-        Other partitions keep their files, and rows appended meanwhile are kept too. With
-        `balance` off, `change` decides how the rows are divided among files.
+        The changed rows must lie in those partitions. Rows appended meanwhile are kept, and so are
+        the folders outside `only`, if that is given.
         """
-        manifest = self._manifest()
-        if not manifest.has(batch):
-            replaced = manifest.folders_of(partitions)
-            rows = change(self._scan(replaced))
-            self._commit(self._write(self._balanced(rows) if balance else rows), replaced, batch)
+        if self.has(batch):
+            return
+        listed = self._listed(partitions)
+        committed = self._committed(listed)
+        current = self._current(committed)
+        changed = [write for write in current if only is None or write in only]
+        abandoned = set(listed) - set(committed)
+
+        def check_rivals(own: Collection[Write]) -> None:
+            for write in set(self._listed(partitions)).difference(committed, own):
+                if write.generation and (write not in abandoned or self._committed([write])):
+                    raise ConcurrentRewrite(self.folder.path)
+
+        generation = 1 + max((write.generation for write in committed), default=0)
+        replaced = set(committed).difference(current).union(changed)
+        self._write(change(self.scan(changed)), batch, balance, generation, replaced, check_rivals)
 
     def merge(
         self,
@@ -186,89 +215,102 @@ class Table:
         return [value for (value,) in values.collect()]
 
     def release(self, grace_seconds: float = 0) -> None:
-        """Delete the folders that this object wrote and has replaced at least that long ago.
+        """Delete the folders that this run wrote and that were replaced at least that long ago.
 
         The grace period lets running reads finish. Folders of other runs are never deleted;
         `unused_folders` lists them.
         """
-        due = time.monotonic() - grace_seconds
-        for name in [name for name, since in self._replaced_at.items() if since <= due]:
-            self.folder.discard(name)
-            del self._replaced_at[name]
+        for write in self._replaced(timedelta(seconds=grace_seconds)):
+            if self.folder.made(write.name):
+                self.folder.discard(write.name)
 
     def unused_folders(self, min_age: timedelta = timedelta(days=1)) -> list[str]:
-        """Data folders that were replaced or abandoned, for the operator to delete.
-
-        A write in progress is no part of the table yet either, hence the minimum age.
-        """
-        writes = self.folder.names("write=*", min_age)
-        present = {name for write in writes for name in self._partition_folders(write)}
-        present |= {write for write in writes if self.folder.last_name(f"{write}/*.parquet")}
-        return sorted(map(self.folder.location, present.difference(self._manifest().folders)))
-
-    def _balanced(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition into few tasks. Spark splits those that are too large for one."""
-        return rows.hint("rebalance", *self._partition_columns())
-
-    def _partition_columns(self) -> list[str]:
-        return [self.partition_by] if self.partition_by else []
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        check_fields(dict(rows.dtypes), self.fields, f"rows for {self.folder.path}")
-        rows = rows.selectExpr(*self.fields)
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(*self._partition_columns(), *self.sort_by)
-        write = self.folder.new_name("write=")
-        rows.write.partitionBy(*self._partition_columns()).parquet(self.folder.location(write))
-        return self._partition_folders(write) if self.partition_by else [write]
-
-    def _partition_folders(self, write: str) -> list[str]:
-        return [f"{write}/{name}" for name in self.folder.names(f"{write}/*=*")]
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, self.fields)
-        reader = self.spark.read.format("parquet").schema(ddl({**self.fields, "write": "string"}))
-        return self._load(reader, folders).selectExpr(*self.fields)
+        """Folders that were replaced or abandoned that long ago, for the operator to delete."""
+        old = self._listed(None, min_age)
+        unused = self._replaced(min_age) | set(old).difference(self._committed(old))
+        names = [write.name for write in unused] + self.folder.names("_draft-*", min_age)
+        return sorted(map(self.folder.location, names))
 
-    def _load(self, reader: DataFrameReader, folders: Sequence[str]) -> DataFrame:
-        paths = [self.folder.location(name) for name in folders]
+    def _write(
+        self,
+        rows: DataFrame,
+        batch: Batch | None,
+        balance: bool,
+        generation: int = 0,
+        replaced: Collection[Write] = (),
+        before_commit: Callable[[Collection[Write]], None] = lambda own: None,
+    ) -> None:
+        check_fields(dict(rows.dtypes), self.create().fields, f"rows for {self.folder.path}")
+        keys = [self.partition_by] if self.partition_by else []
+        rows = rows.selectExpr(*self.fields, *([] if keys else [f"0 AS {self._column}"]))
+        rows = rows.hint("rebalance", *keys) if balance else rows
+        rows = rows.sortWithinPartitions(*keys, *self.sort_by) if self.sort_by else rows
+
+        attempt = self.folder.new_name()
+        draft, key, own = f"_draft-{attempt}", _key(batch or Batch(attempt)), []
+        try:
+            rows.write.partitionBy(self._column).parquet(self.folder.location(draft))
+            filled = {name.split("/")[1] for name in self.folder.names(f"{draft}/*=*")}
+            for partition in filled.union(write.partition for write in replaced):
+                if generation:
+                    names = [write.name for write in replaced if write.partition == partition]
+                    note = {"replaces": names, "empty": partition not in filled}
+                    self.folder.create_text(f"{draft}/{partition}/{_NOTE}", json.dumps(note))
+                own.append(Write(partition, generation, key, attempt))
+                self.folder.publish(f"{draft}/{partition}", own[-1].name)
+            before_commit(own)
+        except BaseException:
+            for write in own:
+                self.folder.discard(write.name)
+            raise
+        finally:
+            self.folder.discard(draft)
+        self.folder.create(f"{_MARKERS}/{key}/{attempt}")
+
+    def _load(self, reader: DataFrameReader, writes: Sequence[Write]) -> DataFrame:
+        paths = [self.folder.location(write.name) for write in writes]
         # Left alone, Spark would list the folders with one task each.
         cores = str(self.spark.sparkContext.defaultParallelism)
         with overridden(self.spark, {_LISTING_TASKS: cores}):
             return reader.option("basePath", self.folder.path).load(paths)
 
-    def _fetch(self, name: str) -> Manifest:
-        return Manifest(**json.loads(self.folder.read_text(name)))
-
-    def _manifest(self) -> Manifest:
-        """The current version. Versions have no gaps, so the history need not be listed."""
-        manifest = self._known
-        while self.folder.exists(name := _manifest_name(manifest.version + 1)):
-            manifest = self._fetch(name)
-        if manifest.fields != self.fields:
-            raise SchemaMismatch(f"table {self.folder.path} was created with other columns")
-        self._known = manifest
-        return manifest
-
-    def _save(self, manifest: Manifest) -> bool:
-        text = json.dumps(asdict(manifest))
-        return self.folder.create_text(_manifest_name(manifest.version), text)
-
-    def _commit(self, added: list[str], replaced: Collection[str], batch: Batch | None) -> None:
-        """Save the next version, starting over whenever another job saves one first."""
-        replaced = set(replaced)
-        while not (manifest := self._manifest()).has(batch):
-            if not replaced.issubset(manifest.folders):
-                raise ConcurrentRewrite(self.folder.path)
-            if self._save(manifest.after(added, replaced, batch)):
-                own = filter(self.folder.made, replaced)
-                self._replaced_at.update(dict.fromkeys(own, time.monotonic()))
-                return
+    def _listed(self, partitions: Iterable | None, min_age: timedelta | None = None) -> list[Write]:
+        return [
+            Write.named(name)
+            for value in (["*"] if partitions is None else partitions)
+            for name in self.folder.names(f"{self._column}={value}/write=*", min_age)
+        ]
+
+    def _winner(self, batch: str) -> str | None:
+        """The attempt at a batch that counts, even if two of them got as far as their markers."""
+        if batch not in self._winners and (markers := self.folder.names(f"{_MARKERS}/{batch}/*")):
+            self._winners[batch] = min(markers).rpartition("/")[2]
+        return self._winners.get(batch)
+
+    def _committed(self, writes: Iterable[Write]) -> list[Write]:
+        return [write for write in writes if self._winner(write.batch) == write.attempt]
+
+    def _notes(self, writes: Iterable[Write]) -> dict[Write, dict]:
+        """The note of each partition's last rewrite, which covers those before it."""
+        last = {write.partition: write for write in sorted(writes) if write.generation}
+        return {w: json.loads(self.folder.read_text(f"{w.name}/{_NOTE}")) for w in last.values()}
+
+    def _current(self, listed: Iterable[Write]) -> list[Write]:
+        current = set(self._committed(listed))
+        for last, note in self._notes(current).items():
+            current.difference_update(map(Write.named, note["replaces"]), [last] * note["empty"])
+        # Should two rewrites of one generation ever both commit, only one of them counts.
+        return list({(w[:2] if w.generation else w): w for w in sorted(current)}.values())
+
+    def _replaced(self, min_age: timedelta) -> set[Write]:
+        notes = self.folder.names(f"{self._column}=*/write=*/{_NOTE}", min_age)
+        rewrites = self._committed(Write.named(name.removesuffix(f"/{_NOTE}")) for name in notes)
+        names = [name for note in self._notes(rewrites).values() for name in note["replaces"]]
+        return {Write.named(name) for name in names if self.folder.exists(name)}
 
 
 def open_table(spark: SparkSession, path: str) -> Table:
-    """Any existing table, for reading, with the columns that its manifest declares."""
+    """Any existing table, with the columns that it was created with."""
     table = Table(spark, path, {})
     if not table.fields:
         raise FileNotFoundError(f"there is no table at {path}")

@@ -2,7 +2,9 @@
 
 import json
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,13 +14,14 @@ from pyspark.sql import functions as F
 from logweir.jobs import batches, dashboard, exports, maintenance
 from logweir.jobs.rollups import HourlyRollup
 from logweir.operators import gateway, lookups, panels, rest
-from logweir.operators.filters import select_by_views
+from logweir.operators.filters import LogFilter, select_by_views
 from logweir.plans.storage import queries
 from logweir.schema import EVENT_COLUMNS, LOG_FIELDS
+from logweir.session import overridden
 from logweir.sources.datasets import DASHBOARD_VIEWS, EVENT_BATCHES, STORED_LOGS
 from logweir.sources.files import Folder
 from logweir.sources.journal import Batch
-from logweir.sources.log_table import SORT_KEY, LogTable
+from logweir.sources.log_table import SORT_KEY, LogTable, read_logs
 from logweir.sources.tables import ConcurrentRewrite, SchemaMismatch, Table
 from tests.support import awkward, plain
 from tests.support.rows import (
@@ -50,7 +53,7 @@ def assert_sorted_by_day(table: LogTable) -> None:
         assert rows.column_names == list(LOG_FIELDS)
         keys = [tuple(row.values()) for row in rows.select(SORT_KEY).to_pylist()]
         assert keys == sorted(keys)
-        assert {f"log_date={time.date()}" for _, time, _ in keys} == {file.parent.name}
+        assert {f"log_date={time.date()}" for _, time, _ in keys} == {file.parent.parent.name}
 
 
 def test_a_load_keeps_every_row_in_sorted_day_folders(spark, table, awkward_dir):
@@ -91,6 +94,38 @@ def test_a_time_slice_opens_only_its_days(spark, table):
     assert "PushedFilters: [IsNotNull(timestamp)" in plan_of(found)
 
 
+def test_many_views_open_no_day_outside_their_span(spark, table):
+    table.append_logs(frame(spark, [log(timestamp=at(days=day), id=day) for day in range(3)]))
+    # Damage made up for the test, as above.
+    for file in files_of(table, "04-02") | files_of(table, "04-04"):
+        file.write_text("not Parquet")
+    views = [{"view_id": n, "time_to": at(days=1, seconds=1)} for n in range(65)]
+    selected = select_by_views(table.read(), frame(spark, views, DASHBOARD_VIEWS))
+    assert values(selected, "id") == [1] * 65
+
+
+def test_reading_an_hour_lists_only_its_day(spark, table, monkeypatch):
+    table.append_logs(frame(spark, [log(timestamp=at(days=day), id=day) for day in range(3)]))
+    patterns, names = [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda *args: patterns.append(args[1]) or names(*args))
+    hour = read_logs(spark, table.folder.path, LogFilter.last(now=at(days=1, seconds=1)))
+    assert values(hour, "id") == [1]
+    assert [p for p in patterns if "write" in p] == ["log_date=2025-04-03/write=*"]
+
+
+def test_concurrent_appends_all_count_and_add_only_empty_markers(spark, tmp_path):
+    rows = frame(spark, [log()])
+
+    def append(number: int) -> None:
+        numbered = rows.withColumn("response_status", F.lit(number))
+        LogTable(spark, f"{tmp_path}/logs").append_logs(numbered, Batch("writer", number))
+
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(append, [number // 2 for number in range(36)]))
+    assert values(read_logs(spark, f"{tmp_path}/logs"), "response_status") == list(range(18))
+    assert not any(path.is_file() for path in tmp_path.glob("logs/_commits/**/*"))
+
+
 def test_views_open_no_day_between_their_ranges(spark, table):
     table.append_logs(frame(spark, [log(timestamp=at(days=day), id=day) for day in range(3)]))
     # Damage made up for the test, as above.
@@ -151,6 +186,33 @@ def test_compaction_splits_a_large_day_even_of_identical_rows(spark, table):
     assert table.read().count() == 200
 
 
+def assert_separate_key_ranges(files: set[Path]) -> None:
+    services = [pq.ParquetFile(file).read()["service"].to_pylist() for file in files]
+    assert len(files) > 1
+    assert all(one[-1] <= other[0] for one, other in pairwise(sorted(services)))
+
+
+def test_a_large_day_gets_separate_key_ranges_and_late_rows_leave_them_alone(spark, table):
+    logs = [log(service=f"s{n % 50:02}", message=f"{n**9:x}") for n in range(2400)]
+    for part in range(8):
+        table.append_logs(frame(spark, logs[300 * part :][:300]))
+    (size,) = values(table.files(), "bytes")
+    maintenance.compact(table, target_bytes=size // 3 + 1)
+    assert_separate_key_ranges(full := files_of(table))
+
+    for _ in range(2):
+        table.append_logs(frame(spark, [log()]))
+    report = maintenance.compact(table, target_bytes=min(file.stat().st_size for file in full))
+    assert values(report, "files_before", "files_after") == [(5, 4)]
+    assert full < files_of(table) and table.read().count() == 2402
+
+
+def test_a_load_gives_its_files_separate_key_ranges(spark, table):
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        maintenance.load(frame(spark, [log(service=f"s{n % 50:02}") for n in range(500)]), table)
+    assert_separate_key_ranges(files_of(table))
+
+
 def test_compaction_copes_with_days_beyond_the_year_9999(spark, table):
     far_off = F.expr("timestamp '9999-12-31T23:59:59-10:00'")
     for _ in range(2):
@@ -173,9 +235,61 @@ def test_a_sweep_touches_only_expired_days_and_only_once(spark, table):
     assert files_of(table) == swept_files
 
 
-def test_only_folders_written_by_the_same_run_are_deleted(spark, table):
+def test_a_table_with_a_retention_hides_and_frees_expired_logs_by_itself(spark, tmp_path):
+    def at_day(days: int) -> LogTable:
+        return LogTable(spark, f"{tmp_path}/logs", now=at(days=days))
+
+    LogTable(spark, f"{tmp_path}/logs", retention_days=2).create()
+    logs = [log(timestamp=at(days=day), id=day + 9) for day in (-9, 0, 1, 5)]
+    at_day(0).append_logs(frame(spark, logs))
+    (kept_file,) = files_of(at_day(0), "04-07")
+    assert [values(at_day(days).read(), "id") for days in (0, 2)] == [[9, 10, 14], [10, 14]]
+    assert read_logs(spark, f"{tmp_path}/logs").isEmpty()
+
+    at_day(4).append_events(frame(spark, [log(timestamp=at(days=1))]))
+    assert list(tmp_path.rglob("*.parquet")) == [kept_file]
+    with pytest.raises(ValueError, match="retention of 2"):
+        LogTable(spark, f"{tmp_path}/logs", retention_days=30)
+
+
+def test_the_expiring_table_holds_what_each_clock_allows(spark, data_dir):
+    logs, readings = stored(data_dir), rows_of(queries.table_auto_expiry(spark, data_dir))
+    for number, row in enumerate(sorted(readings, key=lambda row: row["clock"])):
+        cutoff = row["clock"] - timedelta(days=30, seconds=-1)
+        times = [x["timestamp"] for x in logs if number > 1 or x["ingested_at"] < row["clock"]]
+        visible = [time for time in times if time >= cutoff]
+        assert (row["appended"], row["visible"]) == (len(times), len(visible))
+        assert row["oldest_visible"] == min(visible, default=None)
+        allowed = sum(time.date() >= cutoff.date() for time in times) if number < 3 else len(times)
+        assert len(visible) <= row["on_disk"] <= allowed
+
+
+def test_an_erasure_can_be_interrupted_and_leaves_no_trace_in_any_file(spark, table, monkeypatch):
+    logs = [
+        log(client_ip="192.0.2.1", request_id="r1"),
+        log(attrs={"peer": "192.0.2.1"}, request_id="-"),
+        log(timestamp=at(days=1), request_id="r1"),
+        log(message="kept 192.0.2.1", client_ip="192.0.2.10", request_id="-"),
+        log(message="kept", timestamp=at(days=2)),
+    ]
+    table.append_logs(frame(spark, logs))
+    untouched = files_of(table, "04-04")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Folder, "create", lambda *arguments: 1 / 0)
+        maintenance.erase_clients(table, ["192.0.2.1"])
+
+    for expected in ([(0, 0, 1), (0, 1, 0), (2, 0, 1)], [(0, 0, 1), (0, 0, 1)]):
+        report = maintenance.erase_clients(table, ["192.0.2.1"])
+        assert values(report, "direct_rows", "linked_rows", "kept") == expected
+    assert files_of(table, "04-04") == untouched
+    for file in Path(table.folder.path).rglob("*.parquet"):
+        assert all("kept" in text for text in pq.ParquetFile(file).read()["message"].to_pylist())
+
+
+def test_only_folders_written_by_the_same_run_are_deleted(spark, table, monkeypatch):
     table.append_logs(frame(spark, [log()]))
     (earlier,) = files_of(table)
+    monkeypatch.setattr("logweir.sources.files._RUN_ID", "0" * 20)
     later_run = LogTable(spark, table.folder.path)
     later_run.append_logs(frame(spark, [log()]))
     (own,) = files_of(later_run) - {earlier}
@@ -188,7 +302,7 @@ def test_only_folders_written_by_the_same_run_are_deleted(spark, table):
     assert later_run.unused_folders() == []
     assert later_run.unused_folders(min_age=timedelta(0)) == [str(earlier.parent)]
     with pytest.raises(ValueError, match="not written by this run"):
-        later_run.folder.discard(earlier.parent.parent.name)
+        later_run.folder.discard(str(earlier.parent.relative_to(table.folder.path)))
 
 
 def test_a_rollup_remembers_its_increments_across_runs(spark, tmp_path):
