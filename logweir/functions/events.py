@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from logweir.functions.text import is_blank, one_of, trimmed
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
+from logweir.functions.text import is_blank, one_of, quote, trimmed
 from logweir.schema import DEFAULT_LEVEL, ERROR_LEVELS, EVENT_FIELDS, LEVELS
 
 # Why an event is refused, in the order of the checks. Senders match on these texts.
@@ -60,3 +63,35 @@ def rejection_reason(
         WHEN {is_blank(service)} THEN '{SERVICE_REQUIRED}'
         WHEN {level} <> '' AND NOT {is_known_level(level)} THEN '{LEVEL_INVALID}'
         WHEN {timestamp} IS NULL THEN '{TIMESTAMP_REQUIRED}' END"""
+
+
+def explained(reason: str, bad_level: str) -> str:
+    """A reason for the sender, with the offending level in quotes if there is one."""
+    quoted = f"btrim(to_json(array({bad_level})), '[]')"
+    return f"({reason} || if({bad_level} IS NULL, '', ': ' || {quoted}))"
+
+
+@dataclass(frozen=True)
+class Repairs:
+    """What to mend in decoded events before they are validated. By default, nothing.
+
+    `levels` maps levels, trimmed and upper-cased, to others. `service` stands in for a blank one.
+    """
+
+    levels: Mapping[str, str] = field(default_factory=dict)
+    service: str | None = None
+
+    def of_level(self, level: str) -> str:
+        cases = " ".join(f"WHEN {quote(old)} THEN {quote(new)}" for old, new in self.levels.items())
+        return f"CASE {level} {cases} ELSE {level} END" if cases else level
+
+    def of_service(self, service: str) -> str:
+        if self.service is None:
+            return service
+        return f"if({is_blank(service)}, {quote(self.service)}, {service})"
+
+    def columns(self) -> dict[str, str]:
+        """The mended `log_level` and `service` of an event, and whether it was `repaired`."""
+        level, service = self.of_level("log_level"), self.of_service("service")
+        repaired = f"{level} <> log_level OR {service} <> service"
+        return {"repaired": repaired, "log_level": level, "service": service}

@@ -41,7 +41,10 @@ def value_kind(value: str) -> str:
 
 
 def value_text(value: str) -> str:
-    """A typed value as text. Lists become compact JSON; unset values and empty lists become ''."""
+    """A typed value as text. Lists become compact JSON; unset values and empty lists become ''.
+
+    Only a list that the decoder could not render, and marked by a null member, gives null.
+    """
     members = f"transform({value}.kvlist_value, m -> btrim(to_json(map(m.key, m.value)), '{{}}'))"
     return f"""coalesce(
         {value}.string_value,
@@ -49,9 +52,9 @@ def value_text(value: str) -> str:
         string({value}.int_value),
         {plain_decimal(f"{value}.double_value")},
         make_valid_utf8(string({value}.bytes_value)),
-        if(size({value}.array_value) > 0, to_json({value}.array_value), NULL),
         if(size({value}.kvlist_value) > 0, '{{' || array_join({members}, ',') || '}}', NULL),
-        '')"""
+        CASE WHEN coalesce(size({value}.array_value), 0) < 1 THEN ''
+            WHEN {value}.array_value[0] IS NOT NULL THEN to_json({value}.array_value) END)"""
 
 
 def attribute_map(attributes: str) -> str:

@@ -4,17 +4,18 @@
 case, and ignores text after the object. So it is trusted only with texts that a pattern shows to
 be usual: known members, exact names, right types. That is nearly all traffic.
 
-Any other text is read member by member, as a map from lower-cased names to texts. To keep the
-JSON types apart, a space is first put after every quote. Behind a string that is white space; at
-the start of one it is a mark that no number, literal, array or object begins with.
+Any other text is read member by member, as a list of names and texts. To keep the JSON types
+apart, a space is first put after every quote. Behind a string that is white space; at the start of
+one it is a mark that no number, literal, array or object begins with.
 
-Either way, unknown members are ignored and the last of a repeated name wins.
+Either way, unknown members are ignored, however long or deep they are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass, field
+from itertools import count
 
 from logweir.functions.text import let, quote
 
@@ -22,7 +23,10 @@ MAX_UINT16 = 2**16 - 1
 MAX_UINT64 = 2**64 - 1
 
 _TEXTS = "map<string,string>"
-_STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_NO_TEXTS = f"cast(map() AS {_TEXTS})"
+_OPTIONS = f"""map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'maxNestingDepth', '{2**31 - 1}', 'maxNumLen', '{2**31 - 1}', 'maxStringLen', '{2**31 - 1}',
+    'columnNameOfCorruptRecord', 'malformed')"""
 _STARTS_WITH_NULL = r"^[ \t\r\n]*null"
 
 # Escapes for the two halves of a surrogate pair. A half on its own is no character.
@@ -33,21 +37,35 @@ _REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 
 _ESCAPE = rf'\\["\\/bfnrt]|\\u(?![dD][89a-fA-F])[0-9a-fA-F]{{4}}|{_HIGH_HALF}{_LOW_HALF}'
 _UNESCAPED = r'(?>[^"\\\x00-\x1f]*)'
-_STRING = rf'"{_UNESCAPED}(?:(?=\\)(?:{_ESCAPE}){_UNESCAPED})*+"'
+STRING = rf'"{_UNESCAPED}(?:(?=\\)(?:{_ESCAPE}){_UNESCAPED})*+"'
+_SHORT_NAME = r'"[^"\\\x00-\x1f]{0,1000}+"'
+
+# In text without escaped quotes: all up to the next member name, and that name; all up to the
+# thousandth digit of a number, and its further digits; a bracket, or all up to the next one.
+_NEXT_NAME = r'\G((?:[^"]++|"[^"]*+"(?![ \t\r\n]*+:))*+)("[^"]*+")[ \t\r\n]*+:'
+_NEXT_LONG_NUMBER = r'\G((?:[^"0-9]++|"[^"]*+"|[0-9]{1,1000}+(?![0-9]))*+[0-9]{1000})[0-9]++'
+_BRACKET_OR_REST = r'[\[\]{}]|(?:[^\[\]{}"]++|"[^"]*+"?)++'
+
+# The parser hands out a member's text only up to the first depth. Nothing is read below the second.
+_PARSER_DEPTH = 1000
+_DEPTH_OF_INTEREST = 8
+_PARSER_NAME_LENGTH = 50_000
 
 
 @dataclass(frozen=True)
 class JsonType:
     """What a member may hold.
 
-    `usual` is a pattern for spellings that are surely valid. `read` takes a member's marked text
-    and gives its value, or null if it has the wrong type or is out of range.
+    `usual` is a pattern for spellings that are surely valid. `read` takes the marked texts of all
+    occurrences of a member and its zero value, and gives the member's value, or null if one of
+    them has the wrong type or is out of range.
     """
 
     sql_type: str
     zero: str
     usual: str
-    read: Callable[[str], str]
+    read: Callable[[str, str], str]
+    members: Mapping[str, JsonType] = field(default_factory=dict)
 
     def or_zero(self, value: str) -> str:
         """A member of a decoded object, or the zero value if it was missing or null."""
@@ -56,7 +74,8 @@ class JsonType:
         return f"coalesce({settled}, {self.zero})"
 
 
-def _digits(at_most: int) -> str:
+def digits(at_most: int) -> str:
+    """A pattern for a whole number without a sign."""
     return f"(?:0|[1-9][0-9]{{0,{at_most - 1}}}+)"
 
 
@@ -64,110 +83,180 @@ def _braces(member: str) -> str:
     return rf'\{{(?:{member}(?:, ?(?=")|(?=\}})))*+\}}'
 
 
-def _read_text(text: str) -> str:
-    return f"if(startswith({text}, ' '), substr({text}, 2), NULL)"
+def _scalar(sql_type: str, zero: str, usual: str, value: str) -> JsonType:
+    """A type whose `value` is read from `text`. A repeat replaces it, unless that is null."""
+    step = f"if(text IS NULL OR sofar IS NULL, sofar, {value})"
+
+    def read(texts: str, zero: str) -> str:
+        return f"aggregate({texts}, {zero}, (sofar, text) -> {step})"
+
+    return JsonType(sql_type, zero, usual, read)
 
 
-def _number_reader(sql_type: str, condition: str) -> Callable[[str], str]:
-    """Reads the numbers that meet a condition on their value `{n}` and their `{text}`."""
+def _number(sql_type: str, usual: str, condition: str = "true") -> JsonType:
+    """The numbers that meet a condition on their value `{n}`."""
+    number = f"try_cast(text AS {sql_type})"
+    value = f"if(NOT startswith(text, ' ') AND {condition.format(n=number)}, {number}, NULL)"
+    return _scalar(sql_type, f"cast(0 AS {sql_type})", usual, value)
 
-    def read(text: str) -> str:
-        number = f"try_cast({text} AS {sql_type})"
-        is_valid = condition.format(n=number, text=text)
-        return f"if(NOT startswith({text}, ' ') AND {is_valid}, {number}, NULL)"
 
-    return read
+def _unmarked(text: str) -> str:
+    return f"if(startswith({text}, ' '), substr({text}, 2), NULL)"
 
 
-def _unsigned(sql_type: str, greatest: int, usual: str) -> JsonType:
-    in_range = f"btrim({{text}}, '0123456789') = '' AND {{n}} <= {greatest}"
-    return JsonType(sql_type, f"cast(0 AS {sql_type})", usual, _number_reader(sql_type, in_range))
+def _paired(alternating: str) -> str:
+    """The `name` and `text` of each member, from the map that a `_marked` object is read as."""
+    pairs = """transform(items, (item, i) ->
+        struct(substr(item, 2) AS name, get(items, i + 1) AS text))"""
+    return let("items", f"map_values({alternating})", f"filter({pairs}, (pair, i) -> i % 2 = 0)")
 
 
 def _members(text: str) -> str:
-    return f"if(startswith({text}, '{{'), from_json({text}, '{_TEXTS}'), NULL)"
+    return _paired(f"if(startswith({text}, '{{'), from_json({text}, '{_TEXTS}', {_OPTIONS}), NULL)")
 
 
-def _read_text_map(text: str) -> str:
-    entry = f"struct(substr(e.key, 2), if(e.value IS NULL, '', {_read_text('e.value')}) AS text)"
+def _read_text_map(texts: str, zero: str) -> str:
+    """Repeats are merged, and a null empties the map."""
+    entry = f"struct(m.name, if(m.text IS NULL, '', {_unmarked('m.text')}) AS text)"
     checked = "if(exists(entries, e -> e.text IS NULL), NULL, map_from_entries(entries))"
-    return let("entries", f"transform(map_entries({_members(text)}), e -> {entry})", checked)
+    added = let("entries", f"transform({_members('text')}, m -> {entry})", checked)
+    step = f"if(text IS NULL AND sofar IS NOT NULL, {zero}, map_concat(sofar, {added}))"
+    return f"aggregate({texts}, {zero}, (sofar, text) -> {step})"
 
 
-TEXT = JsonType("string", "''", _STRING, _read_text)
-TEXT_MAP = JsonType(_TEXTS, "map()", _braces(f"{_STRING}: ?{_STRING}"), _read_text_map)
+TEXT = _scalar("string", "''", STRING, _unmarked("text"))
+TEXT_MAP = JsonType(_TEXTS, _NO_TEXTS, _braces(f"{_SHORT_NAME}: ?{STRING}"), _read_text_map)
 # Integers have no fraction and no exponent.
-UINT16 = _unsigned("int", MAX_UINT16, _digits(4))
-UINT64 = _unsigned("decimal(20,0)", MAX_UINT64, f"(?:1[0-7][0-9]{{18}}|{_digits(19)})")
-INT64 = JsonType("bigint", "0L", f"-?{_digits(18)}", _number_reader("bigint", "true"))
-NUMBER = JsonType(
-    "double",
-    "0D",
-    rf"-?{_digits(18)}(?:\.[0-9]{{1,30}}+)?",
-    _number_reader("double", "abs({n}) < double('Infinity')"),
+_ONLY_DIGITS = "btrim(text, '0123456789') = ''"
+UINT16 = _number("int", digits(4), f"{_ONLY_DIGITS} AND {{n}} <= {MAX_UINT16}")
+UINT64 = _number(
+    "decimal(20,0)",
+    f"(?:1[0-7][0-9]{{18}}|{digits(19)})",
+    f"{_ONLY_DIGITS} AND {{n}} <= {MAX_UINT64}",
 )
+INT64 = _number("bigint", f"-?{digits(18)}")
+NUMBER = _number("double", rf"-?{digits(18)}(?:\.[0-9]{{1,30}}+)?", "abs({n}) < double('Infinity')")
 
 
-def _read_fields(members: str, fields: Mapping[str, JsonType]) -> str:
-    """A struct from a map of marked members, or null if the map is null or any field is wrong."""
+def _read_fields(members: str, fields: Mapping[str, JsonType], last_only: bool = False) -> str:
+    """A struct from a list of members, with null for each wrong field; null if the list is."""
 
-    def field(name: str, kind: JsonType) -> str:
-        text = f"members[' {name.lower()}']"
-        return f"'{name}', if({text} IS NULL, {kind.zero}, {kind.read(text)})"
+    def value(name: str, kind: JsonType) -> str:
+        texts = f"filter(members, m -> m.name = '{name.lower()}').text"
+        return f"'{name}', {kind.read(f'slice({texts}, -1, 1)' if last_only else texts, kind.zero)}"
 
-    values = f"named_struct({', '.join(field(*item) for item in fields.items())})"
-    is_wrong = " OR ".join(["members IS NULL", *(f"fields.{name} IS NULL" for name in fields)])
-    any_case = f"transform_keys({members}, (name, text) -> lower(name))"
-    return let("members", any_case, let("fields", values, f"if({is_wrong}, NULL, fields)"))
+    values = f"named_struct({', '.join(value(*item) for item in fields.items())})"
+    any_case = f"transform({members}, m -> struct(lower(m.name) AS name, m.text))"
+    return let("members", any_case, f"if(members IS NULL, NULL, {values})")
 
 
 def object_of(fields: Mapping[str, JsonType]) -> JsonType:
-    """An object with the given members, all optional, as a struct."""
-    names: dict[str, list[str]] = {}
-    for name, kind in fields.items():
-        names.setdefault(kind.usual, []).append(name)
-    members = "|".join(f'(?:{"|".join(alike)})": ?{usual}' for usual, alike in names.items())
+    """An object with the given members, all optional, as a struct. Repeats of it are merged."""
+
+    def read(texts: str, zero: str) -> str:
+        merged = f"flatten(transform(array_compact({texts}), text -> {_members('text')}))"
+        return _read_fields(merged, fields)
+
     return JsonType(
         f"struct<{', '.join(f'{name}: {kind.sql_type}' for name, kind in fields.items())}>",
         f"struct({', '.join(f'{kind.zero} AS {name}' for name, kind in fields.items())})",
-        _braces(f'"(?:{members})'),
-        lambda text: _read_fields(_members(text), fields),
+        _usual_object(fields, count()),
+        read,
+        fields,
     )
 
 
+def _usual_object(fields: Mapping[str, JsonType], numbers: Iterator[int]) -> str:
+    """`from_json` would not merge a repeated inner object, so each may be there only once."""
+    names: dict[str, list[str]] = {}
+    for name, kind in fields.items():
+        usual = _usual_object(kind.members, numbers) if kind.members else kind.usual
+        if kind.members or kind.sql_type == _TEXTS:
+            # A reference to a group fails until that group has matched.
+            group = f"seen{next(numbers)}"
+            usual = rf"(?<{group}>(?!\k<{group}>)){usual}"
+        names.setdefault(usual, []).append(name)
+    members = "|".join(f'(?:{"|".join(alike)})": ?{usual}' for usual, alike in names.items())
+    return _braces(f'"(?:{members})')
+
+
 def _marked(text: str) -> str:
-    """The same JSON with a space at the start of every string, member names included.
+    """The same JSON with a space at the start of every string, and within the parser's limits.
 
     Escaped backslashes and quotes are respelled by number first, so only delimiters are marked.
-    Half a surrogate pair becomes U+FFFD.
+    Half a surrogate pair becomes U+FFFD. The parser limits the length of names but not of values,
+    so each name becomes a nameless member before its value. Digits beyond a thousand are dropped,
+    which leaves an integer out of every range and a fraction as good as unchanged.
     """
     for character in '\\"':
         short_escape, numeric_escape = f"\\{character}", f"\\u{ord(character):04x}"
         text = f"replace({text}, {quote(short_escape)}, {quote(numeric_escape)})"
-    text = f"regexp_replace({text}, {quote(_LONE_HALF)}, {quote(_REPLACEMENT)})"
-    return f"""replace({text}, '"', '" ')"""
+    for pattern, replacement in (
+        (_LONE_HALF, _REPLACEMENT),
+        (_NEXT_LONG_NUMBER, "$1"),
+        (_NEXT_NAME, '$1"":$2,"":'),
+    ):
+        text = f"regexp_replace({text}, {quote(pattern)}, {quote(replacement)})"
+    return let("marked", f"""replace({text}, '"', '" ')""", _shallow("marked"))
+
+
+def _shallow(text: str) -> str:
+    """The text, with its deep arrays and objects emptied if it is well-formed but too deep."""
+    depth = "sofar.depth + int(token IN ('[', '{')) - int(token IN (']', '}'))"
+    emptied = f"""aggregate(
+        regexp_extract_all({text}, {quote(_BRACKET_OR_REST)}, 0),
+        struct(0 AS depth, '' AS kept),
+        (sofar, token) -> struct({depth} AS depth,
+            if(least(sofar.depth, {depth}) < {_DEPTH_OF_INTEREST}, sofar.kept || token, sofar.kept)
+            AS kept),
+        sofar -> sofar.kept)"""
+    return f"""if(octet_length({text}) > {2 * _PARSER_DEPTH}
+        AND from_json({text}, '{_TEXTS}', {_OPTIONS}) IS NULL
+        AND from_json({text}, 'malformed string', {_OPTIONS}).malformed IS NULL,
+        {emptied}, {text})"""
+
+
+def _paths(fields: Mapping[str, JsonType]) -> Iterator[str]:
+    for name, kind in fields.items():
+        yield name
+        yield from (f"{name}.{path}" for path in _paths(kind.members))
 
 
-def _read_object(text: str, fields: Mapping[str, JsonType], members: str) -> str:
+def _read_object(text: str, fields: Mapping[str, JsonType], unusual: str, expected: str) -> str:
     kind = object_of(fields)
     usual = rf"^{kind.usual}[\r\n]*+\z"
+    wrong = " ".join(
+        f"WHEN fields.{path} IS NULL THEN '{path} has the wrong type or is out of range'"
+        for path in _paths(fields)
+    )
+    problem = f"CASE WHEN fields IS NULL THEN 'expected {expected}' {wrong} END"
     return f"""if({text} RLIKE {quote(usual)},
-        from_json({text}, '{kind.sql_type}'), {_read_fields(members, fields)})"""
+        struct(from_json({text}, '{kind.sql_type}', {_OPTIONS}) AS value, string(NULL) AS problem),
+        {let("fields", unusual, f"struct(fields AS value, {problem} AS problem)")})"""
+
+
+def trusted_object(text: str, fields: Mapping[str, JsonType]) -> str:
+    """A JSON object that is known to be valid, as a struct."""
+    members = _paired(f"from_json({_marked(text)}, '{_TEXTS}', {_OPTIONS})")
+    return f"""if(octet_length({text}) < {_PARSER_NAME_LENGTH},
+        from_json({text}, '{object_of(fields).sql_type}'), {_read_fields(members, fields)})"""
 
 
 def first_object(text: str, fields: Mapping[str, JsonType]) -> str:
-    """The JSON object that the text starts with, as a struct; what follows it is ignored.
+    """The JSON object that the text starts with; what follows it is ignored.
 
-    JSON null counts as an object without members. Malformed JSON, any other value, and a member
-    that is wrongly typed or out of range all give SQL null.
+    Gives its `value` as a struct, which means nothing if there is a `problem`: malformed JSON, any
+    other value than an object or null, or a member that is wrongly typed or out of range. Every
+    repeat of a member is checked and applied in order.
     """
-    members = f"""coalesce(from_json({_marked(text)}, '{_TEXTS}', {_STANDARD_JSON}),
+    members = f"""coalesce(from_json({_marked(text)}, '{_TEXTS}', {_OPTIONS}),
         if({text} RLIKE {quote(_STARTS_WITH_NULL)}, map(), NULL))"""
-    return _read_object(text, fields, members)
+    unusual = _read_fields(_paired(members), fields)
+    return _read_object(text, fields, unusual, "a well-formed JSON object")
 
 
 def only_object(text: str, fields: Mapping[str, JsonType]) -> str:
-    """Like `first_object`, but nothing except white space may follow the object.
+    """Like `first_object`, but only white space may follow, and only a member's last repeat counts.
 
     `from_json` stops after one value, so the text is read as the first element of an array. The
     second element holds the text's own hash, which the text cannot forge.
@@ -176,8 +265,9 @@ def only_object(text: str, fields: Mapping[str, JsonType]) -> str:
     wrapped = f"""concat('[', {_marked(text)}, ',{{"', {seal}, '":null}}]')"""
     members = let(
         "elements",
-        f"from_json({wrapped}, 'array<{_TEXTS}>', {_STANDARD_JSON})",
+        f"from_json({wrapped}, 'array<{_TEXTS}>', {_OPTIONS})",
         f"""CASE WHEN size(elements) = 2 AND map_contains_key(elements[1], {seal})
             THEN coalesce(elements[0], map()) END""",
     )
-    return _read_object(text, fields, members)
+    unusual = _read_fields(_paired(members), fields, last_only=True)
+    return _read_object(text, fields, unusual, "one well-formed JSON object and nothing else")

@@ -6,8 +6,10 @@ from logweir.functions.text import quote
 
 # The instant that producers write for a time that was never set.
 UNSET_TIME = "0001-01-01T00:00:00Z"
+UNSET_EPOCH_MS = -62_135_596_800_000
 
-# The last millisecond of the year 9999, which is the last that RFC 3339 can spell.
+# The first millisecond of the year 0 and the last of the year 9999: all that RFC 3339 can spell.
+FIRST_EPOCH_MS = -62_167_219_200_000
 LAST_EPOCH_MS = 253_402_300_799_999
 
 _RFC_3339 = (

@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logweir.functions.events import Repairs
 from logweir.operators import gateway
-from logweir.operators.frames import cached, derive
+from logweir.operators.frames import derive, materialize, spooled, summarize
 from logweir.schema import DEFAULT_TOPIC
-from logweir.sources.brokers import Broker, open_broker
+from logweir.sources.brokers import Broker, PublishRefused, open_broker
 from logweir.sources.feeds import Feeds
 from logweir.sources.journal import Batch, Journal
-from logweir.sources.quarantine import rejected_requests
+from logweir.sources.quarantine import RejectedRequests
 
 COUNTER_FIELDS = {
     "protocol": "string",
     "result": "string",
     "requests": "bigint",
     "events": "bigint",
+    "publish_failures": "bigint",
 }
 
 # Each published event names the request and the record that it came from.
@@ -37,17 +39,60 @@ class Gateway:
     ) -> None:
         self.broker = open_broker(spark, broker)
         self.topic = topic
-        self.quarantine = rejected_requests(spark, quarantine)
+        self.quarantine = RejectedRequests(spark, quarantine)
         self.counters = Journal(spark, counters, COUNTER_FIELDS) if counters else None
 
-    def deliver(self, dispatched: DataFrame, batch: Batch | None = None) -> None:
-        """Send `gateway.dispatches` to the outputs, decoding each request only once."""
-        with cached(dispatched):
-            events = derive(dispatched.where("record_no IS NOT NULL"), headers=_HEADERS)
-            self.broker.publish(self.topic, events, batch)
-            self.quarantine.append(gateway.rejects(dispatched), batch)
-            if self.counters:
-                self.counters.append(gateway.request_counts(gateway.outcomes_of(dispatched)), batch)
+    def deliver(self, feeds: Feeds, batch: Batch | None = None) -> None:
+        """Decode the requests once, publish their events, and then record how each one fared.
+
+        If the broker refuses the events, their requests are quarantined and counted as errors.
+        """
+        with spooled(gateway.dispatches(feeds)) as dispatched:
+            try:
+                self._publish(dispatched, batch)
+            except PublishRefused as refusal:
+                with spooled(gateway.refused(feeds, str(refusal))) as outcomes:
+                    self._record(outcomes, batch)
+            else:
+                self._record(gateway.outcomes_of(dispatched), batch)
+
+    def redrive(self, repairs: Repairs = Repairs()) -> DataFrame:
+        """Resend all quarantined requests with some repairs, and report on each of them.
+
+        Those that pass are published and only then leave the quarantine; the others stay with
+        their new cause. They were counted when they first came, so the counters do not change.
+        """
+        entries = self.quarantine.read()
+        with spooled(gateway.dispatches(Feeds.of_rejects(entries), repairs)) as dispatched:
+            outcomes = gateway.outcomes_of(dispatched)
+            # The batch is named after its requests, so that a topic folder recognises a repeat.
+            recovered = outcomes.where("error IS NULL").selectExpr("bit_xor(xxhash64(entry_id))")
+            if (digest := recovered.first()[0]) is not None:
+                self._publish(dispatched, Batch(f"redrive-{digest % 2**64:x}"))
+            self.quarantine.append(derive(outcomes, stage="error"))
+            in_order = "sort_array(collect_list(struct(record_no, log_level)))"
+            after = summarize(
+                dispatched,
+                ["entry_id"],
+                recovered="every(error IS NULL)",
+                cause_after="max(coalesce(reason, error))",
+                events="count(record_no)",
+                repaired_events="count_if(repaired)",
+                levels=f"array_join({in_order}.log_level, ',')",
+            )
+            before = entries.selectExpr(
+                "entry_id", "channel", "request_no", "coalesce(reason, stage) AS cause_before"
+            )
+            return materialize(before.join(after, "entry_id").drop("entry_id"))
+
+    def _publish(self, dispatched: DataFrame, batch: Batch | None) -> None:
+        events = derive(dispatched.where("record_no IS NOT NULL"), headers=_HEADERS)
+        self.broker.publish(self.topic, events, batch)
+
+    def _record(self, outcomes: DataFrame, batch: Batch | None) -> None:
+        self.quarantine.append(gateway.rejects(outcomes), batch)
+        if self.counters:
+            self.counters.append(gateway.request_counts(outcomes), batch)
 
 
 def run_gateway(
@@ -60,12 +105,11 @@ def run_gateway(
 ) -> None:
     """Publish the events of the requests at `sources`, a location per channel in use.
 
-    This is a single batch. For a backlog too large to keep at once, use `start_gateway`.
+    This is a single batch. To save progress on the way through a backlog, use `start_gateway`.
     """
-    outputs = Gateway(spark, broker, quarantine, counters, topic)
-    outputs.deliver(gateway.dispatches(Feeds.read(spark, sources)))
+    Gateway(spark, broker, quarantine, counters, topic).deliver(Feeds.read(spark, sources))
 
 
 def request_totals(spark: SparkSession, counters: str) -> DataFrame:
-    """Requests and events by protocol and result, over all that a gateway has delivered."""
+    """Requests, events and failed publishes by protocol and result, over all deliveries."""
     return gateway.total_counts(Journal(spark, counters, COUNTER_FIELDS).read())

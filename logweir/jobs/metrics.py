@@ -23,11 +23,14 @@ def _counter(name: str, samples: dict[str, int]) -> str:
 
 
 def gateway_metrics(spark: SparkSession, counters: str) -> str:
-    """Requests by protocol and result, and accepted events by protocol."""
+    """Requests by protocol and result, and accepted events and failed publishes by protocol."""
     rows = request_totals(spark, counters).collect()
     requests = {f'{{protocol="{r.protocol}",result="{r.result}"}}': r.requests for r in rows}
-    events = {f'{{protocol="{r.protocol}"}}': r.events for r in rows if r.result == "ok"}
-    return _counter("gateway_requests", requests) + _counter("gateway_events", events)
+    text = _counter("gateway_requests", requests)
+    for name, result in (("events", "ok"), ("publish_failures", "error")):
+        samples = {f'{{protocol="{r.protocol}"}}': r[name] for r in rows if r.result == result}
+        text += _counter(f"gateway_{name}", samples)
+    return text
 
 
 def writer_metrics(spark: SparkSession, flush_log: str) -> str:

@@ -4,40 +4,64 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from logweir.functions.events import percent
+from logweir.functions.events import Repairs, percent
+from logweir.functions.text import quote
 from logweir.operators import otlp, payloads, rest
 from logweir.operators.frames import derive, derive_once, summarize, union_all
 from logweir.schema import EVENT_COLUMNS, REQUEST_FIELDS
 from logweir.sources.feeds import Feeds
 
-_OUTCOME = ("protocol", "channel", *REQUEST_FIELDS, "error", "reason", "bad_record_no", "records")
+_OUTCOME = (
+    *("protocol", "channel", *REQUEST_FIELDS, "content_type", "records"),
+    *("error", "reason", "bad_record_no", "bad_level", "details"),
+)
 _EVENTS = "if(error IS NULL, records, 0) AS events"
 
 
-def decide_rest(requests: DataFrame) -> DataFrame:
+def decide_rest(
+    requests: DataFrame, repairs: Repairs = Repairs(), refusal: str | None = None
+) -> DataFrame:
     """Decode REST requests into the terms that all channels share; only rejects keep a `body`."""
-    return derive(
-        rest.decode(requests),
+    decided = derive(
+        rest.decode(requests, repairs),
         protocol="'rest'",
         channel="'rest'",
+        content_type="string(NULL)",
         bad_record_no="int(NULL)",
         records="1L",
+    )
+    return derive(
+        _after_publishing(decided, refusal),
         record_no="if(error IS NULL, 0, NULL)",
         body="if(error IS NULL, NULL, binary(body))",
     )
 
 
-def _rest(feeds: Feeds) -> list[DataFrame]:
-    return [] if feeds.rest is None else [decide_rest(feeds.rest)]
+def _after_publishing(decided: DataFrame, refusal: str | None) -> DataFrame:
+    """If the broker refused, every accepted request that has an event fails."""
+    if refusal is None:
+        return decided
+    fails = "error IS NULL AND records > 0"
+    return derive(
+        decided,
+        details=f"if({fails}, {quote(f'the broker refused the events: {refusal}')}, details)",
+        error=f"if({fails}, '{rest.PUBLISH_FAILED}', error)",
+    )
+
+
+def _rest(feeds: Feeds, *options) -> list[DataFrame]:
+    return [] if feeds.rest is None else [decide_rest(feeds.rest, *options)]
 
 
-def _otlp(feeds: Feeds) -> list[DataFrame]:
+def _otlp(
+    feeds: Feeds, repairs: Repairs = Repairs(), refusal: str | None = None
+) -> list[DataFrame]:
     typed = []
     if feeds.otlp_http is not None:
         typed.append(derive(otlp.parse_bodies(feeds.otlp_http), channel="'otlp_http'"))
     if feeds.otlp_grpc is not None:
-        never_encoded = {"error": "string(NULL)", "body": "binary(NULL)"}
-        typed.append(derive(feeds.otlp_grpc, channel="'otlp_grpc'", **never_encoded))
+        unset = dict.fromkeys(["error", "details", "content_type"], "string(NULL)")
+        typed.append(derive(feeds.otlp_grpc, channel="'otlp_grpc'", body="binary(NULL)", **unset))
     if not typed:
         return []
     # The generator of `derive_once` keeps Catalyst from copying the mapping into both branches.
@@ -45,7 +69,7 @@ def _otlp(feeds: Feeds) -> list[DataFrame]:
     # A gRPC export arrives typed, so a rejected one is kept as JSON.
     body = """CASE WHEN error IS NULL THEN NULL
         WHEN channel = 'otlp_grpc' THEN binary(to_json(resource_logs)) ELSE body END"""
-    return [derive(otlp.validate(requests), body=body)]
+    return [derive(_after_publishing(otlp.validate(requests, repairs), refusal), body=body)]
 
 
 def outcomes(feeds: Feeds) -> DataFrame:
@@ -53,16 +77,25 @@ def outcomes(feeds: Feeds) -> DataFrame:
     return union_all([part.selectExpr(*_OUTCOME, _EVENTS) for part in _rest(feeds) + _otlp(feeds)])
 
 
-def dispatches(feeds: Feeds) -> DataFrame:
+def refused(feeds: Feeds, refusal: str) -> DataFrame:
+    """The `outcomes` while the broker takes no events, with the `body` of each failed request."""
+    parts = _rest(feeds, Repairs(), refusal) + _otlp(feeds, Repairs(), refusal)
+    return union_all([part.selectExpr(*_OUTCOME, _EVENTS, "body") for part in parts])
+
+
+def dispatches(feeds: Feeds, repairs: Repairs = Repairs()) -> DataFrame:
     """What the gateway sends on: the columns of `outcomes`, plus a `payload` or a `body`.
 
-    There is one row per accepted event, with its `record_no` and `payload`, and one row per
-    request without events, with its raw `body` if it was rejected.
+    There is one row per accepted event, with its `record_no`, `payload`, `log_level` and whether
+    it was `repaired`, and one row per request without events, with its raw `body` if it was
+    rejected. Requests from a quarantine keep their `entry_id`.
     """
-    parts = _rest(feeds) + [otlp.unnest(requests) for requests in _otlp(feeds)]
-    rows = union_all([p.selectExpr(*_OUTCOME, "body", "record_no", *EVENT_COLUMNS) for p in parts])
-    payload = f"if(record_no IS NULL, NULL, {payloads.encoded_event()}) AS payload"
-    return rows.selectExpr(*_OUTCOME, _EVENTS, "body", "record_no", payload)
+    parts = _rest(feeds, repairs) + [otlp.unnest(part, repairs) for part in _otlp(feeds, repairs)]
+    kept = [*_OUTCOME, "body", "record_no", *({"entry_id"} & set(parts[0].columns))]
+    rows = union_all([part.selectExpr(*kept, "repaired", *EVENT_COLUMNS) for part in parts])
+    event = {"payload": payloads.encoded_event(), "log_level": "log_level", "repaired": "repaired"}
+    of_events = [f"if(record_no IS NULL, NULL, {value}) AS {name}" for name, value in event.items()]
+    return rows.selectExpr(*kept, _EVENTS, *of_events)
 
 
 def outcomes_of(dispatched: DataFrame) -> DataFrame:
@@ -76,25 +109,25 @@ def rejects(decided: DataFrame) -> DataFrame:
 
 
 def request_counts(request_outcomes: DataFrame) -> DataFrame:
-    """Requests and accepted events by protocol and result: always four rows."""
+    """Requests, accepted events and failed publishes by protocol and result: always four rows."""
     counted = request_outcomes.selectExpr(
-        "protocol", "if(error IS NULL, 'ok', 'error') AS result", "1L AS requests", "events"
+        "protocol",
+        "if(error IS NULL, 'ok', 'error') AS result",
+        "1L AS requests",
+        "events",
+        f"bigint(error <=> '{rest.PUBLISH_FAILED}') AS publish_failures",
     )
     return total_counts(counted)
 
 
 def total_counts(counts: DataFrame) -> DataFrame:
     """Add up `request_counts` of several batches."""
-    zeros = counts.sparkSession.sql(
-        """SELECT protocol, explode(array('ok', 'error')) AS result, 0L AS requests, 0L AS events
+    every_row = counts.sparkSession.sql(
+        """SELECT protocol, explode(array('ok', 'error')) AS result
         FROM VALUES ('rest'), ('otlp') AS protocols(protocol)"""
     )
-    return summarize(
-        zeros.unionByName(counts),
-        ["protocol", "result"],
-        requests="sum(requests)",
-        events="sum(events)",
-    )
+    totals = {n: f"coalesce(sum({n}), 0)" for n in ("requests", "events", "publish_failures")}
+    return summarize(union_all([every_row, counts]), ["protocol", "result"], **totals)
 
 
 def rejects_by_sender(request_outcomes: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweir.functions.events import rejection_reason
+from logweir.functions.events import LEVEL_INVALID, Repairs, explained, rejection_reason
 from logweir.functions.otlp import (
     FIELD_KEYS,
     attribute_map,
@@ -16,7 +16,8 @@ from logweir.functions.otlp import (
 from logweir.functions.text import let
 from logweir.functions.times import from_epoch_nanos, whole_millis
 from logweir.operators.frames import derive, derive_once, struct_of
-from logweir.sources.otlp_wire import MAX_BODY_BYTES, resource_logs
+from logweir.sources.otlp_json import usual_resource_logs
+from logweir.sources.otlp_wire import MAX_BODY_BYTES, TEXT_TOO_LONG, decoded
 
 # The stages at which a request can fail.
 INVALID_OTLP_JSON = "invalid otlp json"
@@ -32,14 +33,20 @@ _INHERITED = "resource_attrs[record.resource_no]"
 
 
 def parse_bodies(requests: DataFrame) -> DataFrame:
-    """Add the `resource_logs` of each HTTP body, or the `error` if it cannot be decoded.
+    """Add the `resource_logs` of each HTTP body, or the `error` and the decoder's `details`.
 
     The endpoint reads no more than `MAX_BODY_BYTES` of a body, so a longer one ends mid-way.
     """
-    body = F.expr(f"substr(coalesce(body, X''), 1, {MAX_BODY_BYTES})")
-    parsed = requests.withColumn("resource_logs", resource_logs(body, F.expr(IS_JSON)))
+    body = f"substr(coalesce(body, X''), 1, {MAX_BODY_BYTES})"
+    tried = derive_once(requests, usual=f"if({IS_JSON}, {usual_resource_logs(body)}, NULL)")
+    rest = decoded(F.expr(f"if(usual IS NULL, {body}, NULL)"), F.expr(IS_JSON))
     stage = f"if({IS_JSON}, '{INVALID_OTLP_JSON}', '{INVALID_OTLP_PROTOBUF}')"
-    return derive(parsed, error=f"if(resource_logs IS NULL, {stage}, NULL)")
+    return derive(
+        tried.withColumn("other", rest),
+        resource_logs="coalesce(usual, other.resource_logs)",
+        error=f"if(usual IS NULL AND other.resource_logs IS NULL, {stage}, NULL)",
+        details="other.problem",
+    ).drop("usual", "other")
 
 
 def each_record(expression: str) -> str:
@@ -81,33 +88,40 @@ def explode_records(requests: DataFrame, records: str = "log_records") -> DataFr
     return picked.drop("resource_logs", "resource_attrs", "log_records")
 
 
-def validate(requests: DataFrame) -> DataFrame:
+def validate(requests: DataFrame, repairs: Repairs = Repairs()) -> DataFrame:
     """Accept or reject each request as a whole, within its own row and so without a shuffle.
 
-    Takes `resource_logs` and any earlier `error`. Gives the number of `records`, and for a
-    request with an invalid record the `error`, that record's `bad_record_no` and its `reason`.
+    Takes `resource_logs` and any earlier `error` and `details`. Gives the number of `records`, and
+    for a request with an invalid record the `error` and `details`, that record's `bad_record_no`,
+    its `reason` and any `bad_level`.
     """
-    fault = rejection_reason(
+    broken_rule = rejection_reason(
         message="record.message",
-        service=field_value("service", "record.attrs", _INHERITED),
-        level="record.log_level",
+        service=repairs.of_service(field_value("service", "record.attrs", _INHERITED)),
+        level=repairs.of_level("record.log_level"),
         timestamp="received_at",
     )
-    faults = f"transform(log_records, record -> {fault})"
+    texts = f"array_append(map_values(map_concat({_INHERITED}, record.attrs)), record.message)"
+    unrendered = f"details IS NOT NULL AND exists({texts}, text -> text IS NULL)"
+    faults = f"transform(log_records, record -> if({unrendered}, '{TEXT_TOO_LONG}', {broken_rule}))"
+    level = repairs.of_level("get(log_records, bad_record_no).log_level")
     return (
         derive_once(with_text_records(requests), faults=faults)
         .transform(derive, reason="get(array_compact(faults), 0)")
+        .transform(derive, bad_record_no="int(array_position(faults, reason)) - 1")
+        .transform(derive, bad_level=f"if(reason = '{LEVEL_INVALID}', {level}, NULL)")
         .transform(
             derive,
-            bad_record_no="int(array_position(faults, reason)) - 1",
             records="if(error IS NULL, bigint(size(faults)), NULL)",
+            details=f"""if(error IS NULL,
+                'otlp: log record: ' || {explained("reason", "bad_level")}, details)""",
             error=f"coalesce(error, if(reason IS NULL, NULL, '{MAPPING_FAILED}'))",
         )
         .drop("faults")
     )
 
 
-def unnest(validated: DataFrame) -> DataFrame:
+def unnest(validated: DataFrame, repairs: Repairs = Repairs()) -> DataFrame:
     """One row per event of each accepted request, with its `record_no`.
 
     A request that gives no events keeps one row, whose `record_no` is null.
@@ -128,4 +142,5 @@ def unnest(validated: DataFrame) -> DataFrame:
         .transform(derive, event=let("attrs", MERGED_ATTRS, struct_of(event)))
         .selectExpr("*", "event.*")
         .drop("record", "inherited", "event")
+        .transform(derive, **repairs.columns())
     )

@@ -36,7 +36,7 @@ def read_published(records: DataFrame) -> DataFrame:
 
     Nothing is checked or normalised. Payloads of other producers need `decode`.
     """
-    event = f"from_json(payload, '{strict_json.object_of(MEMBERS).sql_type}')"
+    event = strict_json.trusted_object("payload", MEMBERS)
     return derive_once(records, event=event).selectExpr(
         *records.columns,
         "event.timestamp AS timestamp_text",
@@ -52,11 +52,11 @@ def decode(records: DataFrame) -> DataFrame:
     The level is normalised and the time cut to milliseconds. Only invalid records keep their
     `payload`, and their event columns mean nothing.
     """
-    event = {name: kind.or_zero(f"sent.{name}") for name, kind in MEMBERS.items()}
+    event = {name: kind.or_zero(f"sent.value.{name}") for name, kind in MEMBERS.items()}
     sent_at = from_rfc3339(event["timestamp"])
     event.update(timestamp=whole_millis("sent_at"), log_level=normal_level(event["log_level"]))
     broken_rule = rejection_reason(timestamp=f"nullif(sent_at, timestamp '{UNSET_TIME}')")
-    reason = f"if(sent IS NULL OR sent_at IS NULL, '{INVALID_JSON}', {broken_rule})"
+    reason = f"if(sent.problem IS NOT NULL OR sent_at IS NULL, '{INVALID_JSON}', {broken_rule})"
     return (
         derive_once(records, sent=strict_json.only_object("payload", MEMBERS))
         .transform(derive, sent_at=sent_at)

@@ -5,9 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from logweir.functions import strict_json
-from logweir.functions.events import INVALID_JSON, normal_level, rejection_reason
+from logweir.functions.events import (
+    INVALID_JSON,
+    LEVEL_INVALID,
+    Repairs,
+    explained,
+    normal_level,
+    rejection_reason,
+)
 from logweir.functions.strict_json import INT64, NUMBER, TEXT, TEXT_MAP, UINT64, JsonType
-from logweir.functions.times import LAST_EPOCH_MS, whole_millis
+from logweir.functions.times import FIRST_EPOCH_MS, LAST_EPOCH_MS, UNSET_EPOCH_MS, whole_millis
 from logweir.operators.frames import derive, derive_once
 from logweir.schema import EVENT_COLUMNS
 
@@ -71,25 +78,45 @@ def _nested(layout: dict) -> str:
 BODY_SCHEMA = strict_json.object_of(_types(LAYOUT)).sql_type
 
 
-def decode(requests: DataFrame) -> DataFrame:
-    """Add to each request its event columns, or the `error` stage and `reason` that reject it."""
-    error = f"""CASE WHEN sent IS NULL THEN '{INVALID_JSON}'
+def decode(requests: DataFrame, repairs: Repairs = Repairs()) -> DataFrame:
+    """Add to each request its event columns, or the `error` stage that rejects it.
+
+    A rejected request also has `details` for its sender, and if it broke a rule that `reason`
+    and any `bad_level`.
+    """
+    spellable = f"epoch_ms BETWEEN {FIRST_EPOCH_MS} AND {LAST_EPOCH_MS}"
+    fault = rejection_reason(timestamp=f"nullif(epoch_ms, {UNSET_EPOCH_MS})")
+    error = f"""CASE WHEN sent.problem IS NOT NULL THEN '{INVALID_JSON}'
         WHEN fault IS NOT NULL THEN '{VALIDATION_FAILED}'
-        WHEN epoch_ms > {LAST_EPOCH_MS} THEN '{PUBLISH_FAILED}' END"""
+        WHEN NOT {spellable} THEN '{PUBLISH_FAILED}' END"""
+    bad_level = f"if(reason = '{LEVEL_INVALID}', log_level, NULL)"
+    details = f"""coalesce(sent.problem, {explained("reason", bad_level)},
+        if(error IS NULL, NULL, 'timestamp lies outside the years 0 to 9999'))"""
     return (
         derive_once(requests, sent=strict_json.first_object("body", _types(LAYOUT)))
-        .transform(derive, **_flattened(LAYOUT, "sent"))
+        .transform(derive, **_flattened(LAYOUT, "sent.value"))
+        # The member is unsigned, but a sender's times before 1970 arrive as its upper half.
+        .transform(derive, epoch_ms=f"bigint(epoch_ms - if(epoch_ms < {2**63}, 0, {2**64}))")
         .transform(
             derive,
             log_level=normal_level(),
-            timestamp=f"""if(epoch_ms = 0, {whole_millis("received_at")},
-                timestamp_millis(bigint(least(epoch_ms, {LAST_EPOCH_MS}))))""",
+            timestamp=f"""CASE WHEN epoch_ms = 0 THEN {whole_millis("received_at")}
+                WHEN {spellable} THEN timestamp_millis(epoch_ms) END""",
             response_status=f"int(pmod(response_status, {strict_json.MAX_UINT16 + 1}))",
             attrs="map_filter(map_concat(source_attrs, attrs), (key, value) -> key <> '')",
         )
-        .transform(derive, fault=f"if(sent IS NULL, NULL, {rejection_reason()})")
+        .transform(derive, **repairs.columns())
+        .transform(derive, fault=f"if(sent.problem IS NULL, {fault}, NULL)")
         .transform(derive_once, reason="fault", error=error)
-        .selectExpr(*requests.columns, *EVENT_COLUMNS, "error", "reason")
+        .selectExpr(
+            *requests.columns,
+            *EVENT_COLUMNS,
+            "repaired",
+            "error",
+            "reason",
+            f"{bad_level} AS bad_level",
+            f"{details} AS details",
+        )
     )
 
 

@@ -3,22 +3,32 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweir.jobs.gateway import run_gateway
+from logweir.functions.events import Repairs
+from logweir.jobs.gateway import Gateway, request_totals, run_gateway
 from logweir.jobs.ingest import ingest
 from logweir.operators import gateway, otlp, otlp_audit, payloads, rest
-from logweir.operators.frames import summarize
+from logweir.operators.filters import during
+from logweir.operators.frames import materialize, summarize, union_all
 from logweir.plans.shapes import flat_events
+from logweir.schema import EVENT_COLUMNS
 from logweir.session import work_folder
-from logweir.sources.brokers import FolderBroker
+from logweir.sources.brokers import FolderBroker, PublishRefused
 from logweir.sources.datasets import OTLP_EXPORTS, OTLP_REQUESTS, REST_REQUESTS
 from logweir.sources.feeds import CHANNELS, Feeds
+from logweir.sources.journal import Batch
 from logweir.sources.log_table import LogTable
-from logweir.sources.quarantine import rejected_requests
+from logweir.sources.quarantine import RejectedRequests
 from logweir.streaming.gateway import start_gateway
 
+# The level names of other logging libraries, and a name for senders that give none.
+USUAL_REPAIRS = Repairs(
+    {"WARNING": "WARN", "SEVERE": "ERROR", "NOTICE": "INFO", "TRACE": "INFO"}, "unknown_service"
+)
+
 _REQUEST_NO = "bigint(headers['request_no']) AS request_no"
 _RECORD_NO = "int(headers['record_no']) AS record_no"
 
@@ -99,7 +109,8 @@ def ingest_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 def rest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The HTTP answer to each REST request. The rejected ones are also quarantined."""
     decided = gateway.decide_rest(REST_REQUESTS.load_spread(spark, data_dir))
-    rejected_requests(spark, work_folder(spark, "quarantine")).append(gateway.rejects(decided))
+    decided = materialize(decided.drop(*set(EVENT_COLUMNS) - {"id", "service"}))
+    RejectedRequests(spark, work_folder(spark, "quarantine")).append(gateway.rejects(decided))
     return rest.responses(decided)
 
 
@@ -119,7 +130,7 @@ def otlp_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gateway_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and accepted events by protocol and result."""
-    return gateway.request_counts(_outcomes(spark, data_dir))
+    return gateway.request_counts(_outcomes(spark, data_dir)).drop("publish_failures")
 
 
 def rejects_by_sender(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,6 +138,66 @@ def rejects_by_sender(spark: SparkSession, data_dir: str) -> DataFrame:
     return gateway.rejects_by_sender(_outcomes(spark, data_dir))
 
 
+def _gateway_after_all_requests(spark: SparkSession, data_dir: str) -> Gateway:
+    folder = work_folder(spark, "gateway")
+    site = Gateway(spark, f"{folder}/topics", f"{folder}/quarantine")
+    site.deliver(Feeds.read(spark, _sources(data_dir)))
+    return site
+
+
+def quarantine_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the gateway, and return what its quarantine can tell the sender of each reject."""
+    entries = _gateway_after_all_requests(spark, data_dir).quarantine.read()
+    return entries.selectExpr("channel", "request_no", "stage AS error", "bad_level", "details")
+
+
+def quarantine_redrive(
+    spark: SparkSession, data_dir: str, repairs: Repairs = USUAL_REPAIRS
+) -> DataFrame:
+    """Run the gateway, resend its rejects with repairs, and tell for each what that recovered."""
+    return _gateway_after_all_requests(spark, data_dir).redrive(repairs)
+
+
+class _SwitchableBroker(FolderBroker):
+    """A topic folder that an outage drill can take down."""
+
+    is_down = False
+
+    def publish(self, topic: str, messages: DataFrame, batch: Batch | None = None) -> None:
+        if self.is_down:
+            raise PublishRefused("it is down for a drill")
+        super().publish(topic, messages, batch)
+
+
+def gateway_broker_outage(
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime = datetime(2025, 4, 4, 6),
+    end: datetime = datetime(2025, 4, 4, 18),
+) -> DataFrame:
+    """An outage drill: the broker is down for the requests that arrive from `start` until `end`.
+
+    Returns the gateway's own counters for the time before, during and after it, by protocol.
+    """
+    folder, feeds = work_folder(spark, "outage"), Feeds.read(spark, _sources(data_dir))
+    broker, reports = _SwitchableBroker(spark, f"{folder}/topics"), []
+    phases = {"before": (None, start), "outage": (start, end), "after": (end, None)}
+    for phase, period in phases.items():
+        broker.is_down, counters = phase == "outage", f"{folder}/counters-{phase}"
+        arrived = feeds.where(during("received_at", *period))
+        Gateway(spark, broker, f"{folder}/quarantine", counters).deliver(arrived)
+        report = summarize(
+            request_totals(spark, counters),
+            [f"'{phase}' AS phase", "protocol"],
+            ok="sum(requests) FILTER (WHERE result = 'ok')",
+            errors="sum(requests) FILTER (WHERE result = 'error')",
+            publish_failures="sum(publish_failures)",
+            events="sum(events)",
+        )
+        reports.append(report)
+    return union_all(reports)
+
+
 def otlp_decode_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log records inside OTLP bodies as they were sent, before mapping and validation."""
     return otlp_audit.raw_records(otlp.parse_bodies(OTLP_REQUESTS.load_spread(spark, data_dir)))

@@ -44,22 +44,21 @@ PARTITION_KEY = ("topic", "partition_no")
 RECORD_KEY_FIELDS = {"topic": "string", "partition_no": "bigint", "offset_no": "bigint"}
 RECORD_KEY = tuple(RECORD_KEY_FIELDS)
 
-_OTLP_VALUE = """struct<
-    string_value: string, bool_value: boolean, int_value: bigint, double_value: double,
-    array_value: array<string>, kvlist_value: array<struct<key: string, value: string>>,
-    bytes_value: binary>"""
-_OTLP_ATTRIBUTES = f"array<struct<key: string, value: {_OTLP_VALUE}>>"
 
-
-def resource_logs_type(time_type: str) -> str:
-    """The type of an OTLP export's `resource_logs`, with the given type for nanosecond times."""
+def resource_logs_type(time_type: str, int_type: str = "bigint", severity_type: str = "int") -> str:
+    """The type of an OTLP export's `resource_logs`, with the given types for its whole numbers."""
+    value = f"""struct<
+        string_value: string, bool_value: boolean, int_value: {int_type}, double_value: double,
+        array_value: array<string>, kvlist_value: array<struct<key: string, value: string>>,
+        bytes_value: binary>"""
+    attributes = f"array<struct<key: string, value: {value}>>"
     return f"""array<struct<
-        resource: struct<attributes: {_OTLP_ATTRIBUTES}>,
+        resource: struct<attributes: {attributes}>,
         scope_logs: array<struct<
-            scope: struct<name: string, attributes: {_OTLP_ATTRIBUTES}>,
+            scope: struct<name: string, attributes: {attributes}>,
             log_records: array<struct<
-                time_unix_nano: {time_type}, severity_number: int, severity_text: string,
-                body: {_OTLP_VALUE}, attributes: {_OTLP_ATTRIBUTES}
+                time_unix_nano: {time_type}, severity_number: {severity_type},
+                severity_text: string, body: {value}, attributes: {attributes}
             >>
         >>
     >>"""

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from functools import reduce
-from typing import Protocol
+from typing import Protocol, Self
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,11 +29,15 @@ DELIVERY_FIELDS = {
 }
 
 
+class PublishRefused(OSError):
+    """A broker cannot be reached, or does not take the messages."""
+
+
 class Broker(Protocol):
     """What the jobs need of a broker. Deliveries have the columns of `DELIVERY_FIELDS`."""
 
     def publish(self, topic: str, messages: DataFrame, batch: Batch | None = None) -> None:
-        """Send each row's `payload` and `headers` to a topic, without a key."""
+        """Send each row's `payload` and `headers` to a topic, or raise `PublishRefused`."""
 
     def read(self, topics: Sequence[str] | None = None) -> DataFrame:
         """What the topics (default: all) hold now."""
@@ -58,10 +64,11 @@ def _distinct_topics(topics: Sequence[str]) -> list[str]:
 
 
 class FolderBroker:
-    """Topics as Parquet files in a folder, which is created on first use.
+    """Topics as Parquet files in a folder, which the first publish creates.
 
-    Streams track their progress by file, so a file is the smallest batch. Records that were
-    captured from another broker keep their partition and offset; published ones have none.
+    Records that were captured from another broker keep their partition and offset. Of published
+    records, those that one task writes are a partition of their own with offsets from 0. So every
+    record has a lasting identity, although publishers never have to agree on anything.
     """
 
     def __init__(
@@ -69,12 +76,23 @@ class FolderBroker:
     ) -> None:
         self._journal = Journal(spark, path, DELIVERY_FIELDS, ["topic"], records_per_file)
 
+    def create(self) -> Self:
+        """Make the folder, so that consumers can start before anything is published."""
+        self._journal.folder.create()
+        return self
+
     def publish(self, topic: str, messages: DataFrame, batch: Batch | None = None) -> None:
         if not topic:
             raise ValueError("a topic is required")
+        try:
+            self.create()
+        except (OSError, Py4JJavaError) as fault:
+            raise PublishRefused(f"{self._journal.folder.path} is out of reach") from fault
+        task = f"xxhash64('{uuid.uuid4()}', spark_partition_id())"
         records = messages.selectExpr(
-            "NULL AS partition_no",
-            "NULL AS offset_no",
+            f"shiftrightunsigned({task}, 1) AS partition_no",
+            # The lower 33 bits count the rows of a task.
+            f"monotonically_increasing_id() & {2**33 - 1} AS offset_no",
             "current_timestamp() AS appended_at",
             "payload",
             "headers",
@@ -88,6 +106,8 @@ class FolderBroker:
         self._journal.append(deliveries)
 
     def read(self, topics: Sequence[str] | None = None) -> DataFrame:
+        if not self._journal.folder.exists():
+            raise FileNotFoundError(f"there are no topics at {self._journal.folder.path}")
         deliveries = self._journal.read()
         if topics is None:
             return deliveries
@@ -96,7 +116,7 @@ class FolderBroker:
     def stream(
         self, topics: Sequence[str] | None = None, batch_size: int | None = None
     ) -> DataFrame:
-        """Each named topic is a source of its own, which opens only that topic's files."""
+        """Each named topic is a source of its own, whose batches are whole files of that topic."""
         files = batch_size and max(1, batch_size // self._journal.rows_per_file)
         if topics is None:
             return self._journal.stream(files)
@@ -119,7 +139,12 @@ class KafkaBroker:
 
     def publish(self, topic: str, messages: DataFrame, batch: Batch | None = None) -> None:
         options = {"kafka.bootstrap.servers": self._servers, "kafka.acks": "1", "topic": topic}
-        to_kafka_rows(messages).write.format("kafka").options(**options).save()
+        try:
+            to_kafka_rows(messages).write.format("kafka").options(**options).save()
+        except Py4JJavaError as fault:
+            if "org.apache.kafka.common" not in str(fault):
+                raise
+            raise PublishRefused(f"Kafka at {self._servers} did not take them all") from fault
 
     def read(self, topics: Sequence[str] | None = None) -> DataFrame:
         reader = self._spark.read.format("kafka").options(**self.source_options(topics))

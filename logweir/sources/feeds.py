@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from logweir.operators.frames import derive, union_all
 from logweir.session import configure
 from logweir.sources.datasets import OTLP_EXPORTS, OTLP_REQUESTS, REST_REQUESTS, file_stream, spread
 
@@ -56,6 +57,39 @@ class Feeds:
 
         return cls(**{channel: feed(channel, location) for channel, location in sources.items()})
 
+    @classmethod
+    def unstacked(cls, requests: DataFrame, channels: Iterable[str], *further: str) -> Feeds:
+        """The opposite of `stacked`. The `further` columns stay with each request."""
+
+        def feed(channel: str) -> DataFrame:
+            fields = CHANNELS[channel].fields
+            columns = [f"cast({name} AS {kind}) AS {name}" for name, kind in fields.items()]
+            return requests.where(f"channel = '{channel}'").selectExpr(*columns, *further)
+
+        return cls(**{channel: feed(channel) for channel in channels})
+
+    @classmethod
+    def of_rejects(cls, entries: DataFrame) -> Feeds:
+        """The requests of a quarantine as they first came, each with its `entry_id`."""
+        typed = f"from_json(string(body), '{OTLP_EXPORTS.fields['resource_logs']}')"
+        return cls.unstacked(derive(entries, resource_logs=typed), CHANNELS, "entry_id")
+
+    def stacked(self) -> DataFrame:
+        """All requests in one frame, with their `channel`."""
+
+        def labelled(channel: str, rows: DataFrame) -> DataFrame:
+            body = "binary(body)" if "body" in rows.columns else "binary(NULL)"
+            return derive(rows, channel=f"'{channel}'", body=body)
+
+        return union_all([labelled(*feed) for feed in self._in_use().items()])
+
+    def where(self, condition: Column) -> Feeds:
+        """The requests that meet a condition on the columns that all channels have."""
+        return Feeds(**{channel: rows.where(condition) for channel, rows in self._in_use().items()})
+
+    def _in_use(self) -> dict[str, DataFrame]:
+        return {channel: rows for channel, rows in vars(self).items() if rows is not None}
+
 
 def _raw_requests(
     reader: DataFrameReader | DataStreamReader, channel: str, location: str

@@ -15,10 +15,7 @@ from logweir.sources.files import Folder
 
 
 class Batch(NamedTuple):
-    """Names one write of a producer, so that a sink recognises it when it is sent again.
-
-    The numbers of a producer must not decrease.
-    """
+    """Names one write of a producer, so that a sink recognises it when it is sent again."""
 
     producer: str
     number: int = 0
@@ -66,7 +63,8 @@ class Journal:
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """Replay the journal from its start, then follow it."""
-        self.folder.create()
+        if not self.folder.exists():
+            raise FileNotFoundError(f"there is nothing to follow at {self.folder.path}")
         rows = stream_parquet(self.spark, self.folder.path, self._stored_fields(), files_per_batch)
         return spread(rows.selectExpr(*self.fields), self.folder.path)
 

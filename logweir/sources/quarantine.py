@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logweir.schema import RECORD_KEY_FIELDS, REQUEST_FIELDS
-from logweir.sources.journal import Journal
+from logweir.sources.journal import Batch, Journal
 
 REJECTED_REQUEST_FIELDS = {
     "protocol": "string",
@@ -14,6 +15,9 @@ REJECTED_REQUEST_FIELDS = {
     "stage": "string",
     "reason": "string",
     "bad_record_no": "int",
+    "bad_level": "string",
+    "details": "string",
+    "content_type": "string",
     "body": "binary",
 }
 REJECTED_RECORD_FIELDS = {
@@ -25,9 +29,29 @@ REJECTED_RECORD_FIELDS = {
 }
 
 
-def rejected_requests(spark: SparkSession, path: str) -> Journal:
-    """The gateway's quarantine."""
-    return Journal(spark, path, REJECTED_REQUEST_FIELDS)
+class RejectedRequests:
+    """The gateway's quarantine.
+
+    Entries are never changed. When a request is resent, a new entry supersedes its old one: with
+    the new cause if it failed again, and with no `stage` if it was recovered.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        fields = {"entry_id": "string", "supersedes": "string", **REJECTED_REQUEST_FIELDS}
+        self._journal = Journal(spark, path, fields)
+
+    def append(self, requests: DataFrame, batch: Batch | None = None) -> None:
+        """Add requests. Any that were `read` from here supersede the entries that they were."""
+        earlier = F.col("entry_id") if "entry_id" in requests.columns else F.lit(None)
+        entries = requests.withColumns({"supersedes": earlier, "entry_id": F.expr("uuid()")})
+        self._journal.append(entries, batch)
+
+    def read(self) -> DataFrame:
+        """The requests that are still rejected, each with its `entry_id` and its latest cause."""
+        entries = self._journal.read()
+        superseded = entries.selectExpr("supersedes AS entry_id").where("entry_id IS NOT NULL")
+        open_entries = entries.where("stage IS NOT NULL").drop("supersedes")
+        return open_entries.join(superseded, "entry_id", "left_anti")
 
 
 def rejected_records(spark: SparkSession, path: str) -> Journal:

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from logweir.jobs.gateway import Gateway
-from logweir.operators.gateway import dispatches
+from logweir.operators.frames import cached
 from logweir.schema import DEFAULT_TOPIC
 from logweir.sources.brokers import Broker
 from logweir.sources.feeds import Feeds
+from logweir.sources.journal import Batch
 from logweir.streaming import runner
 
 
@@ -28,8 +29,14 @@ def start_gateway(
     """Follow the requests at `sources`, a location per channel, and publish their events.
 
     The stream has no state and no watermark, so nothing is dropped for being late or resent.
+    It outlasts a broker outage, whose requests go to the quarantine for `Gateway.redrive`.
     `request_totals` gives the running counts at `counters`.
     """
     outputs = Gateway(spark, broker, quarantine, counters, topic)
-    requests = dispatches(Feeds.stream(spark, sources, files_per_batch))
-    return runner.start(requests, outputs.deliver, progress, interval)
+
+    def deliver(requests: DataFrame, batch: Batch) -> None:
+        with cached(requests):
+            outputs.deliver(Feeds.unstacked(requests, sources), batch)
+
+    requests = Feeds.stream(spark, sources, files_per_batch).stacked()
+    return runner.start(requests, deliver, progress, interval)

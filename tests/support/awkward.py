@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import gzip
 import json
+import re
 import random
 from datetime import UTC, datetime, timedelta
 
@@ -122,6 +123,13 @@ def _objects(valid: str, variants: list[str]) -> list[str | None]:
         '"other":{"message":4,"deep":[[{}]]}',
         '"other":NaN',
         '"other":01',
+        '"other":"a":1',
+        '"other":["a":1]',
+        f'"other":{"[" * 1100}"]"{"]" * 1100},"message":"after a deep member"',
+        f'"other":{"[" * 1100}1 2{"]" * 1100}',
+        f'"other":{"7" * 1200},"message":"{"7" * 1200}"',
+        f'"{"k" * 60_000}":1',
+        '"message":5,"message":"typed"',
         *(f'"id":{n}' for n in (MAX_ID, MAX_ID + 1, 2**63, -1, "1.0", "1e2", '"1"', "true")),
     ]
     broken = [None, "", " ", "{", "null", " null ", "{}", "[]", "5", '"text"', f"[{whole}]"]
@@ -135,6 +143,13 @@ def rest_requests() -> list[dict]:
         *(f'"logLevel":"{text}"' for text in (" warn\\t", "", NBSP, "TRACE", "Fatal")),
         *(f'"timestamp":{n}' for n in (0, "null", 253402300799999, 253402300800000, MAX_ID, -1)),
         '"timestamp":253402300800000,"logLevel":"LOUD"',
+        *(f'"timestamp":{2**64 - n}' for n in (86_400_000, 62_135_596_800_000, 10**14, 2**63)),
+        '"source":{"host":"merged"},"source":null',
+        '"source":{"host":"usual, but merged"}',
+        '"metadata":{"extra":{"a":"1"},"extra":{"b":"2"}}',
+        '"metadata":{"extra":{"a":"1"}},"metadata":{"extra":null,"extra":{"b":null}}',
+        '"metadata":{"extra":{"a":1},"extra":null}',
+        f'"metadata":{{"responseDuration":0.{"3" * 1500},"extra":{{"{"k" * 60_000}":"v"}}}}',
         *(f'"metadata":{value}' for value in ("null", "[]", '"{}"', "{}")),
         *(f'"metadata":{{"responseStatus":{n}}}' for n in (70000, -1, 204.0, 2**63, -(2**63))),
         *(f'"metadata":{{"responseDuration":{n}}}' for n in (7, 0.1, "2.5e-5", "1e999", '"7"')),
@@ -178,6 +193,8 @@ def topic_records() -> list[dict]:
         *(f'"response_status":{n}' for n in (65535, 65536, -1, 200.0)),
         '"ATTRS":{"":"kept","k":null,"K":"x"}',
         '"attrs":{"k":true}',
+        '"attrs":{"replaced":"1"},"attrs":{"k":"2"}',
+        f'"attrs":{{"{"k" * 60_000}":"v"}}',
         '"Service":""',
     ]
     payloads = _objects('"timestamp":"2025-04-02T12:00:00Z","message":"m","service":"s"', variants)
@@ -335,9 +352,12 @@ def otlp_requests() -> list[dict]:
         '"attributes":[{"key":"k","value":{"intValue":1,"boolValue":true}}]',
         '"attributes":[{"key":"k","value":{"doubleValue":NaN}}]',
         '"attributes":[{"key":"k","value":{"bytesValue":"_-8"}}]',
+        '"attributes":[{"key":"k","value":{"bytesValue":""}},{"key":"n","value":{"intValue":-7}}]',
     ):
         export = {"resourceLogs": [_resource({"body": {"stringValue": "m"}, "member": 0})]}
-        texts.append(json.dumps(export).replace('"member": 0', member))
+        mixed = json.dumps(export)
+        camel_case = re.sub("_(.)", lambda match: match[1].upper(), mixed)
+        texts += [text.replace('"member": 0', member) for text in (mixed, camel_case)]
     texts += ["", "{}", "[]", "null", texts[2] + " #sent", texts[2][:-9], BOM + texts[2]]
 
     unknown_field = b"\x78\x01"

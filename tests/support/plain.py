@@ -12,7 +12,6 @@ import numpy as np
 from google.protobuf import json_format
 from google.protobuf.message import DecodeError
 
-from logweir.functions.otlp import FIELD_KEYS
 from logweir.schema import LEVELS, TEXT_COLUMNS
 from logweir.sources.otlp_wire import request_class
 
@@ -21,6 +20,25 @@ SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c"
 BANDS = ("TRACE", "DEBUG", "INFO", "WARN", "ERROR", "FATAL")
 Request = request_class()
 
+# The attribute keys that fill each event field, by priority, stated apart from the library's own.
+FIELD_KEYS = {
+    field: keys
+    for field, *keys in map(
+        str.split,
+        """service service.name service
+        host host.name host
+        environment deployment.environment environment
+        request_id http.request_id request_id requestId
+        client_ip client.address client_ip clientIp
+        user_agent user_agent.original user_agent userAgent
+        request_method http.request.method request_method requestMethod
+        request_path url.path request_path requestPath
+        response_status http.response.status_code response_status responseStatus
+        response_duration_ms http.server.request.duration response_duration_ms responseDuration
+        """.strip().splitlines(),
+    )
+}
+
 
 def cut(moment: datetime) -> datetime:
     return moment.replace(microsecond=moment.microsecond // 1000 * 1000)
@@ -60,35 +78,45 @@ def _typed(value, zero, *types):
 
 
 class _Members:
-    def __init__(self, pairs) -> None:
-        self._values = {name.lower(): value for name, value in _typed(pairs, ())}
+    """An object's members. With `repeats`, all occurrences of a name count, not just the last."""
+
+    def __init__(self, pairs, repeats: bool = False) -> None:
+        self._pairs, self._repeats = _typed(pairs, ()), repeats
+
+    def _all(self, name: str) -> list:
+        found = [value for key, value in self._pairs if key.lower() == name.lower()]
+        return found if self._repeats else found[-1:]
 
-    def _get(self, name: str):
-        return self._values.get(name.lower())
+    def _scalar(self, name: str, zero, is_allowed, *types):
+        given = [_typed(value, zero, *types) for value in self._all(name) if value is not None]
+        return [zero, *given][-1] if all(map(is_allowed, given)) else _refuse(name)
 
     def inner(self, name: str) -> _Members:
-        return _Members(self._get(name))
+        return _Members(sum((_typed(pairs, ()) for pairs in self._all(name)), ()), self._repeats)
 
     def text(self, name: str, zero: str = "") -> str:
-        return _typed(self._get(name), zero)
+        return self._scalar(name, zero, lambda text: True)
 
     def texts(self, name: str) -> dict:
-        return {_typed(k, ""): _typed(v, "") for k, v in dict(_typed(self._get(name), ())).items()}
+        merged = {}
+        for pairs in self._all(name):
+            added = {_typed(k, ""): _typed(v, "") for k, v in _typed(pairs, ())}
+            merged = {} if pairs is None else merged | added
+        return merged
 
     def whole(self, name: str, allowed: range) -> int:
-        return value if (value := _typed(self._get(name), 0)) in allowed else _refuse(name)
+        return self._scalar(name, 0, lambda number: number in allowed)
 
     def number(self, name: str) -> float:
-        value = float(_typed(self._get(name), 0, int, float))
-        return value if math.isfinite(value) else _refuse(name)
+        return float(self._scalar(name, 0, lambda number: abs(number) < 2**1024, int, float))
 
 
-def rest_request(request: dict) -> dict:
+def rest_request(request: dict, repair=lambda event: event) -> dict:
     """The request with its `error`, `reason` and `events`."""
     try:
-        top = _Members(_JSON.raw_decode((request["body"] or "").lstrip(" \t\r\n"))[0])
+        top = _Members(_JSON.raw_decode((request["body"] or "").lstrip(" \t\r\n"))[0], repeats=True)
         metadata, source = top.inner("metadata"), top.inner("source")
-        millis = top.whole("timestamp", range(2**64))
+        millis = (top.whole("timestamp", range(2**64)) + 2**63) % 2**64 - 2**63
         event = {
             "timestamp": cut(request["received_at"]),
             "id": top.whole("id", range(2**64)),
@@ -103,12 +131,15 @@ def rest_request(request: dict) -> dict:
     except ValueError:
         return _outcome(request, "invalid json")
     event["attrs"].pop("", None)
-    if reason := fault(event):
-        return _outcome(request, "validation failed", reason=reason)
+    event, is_spellable = repair(event), True
     try:
         if millis:
             event["timestamp"] = EPOCH + timedelta(milliseconds=millis)
     except OverflowError:
+        is_spellable = False
+    if reason := fault(event):
+        return _outcome(request, "validation failed", reason=reason, bad_event=event)
+    if not is_spellable:
         return _outcome(request, "publish failed")
     return _outcome(request, None, events=[event])
 
@@ -242,7 +273,7 @@ def field_of(field: str, attrs: dict) -> tuple:
     return "", "" if field in TEXT_COLUMNS else 0
 
 
-def otlp_request(request: dict) -> dict:
+def otlp_request(request: dict, repair=lambda event: event) -> dict:
     """A typed export or an HTTP request with its `error`, `reason`, `records` and `events`."""
     resource_logs = otlp_body(request) if "body" in request else request["resource_logs"] or []
     if resource_logs is None:
@@ -263,8 +294,9 @@ def otlp_request(request: dict) -> dict:
                 "attrs": attrs,
             }
         )
+    events = [repair(event) for event in events]
     for number, event in enumerate(events):
         if reason := fault(event):
             details = {"reason": reason, "bad_record_no": number, "records": len(events)}
-            return _outcome(request, "otlp mapping failed", **details)
+            return _outcome(request, "otlp mapping failed", bad_event=event, **details)
     return _outcome(request, None, records=len(events), events=events)

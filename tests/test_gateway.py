@@ -2,28 +2,29 @@
 
 import json
 from collections import Counter, defaultdict
+from datetime import UTC, datetime
 
 import pytest
 
-from logweir.functions.otlp import FIELD_KEYS
-from logweir.jobs.gateway import request_totals, run_gateway
+from logweir.jobs.gateway import Gateway, request_totals, run_gateway
 from logweir.jobs.ingest import CountMismatch, ingest
-from logweir.operators import gateway, otlp
+from logweir.operators import gateway, otlp, payloads
 from logweir.plans.gateway import queries
 from logweir.schema import DEFAULT_TOPIC, EVENT_COLUMNS
 from logweir.sources.brokers import FolderBroker
 from logweir.sources.datasets import OTLP_EXPORTS, OTLP_REQUESTS, REST_REQUESTS
 from logweir.sources.feeds import CHANNELS, Feeds
 from logweir.sources.log_table import LogTable
-from logweir.sources.quarantine import rejected_requests
+from logweir.sources.otlp_json import usual_resource_logs
+from logweir.sources.quarantine import RejectedRequests
 from logweir.streaming.gateway import start_gateway
 from tests.support import awkward, plain
 from tests.support.rows import NOON, add_file, assert_same_rows, frame, rows_of, stored, values
 
 
-def decide(channel: str, requests: list[dict]) -> list[dict]:
+def decide(channel: str, requests: list[dict], *repair) -> list[dict]:
     rule = plain.rest_request if channel == "rest" else plain.otlp_request
-    return [rule(request) | {"channel": channel, "protocol": channel[:4]} for request in requests]
+    return [rule(r, *repair) | {"channel": channel, "protocol": channel[:4]} for r in requests]
 
 
 @pytest.fixture(scope="module")
@@ -158,7 +159,7 @@ def test_attribute_values_and_field_sources(spark, data_dir):
                 for key, value in attrs.items()
             ]
             _, service = plain.field_of("service", attrs)
-            sources.update((service, name, plain.field_of(name, attrs)[0]) for name in FIELD_KEYS)
+            sources.update((service, f, plain.field_of(f, attrs)[0]) for f in plain.FIELD_KEYS)
     found = queries.otlp_attribute_values(spark, data_dir)
     assert values(found, *found.columns) == sorted(attributes)
     found = queries.otlp_field_sources(spark, data_dir)
@@ -202,21 +203,161 @@ def test_only_the_first_eight_mebibytes_of_a_body_count(spark):
     assert values(parsed, "request_no", "error") == [(0, None), (1, None), (2, "invalid otlp json")]
 
 
-def test_extreme_requests_do_not_stall_the_job(spark):
-    # Both are made up for the test: a value nested sixty deep, and one resource per record.
-    value = {"stringValue": "m"}
-    resource = {"attributes": [{"key": "service", "value": {"stringValue": "s" * 200}}]}
-    wide = [{"resource": resource, "scopeLogs": [{"logRecords": [{"body": value}]}]}] * 20_000
-    for _ in range(60):
-        value = {"arrayValue": {"values": [value]}}
-    deep = [{"resource": resource, "scopeLogs": [{"logRecords": [{"body": value}]}]}]
+def http_requests(spark, *bodies: bytes, content_type: str = "json"):
     requests = [
-        {"request_no": n, "received_at": NOON, "content_type": "json", "body": body.encode()}
-        for n, body in enumerate(json.dumps({"resourceLogs": logs}) for logs in (wide, deep))
+        {"request_no": n, "received_at": NOON, "content_type": content_type, "body": body}
+        for n, body in enumerate(bodies)
+    ]
+    return frame(spark, requests, OTLP_REQUESTS)
+
+
+def test_extreme_requests_neither_stall_the_job_nor_lose_what_can_be_kept(spark):
+    # All are made up for the test: one resource per record, and a value nested sixty deep.
+    deep = text = {"stringValue": "m"}
+    for _ in range(60):
+        deep = {"arrayValue": {"values": [deep]}}
+    service = {"key": "service", "value": {"stringValue": "s" * 200}}
+
+    def export(record: dict, copies: int = 1, **scope) -> bytes:
+        logs = [{"scope": scope, "logRecords": [{"body": text} | record]}]
+        resource = {"resource": {"attributes": [service]}, "scopeLogs": logs}
+        return json.dumps({"resourceLogs": [resource] * copies}).encode()
+
+    requests = http_requests(
+        spark,
+        export({}, copies=20_000),
+        export({}, attributes=[{"key": "of the scope", "value": deep}]),
+        export({"attributes": [{"key": "replaced", "value": value} for value in (deep, text)]}),
+        export({"body": deep}),
+    )
+    sent = gateway.dispatches(Feeds(otlp_http=requests))
+    assert Counter(values(sent, "request_no", "error", "reason")) == {
+        (0, None, None): 20_000,
+        (1, None, None): 1,
+        (2, None, None): 1,
+        (3, "otlp mapping failed", "nested value is too long as text"): 1,
+    }
+
+
+def test_most_json_bodies_are_read_without_python(spark, sample_dir):
+    bodies = OTLP_REQUESTS.load(spark, sample_dir).where(otlp.IS_JSON)
+    usual = values(bodies, f"{usual_resource_logs('body')} IS NOT NULL AS usual")
+    assert sum(usual) > 0.7 * len(usual)
+
+
+def test_protobuf_fields_have_their_public_numbers(spark):
+    def field(number: int, *parts: bytes) -> bytes:
+        content = b"".join(parts)
+        return bytes([number << 3 | 2, len(content) & 127 | 128, len(content) >> 7]) + content
+
+    def pair(number: int, key: bytes, value: bytes) -> bytes:
+        return field(number, field(1, key), field(2, value))
+
+    kinds = {
+        b"bool": b"\x10\x01",
+        b"int": b"\x18\x07",
+        b"double": b"\x21" + bytes(6) + b"\xf8\x3f",
+        b"array": field(5, field(1, field(1, b"a"))),
+        b"kvlist": field(6, pair(1, b"k", field(1, b"v"))),
+        b"bytes": field(7, b"raw"),
+    }
+    record = field(
+        2,
+        b"\x09" + (1743595200 * 10**9).to_bytes(8, "little") + b"\x10\x11",
+        field(5, field(1, b"hello")),
+        *(pair(6, key, value) for key, value in kinds.items()),
+    )
+    warning = field(2, field(3, b"warn"), field(5, field(1, b"named")))
+    body = field(1, field(1, pair(1, b"service", field(1, b"till"))), field(2, record, warning))
+    requests = otlp.parse_bodies(http_requests(spark, body, content_type="protobuf"))
+    events = otlp.unnest(otlp.validate(requests))
+    texts = ["true", "7", "1.5", '["a"]', '{"k":"v"}', "raw"]
+    attrs = {"service": "till"} | dict(zip(map(bytes.decode, kinds), texts))
+    assert values(events, "record_no", "timestamp", "log_level", "message", "attrs") == [
+        (0, NOON, "ERROR", "hello", attrs),
+        (1, NOON, "WARN", "named", {"service": "till"}),
     ]
-    sent = gateway.dispatches(Feeds(otlp_http=frame(spark, requests, OTLP_REQUESTS)))
-    totals = sent.selectExpr("count(payload) AS events", "max(error) AS error")
-    assert rows_of(totals) == [{"events": 20_000, "error": "invalid otlp json"}]
+
+
+def test_the_quarantine_tells_what_was_wrong(spark, data_dir, outcomes):
+    entries = rows_of(queries.quarantine_details(spark, data_dir))
+    rejected = {(o["channel"], o["request_no"]): o for o in outcomes if o["error"]}
+    assert len(entries) == len(rejected)
+    for entry in entries:
+        o = rejected[entry["channel"], entry["request_no"]]
+        level = o["bad_event"]["log_level"] if o["reason"] == "logLevel is invalid" else None
+        assert (entry["error"], entry["bad_level"]) == (o["error"], level)
+        assert entry["details"].strip() not in ("", o["error"])
+        if o["reason"]:
+            prefix = "otlp: log record: " * (o["protocol"] == "otlp")
+            assert entry["details"] == prefix + o["reason"] + (f': "{level}"' if level else "")
+
+
+def test_details_name_the_wrong_member_of_a_rest_body(spark):
+    bodies = ['{"ID":-1}', '{"source":[]}', '{"metadata":{"extra":{"k":1}}}', '{"message":']
+    requests = [{"request_no": n, "body": body} for n, body in enumerate(bodies)]
+    decided = gateway.decide_rest(frame(spark, requests, REST_REQUESTS))
+    named = [details.split()[0] for _, details in values(decided, "request_no", "details")]
+    assert named == ["id", "source", "metadata.extra", "expected"]
+
+
+def test_a_redrive_recovers_what_the_repairs_mend(spark, data_dir, outcomes):
+    def repair(event: dict) -> dict:
+        levels = {"WARNING": "WARN", "SEVERE": "ERROR", "NOTICE": "INFO", "TRACE": "INFO"}
+        service = event["service"] if event["service"].strip(plain.SPACE) else "unknown_service"
+        level = event["log_level"]
+        mended = {"log_level": levels.get(level, level), "service": service}
+        return event | mended | {"repaired": event | mended != event}
+
+    expected = []
+    for before in (o for o in outcomes if o["error"]):
+        (after,) = decide(before["channel"], [before], repair)
+        report = {
+            "cause_before": before["reason"] or before["error"],
+            "recovered": not after["error"],
+            "cause_after": after["reason"] or after["error"],
+            "events": len(after["events"]),
+            "repaired_events": sum(event["repaired"] for event in after["events"]),
+            "levels": ",".join(event["log_level"] for event in after["events"]),
+        }
+        expected.append(before | report)
+    assert_same_rows(queries.quarantine_redrive(spark, data_dir), expected)
+
+
+def test_requests_of_an_outage_are_errors_and_are_redriven_once(spark, tmp_path, awkward_dir):
+    sources = {channel: dataset.location(awkward_dir) for channel, dataset in CHANNELS.items()}
+    decided = [o for c, kind in CHANNELS.items() for o in decide(c, stored(awkward_dir, kind))]
+    places = {name: f"{tmp_path}/{name}" for name in ("quarantine", "counters", "progress")}
+    # No folder can be made inside a file.
+    (tmp_path / "down").touch()
+    start_gateway(spark, sources, f"{tmp_path}/down/topics", **places).awaitTermination()
+    failures = sum(bool(o["events"]) or o["error"] == "publish failed" for o in decided)
+    totals = request_totals(spark, places["counters"])
+    assert values(totals, "sum(events)", "sum(publish_failures)") == [(0, failures)]
+
+    site = Gateway(spark, f"{tmp_path}/topics", places["quarantine"])
+    for _ in range(2):
+        site.redrive()
+        published = payloads.read_published(site.broker.read()).select(*EVENT_COLUMNS)
+        assert_same_rows(published, plain.events_of(decided))
+        assert site.quarantine.read().count() == sum(bool(o["error"]) for o in decided)
+
+
+def test_the_outage_drill_counts_each_phase(spark, sample_dir):
+    start, end = (datetime(2025, 4, 4, hour, tzinfo=UTC) for hour in (6, 18))
+    counts = defaultdict(Counter)
+    for channel, dataset in CHANNELS.items():
+        for o in decide(channel, stored(sample_dir, dataset)):
+            phase = ["before", "outage", "after"][sum(o["received_at"] >= t for t in (start, end))]
+            error = "publish failed" if phase == "outage" and o["events"] else o["error"]
+            counts[phase, o["protocol"]].update(
+                ok=int(not error),
+                errors=int(bool(error)),
+                publish_failures=int(error == "publish failed"),
+                events=0 if error else len(o["events"]),
+            )
+    expected = [{"phase": key[0], "protocol": key[1], **row} for key, row in counts.items()]
+    assert_same_rows(queries.gateway_broker_outage(spark, sample_dir), expected)
 
 
 def test_stream_redoes_an_interrupted_batch_without_publishing_it_twice(spark, tmp_path):
@@ -247,10 +388,12 @@ def test_stream_redoes_an_interrupted_batch_without_publishing_it_twice(spark, t
 
     outcomes = [o for channel, requests in feeds.items() for o in decide(channel, requests)]
     assert broker.read().count() == len(plain.events_of(outcomes))
-    assert_same_rows(request_totals(spark, places["counters"]), expected_counters(outcomes))
-    quarantined = rejected_requests(spark, places["quarantine"]).read()
+    totals = request_totals(spark, places["counters"]).drop("publish_failures")
+    assert_same_rows(totals, expected_counters(outcomes))
+    quarantined = RejectedRequests(spark, places["quarantine"]).read()
     rejected = [o | {"stage": o["error"]} for o in outcomes if o["error"]]
-    assert_same_rows(quarantined.drop("body"), rejected)
+    described = quarantined.drop("entry_id", "bad_level", "details", "content_type", "body")
+    assert_same_rows(described, rejected)
     http_bodies = quarantined.where("channel = 'otlp_http'").select("request_no", "body")
     assert_same_rows(http_bodies, [o for o in rejected if o["channel"] == "otlp_http"])
 
