@@ -1,4 +1,4 @@
-"""Loading captured topic records by offset: resuming a group, halting on poison, merging."""
+"""Loading topic records by offset: resuming a group, halting on poison, merging."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.operators import offsets, payloads
-from logweir.operators.frames import cached, derive, materialize, summarize
+from logweir.operators.frames import derive, materialize, spooled, summarize
 from logweir.schema import PARTITION_KEY, RECORD_KEY, RECORD_KEY_FIELDS
 from logweir.sources.datasets import OFFSET_COMMITS
 from logweir.sources.journal import Journal
@@ -61,14 +61,13 @@ def quarantine_invalid(deliveries: DataFrame, quarantine: str) -> DataFrame:
     Decoding comes first, so that only the invalid payloads are shuffled.
     """
     invalid = payloads.decode(deliveries).where("reason IS NOT NULL")
-    keys = [*RECORD_KEY, "appended_at", "reason", "payload"]
-    records = summarize(invalid, keys, deliveries="count(*)")
+    records = offsets.distinct_records(invalid)
     return rejected_records(deliveries.sparkSession, quarantine).append(records)
 
 
 def resume(deliveries: DataFrame, group: ConsumerGroup, table: LogTable, quarantine: str) -> None:
     """Store what the group has not consumed, and only then move its position past it."""
-    with cached(group.pending(deliveries)) as records:
+    with spooled(group.pending(deliveries)) as records:
         table.create().append_events(records.where("reason IS NULL"))
         rejected_records(table.spark, quarantine).append(records.where("reason IS NOT NULL"))
         group.commit(summarize(records, _PARTITION, next_offset="max(offset_no) + 1"))
@@ -80,7 +79,7 @@ def resume_strictly(deliveries: DataFrame, group: ConsumerGroup, table: LogTable
     Returns one row per partition with pending records. If any is blocked, raises
     `PartitionsBlocked` with that report, after storing and committing all that it could.
     """
-    with cached(group.pending(deliveries)) as records:
+    with spooled(group.pending(deliveries)) as records:
         poison = "if(reason IS NULL, NULL, offset_no)"
         stops = summarize(
             records,
@@ -109,7 +108,7 @@ def merge_records(deliveries: DataFrame, table: LogTable, quarantine: str, load_
     """Store the records that the table lacks, by topic, partition and offset. Repeatable."""
     key = list(RECORD_KEY)
     rejects = rejected_records(table.spark, quarantine)
-    with cached(payloads.decode(offsets.distinct_records(deliveries))) as records:
+    with spooled(payloads.decode(offsets.distinct_records(deliveries))) as records:
         events = derive(records.where("reason IS NULL"), load_no=f"{load_no:d}")
         table.append_events(table.lacking(events, key))
         rejects.append(records.where("reason IS NOT NULL").join(rejects.read(), key, "left_anti"))

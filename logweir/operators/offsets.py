@@ -5,15 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweir.operators.frames import materialize, summarize
+from logweir.operators.frames import derive, materialize, summarize
 from logweir.schema import PARTITION_KEY, RECORD_KEY
 
 _GROUP_PARTITION = ["group_name", *PARTITION_KEY]
 
 
+def identified(deliveries: DataFrame) -> DataFrame:
+    """The deliveries, but reading one that lacks its topic, partition or offset fails the job."""
+    checked = {n: f"coalesce({n}, raise_error('a delivery has no {n}'))" for n in RECORD_KEY}
+    return derive(deliveries, **checked)
+
+
 def distinct_records(deliveries: DataFrame) -> DataFrame:
     """One row per record, with the number of its `deliveries`. A redelivery is an exact copy."""
-    return summarize(deliveries, [*RECORD_KEY, "appended_at", "payload"], deliveries="count(*)")
+    copied = {name: f"any_value({name})" for name in deliveries.columns if name not in RECORD_KEY}
+    return summarize(identified(deliveries), RECORD_KEY, **copied, deliveries="count(*)")
 
 
 def positions(commits: DataFrame) -> DataFrame:
@@ -28,7 +35,8 @@ def unconsumed(deliveries: DataFrame, group_positions: DataFrame) -> DataFrame:
     """The deliveries at or after one group's position; all of a partition where it has none."""
     starts = group_positions.select(*PARTITION_KEY, "committed_offset")
     return (
-        deliveries.join(starts, list(PARTITION_KEY), "left")
+        identified(deliveries)
+        .join(starts, list(PARTITION_KEY), "left")
         .where("committed_offset IS NULL OR offset_no >= committed_offset")
         .drop("committed_offset")
     )

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from bisect import bisect_right
+from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweir.operators.frames import derive, materialize, summarize
+from logweir.operators.frames import cached, derive, materialize, summarize
 
 
 def top_rows(
@@ -43,3 +45,31 @@ def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Dat
     return sliced.join(shifts, [*by, "slice_no"]).selectExpr(
         *rows.columns, f"int(shift + {in_slice}) AS place"
     )
+
+
+def in_chunks(
+    rows: DataFrame, size: int, order: Sequence[str]
+) -> Iterator[tuple[range, DataFrame]]:
+    """Cut cached rows into chunks of `size` in some order, each with the ranks that it holds.
+
+    The cuts are the same on every run if rows that tie are equal. A chunk is valid until the next
+    one is asked for.
+    """
+    if (total := rows.count()) <= size:
+        yield from [(range(total), rows)] if total else []
+        return
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # A row's id is its task's number, followed by 33 bits that count the rows of that task.
+    with cached(derive(ordered, row_id="monotonically_increasing_id()")) as queue:
+        tasks = summarize(queue, ["shiftright(row_id, 33)"], first="min(row_id)", rows="count(*)")
+        _, first_ids, counts = zip(*sorted(tasks.collect()))
+        first_ranks = [0, *accumulate(counts)]
+
+        def row_id(rank: int) -> int:
+            task = bisect_right(first_ranks, rank) - 1
+            return first_ids[task] + rank - first_ranks[task]
+
+        for start in range(0, total, size):
+            ranks = range(start, min(start + size, total))
+            chunk = queue.where(f"row_id BETWEEN {row_id(ranks[0])} AND {row_id(ranks[-1])}")
+            yield ranks, chunk.drop("row_id")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from datetime import datetime, timedelta
 
 from pyspark.errors import StreamingQueryException
@@ -18,7 +17,7 @@ from logweir.operators.frames import side_by_side, summarize
 from logweir.plans.shapes import flat_events
 from logweir.schema import DEFAULT_TOPIC, RECORD_KEY, RECORD_KEY_FIELDS
 from logweir.session import work_folder
-from logweir.sources.brokers import RECORDS_PER_FILE, Broker, FolderBroker
+from logweir.sources.brokers import Broker, FolderBroker
 from logweir.sources.datasets import OFFSET_COMMITS, TOPIC_RECORDS
 from logweir.sources.journal import Batch
 from logweir.sources.log_table import LogTable
@@ -28,7 +27,6 @@ from logweir.streaming.subscriptions import ConsumptionLedger, subscribe
 # Where a query delivers the records in two waves, the second starts here by default.
 SECOND_WAVE = datetime(2025, 4, 4)
 
-_MIN_TASK_RECORDS = 1000
 _BRIEF = ("timestamp", "id", "log_level", "service", "message")
 
 
@@ -94,24 +92,16 @@ def writer_micro_batches(
     spark: SparkSession,
     data_dir: str,
     topic: str = DEFAULT_TOPIC,
-    batch_size: int | None = None,
+    batch_size: int = 1000,
     flush_interval: float = 1.0,
 ) -> DataFrame:
-    """Work off a topic's backlog on a timer, in batches of bounded size, and list every flush.
+    """Work off a topic on a timer, in batches of bounded size, and list every flush.
 
-    A flush's `cause` is 'size' if it left records waiting, and 'interval' if the timer found room
-    for all. The default batch size is two fifths of the backlog, up to the writer's own default.
+    A flush's `cause` is 'size' if it was full, and 'interval' if it took what the timer found.
     """
-    site, backlog = _WriterSite(spark), _topic(spark, data_dir, topic)
-    waiting = backlog.count()
-    batch_size = batch_size or min(math.ceil(0.4 * waiting) or 1, writer.BATCH_SIZE)
-    tasks = min(spark.sparkContext.defaultParallelism, math.ceil(batch_size / _MIN_TASK_RECORDS))
-    records_per_file = min(batch_size // tasks, RECORDS_PER_FILE)
-    broker = FolderBroker(spark, site.topics, records_per_file)
-    broker.mirror(backlog.repartition(math.ceil(waiting / records_per_file) or 1))
-
+    site = _WriterSite(spark)
     query = site.start(
-        broker,
+        TOPIC_RECORDS.location(data_dir),
         topics=[topic],
         batch_size=batch_size,
         flush_interval=flush_interval,
@@ -121,18 +111,7 @@ def writer_micro_batches(
         query.processAllAvailable()
     finally:
         query.stop()
-    left = f"{waiting} - sum(records) OVER (PARTITION BY topic ORDER BY flush_no)"
-    return writer.flushes(spark, site.flush_log).selectExpr(
-        "topic",
-        "flush_no",
-        f"if({left} > 0, 'size', 'interval') AS cause",
-        f"{batch_size}L AS batch_size",
-        "records",
-        "events_written",
-        "decode_errors",
-        "attempts",
-        f"{left} AS records_waiting",
-    )
+    return writer.flushes(spark, site.flush_log).drop("flushed_at")
 
 
 def writer_restart(

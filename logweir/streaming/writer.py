@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from time import sleep
 
@@ -12,22 +13,28 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logweir.operators import payloads
 from logweir.operators.frames import cached, derive, summarize
-from logweir.schema import DEFAULT_TOPIC
+from logweir.operators.ranking import in_chunks
+from logweir.schema import DEFAULT_TOPIC, RECORD_KEY
 from logweir.sources.brokers import Broker, open_broker
 from logweir.sources.journal import Batch, Journal
 from logweir.sources.log_table import LogTable
 from logweir.sources.quarantine import rejected_records
 from logweir.streaming import runner
 
+# The default size of a flush, and about how many records a trigger fetches from each topic at most.
 BATCH_SIZE = 50_000_000
 
 # The column that a log table needs beside the usual ones, to recognise copies of its payloads.
 DIGEST_FIELDS = {"payload_digest": "binary"}
 
-# One row per flush and topic. A flush that gave up has no events written and one write error.
-# A dropped copy counts as written, because its event is in the table.
+# One row per flush and topic. A trigger fetches what is waiting and flushes it, counting from 0.
+# The cause is 'size' for a full flush, and for the rest 'interval', or 'drain' without a timer.
+# A flush that gave up has no events written and one write error. A dropped copy counts as written,
+# because its event is in the table.
 FLUSH_FIELDS = {
+    "trigger_no": "bigint",
     "flush_no": "bigint",
+    "cause": "string",
     "topic": "string",
     "records": "bigint",
     "events_written": "bigint",
@@ -49,43 +56,52 @@ class Retry:
     attempts: int = 3
     pause_seconds: float = 0.2
 
+    def __post_init__(self) -> None:
+        if self.attempts < 1 or self.pause_seconds < 0:
+            raise ValueError("a write needs at least one attempt, and a pause is not negative")
+
 
 @dataclass(frozen=True)
 class _Flusher:
     table: LogTable
     quarantine: Journal | None
     flush_log: Journal | None
+    batch_size: int
+    cause_unless_full: str
     retry: Retry
     drop_copies: bool
     after_write: Callable[[Batch], None] | None
 
-    def __call__(self, decoded: DataFrame, batch: Batch) -> None:
-        with cached(decoded):
-            invalid = decoded.where("reason IS NOT NULL")
-            if not self.quarantine and (poison := invalid.first()):
-                place = f"{poison.topic}/{poison.partition_no} at offset {poison.offset_no}"
-                raise PoisonRecord(f"{place}: {poison.reason}")
-            attempts = self._write(decoded, batch)
-            if self.quarantine:
-                self.quarantine.append(derive(invalid, deliveries="1"), batch)
-            self._log(decoded, batch, attempts, written=True)
-        if self.after_write:
-            self.after_write(batch)
-
-    def _write(self, decoded: DataFrame, batch: Batch) -> int:
-        """Append the valid events, and return how many tries that took."""
-        attempt = 1
-        while True:
+    def __call__(self, decoded: DataFrame, trigger: Batch) -> None:
+        chunks = in_chunks(decoded, self.batch_size, ["appended_at", *RECORD_KEY])
+        with cached(decoded), closing(chunks):
+            for flush_no, (ranks, chunk) in enumerate(chunks):
+                cause = "size" if len(ranks) == self.batch_size else self.cause_unless_full
+                facts = {"trigger_no": trigger.number, "flush_no": flush_no, "cause": cause}
+                # Named after its ranks, so a redone trigger skips just the flushes that were done.
+                batch = Batch(f"{trigger.producer}-{ranks.start}-{ranks.stop}", trigger.number)
+                self._flush(chunk, batch, facts)
+                if self.after_write:
+                    self.after_write(batch)
+
+    def _flush(self, decoded: DataFrame, batch: Batch, facts: dict) -> None:
+        invalid = decoded.where("reason IS NOT NULL")
+        if not self.quarantine and (poison := invalid.first()):
+            place = f"{poison.topic}/{poison.partition_no} at offset {poison.offset_no}"
+            raise PoisonRecord(f"{place}: {poison.reason}")
+        for attempt in range(1, self.retry.attempts + 1):
             try:
                 self.table.append_events(self._events_to_store(decoded), batch)
-                return attempt
+                break
             except Exception:
-                if attempt >= self.retry.attempts:
+                if attempt == self.retry.attempts:
                     failure = Batch(f"failed-{uuid.uuid4().hex}", batch.number)
-                    self._log(decoded, failure, attempt, written=False)
+                    self._log(decoded, failure, facts | {"attempts": attempt}, written=False)
                     raise
-            attempt += 1
-            sleep(self.retry.pause_seconds)
+                sleep(self.retry.pause_seconds)
+        if self.quarantine:
+            self.quarantine.append(derive(invalid, deliveries="1"), batch)
+        self._log(decoded, batch, facts | {"attempts": attempt}, written=True)
 
     def _events_to_store(self, decoded: DataFrame) -> DataFrame:
         events = decoded.where("reason IS NULL")
@@ -95,17 +111,16 @@ class _Flusher:
         key = list(DIGEST_FIELDS)
         return self.table.lacking(events.dropDuplicates(key), key)
 
-    def _log(self, decoded: DataFrame, batch: Batch, attempts: int, written: bool) -> None:
+    def _log(self, decoded: DataFrame, batch: Batch, facts: dict, written: bool) -> None:
         if self.flush_log:
             counts = summarize(
                 decoded,
                 ["topic"],
-                flush_no=str(batch.number),
+                **{name: repr(fact) for name, fact in facts.items()},
                 records="count(*)",
                 events_written=f"count_if({written} AND reason IS NULL)",
                 decode_errors=f"count_if({written} AND reason IS NOT NULL)",
                 write_errors=f"if({written}, 0, 1)",
-                attempts=str(attempts),
                 flushed_at="current_timestamp()",
             )
             self.flush_log.append(counts, batch)
@@ -128,22 +143,28 @@ def start_writer(
 ) -> StreamingQuery:
     """Store the events of the topics (None: all), from the earliest record or saved progress.
 
-    A batch of at most `batch_size` records per topic is flushed every `flush_interval` seconds;
-    without an interval the writer drains the topics and stops. Progress is saved after the write,
-    and a batch that is redone after a crash is not stored twice. Late events go to their own day.
+    Every `flush_interval` seconds, the waiting records are flushed in order of arrival, in batches
+    of at most `batch_size`; without an interval the writer drains the topics and stops. Progress is
+    saved after the writes, and a batch that is redone after a crash is not stored twice, provided
+    that the size is still the same. Late events go to their own day.
 
     Invalid records go to `quarantine`. If that is None, they stop the writer before their batch
     is written. With `drop_copies`, a payload that the table already holds is skipped; the table
     needs the `DIGEST_FIELDS` for that, and is the only state. `after_write` is called between a
     batch's write and its commit.
     """
-    deliveries = open_broker(spark, broker).stream(topics, batch_size).drop("headers")
+    if batch_size < 1:
+        raise ValueError("a batch has at least one record")
+    fetch_size = max(batch_size, BATCH_SIZE)
+    deliveries = open_broker(spark, broker).stream(topics, fetch_size).drop("headers")
     if drop_copies:
         deliveries = derive(deliveries, payload_digest="unhex(sha2(payload, 256))")
     flusher = _Flusher(
         table.create(),
         rejected_records(spark, quarantine) if quarantine else None,
         Journal(spark, flush_log, FLUSH_FIELDS) if flush_log else None,
+        batch_size,
+        "drain" if flush_interval is None else "interval",
         retry,
         drop_copies,
         after_write,

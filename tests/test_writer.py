@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from logweir.jobs import maintenance, replay
 from logweir.plans.writer import queries
 from logweir.schema import DEFAULT_TOPIC, RECORD_KEY
+from logweir.session import overridden
 from logweir.sources import brokers
 from logweir.sources.datasets import OFFSET_COMMITS, TOPIC_RECORDS
 from logweir.sources.log_table import LogTable
@@ -71,10 +72,15 @@ def test_counters_cover_every_delivery(spark, data_dir, deliveries):
 
 
 def test_flushes_stay_within_the_batch_size(spark, data_dir, deliveries):
-    flushes = rows_of(queries.writer_micro_batches(spark, data_dir).orderBy("flush_no"))
-    assert [flush["cause"] for flush in flushes] == ["size", "size", "interval"]
-    assert all(0 < flush["records"] <= flush["batch_size"] for flush in flushes)
-    assert sum(flush["events_written"] for flush in flushes) == len(ingested(deliveries))
+    waiting = sum(row["topic"] == DEFAULT_TOPIC for row in deliveries)
+    size = 2 * waiting // 5
+    flushes = queries.writer_micro_batches(spark, data_dir, batch_size=size)
+    assert values(flushes, "flush_no", "cause", "records") == [
+        (0, "size", size),
+        (1, "size", size),
+        (2, "interval", waiting - 2 * size),
+    ]
+    assert values(flushes, "sum(events_written)") == [len(ingested(deliveries))]
 
 
 def test_restart_neither_loses_nor_doubles(spark, data_dir, deliveries):
@@ -194,6 +200,59 @@ def test_three_failures_stop_the_writer_without_a_commit(spark, tmp_path, table,
     assert totals() == [(2, 1, 1, 2)]
 
 
+def test_one_file_is_flushed_in_order_and_a_crash_between_flushes_doubles_nothing(
+    spark, tmp_path, table, write
+):
+    def crash(batch):
+        if table.read().count() == 8:
+            raise OSError("power cut")
+
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        records = [record(n, f"m{n}") for n in (9, 3, 7, 0, 4, 8, 1, 6, 2, 5)]
+        with pytest.raises(StreamingQueryException, match="power cut"):
+            write(*records, batch_size=4, after_write=crash)
+        assert values(table.read(), "message") == [f"m{n}" for n in range(8)]
+        write(batch_size=4)
+    assert values(table.read(), "message") == [f"m{n}" for n in range(10)]
+    flushes = values(writer.flushes(spark, f"{tmp_path}/flush_log"), "flush_no", "cause", "records")
+    assert flushes == [(0, "size", 4), (1, "size", 4), (2, "drain", 2)]
+
+
+def test_a_missing_topic_folder_is_an_error_unless_it_is_awaited(spark, tmp_path, table):
+    broker = brokers.FolderBroker(spark, f"{tmp_path}/typo")
+    places = {"quarantine": None, "progress": f"{tmp_path}/progress"}
+    for consume in (broker.read, lambda: writer.start_writer(spark, broker, table, **places)):
+        with pytest.raises(FileNotFoundError):
+            consume()
+    assert not (tmp_path / "typo").exists()
+    writer.start_writer(spark, broker.create(), table, **places).awaitTermination()
+
+
+@pytest.mark.parametrize("load", ["resume", "resume strictly", "merge"])
+def test_loading_by_offset_stores_exactly_what_was_published(spark, tmp_path, load):
+    broker, quarantine = brokers.FolderBroker(spark, f"{tmp_path}/topics"), f"{tmp_path}/rejects"
+    group = replay.ConsumerGroup(spark, "writer", f"{tmp_path}/commits")
+    table = LogTable(spark, f"{tmp_path}/logs", replay.PROVENANCE_FIELDS if load == "merge" else {})
+    run = {
+        "resume": lambda: replay.resume(broker.read(), group, table, quarantine),
+        "resume strictly": lambda: replay.resume_strictly(broker.read(), group, table),
+        "merge": lambda: replay.merge_records(broker.read(), table, quarantine, 1),
+    }[load]
+    resent = frame(spark, [record(0, message) for message in "aaab"], TOPIC_RECORDS)
+    for stored_by_now in ("aaab", "aaaaaabb"):
+        broker.publish(DEFAULT_TOPIC, resent.coalesce(2).selectExpr("payload", "map() AS headers"))
+        run()
+        assert values(table.read(), "message") == list(stored_by_now)
+    run()
+    assert table.read().count() == 8
+
+
+def test_deliveries_without_an_offset_are_refused(spark, tmp_path, table):
+    group = replay.ConsumerGroup(spark, "writer", f"{tmp_path}/commits")
+    with pytest.raises(Exception, match="a delivery has no offset_no"):
+        replay.resume_strictly(frame(spark, [record(None, "a")], TOPIC_RECORDS), group, table)
+
+
 def test_without_a_quarantine_poison_stops_every_run(table, write):
     write(record(0, "a"), quarantine=None)
     for offset_no in (1, 3):
