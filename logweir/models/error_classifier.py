@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, SQLTransformer
+from pyspark.ml.feature import HashingTF, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +13,6 @@ from logweir.functions.events import ERROR_COUNT, IS_ERROR
 from logweir.functions.text import let, numbers_masked, quote
 from logweir.operators.frames import derive, materialize, summarize
 
-# The model knows at most this many terms, those that the most wordings have.
-VOCABULARY = 2**18
-
 # Applying this twice changes nothing, so training can go by wording and scoring by message.
 _WORDING = numbers_masked("lower(message)")
 _WORD = r"[\p{L}\p{M}]+|#"
@@ -26,11 +23,12 @@ _WORDS_AND_PAIRS = let(
 )
 
 
-def train(logs: DataFrame, iterations: int = 25) -> PipelineModel:
+def train(logs: DataFrame, iterations: int = 25, features: int = 2**18) -> PipelineModel:
     """Fit a logistic regression on the words and word pairs of whole messages.
 
     Logs with the same wording and label become one weighted example, so the optimiser passes over
-    the distinct wordings and not over the logs. The model takes a `message` column.
+    the distinct wordings and not over the logs. Every term counts: they are hashed to so many
+    `features`. The model takes a `message` column.
     """
     examples = summarize(
         logs, [f"{_WORDING} AS message", f"double({IS_ERROR}) AS label"], weight="double(count(*))"
@@ -41,7 +39,7 @@ def train(logs: DataFrame, iterations: int = 25) -> PipelineModel:
     )
     stages = [
         SQLTransformer(statement=f"SELECT *, {_WORDS_AND_PAIRS} AS terms FROM __THIS__"),
-        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY, binary=True),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=features, binary=True),
         LogisticRegression(
             weightCol="weight", regParam=1e-4, standardization=False, maxIter=iterations
         ),

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+import warnings
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -11,10 +14,11 @@ from logweir.operators.frames import cached, derive, materialize, summarize
 
 TRAITS = ("error_share", "debug_share", "mean_log_ms")
 
-# A fit is taken once it leaves at most this share of the variance within the clusters. Otherwise
-# k-means starts again from other centres, and the best of this many starts is taken.
-GOOD_ENOUGH = 0.55
-MAX_STARTS = 8
+_POINTS_PER_TASK = 100_000
+
+
+class LooseClusters(UserWarning):
+    """No start of k-means gave clusters as tight as asked for. The best of them is returned."""
 
 
 def host_traits(logs: DataFrame) -> DataFrame:
@@ -31,9 +35,13 @@ def host_traits(logs: DataFrame) -> DataFrame:
     return hosts.where("mean_log_ms IS NOT NULL")
 
 
-def cluster_hosts(logs: DataFrame, clusters: int = 4) -> DataFrame:
+def cluster_hosts(
+    logs: DataFrame, clusters: int = 4, max_spread: float = 0.55, max_starts: int = 20
+) -> DataFrame:
     """Each host's traits and its `cluster_no`, by k-means over the standardised traits.
 
+    It starts again from other centres until no cluster is empty and at most `max_spread` of the
+    variance is left within them, and warns of `LooseClusters` if `max_starts` are not enough.
     Clusters are numbered by rising error share.
     """
     hosts = materialize(host_traits(logs))
@@ -45,30 +53,36 @@ def cluster_hosts(logs: DataFrame, clusters: int = 4) -> DataFrame:
     placed = derive(hosts, point=f"array({', '.join(coordinates)})")
     distances = ", ".join(
         " + ".join(f"pow(point[{axis}] - {float(at)!r}D, 2)" for axis, at in enumerate(centre))
-        for centre in sorted(_centres(placed, clusters))
+        for centre in sorted(_centres(placed, clusters, max_spread, max_starts))
     )
     return derive(placed, distances=f"cast(array({distances}) AS array<double>)").selectExpr(
         "host", *TRAITS, "int(array_position(distances, array_min(distances))) - 1 AS cluster_no"
     )
 
 
-def _centres(placed: DataFrame, clusters: int) -> list[list[float]]:
+def _centres(
+    placed: DataFrame, clusters: int, max_spread: float, max_starts: int
+) -> list[list[float]]:
     distinct = summarize(placed, ["point"], weight="count(*)")
-    # A fixed layout makes the seeded choice of first centres the same on every run.
-    tasks = placed.sparkSession.sparkContext.defaultParallelism
-    with cached(distinct.repartition(tasks, "point").sortWithinPartitions("point")) as points:
-        count, variance = points.selectExpr(
-            "count(*)", "sum(weight * aggregate(point, 0D, (total, x) -> total + x * x))"
-        ).first()
-        if count <= clusters:
-            return [row.point for row in points.take(clusters)]
+    count, variance = distinct.selectExpr(
+        "count(*)", "sum(weight * aggregate(point, 0D, (total, x) -> total + x * x))"
+    ).first()
+    if count <= clusters:
+        return [row.point for row in distinct.take(clusters)]
+    # A layout that follows from the points alone makes the seeded starts the same on any cluster.
+    laid_out = distinct.repartition(math.ceil(count / _POINTS_PER_TASK), "point")
+    with cached(laid_out.sortWithinPartitions("point")) as points:
         examples = points.select(array_to_vector("point").alias("features"), "weight")
         fits = []
-        for seed in range(MAX_STARTS):
+        for seed in range(max_starts):
             model = KMeans(k=clusters, weightCol="weight", maxIter=100, seed=seed).fit(examples)
             unused = clusters - sum(size > 0 for size in model.summary.clusterSizes)
-            cost = model.summary.trainingCost
-            fits.append((unused, cost, [list(centre) for centre in model.clusterCenters()]))
-            if not unused and cost <= GOOD_ENOUGH * variance:
-                break
-        return min(fits)[-1]
+            spread = model.summary.trainingCost / variance
+            centres = [list(centre) for centre in model.clusterCenters()]
+            if not unused and spread <= max_spread:
+                return centres
+            fits.append((unused, spread, centres))
+    unused, spread, centres = min(fits)
+    message = f"{spread:.0%} of the variance is left within the clusters, and {unused} are empty"
+    warnings.warn(message, LooseClusters, stacklevel=3)
+    return centres

@@ -1,9 +1,12 @@
-"""Finding error bursts, and ranking what their surplus errors have in common.
+"""Finding each service's error bursts, and what their surplus errors have in common.
 
 Both steps use one measure: the binomial log-likelihood ratio of the errors among some logs
-against the number that their services usually have. It is greatest for the set of logs that holds
-all of the surplus and nothing else. So a failing service outranks each of its hosts, while one
-failing host or release outranks its service.
+against the number that their service usually has. A burst's first cause is the condition that best
+splits its logs into failing and other ones, or the whole service if no split is worth its
+conditions. The logs that a cause explains are then set aside, and the rest is searched again.
+
+Bursts of different services are one incident only if they overlap in time and have a cause in
+common, or if one service fails in its calls to the other.
 """
 
 from __future__ import annotations
@@ -11,25 +14,25 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from logweir.functions.events import ERROR_COUNT, percent
+from logweir.functions.events import ERROR_COUNT, IS_ERROR, TRACE_ID, percent
 from logweir.functions.otlp import FIELD_KEYS
 from logweir.functions.text import one_of
 from logweir.functions.times import window_start
-from logweir.operators.frames import derive, materialize, summarize
-from logweir.operators.ranking import top_rows
+from logweir.operators.frames import derive, materialize, summarize, union_all
+from logweir.operators.graphs import connected_components
 from logweir.operators.timelines import MIN_ERRORS, with_runs
 
 # A service's window is raised with at least this multiple of its usual errors and this evidence.
 MIN_LIFT = 3.0
 WINDOW_EVIDENCE = 3.0
-# A service's adjoining raised windows are a burst when they add up to this evidence.
+# Adjoining raised windows are a burst when they add up to this evidence. A further cause of a burst
+# needs as much.
 BURST_EVIDENCE = 10.0
-# What a suspect with two conditions must gain over one with a single condition.
-CONDITION_PENALTY = 3.0
+# What each condition of a suspect must gain, for being the best of many that were tried.
+CONDITION_PENALTY = 4.0
 
-# Attributes that name a single call, or that repeat a column or another kind of suspect.
+# Attributes that name a single call, or that repeat a column or another kind of condition.
 _IGNORED_KEYS = (
     "traceId",
     "spanId",
@@ -38,134 +41,173 @@ _IGNORED_KEYS = (
     *(key for keys in FIELD_KEYS.values() for key in keys),
 )
 
-_BURST = ["started_at", "ended_at"]
-
-_EVIDENCE = """if(errors <= expected, 0D, errors * ln(errors / expected)
-    + if(errors = logs, 0D, (logs - errors) * ln((logs - errors) / (logs - expected))))"""
-
-_TRAITS = f"""array_append(
+_CONDITIONS = f"""sort_array(array_distinct(array_compact(concat(
     transform(
         filter(map_entries(attrs), e -> e.value <> '' AND NOT {one_of("e.key", _IGNORED_KEYS)}),
         e -> e.key || '=' || e.value),
-    'environment=' || nullif(environment, ''))"""
+    transform(coalesce(failed_callees, array()), callee -> 'calls=' || callee),
+    array(
+        'host=' || nullif(host, ''),
+        'version=' || nullif(attrs['service.version'], ''),
+        'environment=' || nullif(environment, ''))))))"""
 
+# All that a log is an instance of: its service, each of its conditions, and each two of them.
+_SUSPECTS = """array(slice(conditions, 1, 0)) || flatten(transform(conditions, (one, i) ->
+    transform(slice(conditions, i + 1, size(conditions)),
+        other -> array_distinct(array(one, other)))))"""
 
-def _suspect(kind: str, service: str, condition: str) -> str:
-    return f"struct('{kind}' AS kind, {service} AS service, {condition} AS condition)"
+_KIND = """CASE WHEN size(suspect) = 0 THEN 'service' WHEN size(suspect) = 2 THEN 'combination'
+    WHEN startswith(suspect[0], 'host=') THEN 'host'
+    WHEN startswith(suspect[0], 'version=') THEN 'release'
+    WHEN startswith(suspect[0], 'calls=') THEN 'called service' ELSE 'attribute' END"""
 
 
-# All that a log is an instance of. The kind 'burst' takes every log, and gives the totals.
-_SUSPECTS = f"""concat(
-    array(
-        {_suspect("burst", "''", "''")},
-        {_suspect("service", "service", "''")},
-        {_suspect("host", "''", "'host=' || nullif(host, '')")},
-        {_suspect("service on host", "service", "'host=' || nullif(host, '')")},
-        {_suspect("release", "service", "'version=' || nullif(version, '')")}),
-    transform(traits, trait -> {_suspect("attribute", "''", "trait")}),
-    transform(traits, trait -> {_suspect("service with attribute", "service", "trait")}))"""
+def _evidence(errors: str = "errors", logs: str = "logs") -> str:
+    expected, others = f"({logs} * usual_share)", f"({logs} - {errors})"
+    return f"""if({errors} <= {expected}, 0D, {errors} * ln({errors} / {expected})
+        + if({others} = 0, 0D, {others} * ln({others} / ({logs} - {expected}))))"""
 
 
 def _usual_shares(windows: DataFrame) -> DataFrame:
-    """Each service's median daily error share, but no less than the share of all logs."""
-    days = summarize(
-        windows, ["service", "to_date(window_start) AS day"], share="sum(errors) / sum(logs)"
+    """Each service's median error share, but no less than that of all windows that are not high."""
+    medians = materialize(summarize(windows, ["service"], own="median(errors / logs)"))
+    calm = windows.join(medians, "service").where(
+        f"errors <= greatest({MIN_ERRORS}, {MIN_LIFT} * own * logs)"
     )
-    return (
-        summarize(days, ["service"], own="median(share)")
-        .withColumn("overall", windows.selectExpr("sum(errors) / sum(logs)").scalar())
-        .selectExpr("service", "least(greatest(own, overall), 0.99D) AS usual_share")
+    share = calm.selectExpr("(sum(errors) + 0.5D) / (sum(logs) + 1)").scalar()
+    return medians.withColumn("calm", share).selectExpr(
+        "service", "least(greatest(own, calm), 0.99D) AS usual_share"
     )
 
 
-def _burst_windows(windows: DataFrame, shares: DataFrame, seconds: int) -> DataFrame:
-    """One row per window of a burst, with the burst's `started_at` and `ended_at`.
-
-    Bursts of different services that touch are merged, because a failure spreads to its callers.
-    That leaves at most one row per window of the calendar to put in order.
-    """
+def _burst_windows(windows: DataFrame, seconds: int) -> DataFrame:
+    """One row per window of a service's burst, with the `burst` that it belongs to."""
     raised = (
-        derive(windows.join(shares, "service"), expected="logs * usual_share")
-        .transform(derive, evidence=_EVIDENCE)
-        .where(f"errors >= greatest({MIN_ERRORS}, {MIN_LIFT} * expected)")
+        derive(windows.join(materialize(_usual_shares(windows)), "service"), evidence=_evidence())
+        .where(f"errors >= greatest({MIN_ERRORS}, {MIN_LIFT} * logs * usual_share)")
         .where(f"evidence >= {WINDOW_EVIDENCE}")
     )
-    service_runs = derive(
-        with_runs(raised, seconds, ["service"]),
-        evidence="sum(evidence) OVER (PARTITION BY service, run_no)",
-    )
-    bursting = service_runs.where(f"evidence >= {BURST_EVIDENCE}").select("window_start").distinct()
-    run = "OVER (PARTITION BY run_no)"
-    return with_runs(bursting, seconds).selectExpr(
+    run = "OVER (PARTITION BY service, run_no)"
+    runs = with_runs(raised, seconds, ["service"]).selectExpr(
+        "service",
         "window_start",
+        "usual_share",
+        f"sum(evidence) {run} AS evidence",
         f"min(window_start) {run} AS started_at",
         f"timestampadd(SECOND, {seconds}, max(window_start) {run}) AS ended_at",
+        f"sum(logs) {run} AS burst_logs",
+        f"sum(errors) {run} AS burst_errors",
     )
+    return derive(runs.where(f"evidence >= {BURST_EVIDENCE}"), burst="started_at || ' ' || service")
 
 
-def _suspects(burst_logs: DataFrame, shares: DataFrame) -> DataFrame:
-    """Per burst and suspect that has errors: its `logs`, `errors` and `expected` errors."""
-    alike = summarize(
-        burst_logs,
-        [*_BURST, "service", "host", "attrs['service.version'] AS version", f"{_TRAITS} AS traits"],
-        logs="count(*)",
-        errors=ERROR_COUNT,
+def _alike_logs(logs: DataFrame, bursts: DataFrame) -> DataFrame:
+    """The logs and errors of each burst, counted by the `conditions` that they meet.
+
+    A log meets 'calls=<service>' if a call that it made failed during a burst of that service.
+    """
+    spans = derive(
+        logs.join(bursts, ["service", "window_start"]), trace=TRACE_ID, span="attrs['spanId']"
     )
-    sightings = alike.join(shares, "service").selectExpr(
-        *_BURST, "logs", "errors", "usual_share", f"inline({_SUSPECTS})"
+    failed_calls = summarize(
+        spans.where(f"{IS_ERROR} AND trace IS NOT NULL"),
+        ["trace", "nullif(attrs['parentSpanId'], '') AS span"],
+        callees="collect_set(service)",
     )
-    suspects = summarize(
-        sightings.where("condition IS NOT NULL"),
-        [*_BURST, "kind", "service", "condition"],
-        expected="sum(logs * usual_share)",
-        logs="sum(logs)",
-        errors="sum(errors)",
+    calling = spans.join(materialize(failed_calls), ["trace", "span"], "left")
+    return summarize(
+        derive(calling, failed_callees="array_remove(callees, service)"),
+        ["burst", "usual_share", f"{_CONDITIONS} AS conditions"],
+        logs="count(*)",
+        errors=ERROR_COUNT,
     )
-    return suspects.where("errors > 0")
-
 
-def rank_causes(
-    logs: DataFrame, window: timedelta = timedelta(minutes=15), limit: int = 10
-) -> DataFrame:
-    """Per burst, the likeliest suspects: services, hosts, releases, attributes and combinations.
 
-    `explained_pct` is the suspect's part of the burst's surplus errors.
+def _best_suspects(unexplained: DataFrame) -> DataFrame:
+    """Per burst, the `suspect` that splits its logs best, with its `logs`, `errors` and `score`."""
+    counts = {"logs": "sum(logs)", "errors": "sum(errors)"}
+    totals = summarize(unexplained, ["burst"], **{f"all_{n}": c for n, c in counts.items()})
+    sightings = derive(unexplained, suspect=f"explode({_SUSPECTS})")
+    suspects = summarize(sightings, ["burst", "usual_share", "suspect"], **counts)
+    scored = derive(
+        suspects.join(materialize(totals), "burst").where("errors / logs >= all_errors / all_logs"),
+        score=f"round({_evidence()} - {CONDITION_PENALTY} * size(suspect), 6)",
+        others=f"round({_evidence('(all_errors - errors)', '(all_logs - logs)')}, 6)",
+    )
+    best = "min_by(struct(suspect, logs, errors, score), struct(-score - others, suspect))"
+    return summarize(scored, ["burst"], best=best).select("burst", "best.*")
+
+
+def _causes(unexplained: DataFrame) -> DataFrame:
+    """Each burst's best suspect, and then the best of the rest for as long as one has evidence."""
+    rounds = [materialize(_best_suspects(unexplained))]
+    while not rounds[-1].where("size(suspect) > 0").isEmpty():
+        judged = unexplained.join(rounds[-1].select("burst", "suspect"), "burst")
+        unexplained = materialize(
+            judged.where("size(array_except(suspect, conditions)) > 0").drop("suspect")
+        )
+        rounds.append(materialize(_best_suspects(unexplained).where(f"score >= {BURST_EVIDENCE}")))
+    return union_all(rounds)
+
+
+def _incidents(causes: DataFrame, alike: DataFrame, bursts: DataFrame) -> DataFrame:
+    """For each `burst` that is tied to an earlier one, the first burst of its `incident`."""
+    # A release belongs to its service, while hosts and attributes are shared.
+    shared = causes.selectExpr("burst", "explode(suspect) AS tie").where("tie NOT LIKE 'version=%'")
+    calls = alike.where("errors > 0").selectExpr("burst", "explode(conditions) AS tie")
+    callees = bursts.selectExpr("burst", "'calls=' || service AS tie")
+    ties = union_all([shared, calls.where("tie LIKE 'calls=%'"), callees]).distinct()
+    tied = materialize(ties.join(bursts.select("burst", "window_start"), "burst"))
+    firsts = materialize(summarize(tied, ["window_start", "tie"], label="min(burst)"))
+    edges = tied.join(firsts, ["window_start", "tie"]).where("label < burst")
+    components = connected_components(edges.selectExpr("burst AS node", "label").distinct())
+    return components.selectExpr("node AS burst", "label AS incident")
+
+
+def rank_causes(logs: DataFrame, window: timedelta = timedelta(minutes=15)) -> DataFrame:
+    """Every burst of every service, with one row for each of its causes, the strongest first.
+
+    A cause is the service as a whole, a host, a release, an attribute, a called service, or two
+    such conditions together. Its `logs` and `errors` leave out those of the causes that were found
+    before it, and `explained_pct` is its part of the burst's surplus errors. `incident` names the
+    first of the bursts that belong together, by its start and service.
     """
     seconds = int(window.total_seconds())
     logs = derive(logs, window_start=window_start("timestamp", seconds))
     windows = materialize(
         summarize(logs, ["service", "window_start"], logs="count(*)", errors=ERROR_COUNT)
     )
-    shares = materialize(_usual_shares(windows))
-    bursts = materialize(_burst_windows(windows, shares, seconds))
-    suspects = materialize(_suspects(logs.join(bursts, "window_start"), shares))
-
-    totals = suspects.where("kind = 'burst'").selectExpr(
-        *_BURST, "logs AS burst_logs", "errors AS burst_errors", "errors - expected AS surplus"
-    )
-    # A condition that all of a service's logs meet only names that service again.
-    services = suspects.where("kind = 'service'").selectExpr(
-        *_BURST, "service", "logs AS service_logs"
+    bursts = materialize(_burst_windows(windows, seconds))
+    alike = materialize(_alike_logs(logs, bursts))
+    causes = _causes(alike)
+    in_order = "OVER (PARTITION BY burst ORDER BY score DESC, suspect)"
+    placed = derive(
+        causes.join(bursts.where("window_start = started_at"), "burst"),
+        place=f"row_number() {in_order}",
+        whole=f"size(first(suspect) {in_order}) = 0",
     )
-    telling = suspects.join(services, [*_BURST, "service"], "left").where(
-        "kind <> 'burst' AND (kind = 'service' OR logs IS DISTINCT FROM service_logs)"
+    # A service that mainly fails as a whole explains the failures of all its parts.
+    placed = derive(
+        placed.where("place = 1 OR NOT whole"),
+        logs="if(whole, burst_logs, logs)",
+        errors="if(whole, burst_errors, errors)",
+        score=f"if(whole, round({_evidence('burst_errors', 'burst_logs')}, 6), score)",
     )
-    penalty = f"if(service <> '' AND condition <> '', {CONDITION_PENALTY}, 0)"
-    scored = derive(telling, score=f"round({_EVIDENCE} - {penalty}, 6)")
-    order = [F.desc("score"), "condition", "service", "kind"]
-    ranked = top_rows(scored.where("score > 0"), order, limit, _BURST)
-    explained = percent("(errors - expected)", "greatest(surplus, errors - expected)")
-    return ranked.join(totals, _BURST).selectExpr(
-        *_BURST,
+    surplus = "(errors - logs * usual_share)"
+    explained = percent(surplus, f"greatest(burst_errors - burst_logs * usual_share, {surplus})")
+    return placed.join(_incidents(placed, alike, bursts), "burst", "left").selectExpr(
+        "coalesce(incident, burst) AS incident",
+        "service",
+        "started_at",
+        "ended_at",
         "burst_logs",
         "burst_errors",
         "place",
-        "kind",
-        "service",
-        "condition",
+        f"{_KIND} AS kind",
+        "array_join(suspect, ' and ') AS condition",
         "logs",
         "errors",
-        "round(expected, 6) AS expected_errors",
+        "round(logs * usual_share, 6) AS expected_errors",
         f"round({explained}, 4) AS explained_pct",
         "score",
     )

@@ -84,24 +84,44 @@ def _mask_rare_words(shapes: DataFrame) -> DataFrame:
 
 
 def learn(logs: DataFrame) -> DataFrame:
-    """One row per `shape_id`, with its `template` and the word positions of its `slots`."""
+    """One row per `shape_id`, with its `template`, the positions of its `slots`, and `layout`."""
     first = materialize(_mask_rare_words(derive(logs, shape=_shape("message"))))
     is_slot = one_of("word", _MASKS)
     piece = f"concat_ws('', gap, if({is_slot}, '{SLOT}', word))"
     final = _in_words(_mask_rare_words(first)).selectExpr(
         "shape_id AS first_id",
         f"array_join(zip_with(gaps, words, (gap, word) -> {piece}), '') AS template",
+        "xxhash64(gaps) AS layout",
         f"array_compact(transform(words, (word, i) -> if({is_slot}, i, NULL))) AS slots",
     )
     shapes = first.selectExpr("shape_id", f"{_id('shape')} AS first_id")
     return shapes.join(materialize(final), "first_id").drop("first_id")
 
 
+def extend(templates: DataFrame, logs: DataFrame) -> DataFrame:
+    """Stored `templates`, plus a row for each new shape of some logs that one of them fits.
+
+    A template fits if it has the shape's layout and all its fixed words. The most specific wins.
+    """
+    shapes = logs.selectExpr(f"{_shape('message')} AS shape").distinct()
+    new = derive(shapes, shape_id=_id("shape")).join(templates, "shape_id", "left_anti")
+    slot_sets = materialize(templates.select("layout", "slots").distinct())
+    words = f"transform(words, (word, i) -> if(array_contains(slots, i), '{SLOT}', word))"
+    spelled = f"array_join(zip_with(gaps, {words}, (gap, word) -> concat_ws('', gap, word)), '')"
+    tried = derive(_in_words(new), layout="xxhash64(gaps)").join(slot_sets, "layout")
+    known = materialize(templates.select("template").distinct())
+    fitting = derive(tried, template=spelled).join(known, "template")
+    best = "min_by(struct(template, layout, slots), struct(size(slots), template))"
+    return templates.unionByName(
+        summarize(fitting, ["shape_id"], best=best).select("shape_id", "best.*")
+    )
+
+
 def assign(logs: DataFrame, templates: DataFrame) -> DataFrame:
     """Add each log's `template_id`, `template`, slot `parameters` and `stack_trace`.
 
-    Together they spell the whole message. `templates` is the stored result of `learn`; a log whose
-    shape it lacks has no template.
+    Together they spell the whole message. `templates` is the stored result of `learn`, or for
+    later logs that of `extend`; a log whose shape it lacks has no template.
     """
     last_word = "get(words, size(words) - 1)"
     ends_in_frames = f"contains({last_word}, '\\n') AND endswith(message, {last_word})"

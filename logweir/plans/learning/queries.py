@@ -12,7 +12,7 @@ from logweir.models.host_clusters import cluster_hosts
 from logweir.operators.filters import LogFilter
 from logweir.operators.frames import materialize
 from logweir.session import work_folder
-from logweir.sources.datasets import STORED_LOGS
+from logweir.sources.datasets import INCIDENT_LOGS, STORED_LOGS
 
 HISTORY_START = date(2025, 3, 1)
 
@@ -80,5 +80,10 @@ def template_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incident_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The error bursts, each with its ten likeliest causes."""
+    """Each service's error bursts with their causes, and the incidents that they belong to."""
     return root_causes.rank_causes(STORED_LOGS.load(spark, data_dir))
+
+
+def fleet_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`incident_root_causes` for a busy fleet, whose bursts are short and overlap."""
+    return root_causes.rank_causes(INCIDENT_LOGS.load(spark, data_dir), timedelta(minutes=5))

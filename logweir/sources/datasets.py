@@ -89,6 +89,7 @@ class Dataset:
 
 
 STORED_LOGS = Dataset("stored_logs", LOG_FIELDS)
+INCIDENT_LOGS = Dataset("incident_logs", LOG_FIELDS)
 REST_REQUESTS = Dataset("rest_requests", {**REQUEST_FIELDS, "body": "string"})
 OTLP_REQUESTS = Dataset(
     "otlp_requests", {**REQUEST_FIELDS, "content_type": "string", "body": "binary"}

@@ -7,10 +7,12 @@ from datetime import UTC, date, datetime, timedelta
 from itertools import pairwise
 
 import numpy as np
+import pytest
 from pyspark.ml import PipelineModel
 
 from logweir.models import error_classifier, host_clusters, root_causes, templates
 from logweir.plans.learning import queries
+from logweir.sources.datasets import INCIDENT_LOGS, STORED_LOGS
 from tests.support.rows import assert_same_rows, at, frame, log, rows_of, stored, values
 
 
@@ -96,6 +98,24 @@ def test_equal_hosts_share_a_cluster(spark):
     assert values(found, "host", "cluster_no") == [*((host, 0) for host in "abcd"), ("e", 1)]
 
 
+def test_clusters_that_stay_too_loose_are_reported(spark):
+    logs = frame(spark, [log(host=f"h{n}", response_duration_ms=2.0**n) for n in range(9)])
+    with pytest.warns(host_clusters.LooseClusters, match="of the variance"):
+        found = host_clusters.cluster_hosts(logs, clusters=2, max_spread=0.01, max_starts=2)
+    assert set(values(found, "cluster_no")) == {0, 1}
+
+
+def test_stored_templates_take_in_new_values_of_their_slots(spark):
+    names = ["ada", "bo", "cy", "di", "ed"]
+    known = templates.learn(frame(spark, [log(message=f"user {name} logged in") for name in names]))
+    later = frame(spark, [log(message="user zoe logged in"), log(message="user zoe went out")])
+    assigned = templates.assign(later, templates.extend(known, later))
+    assert values(assigned, "message", "template", "parameters") == [
+        ("user zoe logged in", "user <*> logged in", ["zoe"]),
+        ("user zoe went out", None, None),
+    ]
+
+
 def test_planted_templates_are_recovered(spark):
     pick = random.Random(3).choice
     names, things = ["ada", "bo", "cy", "di", "ed", "flo"], ["cart", "order", "user", "заказ"]
@@ -132,49 +152,75 @@ def test_template_and_parameters_give_the_message_back(spark, data_dir):
     assert values(catalog, "template", "logs") == sorted(volumes.items())
 
 
-def test_each_planted_fault_is_the_first_suspect_of_its_burst(spark):
-    # Which logs fail, by the hour of three days of traffic in which they do.
-    faults = {
-        10: lambda row: row["service"] == "db",
-        25: lambda row: row["host"] == "h1",
-        40: lambda row: row["service"] == "web" and row["attrs"]["service.version"] == "2",
-        55: lambda row: row["service"] == "api" and row["attrs"]["region"] == "west",
-    }
+def test_each_planted_fault_is_found_and_unrelated_ones_stay_apart(spark):
+    # The hours of two days of traffic in which logs fail, and the conditions that those meet.
+    faults = [
+        (range(4, 6), {"service=api"}),
+        (range(6, 7), {"service=db"}),
+        (range(12, 13), {"host=h1"}),
+        (range(20, 22), {"service=web", "version=2"}),
+        (range(21, 23), {"service=api", "region=west"}),
+        (range(30, 31), {"service=db", "host=h2"}),
+        (range(30, 31), {"service=db", "region=east"}),
+        (range(36, 37), {"service=web", "region=west", "version=1"}),
+    ]
+    choices = {"service": ["api", "db", "web"], "host": ["h1", "h2", "h3"]}
+    choices |= {"version": ["1", "2"], "region": ["east", "west"]}
     chance, logs = random.Random(5), []
-    for step in range(72 * 600):
-        row = log(
-            timestamp=at(seconds=6 * step),
-            service=chance.choice(["api", "db", "web"]),
-            host=chance.choice(["h1", "h2", "h3"]),
-            attrs={
-                "service.version": chance.choice("12"),
-                "region": chance.choice(["east", "west"]),
-            },
-        )
-        is_faulty = step // 600 in faults and faults[step // 600](row)
-        failed = chance.random() < (0.8 if is_faulty else 0.02)
-        logs.append(row | {"log_level": "ERROR" if failed else "INFO"})
-    ranked = root_causes.rank_causes(frame(spark, logs)).where("place = 1")
-    first_suspects = {
-        round((row["started_at"] - at()) / timedelta(hours=1)): (row["service"], row["condition"])
-        for row in rows_of(ranked)
-    }
-    assert first_suspects == {
-        10: ("db", ""),
-        25: ("", "host=h1"),
-        40: ("web", "version=2"),
-        55: ("api", "region=west"),
-    }
+    for step in range(48 * 900):
+        own = {name: chance.choice(options) for name, options in choices.items()}
+        met = {f"{name}={value}" for name, value in own.items()}
+        is_faulty = any(step // 900 in hours and needed <= met for hours, needed in faults)
+        level = "ERROR" if chance.random() < (0.8 if is_faulty else 0.02) else "INFO"
+        attrs = {"service.version": own.pop("version"), "region": own.pop("region")}
+        own |= {"environment": "prod", "attrs": attrs}
+        logs.append(log(timestamp=at(seconds=4 * step), log_level=level, **own))
+    incidents = defaultdict(set)
+    for row in rows_of(root_causes.rank_causes(frame(spark, logs))):
+        hour = round((row["started_at"] - at()) / timedelta(hours=1))
+        incidents[row["incident"]].add((hour, row["service"], row["condition"]))
+    assert [incidents[name] for name in sorted(incidents)] == [
+        {(4, "api", "")},
+        {(6, "db", "")},
+        {(12, service, "host=h1") for service in choices["service"]},
+        {(20, "web", "version=2")},
+        {(21, "api", "region=west")},
+        {(30, "db", "host=h2"), (30, "db", "region=east")},
+        {(36, "web", "region=west and version=1")},
+    ]
+
+
+def test_a_failing_service_is_the_cause_of_its_callers_burst(spark):
+    logs = []
+    for step in range(3000):
+        level = "ERROR" if step % 2 and step // 300 == 4 or step % 97 == 0 else "INFO"
+        call = {"timestamp": at(seconds=6 * step), "log_level": level}
+        span = {"traceId": f"t{step}", "spanId": "a"}
+        logs.append(log(service="web", attrs=span, **call))
+        if step % 2:
+            child = span | {"spanId": "b", "parentSpanId": "a"}
+            logs.append(log(service="db", attrs=child, **call))
+    ranked = root_causes.rank_causes(frame(spark, logs))
+    assert values(ranked, "incident", "service", "kind", "condition") == [
+        ("2025-04-02 14:00:00 db", "db", "service", ""),
+        ("2025-04-02 14:00:00 db", "web", "called service", "calls=db"),
+    ]
 
 
-def test_suspects_are_ranked_with_their_true_counts(spark, data_dir):
-    logs = stored(data_dir)
-    ranking = rows_of(queries.incident_root_causes(spark, data_dir).orderBy("started_at", "place"))
+@pytest.mark.parametrize(
+    ("query", "dataset"),
+    [(queries.incident_root_causes, STORED_LOGS), (queries.fleet_root_causes, INCIDENT_LOGS)],
+)
+def test_the_causes_of_the_sample_are_ranked_with_true_counts(spark, sample_dir, query, dataset):
+    logs = stored(sample_dir, dataset)
+    ranking = rows_of(query(spark, sample_dir).orderBy("started_at", "service", "place"))
+    assert ranking
     for row, following in pairwise(ranking):
         assert following["place"] == 1 or following["score"] <= row["score"]
     for row in ranking:
-        during = [one for one in logs if row["started_at"] <= one["timestamp"] < row["ended_at"]]
+        own = [one for one in logs if one["service"] == row["service"]]
+        during = [one for one in own if row["started_at"] <= one["timestamp"] < row["ended_at"]]
         assert (row["burst_logs"], row["burst_errors"]) == (len(during), sum(map(is_error, during)))
-        if row["kind"] == "service":
-            own = [one for one in during if one["service"] == row["service"]]
-            assert (row["logs"], row["errors"]) == (len(own), sum(map(is_error, own)))
+        assert row["expected_errors"] < row["errors"] <= row["logs"] <= row["burst_logs"]
+        if (row["kind"], row["place"]) == ("service", 1):
+            assert (row["logs"], row["errors"]) == (row["burst_logs"], row["burst_errors"])
