@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logweir.functions.events import HOUR, IS_ERROR
 from logweir.operators import panels, percentiles
-from logweir.operators.filters import VIEW_START, select_by_views
+from logweir.operators.filters import VIEW_START, select_by_views, span_of
 from logweir.operators.frames import derive, materialize, summarize, union_all
+from logweir.operators.ranking import top_rows
 from logweir.session import concurrently
 from logweir.sources.datasets import DASHBOARD_VIEWS
 from logweir.sources.log_table import read_logs
@@ -29,14 +30,6 @@ PANEL_FIELDS = {
 }
 
 _VIEW = ["view_id"]
-_CHARTED_COLUMNS = (
-    "timestamp",
-    "log_level",
-    "service",
-    "request_path",
-    "response_status",
-    "response_duration_ms",
-)
 _TOTALS = ("total_logs", "errors", "error_rate_pct", "active_services")
 _HOUR_TEXT = "date_format(bucket, 'yyyy-MM-dd HH:mm')"
 
@@ -62,30 +55,41 @@ def _columns(panel: str, rows: DataFrame, names: Sequence[str], bucket: str = "'
     return _series(panel, stacked, "series", "value", bucket)
 
 
-def _overview(charted: DataFrame, views: DataFrame) -> DataFrame:
-    kpis = views.select(_VIEW).join(panels.overview_kpis(charted, by=_VIEW), _VIEW, "left")
-    return _columns("overview_kpis", kpis.fillna(0, _TOTALS), [*_TOTALS, "p95_ms"])
+def _latencies(selected: DataFrame) -> DataFrame:
+    """The percentiles of each view as a whole, of each of its hours and of each of its paths."""
+    groups = f"""stack(3, 'view', '', 'hour', {_HOUR_TEXT}, 'path', nullif(request_path, ''))
+        AS (grain, name)"""
+    grouped = derive(selected, bucket=HOUR).selectExpr(*_VIEW, "response_duration_ms", groups)
+    keys = [*_VIEW, "grain", "name"]
+    found = percentiles.latency(grouped.where("name IS NOT NULL"), keys, percentiles.P50_P95_P99)
+    return materialize(found)
 
 
-def _latency(charted: DataFrame) -> DataFrame:
-    hours = panels.latency_percentiles(charted, by=_VIEW)
-    return _columns("latency_percentiles", hours, list(percentiles.P50_P95_P99), _HOUR_TEXT)
-
-
-def _slowest(charted: DataFrame) -> DataFrame:
-    paths = panels.slowest_paths(charted, by=_VIEW)
-    return _series("slowest_paths", paths, "request_path", "p95_ms")
+def _latency_panels(latencies: DataFrame, views: DataFrame) -> DataFrame:
+    overall = views.select(_VIEW).join(latencies.where("grain = 'view'"), _VIEW, "left")
+    hours, paths = latencies.where("grain = 'hour'"), latencies.where("grain = 'path'")
+    slowest = top_rows(paths, panels.slowest_first("name"), panels.RANKING_LENGTH, _VIEW)
+    return union_all(
+        [
+            _columns("overview_kpis", overall, ["p95_ms"]),
+            _columns("latency_percentiles", hours, list(percentiles.P50_P95_P99), "name"),
+            _series("slowest_paths", slowest, "name", "p95_ms"),
+        ]
+    )
 
 
-def _counts(charted: DataFrame) -> DataFrame:
-    volume = panels.volume_by_level(charted, by=_VIEW)
-    errors = panels.errors_over_time(charted, by=_VIEW)
-    statuses = panels.http_status_counts(charted, by=_VIEW)
+def _count_panels(tallies: DataFrame, views: DataFrame) -> DataFrame:
+    totals = panels.headline_counts(panels.headline_cells(tallies, _VIEW), _VIEW)
+    totals = views.select(_VIEW).join(totals, _VIEW, "left").fillna(0, _TOTALS)
+    volume = panels.volume_by_level(tallies, by=_VIEW)
+    errors = panels.errors_over_time(tallies, by=_VIEW)
+    statuses = panels.http_status_counts(tallies, by=_VIEW)
     return union_all(
         [
+            _columns("overview_kpis", totals, _TOTALS),
             _series("volume_by_level", volume, "log_level", "logs", _HOUR_TEXT),
             _series("errors_over_time", errors, "'errors'", "errors", _HOUR_TEXT),
-            _series("top_services", panels.top_services(charted, by=_VIEW), "service", "logs"),
+            _series("top_services", panels.top_services(tallies, by=_VIEW), "service", "logs"),
             _series("http_status_counts", statuses, "response_status", "logs"),
         ]
     )
@@ -93,15 +97,15 @@ def _counts(charted: DataFrame) -> DataFrame:
 
 def _newest_hours(views: DataFrame, listable: DataFrame) -> DataFrame:
     """The views, each cut to the last hours that hold enough of its logs to fill a list."""
-    hours = summarize(listable, [*_VIEW, f"{HOUR} AS bucket"], logs="count(*)")
+    hours = summarize(listable, [*_VIEW, f"{HOUR} AS bucket"], logs="sum(tally)")
     newer = "sum(logs) OVER (PARTITION BY view_id ORDER BY bucket DESC) - logs"
     needed = derive(hours, newer=newer).where(f"newer < {panels.LIST_LENGTH}")
     starts = summarize(needed, _VIEW, first_hour="min(bucket)")
     return derive(views.join(starts, _VIEW), time_from=f"greatest({VIEW_START}, first_hour)")
 
 
-def _list(panel: Callable, logs: DataFrame, charted: DataFrame, views: DataFrame) -> DataFrame:
-    newest = select_by_views(logs, _newest_hours(views, charted.where(_LISTS[panel])))
+def _list(panel: Callable, logs: DataFrame, tallies: DataFrame, views: DataFrame) -> DataFrame:
+    newest = select_by_views(logs, _newest_hours(views, tallies.where(_LISTS[panel])))
     entries = panel(newest, by=_VIEW).selectExpr(
         "view_id",
         f"'{panel.__name__}' AS panel",
@@ -117,18 +121,20 @@ def _list(panel: Callable, logs: DataFrame, charted: DataFrame, views: DataFrame
 def refresh(spark: SparkSession, logs: str, views: str, output: str) -> Table:
     """Compute every panel for every view, and replace the table at `output` with them.
 
-    The views' ranges are scanned once, keeping only the few columns that the charts need. Those
-    also tell which hours the two lists have to read.
+    The views' ranges are scanned three times: once for all counts, and twice for all percentiles.
+    The counts also tell which hours the two lists have to read.
     """
-    stored, settings = read_logs(spark, logs), DASHBOARD_VIEWS.read(spark, views)
-    charted = materialize(select_by_views(stored, settings).selectExpr(*_VIEW, *_CHARTED_COLUMNS))
+    settings = DASHBOARD_VIEWS.read(spark, views)
+    stored = read_logs(spark, logs, span_of(settings))
+    selected = select_by_views(stored, settings)
+
+    def counts_and_lists() -> DataFrame:
+        tallies = materialize(panels.tallies(selected, _VIEW))
+        lists = concurrently(spark, *(partial(_list, p, stored, tallies, settings) for p in _LISTS))
+        return union_all([_count_panels(tallies, settings), *lists])
+
     parts = concurrently(
-        spark,
-        partial(_overview, charted, settings),
-        partial(_latency, charted),
-        partial(_slowest, charted),
-        partial(_counts, charted),
-        *(partial(_list, panel, stored, charted, settings) for panel in _LISTS),
+        spark, counts_and_lists, lambda: _latency_panels(_latencies(selected), settings)
     )
     table = Table(spark, output, PANEL_FIELDS, "view_id", ["panel", "bucket", "series", "place"])
     table.replace(union_all(parts))

@@ -1,7 +1,8 @@
 """The dashboard's panels.
 
 Each takes the logs, a `LogFilter`, and optionally columns to compute the panel `by`, which is how
-one pass serves many saved views. Repeated rows count everywhere.
+one pass serves many saved views. Repeated rows count everywhere. The panels that only count also
+take `tallies` in place of the logs, so that they can share one scan.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweir.functions.events import ERROR_COUNT, HAS_STATUS, HOUR, IS_ERROR, percent
+from logweir.functions.events import HAS_STATUS, HOUR, IS_ERROR, percent
 from logweir.operators import percentiles
 from logweir.operators.filters import ALL_LOGS, PATTERN_COLUMNS, LogFilter
 from logweir.operators.frames import derive, summarize
@@ -26,10 +27,27 @@ def newest_first(*tie_breakers: str) -> list[Column | str]:
     return [F.desc("timestamp"), F.desc("id"), *tie_breakers]
 
 
+def slowest_first(tie_breaker: str) -> list[Column | str]:
+    """By p95, rounded so that floating-point noise does not decide between equally slow paths."""
+    return [F.round("p95_ms", 6).desc(), tie_breaker]
+
+
+def tallies(logs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The logs reduced to their hour, level, service and status, each such row with its `tally`."""
+    keys = [*by, f"{HOUR} AS timestamp", "log_level", "service", "response_status"]
+    return summarize(logs, keys, tally="count(*)")
+
+
+def _count(logs: DataFrame, condition: str = "true") -> str:
+    if "tally" in logs.columns:
+        return f"sum(if({condition}, tally, 0))"
+    return f"count_if({condition})"
+
+
 def headline_cells(logs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Counts per service and status, from which the headline numbers follow exactly."""
     keys = [*by, "service", "response_status"]
-    return summarize(logs, keys, logs="count(*)", errors=ERROR_COUNT)
+    return summarize(logs, keys, logs=_count(logs), errors=_count(logs, IS_ERROR))
 
 
 def headline_counts(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -66,7 +84,7 @@ def volume_by_level(
     logs: DataFrame, where: LogFilter = ALL_LOGS, by: Sequence[str] = ()
 ) -> DataFrame:
     """Logs per hour and level."""
-    return summarize(where.apply(logs), [*by, f"{HOUR} AS bucket", "log_level"], logs="count(*)")
+    return summarize(where.apply(logs), [*by, f"{HOUR} AS bucket", "log_level"], logs=_count(logs))
 
 
 def errors_over_time(
@@ -74,7 +92,7 @@ def errors_over_time(
 ) -> DataFrame:
     """Errors per hour, for the hours that have any."""
     errors = where.apply(logs).where(IS_ERROR)
-    return summarize(errors, [*by, f"{HOUR} AS bucket"], errors="count(*)")
+    return summarize(errors, [*by, f"{HOUR} AS bucket"], errors=_count(logs))
 
 
 def top_services(
@@ -84,7 +102,7 @@ def top_services(
     limit: int = RANKING_LENGTH,
 ) -> DataFrame:
     """The services that log the most."""
-    volumes = summarize(where.apply(logs), [*by, "service"], logs="count(*)")
+    volumes = summarize(where.apply(logs), [*by, "service"], logs=_count(logs))
     return top_rows(volumes, [F.desc("logs"), "service"], limit, by)
 
 
@@ -93,7 +111,7 @@ def http_status_counts(
 ) -> DataFrame:
     """The number and share of each HTTP status, among the logs that have one."""
     answered = where.apply(logs).where(HAS_STATUS)
-    counts = summarize(answered, [*by, "response_status"], logs="count(*)")
+    counts = summarize(answered, [*by, "response_status"], logs=_count(logs))
     # A status has 16 bits, which bounds the window.
     return counts.withColumn("total", F.sum("logs").over(Window.partitionBy(*by))).selectExpr(
         *by, "response_status", "logs", f"{percent('logs', 'total')} AS share_pct"
@@ -117,9 +135,7 @@ def slowest_paths(
     """The request paths with the highest exact p95 latency."""
     calls = where.apply(logs).where("request_path <> ''")
     paths = percentiles.latency(calls, [*by, "request_path"], percentiles.P95)
-    # Rounded, so that floating-point noise does not decide between equally slow paths.
-    order = [F.round("p95_ms", 6).desc(), "request_path"]
-    return top_rows(paths, order, limit, by)
+    return top_rows(paths, slowest_first("request_path"), limit, by)
 
 
 def recent_errors(

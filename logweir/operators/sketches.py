@@ -5,9 +5,10 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from logweir.functions.events import IS_TIMED, LOG_DATE
-from logweir.operators.frames import summarize
+from logweir.operators.frames import materialize, summarize
 from logweir.operators.percentiles import P50_P95_P99
 
 # HyperLogLog sketches of 2^14 registers: at most 16 KiB each, with a standard error of 0.8%.
@@ -29,6 +30,10 @@ _DISTINCT_COLUMNS = {
 
 # The sketches of all tasks are merged in this many groups before the last merge.
 _MERGE_GROUPS = 256
+_MERGE_GROUP = f"pmod(spark_partition_id(), {_MERGE_GROUPS}) AS merge_group"
+
+# A sketch holds a message up to this size itself, and a digest in place of a longer one.
+_MESSAGE_KEY = "if(octet_length(message) <= 256, '=' || message, '#' || sha2(message, 256))"
 
 
 def _hll(column: str) -> str:
@@ -42,12 +47,27 @@ def latency_estimates(accuracy: int) -> dict[str, str]:
     return {name: f"{summary}[{i}]" for i, name in enumerate(P50_P95_P99)}
 
 
-def latency_percentiles(logs: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Estimated latency percentiles per service (grain 'service') and overall (grain 'all')."""
-    grains = logs.where(IS_TIMED).selectExpr(
-        "stack(2, 'service', service, 'all', '') AS (grain, service)", "response_duration_ms"
+def latency_percentiles(logs: DataFrame, sketch_size: int = 16_384) -> DataFrame:
+    """Estimated latency percentiles per service (grain 'service') and overall (grain 'all').
+
+    The tasks' KLL sketches are merged in two levels, so no reducer has to take all of them. The
+    error in rank is about 3 / `sketch_size`.
+    """
+    grains = logs.where(IS_TIMED).selectExpr("service", "response_duration_ms", _MERGE_GROUP)
+    partial = summarize(
+        grains.selectExpr(
+            "* EXCEPT (service)", "stack(2, 'service', service, 'all', '') AS (grain, service)"
+        ),
+        ["grain", "service", "merge_group"],
+        timed="count(*)",
+        sketch=f"kll_sketch_agg_double(response_duration_ms, {sketch_size:d})",
     )
-    return summarize(grains, ["grain", "service"], timed="count(*)", **latency_estimates(accuracy))
+    merged = f"kll_merge_agg_double(sketch, {sketch_size:d})"
+    estimates = {
+        name: f"kll_sketch_get_quantile_double({merged}, {fraction}D)"
+        for name, fraction in P50_P95_P99.items()
+    }
+    return summarize(partial, ["grain", "service"], timed="sum(timed)", **estimates)
 
 
 def daily_distinct_counts(logs: DataFrame) -> DataFrame:
@@ -85,13 +105,14 @@ def frequent_messages(logs: DataFrame, share: float = 0.005, error: float = 0.00
 
     One scan fills frequent-items sketches, so the messages themselves are never shuffled. A
     sketch of k counters is off by at most 3.5 / k of all logs; k keeps that under half the error.
+    Only if a long message is among the frequent ones does a second scan fetch its text.
     """
     counters = math.ceil(7 / error)
     cutoff = share - error / 2
     partial = summarize(
-        logs.selectExpr("message", f"pmod(spark_partition_id(), {_MERGE_GROUPS}) AS merge_group"),
+        logs.selectExpr(f"{_MESSAGE_KEY} AS key", _MERGE_GROUP),
         ["merge_group"],
-        sketch=f"approx_top_k_accumulate(message, {counters})",
+        sketch=f"approx_top_k_accumulate(key, {counters})",
         logs="count(*)",
     )
     # Grouped by a constant, so that no logs give no row instead of an empty sketch.
@@ -102,5 +123,9 @@ def frequent_messages(logs: DataFrame, share: float = 0.005, error: float = 0.00
         total_logs="sum(logs)",
     )
     top = f"approx_top_k_estimate(sketch, {math.ceil(1 / (share - error))})"
-    frequent = merged.selectExpr(f"inline({top}) AS (message, logs)", "total_logs")
-    return frequent.where(f"logs >= {cutoff!r}D * total_logs")
+    estimates = merged.selectExpr(f"inline({top}) AS (key, logs)", "total_logs")
+    frequent = materialize(estimates.where(f"logs >= {cutoff!r}D * total_logs"))
+    if frequent.where("startswith(key, '#')").isEmpty():
+        return frequent.selectExpr("substr(key, 2) AS message", "logs", "total_logs")
+    texts = logs.selectExpr(f"{_MESSAGE_KEY} AS key", "message").join(F.broadcast(frequent), "key")
+    return texts.select("message", "logs", "total_logs").distinct()

@@ -117,6 +117,12 @@ def test_frequent_messages_among_far_more_rare_ones_than_counters(spark):
     assert_frequent(rows_of(sketches.frequent_messages(logs)), Counter(spread=2000), 400_000)
 
 
+def test_a_long_frequent_message_is_reported_whole(spark):
+    message = "CASE id % 4 WHEN 0 THEN repeat('trace ', 500) WHEN 1 THEN '#1' ELSE string(id) END"
+    found = sketches.frequent_messages(spark.range(2000).selectExpr(f"{message} AS message"))
+    assert values(found, "message", "logs") == [("#1", 500), ("trace " * 500, 500)]
+
+
 def test_the_sample_has_all_failed_requests_and_a_tenth_of_the_rest(spark, data_dir):
     logs, errors = Counter(), Counter()
     for row in stored(data_dir):

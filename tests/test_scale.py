@@ -3,12 +3,21 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
+from logweir.jobs import dashboard
 from logweir.operators import batches, gateway, panels, payloads, percentiles
 from logweir.operators.filters import select_by_views
+from logweir.operators.frames import possibly_among
 from logweir.plans.catalog import all_queries
 from logweir.session import CHECKPOINT_DIR, overridden, work_folder
-from logweir.sources.datasets import DASHBOARD_VIEWS, REST_REQUESTS, STORED_LOGS, TOPIC_RECORDS
+from logweir.sources.datasets import (
+    DASHBOARD_VIEWS,
+    REST_REQUESTS,
+    STORED_LOGS,
+    TOPIC_RECORDS,
+    no_rows,
+)
 from logweir.sources.feeds import CHANNELS, Feeds
 from logweir.sources.log_table import LogTable
 from tests.support.rows import frame, log, plan_of, values
@@ -75,6 +84,36 @@ def test_the_gateway_needs_no_shuffle_and_one_trip_to_python(spark, awkward_dir)
     assert plan.count("ArrowEvalPython") == 1
 
 
+def test_stored_keys_are_thinned_out_before_they_are_shuffled(spark):
+    stored, batch = spark.range(300_000), spark.range(0, 300_000, 300)
+    likely = possibly_among(stored, batch, ["id"])
+    assert 1000 <= len(likely.collect()) <= 1010 and batch.subtract(likely).isEmpty()
+    assert re.search(r"Broadcast.*LeftSemi.*\n.*Range \(0, 300000, step=1,", plan_of(likely))
+
+
+@pytest.mark.parametrize("name", ["rest_ingest", "archive_and_restore", "writer_resume"])
+def test_batch_jobs_cache_nothing(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.delattr(type(spark.range(0)), "persist")
+    monkeypatch.delattr(DataFrame, "persist")
+    assert not all_queries()[name](spark, awkward_dir).isEmpty()
+
+
+def test_a_dashboard_refresh_scans_the_ranges_three_times(spark, sample_dir, tmp_path, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, path: str) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    # The lists read only their newest hours.
+    monkeypatch.setattr(dashboard, "_list", lambda *_: no_rows(spark, dashboard.PANEL_FIELDS))
+    inputs = STORED_LOGS.location(sample_dir), DASHBOARD_VIEWS.location(sample_dir)
+    with overridden(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        dashboard.refresh(spark, *inputs, f"{tmp_path}/panels")
+    assert 2 <= sum(plan.count("stored_logs.parquet") for plan in plans) <= 3
+
+
 def test_lists_are_cut_before_the_shuffle_and_views_need_no_join(spark, awkward_dir):
     logs, views = STORED_LOGS.load(spark, awkward_dir), DASHBOARD_VIEWS.load(spark, awkward_dir)
     plan = plan_of(panels.log_viewer(select_by_views(logs, views), by=["view_id"]))
