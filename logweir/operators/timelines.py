@@ -11,7 +11,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from logweir.functions.events import ERROR_COUNT, HAS_STATUS, percent
+from logweir.functions.events import ERROR_COUNT, HAS_STATUS, IS_ERROR, percent
 from logweir.functions.times import floor_div, window_start
 from logweir.operators.frames import derive, materialize, summarize, union_all
 
@@ -123,6 +123,43 @@ def client_peak_rate(logs: DataFrame, span: timedelta = timedelta(seconds=60)) -
     return peaks.drop("peak")
 
 
+def client_sessions(logs: DataFrame, gap: timedelta = timedelta(minutes=30)) -> DataFrame:
+    """The visits of each address and user agent: requests that are at most `gap` apart.
+
+    No session ends inside a block of time as long as the gap, so each block is summarised first,
+    and even the busiest client has only one row per block to put in order.
+    """
+    block, _ = _in_blocks("timestamp", gap)
+    client = ["client_ip", "user_agent"]
+    blocks = summarize(
+        logs.where(f"client_ip <> '' AND {HAS_STATUS}"),
+        [*client, f"{block} AS block"],
+        requests="count(*)",
+        errors=ERROR_COUNT,
+        services="collect_set(service)",
+        first="min(struct(timestamp, request_path))",
+        last=f"max(struct(timestamp, {IS_ERROR} AS failed))",
+        exit="min(struct(-unix_micros(timestamp), request_path))",
+    )
+    in_order = "OVER (PARTITION BY client_ip, user_agent ORDER BY block)"
+    pause = f"unix_micros(first.timestamp) - unix_micros(lag(last.timestamp) {in_order})"
+    numbered = derive(
+        derive(blocks, pause=pause), session_no=f"count_if(pause > {_micros(gap)}) {in_order}"
+    )
+    return summarize(
+        numbered,
+        [*client, "session_no"],
+        started_at="min(first.timestamp)",
+        ended_at="max(last.timestamp)",
+        requests="sum(requests)",
+        errors="sum(errors)",
+        services="bigint(size(array_distinct(flatten(collect_set(services)))))",
+        entry_path="min(first).request_path",
+        exit_path="min(exit).request_path",
+        ended_in_error="max(last).failed",
+    ).drop("session_no")
+
+
 def fatal_context(logs: DataFrame, span: timedelta = timedelta(minutes=5)) -> DataFrame:
     """For each fatal error, what its host logged in the `span` before it.
 

@@ -65,3 +65,8 @@ def host_silences(spark: SparkSession, data_dir: str) -> DataFrame:
 def client_peak_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's most requests within sixty seconds, for setting rate limits."""
     return timelines.client_peak_rate(STORED_LOGS.load(spark, data_dir))
+
+
+def client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client's visits: where they began and ended, and whether they ended in an error."""
+    return timelines.client_sessions(STORED_LOGS.load(spark, data_dir))
