@@ -9,14 +9,16 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logweir.functions.events import Repairs
 from logweir.jobs import dashboard, exports, maintenance, metrics, replay
+from logweir.jobs.gateway import Gateway
 from logweir.jobs.ingest import ingest
 from logweir.operators import panels, payloads
 from logweir.operators.filters import DEFAULT_RANGE, PATTERN_COLUMNS, LogFilter
 from logweir.plans.catalog import all_queries
 from logweir.schema import DEFAULT_TOPIC, RETENTION_DAYS
 from logweir.session import build_session
-from logweir.sources.brokers import open_broker
+from logweir.sources.brokers import FolderBroker, open_broker
 from logweir.sources.datasets import OFFSET_COMMITS
 from logweir.sources.feeds import CHANNELS
 from logweir.sources.log_table import LogTable, read_logs
@@ -54,6 +56,10 @@ def _sources(args: argparse.Namespace) -> dict[str, str]:
     return {channel: path for channel in CHANNELS if (path := getattr(args, channel))}
 
 
+def _extra_fields(args: argparse.Namespace) -> dict[str, str] | None:
+    return writer.DIGEST_FIELDS if args.drop_copies else None
+
+
 def _gateway(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream requests to a topic."""
     start_gateway(
@@ -68,18 +74,27 @@ def _gateway(spark: SparkSession, args: argparse.Namespace) -> None:
     ).awaitTermination()
 
 
+def _redrive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Resend a gateway's quarantined requests, with repairs or after an outage."""
+    repairs = Repairs(dict(pair.upper().split("=") for pair in args.levels), args.service)
+    gateway = Gateway(spark, args.broker, f"{args.state}/quarantine", topic=args.topic)
+    _show(gateway.redrive(repairs), args)
+
+
 def _writer(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream topics to a log table."""
+    broker = open_broker(spark, args.broker)
     writer.start_writer(
         spark,
-        args.broker,
-        LogTable(spark, args.table, writer.DIGEST_FIELDS if args.drop_copies else None),
+        broker.create() if args.wait and isinstance(broker, FolderBroker) else broker,
+        LogTable(spark, args.table, _extra_fields(args)),
         quarantine=None if args.strict else f"{args.state}/quarantine",
         progress=f"{args.state}/progress",
         flush_log=f"{args.state}/flushes",
         topics=args.topics,
         batch_size=args.batch_size,
         flush_interval=args.flush_interval,
+        retry=writer.Retry(args.attempts, args.retry_pause),
         drop_copies=args.drop_copies,
     ).awaitTermination()
 
@@ -109,6 +124,11 @@ def _metrics(spark: SparkSession, args: argparse.Namespace) -> None:
         print(metrics.writer_metrics(spark, f"{args.writer_state}/flushes"), end="")
 
 
+def _create(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Create a log table whose logs expire by themselves."""
+    LogTable(spark, args.table, _extra_fields(args), args.days).create()
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bulk-load existing logs into a log table."""
     maintenance.load(read_logs(spark, args.logs), LogTable(spark, args.table))
@@ -119,6 +139,14 @@ def _sweep(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(maintenance.sweep(LogTable(spark, args.table), args.now, args.days), args)
 
 
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Remove some clients, and all that their requests logged, from a log table."""
+    table = LogTable(spark, args.table)
+    _show(maintenance.erase_clients(table, args.clients), args)
+    if leftovers := table.unused_folders(timedelta(0)):
+        print("To complete the erasure, delete these folders:", *leftovers, sep="\n")
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the small files of a log table."""
     _show(maintenance.compact(LogTable(spark, args.table)), args)
@@ -149,7 +177,7 @@ def _panel(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compute one dashboard panel, by default for the last hour."""
     filters = {name: getattr(args, name) for name in (*PATTERN_COLUMNS, "search")}
     where = LogFilter(args.since or args.until - DEFAULT_RANGE, args.until, **filters)
-    _show(_PANELS[args.name](read_logs(spark, args.table), where), args)
+    _show(_PANELS[args.name](read_logs(spark, args.table, where)), args)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -201,9 +229,18 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--topic", default=DEFAULT_TOPIC)
     sub.add_argument("--interval", type=float, help=_INTERVAL_HELP)
 
+    sub = command(_redrive, "state")
+    sub.add_argument("--broker", required=True, help=_BROKER_HELP)
+    sub.add_argument("--topic", default=DEFAULT_TOPIC)
+    sub.add_argument("--levels", nargs="+", default=[], metavar="OLD=NEW")
+    sub.add_argument("--service", metavar="NAME", help="for events that have none")
+
     sub = command(_writer, "table", "state", topics=True)
     sub.add_argument("--batch-size", type=int, default=writer.BATCH_SIZE)
     sub.add_argument("--flush-interval", type=float, help=_INTERVAL_HELP)
+    sub.add_argument("--attempts", type=int, default=writer.Retry.attempts, help="tries per write")
+    sub.add_argument("--retry-pause", type=float, default=writer.Retry.pause_seconds)
+    sub.add_argument("--wait", action="store_true", help="start before the topic folder exists")
     sub.add_argument("--strict", action="store_true", help="stop at an invalid record")
     sub.add_argument("--drop-copies", action="store_true", help="store equal payloads once")
 
@@ -218,10 +255,14 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--gateway-state", metavar="PATH")
     sub.add_argument("--writer-state", metavar="PATH")
 
+    sub = command(_create, "table")
+    sub.add_argument("--days", type=int, default=RETENTION_DAYS)
+    sub.add_argument("--drop-copies", action="store_true", help="for a writer with that option")
     command(_load, "logs", "table")
     sub = command(_sweep, "table")
     sub.add_argument("--now", **now)
     sub.add_argument("--days", type=int, default=RETENTION_DAYS)
+    command(_erase, "table").add_argument("clients", nargs="+", metavar="address")
     command(_compact, "table")
     sub = command(_unused, "table")
     sub.add_argument("--min-age", type=float, default=24, metavar="HOURS")

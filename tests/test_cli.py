@@ -38,7 +38,8 @@ def requests(tmp_path) -> str:
 
 def test_a_log_travels_from_request_to_panel_and_expires(spark, tmp_path, run, requests):
     run(f"gateway --rest {requests} --broker @topics --state @gateway")
-    run("writer --broker @topics --table @logs --state @writer")
+    assert "message is required" in run("redrive --broker @topics --state @gateway --levels a=b")
+    run("writer --broker @topics --table @logs --state @writer --attempts 5 --retry-pause 0")
     listed = run("panel log_viewer --table @logs --until 2025-04-02T12:30 --search SOLD")
     assert "sold" in listed and "returned" not in listed
     assert "returned" in run("sql --table @logs 'SELECT min(message) FROM logs'")
@@ -59,6 +60,7 @@ def test_a_log_travels_from_request_to_panel_and_expires(spark, tmp_path, run, r
 def test_bulk_commands(spark, tmp_path, run, requests, awkward_dir):
     run(f"load --logs {STORED_LOGS.location(awkward_dir)} --table @logs")
     assert run(f"ingest --rest {requests} --table @logs --state @run") == "2 events stored\n"
+    assert "linked_rows" in run("erase --table @logs 192.0.2.99")
     assert "files_after" in run("compact --table @logs")
     run(f"dashboard --table @logs --views {DASHBOARD_VIEWS.location(awkward_dir)} --folder @panels")
     assert not open_table(spark, f"{tmp_path}/panels").is_empty()
@@ -84,6 +86,12 @@ def test_raw_bodies_are_taken_from_lines_and_files(spark, tmp_path, run):
     assert FolderBroker(spark, f"{tmp_path}/topics").read().count() == 3
 
 
+def test_a_created_table_keeps_its_retention(spark, tmp_path, run):
+    run("create --table @logs --days 7")
+    run(f"load --logs {add_file(tmp_path, [log()])} --table @logs")
+    assert read_logs(spark, f"{tmp_path}/logs").isEmpty()
+
+
 def test_a_blocked_strict_load_exits_with_a_failure(run, awkward_dir):
     source = f"--broker {TOPIC_RECORDS.location(awkward_dir)} --group writer"
     assert "message is required" in run(f"resume {source} --table @logs --state @s --strict", 1)
