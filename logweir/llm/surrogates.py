@@ -61,9 +61,11 @@ def replace_personal_data(
     Every row stays, also with a null or repeated `doc_id`, and a null text stays null. All columns
     stay too, except one named `n_replaced`.
     """
-    rows = docs.drop("n_replaced").selectExpr(
-        "struct(*) AS row", "struct(doc_id, xxhash64(text) AS text_hash) AS key"
-    )
+    docs = docs.drop("n_replaced")
+    # Most texts have nothing to replace. Scanning them twice spares them the shuffle.
+    is_affected = f"coalesce(text RLIKE ({mention_pattern(names)}), false)"
+    key = "struct(doc_id, xxhash64(text) AS text_hash) AS key"
+    rows = stage(docs.where(is_affected).selectExpr("struct(*) AS row", key))
     mentions = stage(find_mentions(rows.select("key", "row.text"), names))
     surrogates = assign_surrogates(mentions.where("kind IS NOT NULL"), secret, names)
 
@@ -82,12 +84,13 @@ def replace_personal_data(
     )
     between = f"""transform(split(row.text, {mention_pattern(names, "people")}),
         (text, mention) -> struct(mention, -1 AS part, text, false AS new))"""
-    text = f"if(parts IS NULL, row.text, array_join(sort_array(parts || {between}).text, ''))"
-    edited = rows.join(stage(edits), "key", "left").select(
+    text = f"array_join(sort_array(parts || {between}).text, '')"
+    edited = rows.join(stage(edits).hint("merge"), "key").select(
         F.col("row").withField("text", F.expr(text)).alias("row"),
-        F.expr("if(parts IS NULL, 0L, size(filter(parts, p -> p.new))) AS n_replaced"),
+        F.expr("bigint(size(filter(parts, p -> p.new))) AS n_replaced"),
     )
-    return edited.select("row.*", "n_replaced")
+    untouched = derive(docs.where(f"NOT {is_affected}"), n_replaced="0L")
+    return edited.select("row.*", "n_replaced").union(untouched)
 
 
 def assign_surrogates(
