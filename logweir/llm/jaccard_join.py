@@ -12,87 +12,13 @@ time, and a large group of near copies is spread over as many tiles as it needs.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
-from fractions import Fraction
-from itertools import accumulate, pairwise
-
-import numpy as np
-import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 
-from logweir.llm.arrays import (
-    binaries,
-    bounded_slices,
-    least_connected,
-    offsets_of,
-    owners,
-    ragged_range,
-    raw_bytes,
-    run_offsets,
-    scrambled,
-    whole_groups,
-)
 from logweir.llm.corpus import map_batches, map_blocks, stage, texts_of
-from logweir.llm.words import Words, hashes_of, window_hashes
+from logweir.llm.minhash import BOTH, LEFT, RIGHT, Comparer, Similarity
 from logweir.operators.frames import derive, summarize
 from logweir.operators.graphs import connected_components
 
-# A tile pairs its left rows with its right rows. Rows on both sides are paired with each other.
-_LEFT, _BOTH, _RIGHT = -1, 0, 1
-
-_VALUES_PER_STEP = 32
-_PAIRS_AT_ONCE = 250_000
-_SHINGLES_AT_ONCE = 2048
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """When two texts are linked, and how the links are searched for.
-
-    Words are separated by ASCII white space and compared in lower case. A text of fewer than
-    `shingle_words` words is one shingle. `tolerance` bounds both the chance that a pair just at
-    the threshold shares no band, and the posterior at which a pair is given up.
-
-    The last two fields only size the tasks. A tile has two slices of about `slice_docs` sketches,
-    and a cell two blocks of about `block_shingles` shingles.
-    """
-
-    threshold: float = 0.8
-    shingle_words: int = 5
-    tolerance: float = 1e-6
-    band_values: int = 5
-    slice_docs: int = 2048
-    block_shingles: int = 2**19
-
-    def __post_init__(self) -> None:
-        if not (0 < self.threshold <= 1 and 0 < self.tolerance < 1):
-            raise ValueError("threshold and tolerance lie between 0 and 1")
-
-    @property
-    def bands(self) -> int:
-        band_differs = 1 - self.threshold**self.band_values
-        return math.ceil(math.log(self.tolerance, band_differs)) if band_differs else 1
-
-    @property
-    def values(self) -> int:
-        return self.bands * self.band_values
-
-    def fewest_matches(self, compared: int) -> int:
-        """How many of so many values must agree for a pair to stay.
-
-        A value is one byte of a minimum, so it also agrees by chance. With a uniform prior, the
-        posterior of the rate of agreement is a beta distribution, whose tail is a binomial sum.
-        """
-        rate, trials = self.threshold + (1 - self.threshold) / 256, compared + 1
-        posteriors = accumulate(
-            math.comb(trials, k) * Fraction(rate) ** k * Fraction(1 - rate) ** (trials - k)
-            for k in range(compared)
-        )
-        return sum(posterior < self.tolerance for posterior in posteriors)
-
 
 def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Join the documents with themselves, and return one row for each.
@@ -105,9 +31,9 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     are read whole. Null and repeated ids are treated as by `corpus.identified`, and other columns
     are ignored.
     """
-    search = _Search(similarity)
-    members, cells = search.candidates(texts_of(docs))
-    links = stage(map_batches(cells, search.link_counts, "node long, label long, links long"))
+    comparer = Comparer(similarity)
+    members, cells = _candidates(texts_of(docs), comparer)
+    links = stage(map_batches(cells, comparer.link_counts, "node long, label long, links long"))
     classes = connected_components(links.where("label < node").select("node", "label"))
     totals = summarize(links, ["node"], links="sum(links)")
     linked = stage(totals.join(classes, "node", "left").withColumnRenamed("node", "copy_of"))
@@ -127,236 +53,96 @@ def similar_pairs(
     Returns the pairs (`doc_id`, the greater `other_id`, `jaccard`), and each `doc_id` with the
     representative that it is a `copy_of`.
     """
-    search = _Search(similarity)
-    members, cells = search.candidates(texts_of(docs))
-    pairs = map_batches(cells, search.pairs, "doc_id long, other_id long, jaccard double")
+    comparer = Comparer(similarity)
+    members, cells = _candidates(texts_of(docs), comparer)
+    pairs = map_batches(cells, comparer.pairs, "doc_id long, other_id long, jaccard double")
     return pairs, members.select("doc_id", "copy_of")
 
 
-class _Search:
-    def __init__(self, similarity: Similarity) -> None:
-        self.similarity = similarity
-        stops = [*range(0, similarity.values, _VALUES_PER_STEP), similarity.values]
-        self.steps = [(a, b, similarity.fewest_matches(b)) for a, b in pairwise(stops)]
-        seeds = scrambled(scrambled(np.arange(1, similarity.values + 1, dtype=np.uint64)))
-        self.multipliers = seeds.astype(np.uint32) | np.uint32(1)
-
-    def candidates(self, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Each document's representative, and the texts that each cell has to verify."""
-        texts = derive(texts, text="lower(text)")
-        schema = "doc_id long, digest binary, shingles long, sketch binary"
-        sketched = stage(map_blocks(texts, self._sketches, schema))
-        sets = stage(
-            summarize(
-                sketched.where("shingles > 0"),
-                ["digest"],
-                doc_id="min(doc_id)",
-                copies="count(*)",
-                shingles="any_value(shingles)",
-                sketch="any_value(sketch)",
-            )
-        )
-        copied = sets.selectExpr("digest", "doc_id AS copy_of", "copies")
-        members = sketched.join(copied, "digest", "left").selectExpr(
-            "doc_id", "coalesce(copy_of, doc_id) AS copy_of", "coalesce(copies, 1) AS copies"
-        )
-
-        placed = self._placed(sets.drop("digest"))
-        wanted = map_batches(self._tiles(placed), self._partner_blocks, "doc_id long, partner long")
-        partners = stage(summarize(wanted, ["doc_id"], partners="collect_set(partner)"))
-        needed = placed.join(partners, "doc_id").join(texts, "doc_id")
-        cells = needed.selectExpr("*", "explode(partners) AS partner").selectExpr(
-            "least(block, partner) AS low",
-            "greatest(block, partner) AS high",
-            f"{_side('block', 'partner')} AS side",
-            "doc_id",
-            "copies",
-            "sketch",
-            "text",
-        )
-        return members, cells.repartition("low", "high").sortWithinPartitions("low", "high", "side")
-
-    def _placed(self, sets: DataFrame) -> DataFrame:
-        """The sets that share a band with another, with those `buckets` and with their `block`.
-
-        A block holds documents that have the same least neighbour, so that most links lie inside
-        one block and most texts are verified in one place. A crowd is split into several blocks.
-        """
-        width, limit = self.similarity.band_values, self.similarity.block_shingles
-        banded = sets.selectExpr(
-            "doc_id", "sketch", f"explode(sequence(0, {self.similarity.bands - 1})) AS band"
-        ).selectExpr(
-            "doc_id",
-            "band",
-            f"xxhash64(band, substring(sketch, 1 + {width} * band, {width})) AS bucket",
-        )
-        sizes = summarize(banded, ["bucket"], size="count(*)", least="min(doc_id)")
-        neighbours = summarize(
-            banded.join(stage(sizes.where("size > 1")), "bucket"),
-            ["doc_id"],
-            anchor="min(least)",
-            buckets="collect_list(struct(band, bucket, size))",
-        )
-        anchored = stage(sets.join(neighbours, "doc_id"))
-        # Short texts count as 512 shingles, which also bounds the documents of a block.
-        blocks = f"ceil(sum(greatest(shingles, 512)) / {limit})"
-        crowds = stage(summarize(anchored, ["anchor"], blocks=blocks).where("blocks > 1"))
-        block = "xxhash64(anchor, pmod(xxhash64(doc_id), coalesce(blocks, 1)))"
-        return derive(anchored.join(crowds, "anchor", "left"), block=block)
-
-    def _tiles(self, placed: DataFrame) -> DataFrame:
-        """Cut each bucket into slices, and send the sketches to every pairing of their slice."""
-        slices = f"ceil(size / {self.similarity.slice_docs})"
-        sliced = placed.selectExpr("doc_id", "block", "sketch", "inline(buckets)").selectExpr(
-            "*",
-            f"pmod(xxhash64(doc_id), {slices}) AS own",
-            f"explode(sequence(0, {slices} - 1)) AS other",
-        )
-        tiles = sliced.selectExpr(
-            "xxhash64(bucket, least(own, other), greatest(own, other)) AS tile",
-            f"{_side('own', 'other')} AS side",
-            "band",
-            "doc_id",
-            "block",
-            "sketch",
-        )
-        return tiles.repartition("tile").sortWithinPartitions("tile", "side")
-
-    def _shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
-        words, length = Words.of(texts), self.similarity.shingle_words
-        vocabulary, codes = words.encoded()
-        hashes = hashes_of(vocabulary)[codes]
-        shingles = window_hashes(hashes, length)
-        sets = []
-        for start, stop in pairwise(words.offsets.tolist()):
-            if stop - start < length:
-                sets.append(window_hashes(hashes[start:stop], stop - start))
-            else:
-                own = np.sort(shingles[start : stop - length + 1])
-                sets.append(own[np.append(True, own[1:] != own[:-1])])
-        return sets
-
-    def _sketches(self, block: pa.RecordBatch) -> pa.RecordBatch:
-        sets = self._shingle_sets(block["text"])
-        minima = np.full((len(sets), len(self.multipliers)), 2**32 - 1, np.uint32)
-        for least, shingles in zip(minima, sets):
-            for start in range(0, len(shingles), _SHINGLES_AT_ONCE):
-                some = shingles[start : start + _SHINGLES_AT_ONCE].astype(np.uint32)
-                np.minimum(least, np.multiply.outer(self.multipliers, some).min(axis=1), out=least)
-        values = scrambled(minima.astype(np.uint64)).astype(np.uint8)
-        return pa.record_batch(
-            {
-                "doc_id": block["doc_id"],
-                "digest": [xxhash.xxh3_128_digest(shingles) for shingles in sets],
-                "shingles": [len(shingles) for shingles in sets],
-                "sketch": binaries(values.ravel(), np.arange(len(sets) + 1) * values.shape[1]),
-            }
+def _candidates(texts: DataFrame, comparer: Comparer) -> tuple[DataFrame, DataFrame]:
+    """Each document's representative, and the texts that each cell has to verify."""
+    texts = derive(texts, text="lower(text)")
+    schema = "doc_id long, digest binary, shingles long, sketch binary"
+    sketched = stage(map_blocks(texts, comparer.sketches, schema))
+    sets = stage(
+        summarize(
+            sketched.where("shingles > 0"),
+            ["digest"],
+            doc_id="min(doc_id)",
+            copies="count(*)",
+            shingles="any_value(shingles)",
+            sketch="any_value(sketch)",
         )
+    )
+    copied = sets.selectExpr("digest", "doc_id AS copy_of", "copies")
+    members = sketched.join(copied, "digest", "left").selectExpr(
+        "doc_id", "coalesce(copy_of, doc_id) AS copy_of", "coalesce(copies, 1) AS copies"
+    )
 
-    def _values(self, rows: pa.RecordBatch) -> np.ndarray:
-        return raw_bytes(rows["sketch"])[0].reshape(len(rows), self.similarity.values)
-
-    def _plausible(
-        self, values: np.ndarray, one: np.ndarray, other: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs whose posterior stays above the tolerance while more values are compared."""
-        matches = np.zeros(len(one), np.int32)
-        for start, stop, fewest in self.steps:
-            some = values[:, start:stop]
-            matches += (some[one] == some[other]).sum(axis=1, dtype=np.uint8)
-            alive = matches >= fewest
-            one, other, matches = one[alive], other[alive], matches[alive]
-        return one, other
-
-    def _partner_blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each document, the blocks in which it has a candidate that survives pruning."""
-        for rows in whole_groups(batches, ["tile"]):
-            values, band = self._values(rows), rows["band"].to_numpy()
-            bands = values.view(f"V{self.similarity.band_values}")
-            band_keys = [np.unique(column, return_inverse=True)[1] for column in bands.T]
-            blocks, block_of = np.unique(rows["block"].to_numpy(), return_inverse=True)
-            found = np.zeros(0, np.int64)
-            for one, other in _pairs(run_offsets(rows["tile"].to_numpy()), rows["side"].to_numpy()):
-                # A pair is left to the first band that it shares.
-                for earlier, keys in enumerate(band_keys):
-                    new = (keys[one] != keys[other]) | (band[one] <= earlier)
-                    one, other = one[new], other[new]
-                one, other = self._plausible(values, one, other)
-                wanted = [found, one << 32 | block_of[other], other << 32 | block_of[one]]
-                found = np.unique(np.concatenate(wanted))
-            yield pa.record_batch(
-                {"doc_id": rows["doc_id"].take(found >> 32), "partner": blocks[found & 0xFFFFFFFF]}
-            )
-
-    def _verified(
-        self, batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
-        """Rows of whole cells, the pairs of them that are links, and their similarities."""
-        threshold = Fraction(self.similarity.threshold).limit_denominator(10**6)
-        for held in whole_groups(batches, ["low", "high"]):
-            all_cells = run_offsets(held["low"].to_numpy(), held["high"].to_numpy())
-            for some in bounded_slices(np.diff(all_cells) ** 2, _PAIRS_AT_ONCE):
-                cells = all_cells[some.start : some.stop + 1]
-                rows, cells = held[int(cells[0]) : int(cells[-1])], cells - cells[0]
-                values, sides = self._values(rows), rows["side"].to_numpy()
-                alive = [self._plausible(values, *pairs) for pairs in _pairs(cells, sides)]
-                one, other = map(np.concatenate, zip(*alive))
+    placed = _placed(sets.drop("digest"), comparer.similarity)
+    tiles = _tiles(placed, comparer.similarity)
+    wanted = map_batches(tiles, comparer.partner_blocks, "doc_id long, partner long")
+    partners = stage(summarize(wanted, ["doc_id"], partners="collect_set(partner)"))
+    needed = placed.join(partners, "doc_id").join(texts, "doc_id")
+    cells = needed.selectExpr("*", "explode(partners) AS partner").selectExpr(
+        "least(block, partner) AS low",
+        "greatest(block, partner) AS high",
+        f"{_side('block', 'partner')} AS side",
+        "doc_id",
+        "copies",
+        "sketch",
+        "text",
+    )
+    return members, cells.repartition("low", "high").sortWithinPartitions("low", "high", "side")
 
-                sets, shared = self._shingle_sets(rows["text"]), np.zeros(len(one), np.int64)
-                for (start, stop), (a, b) in zip(pairwise(cells), pairwise(one.searchsorted(cells))):
-                    shared[a:b] = _overlaps(sets[start:stop])[one[a:b] - start, other[a:b] - start]
-                sizes = np.array([len(shingles) for shingles in sets])
-                union = sizes[one] + sizes[other] - shared
-                linked = shared * threshold.denominator >= union * threshold.numerator
-                yield rows, one[linked], other[linked], shared[linked] / union[linked]
 
-    def link_counts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per cell and document, its links there and the least document that they lead to."""
-        for rows, one, other, _ in self._verified(batches):
-            copies = rows["copies"].to_numpy()
-            ids, node = np.unique(rows["doc_id"].to_numpy(), return_inverse=True)
-            links = np.zeros(len(ids), np.int64)
-            np.add.at(links, node[one], copies[other])
-            np.add.at(links, node[other], copies[one])
-            labels = ids[least_connected(len(ids), node[one], node[other])]
-            yield pa.record_batch({"node": ids, "label": labels, "links": links}).filter(links > 0)
+def _placed(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The sets that share a band with another, with those `buckets` and with their `block`.
 
-    def pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, one, other, jaccard in self._verified(batches):
-            ids = rows["doc_id"].to_numpy()
-            lesser, greater = np.sort([ids[one], ids[other]], axis=0)
-            yield pa.record_batch({"doc_id": lesser, "other_id": greater, "jaccard": jaccard})
+    A block holds documents that have the same least neighbour, so that most links lie inside
+    one block and most texts are verified in one place. A crowd is split into several blocks.
+    """
+    width, limit = similarity.band_values, similarity.block_shingles
+    banded = sets.selectExpr(
+        "doc_id", "sketch", f"explode(sequence(0, {similarity.bands - 1})) AS band"
+    ).selectExpr(
+        "doc_id",
+        "band",
+        f"xxhash64(band, substring(sketch, 1 + {width} * band, {width})) AS bucket",
+    )
+    sizes = summarize(banded, ["bucket"], size="count(*)", least="min(doc_id)")
+    neighbours = summarize(
+        banded.join(stage(sizes.where("size > 1")), "bucket"),
+        ["doc_id"],
+        anchor="min(least)",
+        buckets="collect_list(struct(band, bucket, size))",
+    )
+    anchored = stage(sets.join(neighbours, "doc_id"))
+    # Short texts count as 512 shingles, which also bounds the documents of a block.
+    blocks = f"ceil(sum(greatest(shingles, 512)) / {limit})"
+    crowds = stage(summarize(anchored, ["anchor"], blocks=blocks).where("blocks > 1"))
+    block = "xxhash64(anchor, pmod(xxhash64(doc_id), coalesce(blocks, 1)))"
+    return derive(anchored.join(crowds, "anchor", "left"), block=block)
+
+
+def _tiles(placed: DataFrame, similarity: Similarity) -> DataFrame:
+    """Cut each bucket into slices, and send the sketches to every pairing of their slice."""
+    slices = f"ceil(size / {similarity.slice_docs})"
+    sliced = placed.selectExpr("doc_id", "block", "sketch", "inline(buckets)").selectExpr(
+        "*",
+        f"pmod(xxhash64(doc_id), {slices}) AS own",
+        f"explode(sequence(0, {slices} - 1)) AS other",
+    )
+    tiles = sliced.selectExpr(
+        "xxhash64(bucket, least(own, other), greatest(own, other)) AS tile",
+        f"{_side('own', 'other')} AS side",
+        "band",
+        "doc_id",
+        "block",
+        "sketch",
+    )
+    return tiles.repartition("tile").sortWithinPartitions("tile", "side")
 
 
 def _side(own: str, other: str) -> str:
-    return f"if({own} = {other}, {_BOTH}, if({own} < {other}, {_LEFT}, {_RIGHT}))"
-
-
-def _pairs(tiles: np.ndarray, sides: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The row numbers that each tile pairs up, a bounded number at a time."""
-    rows, tile = np.arange(len(sides)), owners(tiles)
-    after_left = tiles[:-1] + np.bincount(tile[sides == _LEFT], minlength=len(tiles) - 1)
-    first = np.where(sides == _LEFT, after_left[tile], rows + 1)
-    counts = np.where(sides == _RIGHT, 0, tiles[1:][tile] - first)
-    for some in bounded_slices(counts, _PAIRS_AT_ONCE):
-        yield np.repeat(rows[some], counts[some]), ragged_range(first[some], counts[some])
-
-
-def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
-    """The sizes of the intersections of different sets, by multiplying their incidence matrix."""
-    shingles = np.concatenate(sets)
-    order = np.argsort(shingles)
-    runs = run_offsets(shingles[order])
-    holders = np.diff(runs)
-    everywhere, several = holders == len(sets), (holders > 1) & (holders < len(sets))
-    rows = owners(offsets_of([len(each) for each in sets]))[order]
-    starts, holders = runs[:-1][several], holders[several]
-
-    overlaps = np.full((len(sets), len(sets)), everywhere.sum())
-    for start in range(0, len(starts), _SHINGLES_AT_ONCE):
-        some = slice(start, start + _SHINGLES_AT_ONCE)
-        incidence = np.zeros((len(starts[some]), len(sets)), np.float32)
-        held_by = rows[ragged_range(starts[some], holders[some])]
-        incidence[owners(offsets_of(holders[some])), held_by] = 1
-        overlaps += (incidence.T @ incidence).astype(np.int64)
-    return overlaps
+    return f"if({own} = {other}, {BOTH}, if({own} < {other}, {LEFT}, {RIGHT}))"

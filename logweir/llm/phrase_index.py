@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from logweir.llm.arrays import bounded_slices, lists, merge_spans, offsets_of, owners, ragged_range
 from logweir.llm.corpus import map_blocks, stage, text_bytes, texts_of
 from logweir.llm.words import ALPHANUMERIC, Words
-from logweir.operators.frames import union_all
+from logweir.operators.frames import derive, union_all
 
 # Positions count the words of a segment, and `gaps` are their differences. The row of the empty
 # term lists the segment's `documents` in their order.
@@ -68,14 +68,15 @@ class PhraseIndex:
         all, so 0 asks for exact phrases. Returns `doc_id`, `item_id` and the half-open word
         positions `start` and `end`, with the matches of an item that touch each other merged.
 
-        A null or wordless item matches nothing, and rows with one `item_id` are one item. Any
-        number of items may be given: they are searched in blocks of about `block_bytes`.
+        A null or wordless item matches nothing, a repeated one counts once, and texts that share
+        an id may give overlapping matches. Any number of items may be given: they are searched in
+        blocks of about `block_bytes`.
         """
         if window < 1 or slop < 0:
             raise ValueError("a window has at least one word, and slop is not negative")
-        items = items.select("item_id", "text")
+        items = derive(items.select("item_id", "text").distinct(), lot="xxhash64(item_id, text)")
         blocks = max(1, math.ceil(text_bytes(items) / block_bytes))
-        parts = (items.where(f"pmod(xxhash64(item_id), {blocks}) = {n}") for n in range(blocks))
+        parts = (items.where(f"pmod(lot, {blocks}) = {block}") for block in range(blocks))
         return union_all([self._search_block(part, window, slop) for part in parts])
 
     def _search_block(self, items: DataFrame, window: int, slop: int) -> DataFrame:
@@ -88,10 +89,10 @@ class PhraseIndex:
             }
         )
         wanted = self.postings.join(F.broadcast(spark.createDataFrame(terms)), "term").drop("term")
-        shared = spark.sparkContext.broadcast(phrases)
+        shared = spark.sparkContext.broadcast(vars(phrases))
 
         def search(rows: pa.Table) -> pa.Table:
-            return _Segment(rows, shared.value).matches(slop)
+            return _Segment(rows, _Phrases(**shared.value)).matches(slop)
 
         item_type = items.schema["item_id"].dataType.simpleString()
         schema = f"doc_id bigint, item_id {item_type}, start bigint, end bigint"

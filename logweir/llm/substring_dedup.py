@@ -61,7 +61,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, first_length: int = 4)
     while True:
         deciding = length == min_words
         level = _Level(length, min_words, _buckets(candidates), exact=deciding, later_only=deciding)
-        repeats = level.repeats(candidates)
+        repeats = _repeats(candidates, level)
         if deciding or repeats.isEmpty():
             break
         candidates, length = _narrowed(candidates, repeats), min(2 * length, min_words)
@@ -82,7 +82,7 @@ def repeat_lengths(docs: DataFrame, first_length: int = 4) -> DataFrame:
     candidates, length, levels = texts_of(docs), first_length, []
     while True:
         level = _Level(length, length, _buckets(candidates), exact=True, later_only=False)
-        repeats = level.repeats(candidates)
+        repeats = _repeats(candidates, level)
         levels.append(repeats.selectExpr("doc_id", f"{length} AS length"))
         if repeats.isEmpty():
             return summarize(union_all(levels), ["doc_id"], length="max(length)")
@@ -95,6 +95,14 @@ def _buckets(candidates: DataFrame) -> int:
     return max(8 * cores, math.ceil(text_bytes(candidates) / BLOCK_BYTES))
 
 
+def _repeats(candidates: DataFrame, level: _Level) -> DataFrame:
+    """Per `doc_id`, the `spans` of at least `min_words` words whose windows all recur."""
+    windows = map_blocks(candidates, level.windows, BUNDLES)
+    places = map_buckets(windows, level.record, level.repeated_places, BUNDLES)
+    schema = f"doc_id bigint, spans {_SPANS}"
+    return stage(map_buckets(places, np.dtype(_PLACE), level.spans, schema))
+
+
 @dataclass(frozen=True)
 class _Level:
     """The search for the windows of one `length` that occur in several documents.
@@ -109,15 +117,8 @@ class _Level:
     exact: bool
     later_only: bool
 
-    def repeats(self, candidates: DataFrame) -> DataFrame:
-        """Per `doc_id`, the `spans` of at least `min_words` words whose windows all recur."""
-        windows = map_blocks(candidates, self._windows, BUNDLES)
-        places = map_buckets(windows, self._record, self._repeated_places, BUNDLES)
-        schema = f"doc_id bigint, spans {_SPANS}"
-        return stage(map_buckets(places, np.dtype(_PLACE), self._spans, schema))
-
     @property
-    def _record(self) -> np.dtype:
+    def record(self) -> np.dtype:
         key = ("key", "<u8", (2,)) if self.exact else ("key", "<u4", (1,))
         return np.dtype([key, *_PLACE, ("settled", "?")])
 
@@ -137,7 +138,8 @@ class _Level:
         leading = doc_ids == least[equals]
         return leading, ~leading if self.later_only else (least < most)[equals]
 
-    def _windows(self, block: pa.RecordBatch) -> pa.RecordBatch:
+    def windows(self, block: pa.RecordBatch) -> pa.RecordBatch:
+        """Bundle the leading windows by their hash, and those already `settled` by document."""
         words = Words.of(block["text"])
         places, reach = _places(block, words), self.length - 1
         starts = np.flatnonzero(places[reach:] - places[: max(0, len(words) - reach)] == reach)
@@ -148,15 +150,16 @@ class _Level:
         leading, settled = map(np.flatnonzero, self._compare(keys, doc_ids))
 
         sent = np.concatenate([leading, settled])
-        records = np.zeros(len(sent), self._record)
+        records = np.zeros(len(sent), self.record)
         records["doc_id"], records["position"] = doc_ids[sent], places[starts[sent]] & 0xFFFFFFFF
         records["key"][: len(leading)] = keys[leading]
         records["settled"][len(leading) :] = True
         buckets = [self._bucket_of(keys[leading, 0]), self._home_of(doc_ids[settled])]
         return bundled(records, np.concatenate(buckets))
 
-    def _repeated_places(self, parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        leaders = np.zeros(0, self._record)
+    def repeated_places(self, parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        """Compare the windows of one bucket, and bundle those that recur by document."""
+        leaders = np.zeros(0, self.record)
         for arrived in _at_least(_WINDOWS_AT_ONCE, parts):
             rivals = np.concatenate([leaders, arrived.compress(~arrived["settled"])])
             leading, repeated = self._compare(rivals["key"], rivals["doc_id"])
@@ -165,7 +168,8 @@ class _Level:
             places = np.concatenate(found)[["position", "doc_id"]].astype(_PLACE)
             yield bundled(places, self._home_of(places["doc_id"]))
 
-    def _spans(self, parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    def spans(self, parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        """Join each document's consecutive windows into spans of words."""
         places = np.concatenate(list(parts))
         ids, starts, stops = merge_spans(
             places["doc_id"], places["position"], places["position"] + 1

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from logweir.llm import queries
-from logweir.llm.jaccard_join import Similarity, similar_pairs, similarity_classes
+from logweir.llm.jaccard_join import similar_pairs, similarity_classes
+from logweir.llm.minhash import Similarity
 from tests.llm.support import ODD_TEXTS, documents, odd_documents, prose, sample_texts, words_of
 from tests.support.rows import assert_same_rows, values
 
