@@ -38,4 +38,6 @@ def ranked(rows: DataFrame, keys: Sequence[str], block: str, order: Sequence[str
         f"sum(size) OVER ({group}) AS total",
     )
     within = f"row_number() OVER (PARTITION BY {', '.join(parts)} ORDER BY {', '.join(order)})"
-    return derive(blocked.join(stage(starts), parts), rank=f"rank + {within} - 1").drop("rank_block")
+    # The counts grow with the rows, and the window needs the same shuffle as this join anyway.
+    started = blocked.join(stage(starts).hint("merge"), parts)
+    return derive(started, rank=f"rank + {within} - 1").drop("rank_block")
