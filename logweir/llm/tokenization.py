@@ -15,12 +15,14 @@ from tokenizers import Tokenizer
 
 from logweir.llm.arrays import binaries, lists, offsets_of, owners, raw_bytes
 from logweir.llm.corpus import map_batches, text_blocks, texts_of
+from logweir.llm.words import alphabet
 from logweir.operators.frames import derive
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 200
+_LETTERS, _MARKS = alphabet(rb"[A-Za-z0-9]"), alphabet(rb'[.,;:!?")]')
 
 
 def token_pieces(
@@ -66,8 +68,9 @@ def token_pieces(
 class Encoder:
     """Gives the ids that a tokenizer gives, but encodes each distinct word only once.
 
-    A byte-level tokenizer never lets a token run from a visible character into a space, so texts
-    can be cut there and the parts looked up. Other kinds of tokenizer get whole texts.
+    A byte-level tokenizer never lets a token run from a visible character into white space, or from
+    a letter into punctuation. So texts can be cut there and the parts looked up. Other kinds of
+    tokenizer get whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -90,7 +93,8 @@ class Encoder:
         cuts = np.flatnonzero(cuts)
         words = binaries(data, cuts).dictionary_encode()
         word_ids = self._ids_of(words.dictionary).take(words.indices)
-        return word_ids.flatten().to_numpy(), word_ids.offsets.to_numpy()[cuts.searchsorted(offsets)]
+        first_words = cuts.searchsorted(offsets)
+        return word_ids.flatten().to_numpy(), word_ids.offsets.to_numpy()[first_words]
 
     def _encode_whole(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         parts = [np.zeros(0, "<u4")]
@@ -122,14 +126,16 @@ class Encoder:
 
 
 def _word_breaks(data: np.ndarray) -> np.ndarray:
-    """For each place in UTF-8 text, whether a space follows there on a character that is no space.
-
-    The white space beyond ASCII begins with the bytes C2, E1, E2 or E3.
-    """
-    padded = np.concatenate([np.zeros(3, np.uint8), data, np.zeros(1, np.uint8)])
+    """For each place in UTF-8 text, whether it is certain that no token spans it."""
+    text = b"\0\0\0" + data.tobytes() + b"\0"
+    padded = np.frombuffer(text, np.uint8)
     third_last, second_last, last, following = padded[:-3], padded[1:-2], padded[2:-1], padded[3:]
+    # The white space beyond ASCII begins with the bytes C2, E1, E2 or E3.
     maybe_space = (last <= 0x20) | (second_last == 0xC2) | (third_last >> 2 == 0xE0 >> 2)
-    return (following == 0x20) & ~maybe_space
+    before_space = (following == ord(" ")) | (following == ord("\n"))
+    after_letter = np.frombuffer(text.translate(_LETTERS), bool)[2:-1]
+    before_mark = np.frombuffer(text.translate(_MARKS), bool)[3:]
+    return before_space & ~maybe_space | after_letter & before_mark
 
 
 def _token_sizes(definition: dict) -> np.ndarray | None:
@@ -142,7 +148,8 @@ def _token_sizes(definition: dict) -> np.ndarray | None:
         or splitter.get("add_prefix_space")
         or not splitter.get("use_regex", True)
         or any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
-        or any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
+        or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        or any(_word_breaks(np.frombuffer(t["content"].encode(), np.uint8)).any() for t in added)
     ):
         return None
     known = {number: len(token) for token, number in model["vocab"].items()}

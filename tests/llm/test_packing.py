@@ -51,8 +51,8 @@ def sequence_lengths(pieces: list[dict]) -> list[int]:
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_remembered_words_give_the_ids_of_whole_texts(name, monkeypatch):
     monkeypatch.setattr(tokenization, "_REMEMBERED_WORDS", 500)
-    parts = [*"     \n\t\r\x1c\x85\xa0    　​à配🚢1.'", "<|endoftext|>"]
-    parts += ["'s", "'ll", "the", "The", "cat", "42"]
+    parts = [*"     \n\n\t\r\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000\u200bà配🚢1.,)'\""]
+    parts += ["'s", "'ll", "the", "The", "cat", "42", "<|endoftext|>"]
     chance, encoder = random.Random(1), Encoder(definition(name))
     tokenizer = Tokenizer.from_str(definition(name))
     for _ in range(5):
