@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.llm.corpus import map_batches
-from logweir.llm.html_tokens import IN_ARTICLE, IN_MAIN, INLINE, Token, tokens_of
-from logweir.operators.frames import summarize
+from logweir.llm.html_layout import Page
+from logweir.llm.html_tokens import INLINE
+from logweir.operators.frames import derive, summarize
 
 # How likely each kind of token is to be content before any page has been seen. These are also the
 # kinds that get weights of their own, so the model has a fixed size.
@@ -37,7 +38,10 @@ _PRIORS = {
     **dict.fromkeys("<table> <thead> <tbody> <tr> <th> <td> <div> <section>".split(), 0.5),
     **{f"<{name}>": 0.9 for name in INLINE - {"a"}},
 }
-_ZONE_PRIORS = {"inside": 0.999, "outside": 0.001}
+
+# Each token lies in a zone, which multiplies its prior odds: inside or outside the element that
+# labels the content; failing that, near the headline or far from it; and otherwise anywhere.
+_ZONE_ODDS = {"inside": 1e4, "outside": 1e-4, "near": 20, "far": 0.01, "anywhere": 1}
 
 # Unlabelled pages come from other templates than labelled ones, so the prior always has a say.
 _PRIOR_WEIGHT = 0.2
@@ -46,20 +50,16 @@ _PRIOR_TOKENS = 10
 
 @dataclass(frozen=True)
 class TokenWeights:
-    """Per zone and kind of token, how many were content and how many were seen.
-
-    The zone is 'inside' or 'outside' the element that marks a page's content, or 'unknown' on a
-    page that has none. Labelled tokens count in their own zone and in that last one.
-    """
+    """Per zone and kind of token, how many of the labelled ones were content and were seen."""
 
     counts: Mapping[tuple[str, str], tuple[int, int]] = field(default_factory=dict)
 
     def scores(self) -> dict[str, dict[str, float]]:
         """A word scores its chance of being content, and a tag the logarithm of its chance."""
-        scores: dict[str, dict[str, float]] = {zone: {} for zone in (*_ZONE_PRIORS, "unknown")}
+        scores: dict[str, dict[str, float]] = {zone: {} for zone in _ZONE_ODDS}
         for zone, by_kind in scores.items():
-            for kind in _PRIORS:
-                prior = _ZONE_PRIORS.get(zone, _PRIORS[kind])
+            for kind, usual in _PRIORS.items():
+                prior = 1 / (1 + (1 - usual) / usual / _ZONE_ODDS[zone])
                 content, seen = self.counts.get((zone, kind), (0, 0))
                 observed = (content + _PRIOR_TOKENS * prior) / (seen + _PRIOR_TOKENS)
                 chance = (1 - _PRIOR_WEIGHT) * observed + _PRIOR_WEIGHT * prior
@@ -71,29 +71,27 @@ def learn_weights(pages: DataFrame) -> TokenWeights:
     """Count the tokens of all labelled pages. Without any, the weights are the priors."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[tuple[str, str]] = Counter()
-        for batch in batches:
-            for html in batch["html"]:
-                tokens = tokens_of(html.as_py())
-                for token, zone in zip(tokens, _zones(tokens)):
+        seen: Counter[tuple[str, bool, str]] = Counter()
+        for page in (Page(html.as_py()) for batch in batches for html in batch["html"]):
+            if content := page.labelled_content():
+                for place, (token, zone) in enumerate(zip(page.tokens, _zones_by_layout(page))):
                     kind = token.kind if token.kind in _PRIORS else "<other>"
-                    seen[zone, kind] += 1 if kind[0] == "<" else token.words
+                    is_content = place in content and not token.furniture
+                    seen[kind, is_content, zone] += 1 if kind[0] == "<" else token.words
         if seen:
-            yield pa.record_batch([*zip(*seen), list(seen.values())], ["zone", "kind", "tokens"])
+            columns = [*zip(*seen), list(seen.values())]
+            yield pa.record_batch(columns, ["kind", "is_content", "zone", "tokens"])
 
-    partial = map_batches(pages.select(_html()), count, "zone string, kind string, tokens bigint")
+    schema = "kind string, is_content boolean, zone string, tokens bigint"
+    partial = map_batches(pages.select(_html()), count, schema)
+    zones = "array_distinct(array(zone, 'anywhere', if(is_content, 'inside', 'outside')))"
     totals = summarize(
-        partial,
-        ["kind"],
-        inside="sum(if(zone = 'inside', tokens, 0))",
-        outside="sum(if(zone = 'outside', tokens, 0))",
+        derive(partial, zone=f"explode({zones})"),
+        ["zone", "kind"],
+        content="sum(if(is_content, tokens, 0))",
+        seen="sum(tokens)",
     )
-    counts = {}
-    for kind, inside, outside in totals.collect():
-        counts["inside", kind] = (inside, inside)
-        counts["outside", kind] = (0, outside)
-        counts["unknown", kind] = (inside, inside + outside)
-    return TokenWeights(counts)
+    return TokenWeights({(row.zone, row.kind): (row.content, row.seen) for row in totals.collect()})
 
 
 def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
@@ -117,17 +115,13 @@ def _html() -> Column:
     return F.expr("make_valid_utf8(coalesce(html, ''))").alias("html")
 
 
-def _zones(tokens: Sequence[Token]) -> list[str]:
-    """Where each token lies in relation to the element that marks the page's content."""
-    shown = [token for token in tokens if not token.furniture]
-    all_words = sum(token.words for token in shown)
-    headlines = [token.mark for token in shown if token.kind == "<h1>"]
-    for mark in (IN_ARTICLE, IN_MAIN):
-        words = sum(token.words for token in shown if token.mark >= mark)
-        # Elements with neither the headline nor most of the words are teasers for other pages.
-        if words and (max(headlines, default=mark) >= mark or 2 * words > all_words):
-            return ["inside" if t.mark >= mark and not t.furniture else "outside" for t in tokens]
-    return ["unknown"] * len(tokens)
+def _zones(page: Page, region: range, within: str, beyond: str) -> list[str]:
+    return [within if place in region else beyond for place in range(len(page.tokens))]
+
+
+def _zones_by_layout(page: Page) -> list[str]:
+    region = page.headline_section()
+    return _zones(page, region, "near", "far" if region else "anywhere")
 
 
 def best_run(scores: Sequence[float]) -> tuple[int, int]:
@@ -144,8 +138,10 @@ def best_run(scores: Sequence[float]) -> tuple[int, int]:
 
 def main_text(html: str, scores: Mapping[str, Mapping[str, float]]) -> str:
     """The text of one page's best region, widened to whole blocks."""
-    tokens, shown, gains = tokens_of(html), [], []
-    for token, zone in zip(tokens, _zones(tokens)):
+    page, shown, gains = Page(html), [], []
+    content = page.labelled_content()
+    zones = _zones(page, content, "inside", "outside") if content else _zones_by_layout(page)
+    for token, zone in zip(page.tokens, zones):
         if not token.furniture:
             score = scores[zone].get(token.kind) or scores[zone]["<other>"]
             shown.append(token)

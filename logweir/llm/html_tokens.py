@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Collection
+from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
-# What a page's own markup says about where a token lies.
-UNMARKED, IN_MAIN, IN_ARTICLE = range(3)
-
 # Elements that do not interrupt a block of text, and elements that have no content.
 INLINE = frozenset(
     """a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q s samp
@@ -17,6 +16,8 @@ INLINE = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+
 # Elements that a following one of the same name closes.
 _SIBLINGS = frozenset("dd dt li option td th tr".split())
 
@@ -46,6 +47,22 @@ _DESCRIPTIVE = re.compile(r"\S*\b(?:has|with|without|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+@dataclass(slots=True, eq=False)
+class Element:
+    """An element whose content is the tokens from `start` up to `stop`.
+
+    The flags are inherited: it lies in furniture, in a link, or in an `<article>` or `<main>`.
+    """
+
+    name: str
+    parent: Element | None = None
+    furniture: bool = False
+    link: bool = False
+    marked: bool = False
+    start: int = 0
+    stop: int = 0
+
+
 class Token(NamedTuple):
     """`kind` is an element's name in brackets, 'text' or 'link'. A block's tag has a space as text.
 
@@ -55,32 +72,30 @@ class Token(NamedTuple):
     kind: str
     text: str
     words: int
-    mark: int
     furniture: bool
 
 
-class _Element(NamedTuple):
-    name: str
-    mark: int
-    furniture: bool
-    link: bool
-
+def parse(html: str, wrappers: Collection[int] = ()) -> tuple[list[Token], list[Element]]:
+    """All tokens and all elements in page order, the first element being the page itself.
 
-def tokens_of(html: str) -> list[Token]:
-    """All tokens in page order. Comments, scripts and styles yield none."""
-    tokens: list[Token] = []
-    stack, open_names, position = [_Element("", UNMARKED, False, False)], Counter(), 0
+    Comments, scripts and styles yield nothing. The elements with the numbers in `wrappers` are no
+    furniture, whatever they are called.
+    """
+    tokens, elements = [], [Element("")]
+    current, open_names, position = elements[0], Counter(), 0
 
     def add_text(raw: str) -> None:
-        text, (_, mark, furniture, link) = _decoded(raw), stack[-1]
-        tokens.append(Token("link" if link else "text", text, len(text.split()), mark, furniture))
+        text, kind = _decoded(raw), "link" if current.link else "text"
+        tokens.append(Token(kind, text, len(text.split()), current.furniture))
 
-    def close(name: str) -> _Element:
+    def close(name: str) -> Element:
+        nonlocal current
         while True:
-            element = stack.pop()
-            open_names[element.name] -= 1
-            if element.name == name:
-                return element
+            closed, current = current, current.parent
+            closed.stop = len(tokens)
+            open_names[closed.name] -= 1
+            if closed.name == name:
+                return closed
 
     for match in _MARKUP.finditer(html):
         if match.start() > position:
@@ -91,50 +106,51 @@ def tokens_of(html: str) -> list[Token]:
             continue
         name = name.lower()
         if closing:
-            element = close(name) if open_names[name] else stack[-1]
+            element = close(name) if open_names[name] else current
         else:
             if open_names["p"] and name not in INLINE and name not in _VOID:
                 close("p")
-            if name in _SIBLINGS and stack[-1].name == name:
+            if name in _SIBLINGS and current.name == name:
                 close(name)
-            element = _opened(name, attributes, stack[-1])
-        parent = stack[-1]
-        kind = "<furniture>" if element.furniture and not parent.furniture else f"<{name}>"
-        tokens.append(Token(kind, "" if name in INLINE else " ", 0, parent.mark, parent.furniture))
+            element = _opened(name, attributes, current, len(elements) in wrappers)
+        kind = "<furniture>" if element.furniture and not current.furniture else f"<{name}>"
+        tokens.append(Token(kind, "" if name in INLINE else " ", 0, current.furniture))
         if not (closing or name in _VOID or attributes.endswith(('"/', "'/", " /"))):
-            stack.append(element)
+            current, element.start = element, len(tokens)
+            elements.append(element)
             open_names[name] += 1
     add_text(html[position:])
-    return tokens
+    close("")
+    return tokens, elements
 
 
 def _decoded(text: str) -> str:
     # Python refuses to read numbers of thousands of digits, and none of them is a character.
-    return unescape(re.sub(r"&#[0-9]{64,};?", "�", text)) if "&" in text else text
+    return unescape(re.sub(r"&#[0-9]{64,};?", "\ufffd", text)) if "&" in text else text
 
 
-def _opened(name: str, attributes: str, parent: _Element) -> _Element:
+def _opened(name: str, attributes: str, parent: Element, is_wrapper: bool) -> Element:
     """What an element inherits from its parent, and what its name and attributes add."""
-    words, role, hidden = set(), "", False
-    if attributes and name not in ("html", "body"):
+    words, hidden = set(), False
+    # The classes inside a listing are those of its syntax highlighting.
+    if attributes and name not in ("html", "body") and parent.name not in ("code", "pre"):
         values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-        role = values.get("role", "").lower()
-        style = values.get("style", "").lower().replace(" ", "")
-        hidden = "hidden" in values or values.get("aria-hidden") == "true" or "display:none" in style
+        hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
         # The id of a heading is usually its own text, and says nothing about its purpose.
-        named_by = ("class",) if re.fullmatch("h[1-6]", name) else ("class", "id", "role")
+        named_by = ("class",) if name in HEADINGS else ("class", "id", "role")
         if names := " ".join(values[key] for key in named_by if key in values):
             plain = (part for part in names.split() if not _DESCRIPTIVE.fullmatch(part))
             words = {word.lower() for word in _NAME_WORD.findall(" ".join(plain))}
 
-    if "main" in (name, role):
-        return _Element(name, max(parent.mark, IN_MAIN), hidden, False)
-    page_header = (
-        (name == "header" or "header" in words)
-        and parent.mark == UNMARKED
-        and words.isdisjoint(_ARTICLE_WORDS)
+    if name == "main":
+        return Element(name, parent, furniture=hidden, marked=True)
+    is_header = name == "header" or "header" in words
+    named = (
+        name in _FURNITURE_TAGS
+        or not words.isdisjoint(_FURNITURE_WORDS)
+        or (is_header and not parent.marked and words.isdisjoint(_ARTICLE_WORDS))
+    )
+    furniture = parent.furniture or hidden or (named and not is_wrapper)
+    return Element(
+        name, parent, furniture, parent.link or name == "a", parent.marked or name == "article"
     )
-    named = name in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS)
-    mark = IN_ARTICLE if "article" in (name, role) else parent.mark
-    furniture = parent.furniture or hidden or page_header or named
-    return _Element(name, mark, furniture, parent.link or name == "a")

@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from logweir.llm import queries
+from logweir.llm import corpus, queries
 from logweir.llm.html_extraction import (
     TokenWeights,
     best_run,
@@ -65,6 +65,9 @@ def test_the_scan_finds_the_greatest_sum():
             f"<div><div><ul>{LINKS}</ul>Imprint</div></div>",
             f"Title {STORY} End.",
         ),
+        (f"<form><nav>{LINKS}</nav><div><h1>Title</h1><p>{STORY}</div></form>", f"Title {STORY}"),
+        (f"<article><p>{STORY}</article><article><h1>Title</h1><p>Short.", "Title Short."),
+        ('<main><pre><span class="comment"># kept</span></pre></main>', "# kept"),
     ],
 )
 def test_what_a_page_gives(page, text):
@@ -72,17 +75,46 @@ def test_what_a_page_gives(page, text):
 
 
 def test_labelled_pages_teach_what_unlabelled_ones_need(spark):
-    def page(number: int, element: str) -> str:
-        return f"""<h4>Weather</h4><h4>Sport</h4><{element}><p>{prose(30, number)}</p><p>Fin.</p>
-            </{element}><blockquote>Daily saying</blockquote>"""
+    def page(number: int, opening: str, closing: str) -> str:
+        return f"""<h4>Weather</h4><h4>Sport</h4>{opening}<p>{prose(30, number)}</p><p>Fin.</p>
+            {closing}<hr><blockquote>Daily saying</blockquote>"""
 
-    labelled = table(spark, PAGES, [(n, page(n, "article")) for n in range(200)])
-    held_out = table(spark, PAGES, [(n, page(n, "section")) for n in range(200, 210)])
+    labelled = table(spark, PAGES, [(n, page(n, "<article>", "</article>")) for n in range(200)])
+    held_out = table(spark, PAGES, [(n, page(n, "", "")) for n in range(200, 210)])
     expected = sorted(f"{prose(30, n)} Fin." for n in range(200, 210))
     assert values(extract_main_text(held_out, learn_weights(labelled)), "text") == expected
     assert values(extract_main_text(held_out, TokenWeights()), "text") != expected
 
 
+def nameless_page(seed: int) -> tuple[str, str]:
+    """A page of anonymous boxes, with prose in notice, sidebar and comments; and its article."""
+    chance = random.Random(seed)
+
+    def words(least: int, most: int) -> str:
+        return prose(chance.randint(least, most), chance.randrange(10**6))
+
+    def wrapped(name: str, *parts: str) -> str:
+        return "".join(f"<{name}>{part}</{name}>" for part in parts)
+
+    blocks = [words(3, 9), words(30, 90), *(words(1, 90) for _ in range(chance.randrange(8)))]
+    box, paragraph = chance.choice(["div", "td"]), chance.choice(["p", "p", "div"])
+    title, body = wrapped(chance.choice(["h1", "h2"]), blocks[0]), wrapped(paragraph, *blocks[1:])
+    article = chance.choice([title + body, wrapped("div", title, body)])
+    comments = (f"<a>{words(1, 2)}</a><p>{words(5, 70)}</p>" for _ in range(chance.randrange(6)))
+    sidebar = f"<h3>{words(1, 2)}</h3><p>{words(5, 40)}</p><ul>{LINKS}</ul>"
+    others = [words(10, 40), sidebar, wrapped("div", *comments)]
+    chance.shuffle(others)
+    boxes = [f"<ul>{LINKS}</ul>", others[0], article, *others[1:], words(3, 20)]
+    return f"<body>{wrapped(box, *boxes)}</body>", " ".join(blocks)
+
+
+def test_articles_are_found_without_any_telling_markup(spark, sample_dir):
+    pages = [nameless_page(seed) for seed in range(300)]
+    for weights in (TokenWeights(), learn_weights(corpus.PAGES.load(spark, sample_dir))):
+        scores = weights.scores()
+        assert sum(main_text(page, scores) == text for page, text in pages) >= 0.95 * len(pages)
+
+
 def test_odd_rows_and_no_rows(spark):
     long, deep = f"<article>{'<p>word</p>' * 50_000}", f"{'<div>' * 20_000}deep{'</i>' * 20_000}"
     rows = [(1, None), (2, ""), (3, "bare"), (3, "bare"), (None, deep), (5, long)]
