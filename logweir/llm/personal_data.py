@@ -68,13 +68,17 @@ class GivenNames:
         return groups
 
     def gender_of(self, word: str) -> str:
-        return f"if({one_of(word, self.female)}, 'female', if({one_of(word, self.male)}, 'male', NULL))"
+        """An expression for 'female' or 'male', or null if the word is not listed."""
+        return f"""CASE WHEN {one_of(word, self.female)} THEN 'female'
+            WHEN {one_of(word, self.male)} THEN 'male' END"""
 
     def pattern(self) -> str:
         """A title or a listed given name, and the rest of the person's name."""
         given = f"(?:{'|'.join(map(re.escape, [*self.female, *self.male]))})"
         titled = f"(?:{_TITLE}){{1,3}}(?:{_NAME_WORD} )?"
-        return rf"(?=\p{{Lu}}\p{{L}}{{1,30}}+\.? \p{{Lu}})(?:{titled}|(?:{given} ){{1,2}}){_NAME_WORD}"
+        # Most words are ruled out by their shape, before the list is tried.
+        two_capitals = r"(?=\p{Lu}\p{L}{1,30}+\.? \p{Lu})"
+        return f"{two_capitals}(?:{titled}|(?:{given} ){{1,2}}){_NAME_WORD}"
 
 
 def mention_pattern(names: GivenNames, people: str | None = None) -> str:
@@ -93,7 +97,8 @@ def luhn_sum(digits: str) -> str:
 
 def iban_remainder(iban: str) -> str:
     """The checksum of a bank account number, which is 1 for a valid one."""
-    numbers = f"transform(split(substr({iban}, 5) || left({iban}, 4), ''), c -> int(conv(c, 36, 10)))"
+    rotated = f"substr({iban}, 5) || left({iban}, 4)"
+    numbers = f"transform(split({rotated}, ''), c -> int(conv(c, 36, 10)))"
     return f"aggregate({numbers}, 0, (rest, n) -> (rest * if(n < 10, 10, 100) + n) % 97)"
 
 

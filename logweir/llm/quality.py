@@ -84,8 +84,9 @@ def _repeat_words(words: str) -> str:
     """Most texts are cleared by their windows' hashes. The others have their windows sorted."""
     windows = f"(size({words}) - {REPEAT_WINDOW - 1})"
     window = f"array_join(slice({words}, start, {REPEAT_WINDOW}), ' ')"
-    hashes = f"transform(sequence(1, {windows}), start -> xxhash64({window}))"
-    ordered = f"sort_array(transform(sequence(1, {windows}), start -> struct({window} AS w, start)))"
+    starts = f"sequence(1, {windows})"
+    hashes = f"transform({starts}, start -> xxhash64({window}))"
+    ordered = f"sort_array(transform({starts}, start -> struct({window} AS w, start)))"
     twins = "filter(sorted, (s, i) -> s.w = get(sorted, i - 1).w OR s.w = get(sorted, i + 1).w)"
     covered = f"""aggregate(
         sort_array({let("sorted", ordered, twins)}.start),
@@ -133,7 +134,7 @@ def calibrate(
     Null labels and null ids are not used.
     """
     if not (0 < max_false_rejection < 1 and 0.5 <= confidence < 1):
-        raise ValueError("the false rejection lies between 0 and 1, and confidence from 0.5 up to 1")
+        raise ValueError("the false rejection lies between 0 and 1, the confidence from 0.5 to 1")
     needed = f"array_max(array({', '.join(map(_rung_needed, rules))}))"
     known = labels.where("quality IS NOT NULL").selectExpr("doc_id", "int(quality) = 1 AS good")
     holdout = summarize(

@@ -65,7 +65,7 @@ def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality counts, and whether the cutoffs certified for its language keep it."""
+    """Each document's quality counts, and whether the cutoffs for its language keep it."""
     judged = judge_quality(DOCUMENTS.load_spread(spark, data_dir), LABELS.load(spark, data_dir))
     return judged.selectExpr(
         "doc_id",

@@ -2,7 +2,9 @@
 
 Each distinct entity of the corpus gets one surrogate of its own kind, drawn from a keyed hash of
 the entity. So all mentions of an entity still refer to one thing, and nobody without the secret
-can test a guess. Draws that collide are repeated until different entities have different surrogates.
+can test a guess. Draws that collide are repeated until all surrogates differ.
+
+The key is part of the query plans, so their event logs must be guarded like the secret itself.
 """
 
 from __future__ import annotations
@@ -109,15 +111,16 @@ def assign_surrogates(
     settled: list[DataFrame] = []
     for first, stop in pairwise(_ROUNDS):
         attempts = pending.selectExpr("*", f"explode(sequence({first}, {stop - 1})) AS attempt")
-        drawn = derive_once(attempts, surrogate=_proposal(secret, names)).where("surrogate <> value")
-        free = drawn.join(union_all([real, *settled]), ["kind", "surrogate"], "left_anti")
+        drawn = derive_once(attempts, surrogate=_proposal(secret, names))
+        taken = union_all([real, *settled])
+        free = drawn.where("surrogate <> value").join(taken, ["kind", "surrogate"], "left_anti")
         won = summarize(free, ["kind", "surrogate"], winner="min(struct(attempt, value))")
         earliest = "min_by(surrogate, winner.attempt)"
         settled.append(stage(summarize(won, ["kind", "winner.value AS value"], surrogate=earliest)))
         pending = stage(pending.join(settled[-1], ["kind", "value"], "left_anti"))
         if pending.isEmpty():
             return union_all(settled)
-    raise RuntimeError(f"no free surrogate is left for some entities of kind {pending.first().kind}")
+    raise RuntimeError(f"no free surrogate is left for an entity of kind {pending.first().kind}")
 
 
 def _draw(index: str, size: str) -> str:
@@ -130,7 +133,8 @@ def _scrambled(text: str, alphabets: dict[str, str] = _ALPHABETS) -> str:
     cases = " ".join(f"WHEN lower(c) RLIKE {quote(p)} THEN '{a}'" for p, a in alphabets.items())
     drawn = f"coalesce(substr(letters, 1 + {_draw('i', 'length(letters)')}, 1), c)"
     letters = let("lower", f"CASE {cases} END", "if(c = lower(c), lower, upper(lower))")
-    return f"array_join(transform(split({text}, ''), (c, i) -> {let('letters', letters, drawn)}), '')"
+    replaced = let("letters", letters, drawn)
+    return f"array_join(transform(split({text}, ''), (c, i) -> {replaced}), '')"
 
 
 def _grown(text: str) -> str:
@@ -163,12 +167,13 @@ def _proposal(secret: str, names: GivenNames) -> str:
         ELSE 100 + {_draw("i", "if(i = 0, 124, 155)")} END"""
     mailbox = _grown("substring_index(value, '@', 1)") + " || regexp_extract(value, '@[^.]*', 0)"
     card = "left(value, 1) || " + _scrambled("substr(value, 2, length(value) - 2)")
-    iban_check = f"""lpad(string(98 - {iban_remainder("(left(value, 2) || '00' || body)")}), 2, '0')"""
+    remainder = iban_remainder("(left(value, 2) || '00' || body)")
+    iban = f"left(value, 2) || lpad(string(98 - {remainder}), 2, '0') || body"
     by_kind = {
         # No mail is ever delivered under this reserved domain.
         "email": f"{_scrambled(mailbox)} || '.example.com'",
         "card": let("body", card, f"""body || (10 - {luhn_sum("(body || '0')")}) % 10"""),
-        "iban": let("body", _scrambled("substr(value, 5)"), f"left(value, 2) || {iban_check} || body"),
+        "iban": let("body", _scrambled("substr(value, 5)"), iban),
         "ipv4": f"array_join(transform(split(value, '[.]'), (octet, i) -> string({octet})), '.')",
         "ipv6": _scrambled("value", hexadecimal),
         "secret": f"""if(value RLIKE '^[0-9a-f]+$',

@@ -69,7 +69,7 @@ def link_messages(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFram
     rows = stage(
         derive(
             messages.selectExpr("conv_id", "turn", "role", "text", *optional).distinct(),
-            kind="CASE WHEN role = 'tool' THEN 'result' WHEN tool IS NULL THEN 'plain' ELSE 'call' END",
+            kind="if(role = 'tool', 'result', if(tool IS NULL, 'plain', 'call'))",
             link="struct(conv_id, call_id)",
             moment=f"""struct(coalesce(turn, {_LAST_TURN}) AS turn,
                 xxhash64(to_json(struct(role, text, tool, arguments))) AS tie)""",
@@ -109,7 +109,7 @@ def link_messages(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFram
 def _references(arguments: str) -> str:
     """The ids of the calls whose results some arguments use."""
     found = f"regexp_extract_all(to_json(try_parse_json({arguments})), {quote(_REFERENCE)}, 0)"
-    return f"array_distinct(transform({found}, r -> from_json(r, 'map<string, string>')['$result']))"
+    return f"array_distinct(transform({found}, r -> from_json(r, 'map<string,string>')['$result']))"
 
 
 def _waves(pairs: DataFrame) -> DataFrame:

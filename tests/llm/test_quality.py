@@ -90,6 +90,6 @@ def test_the_query_has_the_counts_of_the_statement_and_spares_good_documents(spa
     assert_same_rows(corpus_sql(sample_dir, statement), verdicts)
     assert not any(row["kept"] and row["base_failed"] for row in verdicts)
     labels = {row["doc_id"]: row["quality"] for row in corpus_sql(sample_dir, "FROM labels")}
-    judged = [(labels.get(row["doc_id"]), row["kept"]) for row in verdicts if not row["base_failed"]]
+    judged = [(labels.get(r["doc_id"]), r["kept"]) for r in verdicts if not r["base_failed"]]
     assert judged.count((1, False)) <= 0.01 * judged.count((1, True))
     assert judged.count((0, False)) > 0 or len(labels) < 200

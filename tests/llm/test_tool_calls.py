@@ -15,7 +15,7 @@ MESSAGES = """conv_id bigint, turn bigint, role string, text string,
 TOOLS = {"any": {"type": "object"}, "add": {"properties": {"a": {"type": "integer"}}}}
 
 
-def call(call_id: str | None, *uses: str, turn: int = 1, tool: str = "any", arguments=None) -> tuple:
+def call(call_id: str | None, *uses: str, turn=1, tool="any", arguments=None) -> tuple:
     arguments = arguments or json.dumps({"uses": [{"$result": used} for used in uses]})
     return turn, "assistant", None, call_id, tool, arguments
 

@@ -48,9 +48,8 @@ def test_toxic_texts_that_nobody_confirmed_are_found(spark, model, docs):
 
 
 def test_a_bounded_sample_is_enough_and_the_partitioning_does_not_matter(docs, confirmed):
-    one, other = (
-        train(rows, confirmed, 0.2, Training(max_examples=300)) for rows in (docs, docs.repartition(7))
-    )
+    training = Training(max_examples=300)
+    one, other = (train(rows, confirmed, 0.2, training) for rows in (docs, docs.repartition(7)))
     assert np.array_equal(one.weights, other.weights)
     assert flagged(one, docs) == list(range(0, 1000, 5))
 
@@ -59,7 +58,8 @@ def test_a_saved_model_reads_to_the_end_in_any_case_and_punctuation(spark, model
     model.save(spark, f"{tmp_path}/model")
     long = prose(20_000, seed=1, vocabulary=300)
     texts = [long, f"{long} {' '.join(INSULTS * 5)}", "“BLÖCK”—Snarf!", ""]
-    assert flagged(ToxicityModel.load(spark, f"{tmp_path}/model"), documents(spark, texts)) == [1, 2]
+    loaded = ToxicityModel.load(spark, f"{tmp_path}/model")
+    assert flagged(loaded, documents(spark, texts)) == [1, 2]
 
 
 def test_odd_rows_and_no_rows(spark, model):
