@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from logweir.llm.corpus import map_batches, map_blocks, stage, texts_of
+from logweir.llm.corpus import map_batches, map_blocks, scratch, stage, texts_of
 from logweir.llm.minhash import BOTH, LEFT, RIGHT, Comparer, Similarity
 from logweir.operators.frames import derive, summarize
 from logweir.operators.graphs import connected_components
@@ -32,17 +32,19 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     are ignored.
     """
     comparer = Comparer(similarity)
-    members, cells = _candidates(texts_of(docs), comparer)
-    links = stage(map_batches(cells, comparer.link_counts, "node long, label long, links long"))
-    classes = connected_components(links.where("label < node").select("node", "label"))
-    totals = summarize(links, ["node"], links="sum(links)")
-    linked = stage(totals.join(classes, "node", "left").withColumnRenamed("node", "copy_of"))
-    return members.join(linked, "copy_of", "left").selectExpr(
-        "doc_id",
-        "coalesce(label, copy_of) AS class_id",
-        "copies - 1 + coalesce(links, 0) AS n_links",
-        "copy_of",
-    )
+    with scratch(docs.sparkSession) as keep:
+        members, cells = _candidates(texts_of(docs), comparer)
+        links = stage(map_batches(cells, comparer.link_counts, "node long, label long, links long"))
+        classes = connected_components(links.where("label < node").select("node", "label"))
+        totals = summarize(links, ["node"], links="sum(links)")
+        linked = stage(totals.join(classes, "node", "left").withColumnRenamed("node", "copy_of"))
+        classified = members.join(linked, "copy_of", "left").selectExpr(
+            "doc_id",
+            "coalesce(label, copy_of) AS class_id",
+            "copies - 1 + coalesce(links, 0) AS n_links",
+            "copy_of",
+        )
+        return keep(classified)
 
 
 def similar_pairs(

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.llm.arrays import lists, owners
-from logweir.llm.corpus import map_blocks, stage, text_blocks
+from logweir.llm.corpus import map_blocks, scratch, stage, text_blocks
 from logweir.llm.words import ALPHANUMERIC, Words, hashes_of
 from logweir.operators.frames import summarize
 
@@ -97,38 +97,48 @@ def train(
     """
     texts = docs.selectExpr("doc_id", "text", "xxhash64(text) AS lot").where("doc_id IS NOT NULL")
     marked = texts.drop("text").join(labels.selectExpr("doc_id", "int(toxic)"), "doc_id", "left")
-    distinct = stage(summarize(marked, ["lot"], doc_id="min(doc_id)", toxic="max(toxic)"))
-    total, labelled, toxic = distinct.selectExpr(
-        "count(*)", "count(toxic)", "count_if(toxic = 1)"
-    ).first()
-    if not toxic:
-        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -np.inf)
+    with scratch(docs.sparkSession):
+        distinct = stage(summarize(marked, ["lot"], doc_id="min(doc_id)", toxic="max(toxic)"))
+        counts = distinct.selectExpr("count(*)", "count(toxic)", "count_if(toxic = 1)")
+        total, labelled, toxic = counts.first()
+        if not toxic:
+            return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -np.inf)
+        examples = _examples(texts, distinct, training.max_examples)
+        terms = _telling_terms(examples, training.min_evidence)
+        vectors = _vectors(examples, terms)
     if prior is None:
         prior = toxic / (labelled if toxic < labelled else total)
+    fitted = _minimise_risk(vectors, len(terms), prior, training)
+    return ToxicityModel(terms, fitted[:-1], float(fitted[-1]))
+
+
+def _examples(texts: DataFrame, distinct: DataFrame, at_most: int) -> DataFrame:
+    """A sample of the confirmed texts, and one of all texts whatever their labels."""
 
     def drawn(rows: DataFrame, confirmed: bool) -> DataFrame:
-        chosen = rows.orderBy("lot").limit(training.max_examples)
+        chosen = rows.orderBy("lot").limit(at_most)
         return chosen.selectExpr("doc_id", "lot", f"{confirmed} AS confirmed")
 
     sample = stage(drawn(distinct.where("toxic = 1"), True).union(drawn(distinct, False)))
-    examples = stage(
+    return stage(
         texts.join(F.broadcast(sample), ["doc_id", "lot"])
         .dropDuplicates(["lot", "confirmed"])
         .selectExpr("lot", "confirmed", f"{_PLAIN_TEXT} AS text")
     )
-    terms = _telling_terms(examples, training.min_evidence)
 
-    def vectors(block: pa.RecordBatch) -> pa.RecordBatch:
+
+def _vectors(examples: DataFrame, terms: np.ndarray) -> pa.Table:
+    """The sample's sparse feature vectors, collected in a fixed order."""
+
+    def encode(block: pa.RecordBatch) -> pa.RecordBatch:
         rows, columns, values = _features(block["text"], terms)
         offsets = np.searchsorted(rows, np.arange(len(block) + 1))
         parts = [block["lot"], block["confirmed"], lists(columns, offsets), lists(values, offsets)]
         return pa.record_batch(parts, ["lot", "confirmed", "columns", "values"])
 
     schema = "lot bigint, confirmed boolean, columns array<bigint>, values array<double>"
-    table = map_blocks(examples, vectors, schema).toArrow()
-    table = table.sort_by([("confirmed", "ascending"), ("lot", "ascending")])
-    fitted = _minimise_risk(table, len(terms), prior, training)
-    return ToxicityModel(terms, fitted[:-1], float(fitted[-1]))
+    vectors = map_blocks(examples, encode, schema).toArrow()
+    return vectors.sort_by([("confirmed", "ascending"), ("lot", "ascending")])
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -185,7 +195,9 @@ def _telling_terms(examples: DataFrame, min_evidence: float) -> np.ndarray:
     return np.sort(telling.select("term").toArrow()["term"].to_numpy())
 
 
-def _minimise_risk(examples: pa.Table, n_terms: int, prior: float, training: Training) -> np.ndarray:
+def _minimise_risk(
+    examples: pa.Table, n_terms: int, prior: float, training: Training
+) -> np.ndarray:
     """The weights and then the bias, by Adam on the non-negative risk under the sigmoid loss."""
     confirmed = examples["confirmed"].to_numpy()
     rows = owners(examples["columns"].combine_chunks().offsets.to_numpy())

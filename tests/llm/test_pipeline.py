@@ -65,4 +65,5 @@ def test_odd_rows_and_no_rows_pass_through_every_stage(spark, folder, keep):
         kept = stage(apply(spark, docs, folder))
         assert dict(kept.dtypes) == DOCUMENTS.fields
         assert kept.count() == keep * expected[name]
-    assert values(pack(spark, docs, folder).where("piece = 0"), "doc_id") == keep * sorted(ODD_TEXTS)
+    first_pieces = pack(spark, docs, folder).where("piece = 0")
+    assert values(first_pieces, "doc_id") == keep * sorted(ODD_TEXTS)
