@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logweir.llm import toxicity
-from logweir.llm.corpus import BENCHMARK, DOCUMENTS, LABELS, identified, stage
+from logweir.llm.corpus import BENCHMARK, DOCUMENTS, LABELS, identified, scratch, stage
 from logweir.llm.decontamination import contamination
 from logweir.llm.jaccard_join import similarity_classes
 from logweir.llm.packing import pack
@@ -36,7 +36,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that owe a twentieth of their words to the benchmark. Blank texts stay."""
-    judged = contamination(PhraseIndex.build(docs), BENCHMARK.load(spark, sf_dir))
+    with scratch(spark) as keep:
+        judged = keep(contamination(PhraseIndex.build(docs), BENCHMARK.load(spark, sf_dir)))
     return _without(docs, judged.where("contaminated"))
 
 
