@@ -12,6 +12,7 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from logweir.llm.arrays import binaries, raw_bytes, run_offsets
 from logweir.llm.corpus import map_batches
@@ -31,22 +32,25 @@ def bundled(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
 
 def map_buckets(
     bundles: DataFrame,
+    buckets: int,
     record: np.dtype,
     work: Callable[[Iterator[np.ndarray]], Iterable[pa.RecordBatch]],
     schema: str,
 ) -> DataFrame:
-    """Call `work` once for each bucket, with its records as a stream of bounded arrays."""
+    """Call `work` once for each of so many buckets, with its records as a stream of arrays."""
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
         for batch in batches:
-            buckets = batch["bucket"].to_numpy()
+            numbers = batch["bucket"].to_numpy()
             data, offsets = raw_bytes(batch["records"])
-            for start, stop in pairwise(run_offsets(buckets)):
-                yield buckets[start], data[offsets[start] : offsets[stop]].view(record)
+            for start, stop in pairwise(run_offsets(numbers)):
+                yield numbers[start], data[offsets[start] : offsets[stop]].view(record)
 
     def each_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, bucket in groupby(parts(batches), key=lambda part: part[0]):
             yield from work(records for _, records in bucket)
 
-    grouped = bundles.repartition("bucket").sortWithinPartitions("bucket")
-    return map_batches(grouped, each_bucket, schema)
+    # Buckets are of equal size, so they are dealt in turn. A hash would crowd some tasks.
+    tasks = min(buckets, int(bundles.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = bundles.repartitionById(tasks, F.expr(f"int(bucket % {tasks})"))
+    return map_batches(dealt.sortWithinPartitions("bucket"), each_bucket, schema)

@@ -30,7 +30,7 @@ from logweir.llm.arrays import (
     scrambled,
 )
 from logweir.llm.bundles import BUNDLES, bundled, map_buckets
-from logweir.llm.corpus import BLOCK_BYTES, map_blocks, stage, text_bytes, texts_of
+from logweir.llm.corpus import BLOCK_BYTES, map_blocks, scratch, stage, text_bytes, texts_of
 from logweir.llm.words import Words, hashes_of, window_hashes
 from logweir.operators.frames import summarize, union_all
 
@@ -40,6 +40,7 @@ _PLACE = [("position", "<i4"), ("doc_id", "<i8")]
 
 # A bucket takes in this many new windows before it drops those that are known to be copies.
 _WINDOWS_AT_ONCE = 1_000_000
+_SMALLEST_BUCKET_BYTES = 256 * 1024
 
 
 def remove_repeats(docs: DataFrame, min_words: int = 13, first_length: int = 4) -> DataFrame:
@@ -58,13 +59,15 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, first_length: int = 4)
         raise ValueError("a window has at least one word")
     texts = texts_of(docs)
     candidates, length = texts, min(first_length, min_words)
-    while True:
-        deciding = length == min_words
-        level = _Level(length, min_words, _buckets(candidates), exact=deciding, later_only=deciding)
-        repeats = _repeats(candidates, level)
-        if deciding or repeats.isEmpty():
-            break
-        candidates, length = _narrowed(candidates, repeats), min(2 * length, min_words)
+    with scratch(docs.sparkSession) as keep:
+        while True:
+            last = length == min_words
+            level = _Level(length, min_words, _buckets(candidates), exact=last, later_only=last)
+            repeats = _repeats(candidates, level)
+            if last or repeats.isEmpty():
+                break
+            candidates, length = _narrowed(candidates, repeats), min(2 * length, min_words)
+        repeats = keep(repeats)
     schema = f"doc_id bigint, n_words bigint, n_removed bigint, removed {_SPANS}, text string"
     marked = texts.join(repeats, "doc_id", "left")
     return map_blocks(
@@ -90,17 +93,17 @@ def repeat_lengths(docs: DataFrame, first_length: int = 4) -> DataFrame:
 
 
 def _buckets(candidates: DataFrame) -> int:
-    """Enough buckets that each gets the distinct windows of about one block of text."""
-    cores = candidates.sparkSession.sparkContext.defaultParallelism
-    return max(8 * cores, math.ceil(text_bytes(candidates) / BLOCK_BYTES))
+    """Enough buckets that each gets the windows of at most one block, and no core is idle."""
+    size, cores = text_bytes(candidates), candidates.sparkSession.sparkContext.defaultParallelism
+    return max(min(4 * cores, 1 + size // _SMALLEST_BUCKET_BYTES), math.ceil(size / BLOCK_BYTES))
 
 
 def _repeats(candidates: DataFrame, level: _Level) -> DataFrame:
     """Per `doc_id`, the `spans` of at least `min_words` words whose windows all recur."""
     windows = map_blocks(candidates, level.windows, BUNDLES)
-    places = map_buckets(windows, level.record, level.repeated_places, BUNDLES)
+    places = map_buckets(windows, level.buckets, level.record, level.repeated_places, BUNDLES)
     schema = f"doc_id bigint, spans {_SPANS}"
-    return stage(map_buckets(places, np.dtype(_PLACE), level.spans, schema))
+    return stage(map_buckets(places, level.buckets, np.dtype(_PLACE), level.spans, schema))
 
 
 @dataclass(frozen=True)

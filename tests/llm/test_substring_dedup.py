@@ -50,6 +50,7 @@ def test_the_same_words_go_as_by_brute_force(spark, min_words, first_length):
 
 def test_a_bucket_may_take_its_windows_in_several_helpings(spark, monkeypatch):
     monkeypatch.setattr(substring_dedup, "_WINDOWS_AT_ONCE", 1)
+    monkeypatch.setattr(substring_dedup, "_SMALLEST_BUCKET_BYTES", 500)
     monkeypatch.setattr("logweir.llm.corpus.BLOCK_BYTES", 600)
     texts = patchwork(40)
     assert outcome(remove_repeats(documents(spark, texts))) == brute_force(texts, 13)
