@@ -143,7 +143,7 @@ def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
     """Remove some clients, and all that their requests logged, from a log table."""
     table = LogTable(spark, args.table)
     _show(maintenance.erase_clients(table, args.clients), args)
-    if leftovers := table.unused_folders(timedelta(0)):
+    if leftovers := table.replaced_folders():
         print("To complete the erasure, delete these folders:", *leftovers, sep="\n")
 
 

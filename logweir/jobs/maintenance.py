@@ -73,8 +73,8 @@ def erase_clients(table: LogTable, clients: Sequence[str]) -> DataFrame:
     A log names a client if its `client_ip` or any attribute is that address. Returns per day the
     `direct_rows` and `linked_rows` that went, and what was `kept`. All affected days change in one
     step, so an interrupted run still finds the links when it is repeated. Replaced files that an
-    earlier run wrote are left to the operator: the erasure is complete once `unused_folders` are
-    deleted.
+    earlier run wrote are left to the operator: the erasure is complete once the `replaced_folders`
+    are deleted.
     """
     if not clients or not all(clients):
         raise ValueError("at least one client address is required, and none may be empty")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logweir.functions.events import HOUR, IS_TIMED
 from logweir.functions.times import week_of
+from logweir.jobs.merging import merge, upsert
 from logweir.operators import sketches
 from logweir.operators.frames import derive, summarize
 from logweir.sources.journal import Batch
@@ -40,7 +41,7 @@ class HourlyRollup:
             duration_sum_ms=f"sum(response_duration_ms) FILTER (WHERE {IS_TIMED})",
             duration_max_ms=f"max(response_duration_ms) FILTER (WHERE {IS_TIMED})",
         )
-        self.table.merge(derive(increment, week=week_of("bucket")), _added_up, Batch(name))
+        merge(self.table, derive(increment, week=week_of("bucket")), _added_up, Batch(name))
 
     def read(self) -> DataFrame:
         return self.table.read().drop("week")
@@ -66,7 +67,7 @@ class ClientSummaries:
     def refresh(self, logs: DataFrame) -> None:
         """Summarise whole days of logs. Summaries of other days and services stay."""
         summaries = derive(sketches.daily_client_summaries(logs), week=week_of("log_date"))
-        self.table.upsert(summaries, ["service", "log_date"])
+        upsert(self.table, summaries, ["service", "log_date"])
 
     def weekly_clients(self) -> DataFrame:
         return sketches.weekly_clients(self.table.read())

@@ -56,7 +56,8 @@ class LogTable(Table):
         return LogFilter(retention_cutoff(self._now or datetime.now(UTC), self.retention_days))
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
-        kept = self.unexpired()
+        if (kept := self.unexpired()) == ALL_LOGS:
+            return super().read(partitions)
         days = self.partitions() if partitions is None else map(str, partitions)
         return kept.apply(super().read(filter(kept.touches_day, days)))
 

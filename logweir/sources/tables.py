@@ -11,11 +11,11 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
 
 from logweir.schema import ddl
 from logweir.session import configure, overridden
@@ -27,6 +27,7 @@ DEFINITION = "_table.json"
 
 _MARKERS = "_commits"
 _NOTE = "_replaces.json"
+_PARALLEL_RENAMES = 8
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -168,46 +169,17 @@ class Table:
         changed = [write for write in current if only is None or write in only]
         abandoned = set(listed) - set(committed)
 
-        def check_rivals(own: Collection[Write]) -> None:
-            for write in set(self._listed(partitions)).difference(committed, own):
+        def check(own: Collection[Write]) -> None:
+            present = set(self._listed(partitions))
+            if not present.issuperset(own):
+                raise ValueError("a rewrite put rows outside of its partitions")
+            for write in present.difference(committed, own):
                 if write.generation and (write not in abandoned or self._committed([write])):
                     raise ConcurrentRewrite(self.folder.path)
 
         generation = 1 + max((write.generation for write in committed), default=0)
         replaced = set(committed).difference(current).union(changed)
-        self._write(change(self.scan(changed)), batch, balance, generation, replaced, check_rivals)
-
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        batch: Batch | None = None,
-    ) -> None:
-        """Replace the partitions that the changes fall in by `combine(stored, changes)`."""
-        if not self.partition_by or self.is_empty():
-            self.rewrite(lambda stored: combine(stored, changes), batch=batch)
-        elif not self.has(batch):
-            changes.persist()
-            try:
-                self.rewrite(lambda stored: combine(stored, changes), self.touched(changes), batch)
-            finally:
-                changes.unpersist()
-
-    def upsert(self, changes: DataFrame, key: Sequence[str], keep: str = "true") -> None:
-        """Put the changes in place of rows with the same key; those that fail `keep` only delete.
-
-        The key must determine the partition.
-        """
-        newest = F.expr(f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY age) = 1")
-
-        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            both = stored.selectExpr("*", "1 AS age").unionByName(new.selectExpr("*", "0 AS age"))
-            return both.withColumn("is_newest", newest).where(f"is_newest AND ({keep})")
-
-        if self.is_empty():
-            self.append(changes.where(keep))
-        else:
-            self.merge(changes, combine)
+        self._write(change(self.scan(changed)), batch, balance, generation, replaced, check)
 
     def touched(self, rows: DataFrame) -> list[str]:
         """The partition values that occur in the rows, as text: one per folder to be written."""
@@ -224,12 +196,16 @@ class Table:
             if self.folder.made(write.name):
                 self.folder.discard(write.name)
 
+    def replaced_folders(self, min_age: timedelta = timedelta(0)) -> list[str]:
+        """Folders that were replaced at least that long ago, and are still there."""
+        return sorted(self.folder.location(write.name) for write in self._replaced(min_age))
+
     def unused_folders(self, min_age: timedelta = timedelta(days=1)) -> list[str]:
-        """Folders that were replaced or abandoned that long ago, for the operator to delete."""
+        """`replaced_folders` and abandoned ones. Too low an age also lists writes in progress."""
         old = self._listed(None, min_age)
-        unused = self._replaced(min_age) | set(old).difference(self._committed(old))
-        names = [write.name for write in unused] + self.folder.names("_draft-*", min_age)
-        return sorted(map(self.folder.location, names))
+        abandoned = [write.name for write in set(old).difference(self._committed(old))]
+        abandoned += self.folder.names("_draft-*", min_age)
+        return self.replaced_folders(min_age) + sorted(map(self.folder.location, abandoned))
 
     def _write(
         self,
@@ -248,24 +224,31 @@ class Table:
 
         attempt = self.folder.new_name()
         draft, key, own = f"_draft-{attempt}", _key(batch or Batch(attempt)), []
+
+        def place(write: Write) -> None:
+            source = f"{draft}/{write.partition}"
+            if generation:
+                names = [old.name for old in replaced if old.partition == write.partition]
+                note = {"replaces": names, "empty": not self.folder.exists(source)}
+                self.folder.create_text(f"{source}/{_NOTE}", json.dumps(note))
+            self.folder.publish(source, write.name)
+
         try:
             rows.write.partitionBy(self._column).parquet(self.folder.location(draft))
             filled = {name.split("/")[1] for name in self.folder.names(f"{draft}/*=*")}
-            for partition in filled.union(write.partition for write in replaced):
-                if generation:
-                    names = [write.name for write in replaced if write.partition == partition]
-                    note = {"replaces": names, "empty": partition not in filled}
-                    self.folder.create_text(f"{draft}/{partition}/{_NOTE}", json.dumps(note))
-                own.append(Write(partition, generation, key, attempt))
-                self.folder.publish(f"{draft}/{partition}", own[-1].name)
+            partitions = filled.union(write.partition for write in replaced)
+            own = [Write(partition, generation, key, attempt) for partition in partitions]
+            with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
+                list(pool.map(place, own))
             before_commit(own)
-        except BaseException:
-            for write in own:
-                self.folder.discard(write.name)
-            raise
+            if self.has(batch):
+                return
+            # From here on the folders stay, because a marker may appear even if its call fails.
+            own = []
+            self.folder.create(f"{_MARKERS}/{key}/{attempt}")
         finally:
-            self.folder.discard(draft)
-        self.folder.create(f"{_MARKERS}/{key}/{attempt}")
+            for name in (draft, *(write.name for write in own)):
+                self.folder.discard(name)
 
     def _load(self, reader: DataFrameReader, writes: Sequence[Write]) -> DataFrame:
         paths = [self.folder.location(write.name) for write in writes]

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logweir.functions.events import ERROR_COUNT, HOUR, IS_ERROR, IS_TIMED, LOG_DATE, percent
 from logweir.functions.times import week_of, window_start
+from logweir.jobs.merging import upsert
 from logweir.operators import panels, sketches
 from logweir.operators.filters import select_by_views
 from logweir.operators.frames import derive, summarize
@@ -69,7 +70,7 @@ class LiveView(ABC):
 
     def store(self, table: Table, rows: DataFrame, batch: Batch) -> None:
         """Apply one batch of `changes` to the table."""
-        table.upsert(rows, self.key, self.keep)
+        upsert(table, rows, self.key, self.keep)
 
     def present(self, stored: DataFrame) -> DataFrame:
         """What readers see of the stored rows."""

@@ -160,6 +160,28 @@ def test_of_two_rewrites_of_one_day_the_later_fails(spark, table):
     assert table.read().count() == 1
 
 
+def test_a_write_without_its_marker_neither_shows_nor_blocks_the_next(spark, table, monkeypatch):
+    table.append_logs(frame(spark, [log(message="old")]))
+
+    def rewrite(message: str) -> None:
+        table.rewrite(lambda rows: rows.withColumn("message", F.lit(message)))
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Folder, "create", lambda *arguments: 1 / 0)
+        rewrite("lost")
+    assert values(table.read(), "message") == ["old"]
+    assert len(table.unused_folders(timedelta(0))) == 1
+    rewrite("new")
+    assert values(table.read(), "message") == ["new"]
+
+
+def test_a_rewrite_may_not_move_rows_to_other_days(spark, table):
+    table.append_logs(frame(spark, [log()]))
+    with pytest.raises(ValueError, match="outside of its partitions"):
+        table.rewrite(lambda rows: rows.withColumn("log_date", F.current_date()), ["2025-04-02"])
+    assert values(table.read(), "string(log_date)") == ["2025-04-02"]
+
+
 def test_compaction_can_be_interrupted_and_repeated(spark, table, monkeypatch):
     logs = [log(timestamp=at(seconds=-n), service=f"s{n % 2}") for n in range(6)]
     for part in (logs[:2], logs[2:], [*logs, log(timestamp=at(days=1))]):
@@ -275,7 +297,7 @@ def test_an_erasure_can_be_interrupted_and_leaves_no_trace_in_any_file(spark, ta
     table.append_logs(frame(spark, logs))
     untouched = files_of(table, "04-04")
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(Folder, "create", lambda *arguments: 1 / 0)
+        patch.setattr(Folder, "create_text", lambda *arguments: 1 / 0)
         maintenance.erase_clients(table, ["192.0.2.1"])
 
     for expected in ([(0, 0, 1), (0, 1, 0), (2, 0, 1)], [(0, 0, 1), (0, 0, 1)]):
