@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.text import let, quote
-from logweir.llm.corpus import stage
+from logweir.llm.corpus import scratch, stage
 from logweir.llm.personal_data import (
     GivenNames,
     find_mentions,
@@ -48,8 +48,8 @@ _ALPHABETS = {
 # The endings by which surnames show gender.
 _GENDERED_ENDING = "(?<=..)(?:[оеё]ва?|ина?|ский|ская|[οηα]ς|ου|[oe]v[aá]?|sk[aiy]|sson|dóttir)$"
 
-# Each round of collision checks tries the attempts from one of these numbers up to the next.
-_ROUNDS = (0, 1, *range(8, 129, 8))
+# Each pass of collision checks tries the attempts from one of these numbers up to the next.
+_PASSES = (0, 1, *range(8, 129, 8))
 # After so many attempts, and again after as many more, a surrogate may outgrow its original.
 _ATTEMPTS_PER_SIZE = 8
 
@@ -67,10 +67,17 @@ def replace_personal_data(
     # Most texts have nothing to replace. Scanning them twice spares them the shuffle.
     is_affected = f"coalesce(text RLIKE ({mention_pattern(names)}), false)"
     key = "struct(doc_id, xxhash64(text) AS text_hash) AS key"
-    rows = stage(docs.where(is_affected).selectExpr("struct(*) AS row", key))
-    mentions = stage(find_mentions(rows.select("key", "row.text"), names))
-    surrogates = assign_surrogates(mentions.where("kind IS NOT NULL"), secret, names)
+    # The working tables tie surrogates to their originals, so they must not outlast the job.
+    with scratch(docs.sparkSession) as keep:
+        rows = stage(docs.where(is_affected).selectExpr("struct(*) AS row", key))
+        mentions = stage(find_mentions(rows.select("key", "row.text"), names))
+        surrogates = assign_surrogates(mentions.where("kind IS NOT NULL"), secret, names)
+        edited = keep(_edited(rows, mentions.join(surrogates, ["kind", "value"], "left"), names))
+    return edited.union(derive(docs.where(f"NOT {is_affected}"), n_replaced="0L"))
 
+
+def _edited(rows: DataFrame, mentions: DataFrame, names: GivenNames) -> DataFrame:
+    """Cut each text at its mentions, and put their surrogates in between, spelled alike."""
     refilled = """array_join(transform(split(surface, ''), (c, i) -> if(c RLIKE '[0-9A-Z]',
         substr(surrogate, regexp_count(left(surface, i + 1), '[0-9A-Z]'), 1), c)), '')"""
     spelled = f"""CASE WHEN kind IS NULL THEN surface
@@ -79,7 +86,7 @@ def replace_personal_data(
         WHEN lower(surface) = value THEN surrogate
         ELSE {refilled} END"""
     edits = summarize(
-        mentions.join(surrogates, ["kind", "value"], "left"),
+        mentions,
         ["key"],
         parts=f"collect_set(struct(mention, part, {spelled} AS text, kind IS NOT NULL AS new))",
         people="any_value(people, true)",
@@ -91,8 +98,7 @@ def replace_personal_data(
         F.col("row").withField("text", F.expr(text)).alias("row"),
         F.expr("bigint(size(filter(parts, p -> p.new))) AS n_replaced"),
     )
-    untouched = derive(docs.where(f"NOT {is_affected}"), n_replaced="0L")
-    return edited.select("row.*", "n_replaced").union(untouched)
+    return edited.select("row.*", "n_replaced")
 
 
 def assign_surrogates(
@@ -109,7 +115,7 @@ def assign_surrogates(
     pending = stage(summarize(mentions, ["kind", "value"], gender="min(gender)"))
     real = pending.where("kind <> 'given'").selectExpr("kind", "value AS surrogate")
     settled: list[DataFrame] = []
-    for first, stop in pairwise(_ROUNDS):
+    for first, stop in pairwise(_PASSES):
         attempts = pending.selectExpr("*", f"explode(sequence({first}, {stop - 1})) AS attempt")
         drawn = derive_once(attempts, surrogate=_proposal(secret, names))
         taken = union_all([real, *settled])

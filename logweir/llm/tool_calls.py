@@ -12,13 +12,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from logweir.functions.text import quote
-from logweir.llm.corpus import stage
+from logweir.llm.corpus import scratch, stage
 from logweir.llm.json_schema import violations
 from logweir.llm.ranks import ranked
 from logweir.operators.frames import derive, derive_once, summarize, union_all
 
 _TOOL_COLUMNS = ("call_id", "tool", "arguments")
-_REFERENCE = r'\{"\$result":"(?:[^"\\]++|\\.)*+"\}'
+_USED_RESULT = r'\{"\$result":"(?:[^"\\]++|\\.)*+"\}'
 _TURNS_PER_BLOCK = 256
 _LAST_TURN = 2**63 - 1
 
@@ -66,49 +66,53 @@ def link_messages(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFram
     columns that are missing count as null, and other columns are ignored.
     """
     optional = [c if c in messages.columns else f"string(NULL) AS {c}" for c in _TOOL_COLUMNS]
-    rows = stage(
-        derive(
-            messages.selectExpr("conv_id", "turn", "role", "text", *optional).distinct(),
-            kind="if(role = 'tool', 'result', if(tool IS NULL, 'plain', 'call'))",
-            link="struct(conv_id, call_id)",
-            moment=f"""struct(coalesce(turn, {_LAST_TURN}) AS turn,
-                xxhash64(to_json(struct(role, text, tool, arguments))) AS tie)""",
-        )
+    rows = derive(
+        messages.selectExpr("conv_id", "turn", "role", "text", *optional).distinct(),
+        kind="if(role = 'tool', 'result', if(tool IS NULL, 'plain', 'call'))",
+        link="struct(conv_id, call_id)",
+        moment=f"""struct(coalesce(turn, {_LAST_TURN}) AS turn,
+            xxhash64(to_json(struct(role, text, tool, arguments))) AS tie)""",
     )
+    shown = ["conv_id", "turn", "role", "text", *_TOOL_COLUMNS, "kind", "problems"]
+    # The last wave of a turn takes the calls that can never run and the results that nobody awaits.
+    wave = f"""CASE WHEN kind = 'plain' THEN -1
+        WHEN cyclic OR kind = 'result' AND called IS NULL THEN {2**31 - 1}
+        ELSE coalesce(wave, 0) END"""
+    with scratch(messages.sparkSession) as keep:
+        linked = derive_once(_linked(stage(rows)), parsed="try_parse_json(arguments)")
+        placed = keep(
+            derive(linked, problems=_problems(tools)).selectExpr(
+                *shown,
+                "struct(conv_id) AS chat",
+                "if(kind = 'result', coalesce(called.turn, moment.turn), moment.turn) AS at_turn",
+                f"{wave} AS wave",
+                "moment.tie",
+            )
+        )
+    order = ["at_turn", "wave", "kind", "call_id", "turn", "tie"]
+    numbered = ranked(placed, ["chat"], f"at_turn DIV {_TURNS_PER_BLOCK}", order)
+    return numbered.selectExpr(*shown, "rank AS position")
+
+
+def _linked(rows: DataFrame) -> DataFrame:
+    """Add when each message's id was first `called` and `answered`, and what `_waves` found."""
     identified = rows.where("kind <> 'plain' AND call_id IS NOT NULL")
     calls = summarize(
         identified.where("kind = 'call'"),
         ["link"],
         called="min(moment)",
-        uses=f"min_by({_references('arguments')}, moment)",
+        uses=f"min_by({_used_ids('arguments')}, moment)",
     )
     results = summarize(identified.where("kind = 'result'"), ["link"], answered="min(moment)")
     pairs = stage(calls.join(results.hint("shuffle_hash"), "link", "full"))
     links = stage(pairs.drop("uses").join(_waves(pairs), "link", "left"))
-    linked = union_all(
-        [identified.join(links, "link"), rows.where("kind = 'plain' OR call_id IS NULL")]
-    )
-
-    # The last wave of a turn takes the calls that can never run and the results that nobody awaits.
-    placed = derive(
-        derive_once(linked, parsed="if(kind = 'call', try_parse_json(arguments), NULL)"),
-        problems=_problems(tools),
-        at_turn="if(kind = 'result', coalesce(called.turn, moment.turn), moment.turn)",
-        wave=f"""CASE WHEN kind = 'plain' THEN -1
-            WHEN cyclic OR kind = 'result' AND called IS NULL THEN {2**31 - 1}
-            ELSE coalesce(wave, 0) END""",
-        tie="moment.tie",
-    )
-    shown = ["conv_id", "turn", "role", "text", *_TOOL_COLUMNS, "kind", "problems"]
-    order = ["at_turn", "wave", "kind", "call_id", "turn", "tie"]
-    placed = stage(placed.selectExpr(*shown, "struct(conv_id) AS chat", "at_turn", "wave", "tie"))
-    numbered = ranked(placed, ["chat"], f"at_turn DIV {_TURNS_PER_BLOCK}", order)
-    return numbered.selectExpr(*shown, "rank AS position")
+    others = rows.where("kind = 'plain' OR call_id IS NULL")
+    return union_all([identified.join(links, "link"), others])
 
 
-def _references(arguments: str) -> str:
+def _used_ids(arguments: str) -> str:
     """The ids of the calls whose results some arguments use."""
-    found = f"regexp_extract_all(to_json(try_parse_json({arguments})), {quote(_REFERENCE)}, 0)"
+    found = f"regexp_extract_all(to_json(try_parse_json({arguments})), {quote(_USED_RESULT)}, 0)"
     return f"array_distinct(transform({found}, r -> from_json(r, 'map<string,string>')['$result']))"
 
 
@@ -146,7 +150,7 @@ def _problems(tools: Mapping[str, Mapping]) -> str:
     }
     flags = ", ".join(f"if({test}, '{problem}', NULL)" for problem, test in linking.items())
     schemas = " ".join(
-        f"WHEN tool = {quote(name)} THEN {violations('parsed', schema, f'^{_REFERENCE}$', name)}"
+        f"WHEN tool = {quote(name)} THEN {violations('parsed', schema, f'^{_USED_RESULT}$', name)}"
         for name, schema in tools.items()
     )
     return f"""array_compact(array({flags})) || CASE WHEN kind <> 'call' THEN array()
