@@ -78,11 +78,20 @@ def assemble(packed: DataFrame) -> DataFrame:
 
 
 def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
-    """Patterns that together hold exactly so many pieces of each length."""
+    """Patterns that together hold exactly so many pieces of each length.
+
+    Where short pieces are scarce, spending three of them on one gap leaves the middling ones
+    without partners. So complements of up to three, two and one pieces are each tried out.
+    """
+    plans = (_plan(histogram, capacity, most) for most in (3, 2, 1))
+    return min(plans, key=lambda plan: sum(pattern.sequences for pattern in plan))
+
+
+def _plan(histogram: Mapping[int, int], capacity: int, most: int) -> list[Pattern]:
     stock, patterns, residual = _Stock(histogram, capacity), [], Counter()
     for longest in sorted(histogram, reverse=True):
         while left := int(stock.counts[longest]):
-            if pieces := stock.exact_fill(longest):
+            if pieces := stock.exact_fill(longest, most):
                 patterns.append(Pattern(pieces, stock.take(pieces)))
             else:
                 residual[longest] = left
@@ -119,15 +128,15 @@ class _Stock:
                 rest = self.sums[k - uses][: self.capacity + 1 - uses * length]
                 self.sums[k][uses * length :] -= math.comb(k, uses) * rest
 
-    def exact_fill(self, longest: int) -> Counter[int] | None:
-        """Available pieces that fill a sequence to the last token, starting with this length."""
+    def exact_fill(self, longest: int, most: int) -> Counter[int] | None:
+        """Free pieces that fill a sequence exactly: this length, and at most so many to close."""
         pieces, gap, free = Counter([longest]), self.capacity - longest, self.counts.copy()
         free[longest] -= 1
         while True:
-            for k in range(4):
+            for k in range(most + 1):
                 for complement in self._combinations(gap, k, free):
                     return pieces + Counter(complement)
-            # A gap that three pieces cannot span is narrowed by the longest ones that are free.
+            # A gap too wide for that is narrowed by the longest ones that are free.
             fitting = np.flatnonzero(free[: gap + 1])
             if not len(fitting) or gap <= 2 * (length := int(fitting[-1])):
                 return None

@@ -4,6 +4,7 @@ import math
 import os
 import random
 import zlib
+from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -82,6 +83,16 @@ def test_exact_complements_save_what_best_fit_alone_wastes():
     assert (sorted(pattern.pieces), pattern.sequences) == ([7, 10, 13, 70], 2)
 
 
+@pytest.mark.parametrize(("shortest", "longest"), [(1, 2048), (1, 300), (500, 900), (600, 1300)])
+def test_a_plan_needs_no_more_sequences_than_best_fit_alone(shortest, longest):
+    chance, gaps = random.Random(2), []
+    lengths = [chance.randint(shortest, longest) for _ in range(1500)]
+    for length in sorted(lengths, reverse=True):
+        tightest = bisect_left(gaps, length)
+        insort(gaps, (gaps.pop(tightest) if tightest < len(gaps) else 2048) - length)
+    assert sum(pattern.sequences for pattern in plan_sequences(Counter(lengths), 2048)) <= len(gaps)
+
+
 def test_odd_documents_come_back_whole_from_their_sequences(spark):
     packed = pack(token_pieces(odd_documents(spark), max_tokens=128), capacity=128)
     pieces = defaultdict(dict)
