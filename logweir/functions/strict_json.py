@@ -172,7 +172,7 @@ def _usual_object(fields: Mapping[str, JsonType], numbers: Iterator[int]) -> str
     for name, kind in fields.items():
         usual = _usual_object(kind.members, numbers) if kind.members else kind.usual
         if kind.members or kind.sql_type == _TEXTS:
-            # A reference to a group fails until that group has matched.
+            # The group matches nothing, and only while it has not matched before.
             group = f"seen{next(numbers)}"
             usual = rf"(?<{group}>(?!\k<{group}>)){usual}"
         names.setdefault(usual, []).append(name)

@@ -140,14 +140,14 @@ def _best_suspects(unexplained: DataFrame) -> DataFrame:
 
 def _causes(unexplained: DataFrame) -> DataFrame:
     """Each burst's best suspect, and then the best of the rest for as long as one has evidence."""
-    rounds = [materialize(_best_suspects(unexplained))]
-    while not rounds[-1].where("size(suspect) > 0").isEmpty():
-        judged = unexplained.join(rounds[-1].select("burst", "suspect"), "burst")
+    passes = [materialize(_best_suspects(unexplained))]
+    while not passes[-1].where("size(suspect) > 0").isEmpty():
+        judged = unexplained.join(passes[-1].select("burst", "suspect"), "burst")
         unexplained = materialize(
             judged.where("size(array_except(suspect, conditions)) > 0").drop("suspect")
         )
-        rounds.append(materialize(_best_suspects(unexplained).where(f"score >= {BURST_EVIDENCE}")))
-    return union_all(rounds)
+        passes.append(materialize(_best_suspects(unexplained).where(f"score >= {BURST_EVIDENCE}")))
+    return union_all(passes)
 
 
 def _incidents(causes: DataFrame, alike: DataFrame, bursts: DataFrame) -> DataFrame:
