@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from logweir.llm.corpus import map_batches, map_blocks, scratch, stage, texts_of
 from logweir.llm.minhash import BOTH, LEFT, RIGHT, Comparer, Similarity
-from logweir.operators.frames import derive, summarize
+from logweir.operators.frames import derive, possibly_among, summarize
 from logweir.operators.graphs import connected_components
 
 
@@ -85,7 +85,8 @@ def _candidates(texts: DataFrame, comparer: Comparer) -> tuple[DataFrame, DataFr
     tiles = _tiles(placed, comparer.similarity)
     wanted = map_batches(tiles, comparer.partner_blocks, "doc_id long, partner long")
     partners = stage(summarize(wanted, ["doc_id"], partners="collect_set(partner)"))
-    needed = placed.join(partners, "doc_id").join(texts, "doc_id")
+    likely_needed = possibly_among(texts, partners, ["doc_id"])
+    needed = placed.join(partners, "doc_id").join(likely_needed, "doc_id")
     cells = needed.selectExpr("*", "explode(partners) AS partner").selectExpr(
         "least(block, partner) AS low",
         "greatest(block, partner) AS high",
