@@ -5,12 +5,16 @@ The damage is made up for the test: it is applied at random to sample traffic.
 
 import random
 
+from pyspark.sql import functions as F
+
 from logweir.operators import gateway, payloads
 from logweir.schema import EVENT_COLUMNS
 from logweir.sources.datasets import OTLP_REQUESTS, REST_REQUESTS, TOPIC_RECORDS
 from logweir.sources.feeds import Feeds
+from logweir.sources.otlp_json import usual_resource_logs
+from logweir.sources.otlp_wire import decoded
 from tests.support import plain
-from tests.support.rows import assert_same_rows, frame, stored
+from tests.support.rows import NOON, assert_same_rows, frame, stored, values
 
 SPLINTERS = [*'"\\{}[],: \n\t-+.019eEZT', '\\"', "\\\\", "null", '"":', '"id":7,', "é", "\x01"]
 
@@ -35,9 +39,9 @@ def damaged_rows(rows: list[dict], column: str, number_column: str, count: int =
 def test_damaged_payloads(spark, sample_dir):
     records = damaged_rows(stored(sample_dir, TOPIC_RECORDS), "payload", "offset_no")
     expected = [record | plain.payload_event(record["payload"]) for record in records]
-    decoded = payloads.decode(frame(spark, records, TOPIC_RECORDS).repartition(4))
-    assert_same_rows(decoded.select("offset_no", "reason"), expected)
-    valid = decoded.where("reason IS NULL").select("offset_no", *EVENT_COLUMNS)
+    records = payloads.decode(frame(spark, records, TOPIC_RECORDS).repartition(4))
+    assert_same_rows(records.select("offset_no", "reason"), expected)
+    valid = records.where("reason IS NULL").select("offset_no", *EVENT_COLUMNS)
     assert_same_rows(valid, [record for record in expected if not record["reason"]])
 
 
@@ -50,6 +54,42 @@ def test_damaged_rest_bodies(spark, sample_dir):
     assert_same_rows(accepted, plain.events_of(expected))
 
 
+def test_rest_bodies_with_repeated_members(spark):
+    chance = random.Random(13)
+    extra = dict.fromkeys(["a", "b", "A"], ['"1"', '"2"'])
+    texts = ['"x"', '"y"', '"y:\\"z"']
+    source = {"service": texts, "host": texts, "HOST": texts, "extra": extra}
+    metadata = {"responseStatus": ["1", "2"], "extra": extra}
+
+    def value(shape: dict | list) -> str:
+        if chance.random() < 0.1:
+            return chance.choice([*["null"] * 8, "true"])
+        if isinstance(shape, list):
+            return chance.choice(shape)
+        names = chance.choices(list(shape), k=chance.randrange(5))
+        return "{" + ",".join(f'"{name}":{value(shape[name])}' for name in names) + "}"
+
+    valid, top = '"message":"m","source":{"service":"s"}', {"source": source, "metadata": metadata}
+    bodies = [value(top).replace("{", f"{{{valid},", 1) for _ in range(2000)]
+    requests = [{"request_no": n, "received_at": NOON, "body": b} for n, b in enumerate(bodies)]
+    decided = gateway.decide_rest(frame(spark, requests, REST_REQUESTS))
+    accepted = decided.where("error IS NULL").select("request_no", *EVENT_COLUMNS)
+    assert_same_rows(accepted, plain.events_of([plain.rest_request(r) for r in requests]))
+
+
+def test_the_jvm_reads_damaged_otlp_json_as_python_does_or_not_at_all(spark, sample_dir):
+    posted = [r for r in stored(sample_dir, OTLP_REQUESTS) if plain.is_json(r) and r["body"]]
+    texts = [r | {"body": r["body"][:1500].decode(errors="ignore")} for r in posted]
+    requests = frame(spark, damaged_rows(texts, "body", "request_no", 12_000), OTLP_REQUESTS)
+    both = requests.select(
+        F.expr(usual_resource_logs("body")).alias("usual"),
+        decoded(F.col("body"), F.lit(True)).resource_logs.alias("general"),
+    )
+    records = "transform({}, r -> struct(r.resource, r.scope_logs.log_records))"
+    agree = f"{records.format('usual')} <=> {records.format('general')} AS agree"
+    assert set(values(both.where("usual IS NOT NULL"), agree)) == {True}
+
+
 def test_damaged_otlp_bodies(spark, sample_dir):
     chance = random.Random(12)
     short = [r for r in stored(sample_dir, OTLP_REQUESTS) if 0 < len(r["body"] or b"") < 3000]
