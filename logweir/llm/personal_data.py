@@ -36,7 +36,7 @@ _SECRET_LABEL = r"""(?:
     (?i:api[_-]?key|access[_-]?key|secret[_-]?key|passw(?:or)?d|secret|token)["']?\s{0,4}[:=]\s{0,4}
     ["']?|AKIA|gh[pousr]_|sk-|Bearer\x20)"""
 _COUNTRY_CODE = r"\+(?:[17]|\d{1,3}(?=[ .(-])|\d\d)"
-_NAME_WORD = r"\p{Lu}(?:'\p{Lu})?\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?(?![\w.+-]{0,64}@)"
+_NAME_WORD = r"\p{Lu}(?:'\p{Lu})?\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+){0,2}(?![\w.+-]{0,64}@)"
 _TITLE = rf"(?:{'|'.join(_FEMALE_TITLES + _MALE_TITLES + _NEUTRAL_TITLES)})\.? "
 
 # The shapes of everything but names. Where several fit at one place, the first one counts.
@@ -48,8 +48,8 @@ _SHAPES = {
     "national_id": r"\d{3}-\d\d-\d{4}",
     "ipv4": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
     "ipv6": rf"(?=[a-fA-F:]{{0,39}}\d)(?:{_HEXTETS}{{7}}|{_HEXTETS}{{0,5}}::{_HEXTETS}{{0,5}})",
-    "phone": r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
-    r"|\+[1-9](?:[ .-]?\(?\d\)?){6,13}\d(?!\.\d)",
+    "phone": r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+    r"|\+[1-9](?:[ .-]?\(?\d\)?){6,13}\d(?![.-]\d)",
 }
 
 
