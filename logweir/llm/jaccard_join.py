@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from logweir.llm.corpus import map_batches, map_blocks, scratch, stage, texts_of
 from logweir.llm.minhash import BOTH, LEFT, RIGHT, Comparer, Similarity
+from logweir.llm.ranks import unit_interval
 from logweir.operators.frames import derive, possibly_among, summarize
 from logweir.operators.graphs import connected_components
 
@@ -83,8 +84,9 @@ def _candidates(texts: DataFrame, comparer: Comparer) -> tuple[DataFrame, DataFr
 
     placed = _placed(sets.drop("digest"), comparer.similarity)
     tiles = _tiles(placed, comparer.similarity)
-    wanted = map_batches(tiles, comparer.partner_blocks, "doc_id long, partner long")
-    partners = stage(summarize(wanted, ["doc_id"], partners="collect_set(partner)"))
+    wanted = map_batches(tiles, comparer.partner_blocks, "doc_id long, blocks array<long>")
+    all_blocks = "array_distinct(flatten(collect_set(blocks)))"
+    partners = stage(summarize(wanted, ["doc_id"], partners=all_blocks))
     likely_needed = possibly_among(texts, partners, ["doc_id"])
     needed = placed.join(partners, "doc_id").join(likely_needed, "doc_id")
     cells = needed.selectExpr("*", "explode(partners) AS partner").selectExpr(
@@ -124,7 +126,7 @@ def _placed(sets: DataFrame, similarity: Similarity) -> DataFrame:
     # Short texts count as 512 shingles, which also bounds the documents of a block.
     blocks = f"ceil(sum(greatest(shingles, 512)) / {limit})"
     crowds = stage(summarize(anchored, ["anchor"], blocks=blocks).where("blocks > 1"))
-    block = "xxhash64(anchor, pmod(xxhash64(doc_id), coalesce(blocks, 1)))"
+    block = f"xxhash64(anchor, {_part_of('coalesce(blocks, 1)')})"
     return derive(anchored.join(crowds, "anchor", "left"), block=block)
 
 
@@ -133,7 +135,7 @@ def _tiles(placed: DataFrame, similarity: Similarity) -> DataFrame:
     slices = f"ceil(size / {similarity.slice_docs})"
     sliced = placed.selectExpr("doc_id", "block", "sketch", "inline(buckets)").selectExpr(
         "*",
-        f"pmod(xxhash64(doc_id), {slices}) AS own",
+        f"{_part_of(slices)} AS own",
         f"explode(sequence(0, {slices} - 1)) AS other",
     )
     tiles = sliced.selectExpr(
@@ -147,5 +149,10 @@ def _tiles(placed: DataFrame, similarity: Similarity) -> DataFrame:
     return tiles.repartition("tile").sortWithinPartitions("tile", "side")
 
 
+def _part_of(parts: str) -> str:
+    """A document's part. All cuts follow one order, so that a slice overlaps only a few blocks."""
+    return f"floor({unit_interval('xxhash64(doc_id)')} * {parts})"
+
+
 def _side(own: str, other: str) -> str:
     return f"if({own} = {other}, {BOTH}, if({own} < {other}, {LEFT}, {RIGHT}))"

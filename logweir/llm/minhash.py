@@ -16,6 +16,7 @@ from logweir.llm.arrays import (
     binaries,
     bounded_slices,
     least_connected,
+    lists,
     offsets_of,
     owners,
     ragged_range,
@@ -156,8 +157,12 @@ class Comparer:
                 one, other = self._plausible(values, one, other)
                 wanted = [found, one << 32 | block_of[other], other << 32 | block_of[one]]
                 found = np.unique(np.concatenate(wanted))
+            offsets = run_offsets(found >> 32)
             yield pa.record_batch(
-                {"doc_id": rows["doc_id"].take(found >> 32), "partner": blocks[found & 0xFFFFFFFF]}
+                {
+                    "doc_id": rows["doc_id"].take(found[offsets[:-1]] >> 32),
+                    "blocks": lists(blocks[found & 0xFFFFFFFF], offsets),
+                }
             )
 
     def _verified(
