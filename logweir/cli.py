@@ -111,9 +111,9 @@ def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
     deliveries = open_broker(spark, args.broker).read(args.topics)
     table = LogTable(spark, args.table)
     if args.strict:
-        _show(replay.resume_strictly(deliveries, group, table), args)
+        _show(replay.resume_strictly(deliveries, group, table, args.stretch), args)
     else:
-        replay.resume(deliveries, group, table, f"{args.state}/quarantine")
+        replay.resume(deliveries, group, table, f"{args.state}/quarantine", args.stretch)
 
 
 def _metrics(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -250,6 +250,12 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--group", required=True)
     sub.add_argument("--commits", metavar="PATH", help="the commits to take over from")
     sub.add_argument("--strict", action="store_true", help="stop partitions at invalid records")
+    sub.add_argument(
+        "--stretch",
+        type=int,
+        default=replay.STRETCH_RECORDS,
+        help="commit after about so many records",
+    )
 
     sub = command(_metrics)
     sub.add_argument("--gateway-state", metavar="PATH")

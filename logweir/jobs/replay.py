@@ -1,14 +1,20 @@
-"""Loading topic records by offset: resuming a group, halting on poison, merging."""
+"""Loading topic records by offset: resuming a group, halting on poison, merging.
+
+A backlog is loaded in stretches of rising offsets. So the shuffle and the working files have a
+bounded size, and a job that dies loses only the stretch that it was at.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.operators import offsets, payloads
 from logweir.operators.frames import derive, materialize, spooled, summarize
 from logweir.schema import PARTITION_KEY, RECORD_KEY, RECORD_KEY_FIELDS
-from logweir.sources.datasets import OFFSET_COMMITS
+from logweir.sources.datasets import OFFSET_COMMITS, no_rows
 from logweir.sources.journal import Journal
 from logweir.sources.log_table import LogTable
 from logweir.sources.quarantine import rejected_records
@@ -16,7 +22,17 @@ from logweir.sources.quarantine import rejected_records
 # The columns that a log table needs beside the usual ones, to be the target of `merge_records`.
 PROVENANCE_FIELDS = {**RECORD_KEY_FIELDS, "load_no": "int"}
 
+STRETCH_RECORDS = 50_000_000
+
 _PARTITION = list(PARTITION_KEY)
+_REPORT_FIELDS = {
+    **{name: RECORD_KEY_FIELDS[name] for name in _PARTITION},
+    "poison_offset": "bigint",
+    "reason": "string",
+    "written": "bigint",
+    "blocked": "bigint",
+    "resume_offset": "bigint",
+}
 
 
 class PartitionsBlocked(RuntimeError):
@@ -43,10 +59,20 @@ class ConsumerGroup:
             commits = commits.unionByName(self._inherited)
         return offsets.positions(commits.where(F.col("group_name") == self.name))
 
-    def pending(self, deliveries: DataFrame) -> DataFrame:
-        """The distinct records that the group has not consumed, decoded."""
+    def pending(self, deliveries: DataFrame, stretch: int = STRETCH_RECORDS) -> Iterator[DataFrame]:
+        """The distinct records that the group has not consumed, decoded, about `stretch` at a time.
+
+        Each partition's end is fixed first. A record that arrives later could otherwise belong to
+        a stretch that is already done, and the next commit would pass over it.
+        """
         unread = offsets.unconsumed(deliveries, materialize(self.positions()))
-        return payloads.decode(offsets.distinct_records(unread))
+        backlog = materialize(
+            summarize(unread, _PARTITION, lowest="min(offset_no)", highest="max(offset_no)")
+        )
+        for within in offsets.stretches(unread, stretch):
+            rows = deliveries.where(within).join(backlog, _PARTITION)
+            rows = rows.where("offset_no BETWEEN lowest AND highest").drop("lowest", "highest")
+            yield payloads.decode(offsets.distinct_records(rows))
 
     def commit(self, next_offsets: DataFrame) -> None:
         """Record a `next_offset` per partition, dated no earlier than the commit it follows."""
@@ -65,50 +91,84 @@ def quarantine_invalid(deliveries: DataFrame, quarantine: str) -> DataFrame:
     return rejected_records(deliveries.sparkSession, quarantine).append(records)
 
 
-def resume(deliveries: DataFrame, group: ConsumerGroup, table: LogTable, quarantine: str) -> None:
-    """Store what the group has not consumed, and only then move its position past it."""
-    with spooled(group.pending(deliveries)) as records:
-        table.create().append_events(records.where("reason IS NULL"))
-        rejected_records(table.spark, quarantine).append(records.where("reason IS NOT NULL"))
-        group.commit(summarize(records, _PARTITION, next_offset="max(offset_no) + 1"))
-
-
-def resume_strictly(deliveries: DataFrame, group: ConsumerGroup, table: LogTable) -> DataFrame:
+def resume(
+    deliveries: DataFrame,
+    group: ConsumerGroup,
+    table: LogTable,
+    quarantine: str,
+    stretch: int = STRETCH_RECORDS,
+) -> None:
+    """Store what the group has not consumed, moving its position past each stored stretch."""
+    for pending in group.pending(deliveries, stretch):
+        with spooled(pending) as records:
+            table.create().append_events(records.where("reason IS NULL"))
+            rejected_records(table.spark, quarantine).append(records.where("reason IS NOT NULL"))
+            group.commit(summarize(records, _PARTITION, next_offset="max(offset_no) + 1"))
+
+
+def resume_strictly(
+    deliveries: DataFrame, group: ConsumerGroup, table: LogTable, stretch: int = STRETCH_RECORDS
+) -> DataFrame:
     """Like `resume`, but each partition stops before its first invalid record.
 
     Returns one row per partition with pending records. If any is blocked, raises
     `PartitionsBlocked` with that report, after storing and committing all that it could.
     """
-    with spooled(group.pending(deliveries)) as records:
-        poison = "if(reason IS NULL, NULL, offset_no)"
-        stops = summarize(
-            records,
-            _PARTITION,
-            poison_offset=f"min({poison})",
-            poison_reason=f"min_by(reason, {poison})",
-            resume_offset=f"coalesce(min({poison}), max(offset_no) + 1)",
-        )
-        marked = records.join(materialize(stops), _PARTITION)
-        table.create().append_events(marked.where("offset_no < resume_offset"))
-        counts = summarize(
-            marked,
-            [*_PARTITION, "poison_offset", "poison_reason AS reason", "resume_offset"],
-            written="count_if(offset_no < resume_offset)",
-            blocked="count_if(offset_no >= resume_offset)",
-        )
-        columns = [*_PARTITION, "poison_offset", "reason", "written", "blocked", "resume_offset"]
-        report = materialize(counts.selectExpr(*columns))
-    group.commit(report.selectExpr(*_PARTITION, "resume_offset AS next_offset"))
+    report = no_rows(table.spark, _REPORT_FIELDS)
+    for pending in group.pending(deliveries, stretch):
+        with spooled(pending) as records:
+            report = _store_until_poison(records, report, table)
+        group.commit(report.selectExpr(*_PARTITION, "resume_offset AS next_offset"))
     if blocked := report.where("blocked > 0").count():
         raise PartitionsBlocked(blocked, report)
     return report
 
 
-def merge_records(deliveries: DataFrame, table: LogTable, quarantine: str, load_no: int) -> None:
+def _store_until_poison(records: DataFrame, report: DataFrame, table: LogTable) -> DataFrame:
+    """Store one stretch, and add it to the report of those before. Their poison still blocks."""
+    met = report.where("blocked > 0").selectExpr(*_PARTITION, "poison_offset", "reason")
+    poison = "if(reason IS NULL, NULL, offset_no)"
+    stops = summarize(
+        records.select(*_PARTITION, "offset_no", "reason").union(met),
+        _PARTITION,
+        poison_offset=f"min({poison})",
+        poison_reason=f"min_by(reason, {poison})",
+        resume_offset=f"coalesce(min({poison}), max(offset_no) + 1)",
+    )
+    marked = records.join(materialize(stops), _PARTITION)
+    table.create().append_events(marked.where("offset_no < resume_offset"))
+    outcomes = derive(
+        marked,
+        reason="poison_reason",
+        written="bigint(offset_no < resume_offset)",
+        blocked="bigint(offset_no >= resume_offset)",
+    )
+    totals = summarize(
+        outcomes.select(*_REPORT_FIELDS).union(report),
+        _PARTITION,
+        poison_offset="max(poison_offset)",
+        reason="max(reason)",
+        written="sum(written)",
+        blocked="sum(blocked)",
+        resume_offset="max(resume_offset)",
+    )
+    return materialize(totals)
+
+
+def merge_records(
+    deliveries: DataFrame,
+    table: LogTable,
+    quarantine: str,
+    load_no: int,
+    stretch: int = STRETCH_RECORDS,
+) -> None:
     """Store the records that the table lacks, by topic, partition and offset. Repeatable."""
     key = list(RECORD_KEY)
     rejects = rejected_records(table.spark, quarantine)
-    with spooled(payloads.decode(offsets.distinct_records(deliveries))) as records:
-        events = derive(records.where("reason IS NULL"), load_no=f"{load_no:d}")
-        table.append_events(table.lacking(events, key))
-        rejects.append(records.where("reason IS NOT NULL").join(rejects.read(), key, "left_anti"))
+    for within in offsets.stretches(deliveries, stretch):
+        distinct = offsets.distinct_records(deliveries.where(within))
+        with spooled(payloads.decode(distinct)) as records:
+            events = derive(records.where("reason IS NULL"), load_no=f"{load_no:d}")
+            table.append_events(table.lacking(events, key))
+            invalid = records.where("reason IS NOT NULL")
+            rejects.append(invalid.join(rejects.read(), key, "left_anti"))

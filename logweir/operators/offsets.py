@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.operators.frames import derive, materialize, summarize
@@ -23,6 +26,23 @@ def distinct_records(deliveries: DataFrame) -> DataFrame:
     return summarize(identified(deliveries), RECORD_KEY, **copied, deliveries="count(*)")
 
 
+def stretches(deliveries: DataFrame, size: int) -> list[Column]:
+    """Conditions that cut all offsets into rising ranges with about `size` deliveries each.
+
+    The ranges are the same for every partition, so a scan can skip the files outside of one. The
+    deliveries of a record always fall into the same range.
+    """
+    if size < 1:
+        raise ValueError("a stretch has at least one record")
+    keys, cuts = identified(deliveries), set()
+    parts = math.ceil(keys.selectExpr("count(offset_no)").first()[0] / size)
+    if parts > 1:
+        shares = [part / parts for part in range(1, parts)]
+        cuts.update(keys.select(F.approx_percentile("offset_no", shares, 100 * parts)).first()[0])
+    ends = [-(2**63) - 1, *sorted(cuts | {2**63 - 1})]
+    return [F.col("offset_no").between(before + 1, last) for before, last in pairwise(ends)]
+
+
 def positions(commits: DataFrame) -> DataFrame:
     """Each group's latest commit per partition, even where an earlier one was further on."""
     latest = summarize(commits, _GROUP_PARTITION, last="max(struct(committed_at, next_offset))")

@@ -9,6 +9,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from logweir.jobs import maintenance, replay
+from logweir.operators import offsets
+from logweir.operators.frames import materialize
 from logweir.plans.writer import queries
 from logweir.schema import DEFAULT_TOPIC, RECORD_KEY
 from logweir.session import overridden
@@ -19,7 +21,16 @@ from logweir.sources.quarantine import rejected_records
 from logweir.streaming import writer
 from logweir.streaming.subscriptions import ConsumptionLedger, subscribe
 from tests.support import plain
-from tests.support.rows import NOON, add_file, assert_same_rows, frame, rows_of, stored, values
+from tests.support.rows import (
+    NOON,
+    add_file,
+    assert_same_rows,
+    frame,
+    plan_of,
+    rows_of,
+    stored,
+    values,
+)
 
 
 @pytest.fixture(scope="module")
@@ -302,6 +313,58 @@ def test_a_strict_load_stores_and_commits_only_up_to_poison(spark, tmp_path, tab
         assert values(group.positions(), "partition_no", "committed_offset") == [(0, 4), (1, 8)]
 
 
+def test_stretches_are_bounded_hold_every_delivery_once_and_reach_the_scan(spark, tmp_path):
+    numbers = [-(2**63), *range(0, 960, 10), 500, 2**62, 2**63 - 1]
+    rows = frame(spark, [record(n, "m", partition_no=n % 3) for n in numbers], TOPIC_RECORDS)
+    deliveries = materialize(rows, f"{tmp_path}/records")
+    stretches = [deliveries.where(within) for within in offsets.stretches(deliveries, 25)]
+    found = [values(stretch, "offset_no") for stretch in stretches]
+    assert sum(found, []) == sorted(numbers) and max(map(len, found)) <= 26
+    assert "LessThanOrEqual(offset_no" in plan_of(stretches[1])
+    assert len(offsets.stretches(deliveries.limit(0), 25)) == 1
+
+
+def test_a_load_that_dies_keeps_the_stretches_that_it_finished(spark, tmp_path, table):
+    records = frame(spark, [record(n, f"m{n}") for n in range(6)], TOPIC_RECORDS)
+
+    class FailsAfterCommit(replay.ConsumerGroup):
+        def commit(self, next_offsets):
+            super().commit(next_offsets)
+            table.failures_left = 1
+
+    def resume(kind):
+        group = kind(spark, "writer", f"{tmp_path}/commits")
+        replay.resume(records, group, table, f"{tmp_path}/quarantine", stretch=2)
+
+    with pytest.raises(OSError, match="store unavailable"):
+        resume(FailsAfterCommit)
+    assert values(table.read(), "message") == ["m0", "m1"]
+    resume(replay.ConsumerGroup)
+    assert values(table.read(), "message") == [f"m{n}" for n in range(6)]
+
+
+def test_poison_blocks_its_partition_in_all_later_stretches(spark, tmp_path, table):
+    records = [record(n, message) for n, message in enumerate(["a", "", "b", "c", "", "d"])]
+    records += [record(n, f"m{n}", partition_no=1) for n in range(6)]
+    group = replay.ConsumerGroup(spark, "strict", f"{tmp_path}/commits")
+    with pytest.raises(replay.PartitionsBlocked) as failure:
+        replay.resume_strictly(frame(spark, records, TOPIC_RECORDS), group, table, stretch=4)
+    report = values(failure.value.report, "partition_no", "poison_offset", "written", "blocked")
+    assert report == [(0, 1, 1, 5), (1, None, 6, 0)]
+    assert values(table.read(), "message") == ["a", *(f"m{n}" for n in range(6))]
+    assert values(group.positions(), "partition_no", "committed_offset") == [(0, 1), (1, 6)]
+
+
+def test_a_merge_in_stretches_stores_each_record_once(spark, tmp_path):
+    table = LogTable(spark, f"{tmp_path}/logs", replay.PROVENANCE_FIELDS)
+    records = [record(n, "a") for n in range(4)] * 2
+    with pytest.raises(Exception, match="a delivery has no offset_no"):
+        unplaced = frame(spark, [*records, record(None, "a")], TOPIC_RECORDS)
+        replay.merge_records(unplaced, table, f"{tmp_path}/quarantine", 1, stretch=4)
+    replay.merge_records(frame(spark, records, TOPIC_RECORDS), table, f"{tmp_path}/q", 1, stretch=4)
+    assert values(table.read(), "offset_no") == [0, 1, 2, 3]
+
+
 def test_repeating_a_merge_changes_nothing(spark, tmp_path):
     table = LogTable(spark, f"{tmp_path}/logs", replay.PROVENANCE_FIELDS)
     records = frame(spark, [record(0, "a"), record(1, "a"), record(2, "")] * 2, TOPIC_RECORDS)
