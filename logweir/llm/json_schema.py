@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from logweir.functions.text import quote
 
@@ -28,10 +29,18 @@ _BOUNDS = {
     "maxLength": ("string", "length(try_cast({} AS string))", "<="),
     "minItems": ("array", "size(try_cast({} AS array<variant>))", ">="),
     "maxItems": ("array", "size(try_cast({} AS array<variant>))", "<="),
+    "minProperties": ("object", "size(try_cast({} AS map<string, variant>))", ">="),
+    "maxProperties": ("object", "size(try_cast({} AS map<string, variant>))", "<="),
 }
-_ANNOTATIONS = frozenset("$schema default description examples format title".split())
+# The keywords that count how many of their schemas a value fits, and what that number must be.
+_CHOICES = {"anyOf": "> 0", "oneOf": "= 1", "not": "= 0"}
+_ANNOTATIONS = frozenset(
+    """$comment $defs $schema default definitions deprecated description examples format readOnly
+    title writeOnly""".split()
+)
 _OTHER_KEYWORDS = frozenset(
-    "additionalProperties enum items pattern properties required type".split()
+    """$ref additionalProperties allOf const enum items pattern properties required type
+    uniqueItems""".split()
 )
 
 
@@ -39,11 +48,33 @@ def violations(value: str, schema: Mapping, exempt: str | None = None, path: str
     """An array with a text like '$.limit: maximum' for each keyword that the value breaks.
 
     An absent value breaks none, and neither does one whose JSON matches the pattern `exempt`. A
-    schema with a keyword that is not supported raises, so that nothing passes unchecked.
+    schema with a keyword that is not supported raises, so that nothing passes unchecked. So does a
+    `$ref` that leads out of the schema or back to itself.
     """
-    if unknown := schema.keys() - _BOUNDS.keys() - _ANNOTATIONS - _OTHER_KEYWORDS:
+    return _violations(value, schema, exempt, path, [schema])
+
+
+def _followed(reference: str, entered: Sequence[Mapping]) -> Mapping:
+    """What a `$ref` points to in the first of the schemas that were `entered` on the way to it."""
+    document, *steps = unquote(reference).split("/")
+    target = entered[0] if document == "#" else None
+    for step in steps:
+        name = step.replace("~1", "/").replace("~0", "~")
+        target = target.get(name) if isinstance(target, Mapping) else None
+    if target is None or any(target is schema for schema in entered):
+        raise ValueError(f"unknown or recursive schema reference: {reference}")
+    return target
+
+
+def _violations(
+    value: str, schema: Mapping | bool, exempt: str | None, path: str, entered: Sequence[Mapping]
+) -> str:
+    if isinstance(schema, bool):
+        schema = {} if schema else {"not": {}}
+    if unknown := schema.keys() - {*_BOUNDS, *_CHOICES, *_ANNOTATIONS, *_OTHER_KEYWORDS}:
         raise ValueError(f"unsupported schema keywords at {path}: {sorted(unknown)}")
     text, members = f"to_json({value})", f"try_cast({value} AS map<string, variant>)"
+    elements = f"try_cast({value} AS array<variant>)"
     properties, found = schema.get("properties", {}), ["array()"]
 
     def is_a(*types: str) -> str:
@@ -52,15 +83,20 @@ def violations(value: str, schema: Mapping, exempt: str | None = None, path: str
     def report(broken: str, keyword: str, where: str = path) -> None:
         found.append(f"if({broken}, array({quote(f'{where}: {keyword}')}), array())")
 
+    def check(part: str, inner: Mapping, where: str = path) -> str:
+        return _violations(part, inner, exempt, where, entered)
+
     def each_of(values: str, inner: Mapping, where: str) -> str:
         name = f"v{len(where)}"
-        return f"flatten(transform({values}, {name} -> {violations(name, inner, exempt, where)}))"
+        return f"flatten(transform({values}, {name} -> {check(name, inner, where)}))"
 
     if types := schema.get("type"):
         report(f"NOT {is_a(types) if isinstance(types, str) else is_a(*types)}", "type")
     if "enum" in schema:
         options = f"cast(parse_json({quote(json.dumps(schema['enum']))}) AS array<variant>)"
         report(f"NOT exists({options}, option -> to_json(option) = {text})", "enum")
+    if "const" in schema:
+        report(f"{text} <> to_json(parse_json({quote(json.dumps(schema['const']))}))", "const")
     if "pattern" in schema:
         matches = f"try_cast({value} AS string) RLIKE {quote(schema['pattern'])}"
         report(f"{is_a('string')} AND NOT {matches}", "pattern")
@@ -73,7 +109,7 @@ def violations(value: str, schema: Mapping, exempt: str | None = None, path: str
         absent = f"{is_a('object')} AND {members}[{quote(name)}] IS NULL"
         report(absent, "required", f"{path}.{name}")
     for name, inner in properties.items():
-        found.append(violations(f"{members}[{quote(name)}]", inner, exempt, f"{path}.{name}"))
+        found.append(check(f"{members}[{quote(name)}]", inner, f"{path}.{name}"))
     listed = f"cast(array({', '.join(map(quote, properties))}) AS array<string>)"
     others = f"map_values(map_filter({members}, (k, v) -> NOT array_contains({listed}, k)))"
     if (additional := schema.get("additionalProperties", True)) is False:
@@ -81,8 +117,20 @@ def violations(value: str, schema: Mapping, exempt: str | None = None, path: str
     elif additional is not True:
         found.append(f"coalesce({each_of(others, additional, f'{path}.*')}, array())")
     if "items" in schema:
-        items = each_of(f"try_cast({value} AS array<variant>)", schema["items"], f"{path}[]")
-        found.append(f"coalesce({items}, array())")
+        found.append(f"coalesce({each_of(elements, schema['items'], f'{path}[]')}, array())")
+    if schema.get("uniqueItems"):
+        different = f"array_distinct(transform({elements}, element -> to_json(element)))"
+        report(f"size({different}) < size({elements})", "uniqueItems")
+
+    if "$ref" in schema:
+        target = _followed(schema["$ref"], entered)
+        found.append(_violations(value, target, exempt, path, [*entered, target]))
+    found += [check(value, inner) for inner in schema.get("allOf", ())]
+    for keyword, wanted in _CHOICES.items():
+        if keyword in schema:
+            choices = [schema[keyword]] if keyword == "not" else schema[keyword]
+            fitting = " + ".join(["0", *(f"int(size({check(value, c)}) = 0)" for c in choices)])
+            report(f"NOT ({fitting} {wanted})", keyword)
 
     skipped = f"{value} IS NULL" + (f" OR {text} RLIKE {quote(exempt)}" if exempt else "")
     return f"cast(if({skipped}, array(), concat({', '.join(found)})) AS array<string>)"

@@ -94,6 +94,12 @@ def test_each_fault_is_named_and_no_message_is_lost(spark):
     ]
 
 
+def checked(spark, schema: dict, texts) -> dict[str, list[str]]:
+    rows = table(spark, "text string", [(text,) for text in texts])
+    parsed = rows.selectExpr("text", "parse_json(text) AS v")
+    return dict(values(parsed, "text", f"{violations('v', schema)} AS found"))
+
+
 def test_arguments_are_checked_against_each_keyword(spark):
     stop = {"type": "object", "required": ["at"], "additionalProperties": {"type": "number"}}
     schema = {
@@ -122,12 +128,48 @@ def test_arguments_are_checked_against_each_keyword(spark):
             "$.stops[]: type",
         ],
     }
-    parsed = table(spark, "text string", [(text,) for text in cases]).selectExpr(
-        "text", "parse_json(text) AS v"
-    )
-    assert dict(values(parsed, "text", f"{violations('v', schema)} AS found")) == cases
-    with pytest.raises(ValueError, match="oneOf"):
-        violations("v", {"oneOf": []})
+    assert checked(spark, schema, cases) == cases
+
+
+def test_schemas_may_be_combined_and_refer_to_their_definitions(spark):
+    point = {"type": "object", "required": ["x"], "maxProperties": 2}
+    schema = {
+        "$defs": {"a/point": point, "line": {"items": {"$ref": "#/$defs/a~1point"}}},
+        "properties": {
+            "at": {"anyOf": [{"$ref": "#/$defs/a~1point"}, {"type": "null"}]},
+            "line": {"$ref": "#/$defs/line", "uniqueItems": True},
+            "size": {"oneOf": [{"type": "integer"}, {"type": "number", "minimum": 10}]},
+            "mode": {"allOf": [{"type": "string"}, {"not": {"const": "off"}}]},
+            "gone": False,
+        },
+    }
+    cases = {
+        '{"at": null, "line": [{"x": 1}, {"x": 2}], "size": 3, "mode": "on"}': [],
+        '{"at": {"x": 1}, "size": 10.5}': [],
+        '{"at": {"x": 1, "y": 2, "z": 3}, "size": 0.5}': ["$.at: anyOf", "$.size: oneOf"],
+        '{"size": 12, "mode": "off"}': ["$.size: oneOf", "$.mode: not"],
+        '{"mode": 1, "gone": null}': ["$.mode: type", "$.gone: not"],
+        '{"line": [{"x": 1, "y": 2}, {"y": 2.0, "x": 1}, {}]}': [
+            "$.line: uniqueItems",
+            "$.line[].x: required",
+        ],
+    }
+    assert checked(spark, schema, cases) == cases
+
+
+@pytest.mark.parametrize(
+    ("schema", "complaint"),
+    [
+        ({"anyOf": [{"patternProperties": {}}]}, "patternProperties"),
+        ({"$ref": "#/$defs/absent"}, "absent"),
+        ({"$ref": "other.json#/$defs/a", "$defs": {"a": {}}}, "other.json"),
+        ({"items": {"$ref": "#"}}, "recursive"),
+        ({"$ref": "#/$defs/a", "$defs": {"a": {"items": {"$ref": "#/$defs/a"}}}}, "recursive"),
+    ],
+)
+def test_a_schema_that_cannot_be_checked_is_refused(schema, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        violations("v", schema)
 
 
 def test_a_long_conversation_continues_in_parts(spark):
