@@ -29,6 +29,13 @@ _FEMALE_TITLES = "Frau Madame Miss Mlle Mme Mrs Ms Señora Sra".split()
 _MALE_TITLES = "Herr Monsieur Mr Señor Sr".split()
 _NEUTRAL_TITLES = "Dr Prof".split()
 
+# The words for a street in English, German, French and Spanish, and those that join it to a name.
+_STREET_EN = "Avenue|Ave|Boulevard|Blvd|Lane|Road|Rd|Street|St"
+_STREET_DE = r"allee|gasse|platz|straße|strasse|str\.|weg"
+_STREET_FR = "allée|avenue|boulevard|impasse|quai|rue"
+_STREET_ES = "Avenida|Calle|Paseo|Plaza"
+_OF = "d'|de l'|de la |del |des |de |du "
+
 _BEFORE, _AFTER = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTETS = r"\p{XDigit}{1,4}+(?::\p{XDigit}{1,4}+)"
@@ -38,11 +45,23 @@ _SECRET_LABEL = r"""(?:
 _COUNTRY_CODE = r"\+(?:[17]|\d{1,3}(?=[ .(-])|\d\d)"
 _NAME_WORD = r"\p{Lu}(?:'\p{Lu})?\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+){0,2}(?![\w.+-]{0,64}@)"
 _TITLE = rf"(?:{'|'.join(_FEMALE_TITLES + _MALE_TITLES + _NEUTRAL_TITLES)})\.? "
+_WEB_TOKEN = r"eyJ[\w-]{8,2048}+\.[\w-]{8,}+\.[\w-]*+"
+_KEY_HEADER = r"BEGIN (?:[A-Z]{2,9} )?PRIVATE KEY-----\s*+"
+_STREET_NAME = f"(?:{_OF})?{_NAME_WORD}(?: {_NAME_WORD}){{0,2}}"
+_HOUSE_NUMBER = r"[1-9]\d{0,4}+[a-zA-Z]?(?![ .-]\d)"
+
+# The parts of an address that tell nothing about who lives there.
+STREET_WORDS = (
+    rf"{_BEFORE}(?:(?:{_STREET_EN}|{_STREET_FR}|{_STREET_ES}){_AFTER}|{_OF})"
+    rf"|(?:{_STREET_DE})(?= \d)"
+)
 
 # The shapes of everything but names. Where several fit at one place, the first one counts.
 _SHAPES = {
     "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
-    "secret": rf"(?x:{_SECRET_LABEL})(?=[\w+/-]{{0,40}}\d)[\w+/-]{{12,}}+",
+    "secret": rf"(?x:{_SECRET_LABEL})(?:{_WEB_TOKEN}|(?=[\w+/-]{{0,40}}\d)[\w+/-]{{12,}}+)"
+    rf"|{_WEB_TOKEN}",
+    "private_key": rf"{_KEY_HEADER}[A-Za-z0-9+/=]{{16}}[A-Za-z0-9+/=\r\n]*+",
     "iban": r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){3,7}(?: ?\d{1,3}|[A-Z0-9]{1,3})?",
     "card": r"(?<!\d\.)[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
     "national_id": r"\d{3}-\d\d-\d{4}",
@@ -50,6 +69,10 @@ _SHAPES = {
     "ipv6": rf"(?=[a-fA-F:]{{0,39}}\d)(?:{_HEXTETS}{{7}}|{_HEXTETS}{{0,5}}::{_HEXTETS}{{0,5}})",
     "phone": r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
     r"|\+[1-9](?:[ .-]?\(?\d\)?){6,13}\d(?![.-]\d)",
+    "street": f"{_HOUSE_NUMBER}"
+    f"(?: {_STREET_NAME} (?:{_STREET_EN})|,? (?:{_STREET_FR}) {_STREET_NAME})"
+    rf"|(?=\p{{Lu}})(?:(?:{_STREET_ES}) {_STREET_NAME},?"
+    rf"|(?=\p{{L}}{{5,40}}+\.? \d)\p{{L}}{{2,33}}(?:{_STREET_DE})) {_HOUSE_NUMBER}",
 }
 
 
@@ -128,7 +151,11 @@ def find_mentions(texts: DataFrame, names: GivenNames = GivenNames()) -> DataFra
     person = introduced(
         f"(?:{_TITLE})*", let("words", "regexp_extract_all(rest, '[^ ]+| ', 0)", name_words)
     )
-    prefixes = {"secret": f"(?x:{_SECRET_LABEL})", "phone": _COUNTRY_CODE}
+    prefixes = {
+        "secret": f"(?x:{_SECRET_LABEL})?(?:(?={_WEB_TOKEN})eyJ)?",
+        "private_key": _KEY_HEADER,
+        "phone": _COUNTRY_CODE,
+    }
     cases = " ".join(
         f"WHEN m RLIKE {quote(f'^(?:{shape})$')} THEN "
         + introduced(prefixes.get(kind, ""), f"array({part(quote(kind), 'rest')})")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from logweir.functions.text import let, quote
 from logweir.llm.corpus import scratch, stage
 from logweir.llm.personal_data import (
+    STREET_WORDS,
     GivenNames,
     find_mentions,
     iban_remainder,
@@ -59,7 +60,9 @@ def replace_personal_data(
 ) -> DataFrame:
     """Put surrogates in place of what `find_mentions` detects, and count them in `n_replaced`.
 
-    Separators, letter case, country codes and titles stay as written, as does all other text.
+    Separators, letter case, country codes, titles and words for a street stay as written, as does
+    all other text.
+
     Every row stays, also with a null or repeated `doc_id`, and a null text stays null. All columns
     stay too, except one named `n_replaced`.
     """
@@ -134,13 +137,20 @@ def _draw(index: str, size: str) -> str:
     return f"int(bigint(conv(left(sha2(seed || {index}, 256), 12), 16, 10)) % {size})"
 
 
-def _scrambled(text: str, alphabets: dict[str, str] = _ALPHABETS) -> str:
-    """The text with each letter and digit replaced by one of its script, class and case."""
+def _scrambled(text: str, alphabets: dict[str, str] = _ALPHABETS, spared: str = "") -> str:
+    """The text with each letter and digit replaced by one of its script, class and case.
+
+    Words that match the pattern `spared` stay as they are.
+    """
     cases = " ".join(f"WHEN lower(c) RLIKE {quote(p)} THEN '{a}'" for p, a in alphabets.items())
     drawn = f"coalesce(substr(letters, 1 + {_draw('i', 'length(letters)')}, 1), c)"
     letters = let("lower", f"CASE {cases} END", "if(c = lower(c), lower, upper(lower))")
     replaced = let("letters", letters, drawn)
-    return f"array_join(transform(split({text}, ''), (c, i) -> {replaced}), '')"
+    pieces = f"split({text}, '')"
+    if spared:
+        pieces = f"regexp_extract_all({text}, {quote(f'{spared}|.')}, 0)"
+        replaced = f"if(length(c) > 1, c, {replaced})"
+    return f"array_join(transform({pieces}, (c, i) -> {replaced}), '')"
 
 
 def _grown(text: str) -> str:
@@ -175,6 +185,8 @@ def _proposal(secret: str, names: GivenNames) -> str:
     card = "left(value, 1) || " + _scrambled("substr(value, 2, length(value) - 2)")
     remainder = iban_remainder("(left(value, 2) || '00' || body)")
     iban = f"left(value, 2) || lpad(string(98 - {remainder}), 2, '0') || body"
+    last_digits = f"repeat('$0', 1 + int(attempt DIV {_ATTEMPTS_PER_SIZE}))"
+    address = rf"regexp_replace(value, r'\d(?!\d)', {last_digits})"
     by_kind = {
         # No mail is ever delivered under this reserved domain.
         "email": f"{_scrambled(mailbox)} || '.example.com'",
@@ -184,6 +196,7 @@ def _proposal(secret: str, names: GivenNames) -> str:
         "ipv6": _scrambled("value", hexadecimal),
         "secret": f"""if(value RLIKE '^[0-9a-f]+$',
             {_scrambled("value", hexadecimal)}, {_scrambled("value")})""",
+        "street": _scrambled(address, _ALPHABETS | {r"\p{N}": "123456789"}, STREET_WORDS),
         "given": _given_name(names),
         "surname": f"{_scrambled(_grown(stem))} || substr(value, length({stem}) + 1)",
     }
