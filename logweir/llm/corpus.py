@@ -71,6 +71,19 @@ def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
         folder.discard(name)
 
 
+def stage_once(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The result that an earlier call finished under `path`, or else a newly computed one.
+
+    Each attempt writes to a folder of its own, which counts once Spark has marked it complete.
+    Whatever else `compute` stages is deleted.
+    """
+    folder = Folder(spark, path)
+    if finished := folder.names("attempt-*/_SUCCESS"):
+        return configure(spark).read.parquet(folder.location(min(finished).partition("/")[0]))
+    with scratch(spark):
+        return stage(compute(), folder.location(folder.new_name("attempt-")))
+
+
 def identified(docs: DataFrame) -> DataFrame:
     """One row per `doc_id`, for the operators that relate documents to each other by their ids.
 
