@@ -6,10 +6,12 @@ which also holds the labels and the benchmark. All but the last return documents
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from logweir.llm import toxicity
-from logweir.llm.corpus import BENCHMARK, DOCUMENTS, LABELS, identified, scratch, stage
+from logweir.llm.corpus import BENCHMARK, DOCUMENTS, LABELS, identified, scratch, stage, stage_once
 from logweir.llm.decontamination import contamination
 from logweir.llm.jaccard_join import similarity_classes
 from logweir.llm.packing import pack
@@ -18,6 +20,7 @@ from logweir.llm.queries import TOXIC_SCORE, surrogate_secret
 from logweir.llm.surrogates import replace_personal_data
 from logweir.llm.tokenization import token_pieces
 from logweir.operators.frames import derive
+from logweir.session import work_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,9 +73,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a data folder's documents, writing each result to shared storage."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to a data folder's documents, writing each result under `output`.
+
+    A run that is given the `output` of an interrupted one goes on after its last finished stage,
+    so other input needs another folder. The default is a new one in shared storage.
+    """
+    output = output or work_folder(spark, "corpus")
     docs = DOCUMENTS.load_spread(spark, sf_dir)
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    for name, apply in STAGES:
+        docs = stage_once(spark, f"{output}/{name}", partial(apply, spark, docs, sf_dir))
     return docs
