@@ -6,6 +6,8 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from logweir.llm.corpus import DOCUMENTS, stage
+from logweir.session import shared_folder
+from logweir.sources.files import Folder
 from tests.llm.support import ODD_TEXTS, odd_documents, prose, table
 from tests.llm.test_packing import definition
 from tests.support.rows import values
@@ -56,6 +58,25 @@ def test_the_sequences_hold_the_clean_documents_and_nothing_else(spark, folder,
     assert packed == {doc_id: texts[doc_id] for doc_id in [*range(100, 200), 304]}
 
 
+def test_an_interrupted_run_goes_on_after_its_last_finished_stage(
+    spark, folder, tmp_path, monkeypatch
+):
+    started, conditions = [], ["doc_id >= 300", "raise_error('power cut') IS NULL", "doc_id < 302"]
+
+    def narrow(spark, docs, sf_dir):
+        started.append(conditions[len(started)])
+        return stage(docs).where(started[-1])
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", narrow), ("second", narrow)])
+    shared = Folder(spark, shared_folder(spark))
+    before = set(shared.names("*"))
+    with pytest.raises(Exception, match="power cut"):
+        corpus_pipeline.run(spark, folder, str(tmp_path))
+    for _ in range(2):
+        assert values(corpus_pipeline.run(spark, folder, str(tmp_path)), "doc_id") == [300, 301]
+    assert started == conditions and set(shared.names("*")) == before
+
+
 @pytest.mark.parametrize("keep", [True, False])
 def test_odd_rows_and_no_rows_pass_through_every_stage(spark, folder, keep):
     docs = odd_documents(spark).where(str(keep))
