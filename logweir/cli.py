@@ -15,6 +15,7 @@ from logweir.jobs.gateway import Gateway
 from logweir.jobs.ingest import ingest
 from logweir.operators import panels, payloads
 from logweir.operators.filters import DEFAULT_RANGE, PATTERN_COLUMNS, LogFilter
+from logweir.operators.frames import scratch
 from logweir.plans.catalog import all_queries
 from logweir.schema import DEFAULT_TOPIC, RETENTION_DAYS
 from logweir.session import build_session
@@ -297,12 +298,14 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command, and return its exit status."""
+    """Run one command, delete its working tables, and return its exit status."""
     args = _parser().parse_args(argv)
-    try:
-        args.run(build_session(master=args.master), args)
-    except replay.PartitionsBlocked as failure:
-        _show(failure.report, args)
-        print(failure, file=sys.stderr)
-        return 1
+    spark = build_session(master=args.master)
+    with scratch(spark):
+        try:
+            args.run(spark, args)
+        except replay.PartitionsBlocked as failure:
+            _show(failure.report, args)
+            print(failure, file=sys.stderr)
+            return 1
     return 0

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.session import overridden, shared_folder, work_folder
+from logweir.session import overridden, shared_folder
 from logweir.sources.files import Folder
 
 # The most 64-bit words that the filter of `possibly_among` has.
 _FILTER_WORDS = 2**20
 
+# The folder of the innermost `scratch` block.
+_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
+
 
 def aliased(expressions: Mapping[str, str]) -> list[str]:
     """Named SQL expressions as arguments for `selectExpr`."""
@@ -59,6 +63,11 @@ def side_by_side(keys: Sequence[str], *summaries: DataFrame) -> DataFrame:
     return summarize(stacked, keys, **measures)
 
 
+def _new_place(spark: SparkSession, prefix: str) -> tuple[Folder, str]:
+    folder = Folder(spark, _scratch.get() or shared_folder(spark))
+    return folder, folder.new_name(prefix)
+
+
 def materialize(frame: DataFrame, path: str | None = None) -> DataFrame:
     """Write a frame to a new folder, by default under the shared work folder, and read it back.
 
@@ -68,11 +77,27 @@ def materialize(frame: DataFrame, path: str | None = None) -> DataFrame:
     lookup side comes straight from an aggregation by the join key.
     """
     spark = frame.sparkSession
-    path = path or work_folder(spark, "stage")
+    if path is None:
+        folder, name = _new_place(spark, "stage-")
+        path = folder.location(name)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def scratch(
+    spark: SparkSession, write: Callable[[DataFrame, str], DataFrame] = materialize
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Delete what a `with` block materializes when it ends. Yields a way to keep its one result."""
+    folder, name = _new_place(spark, "scratch-")
+    outer = _scratch.set(folder.location(name))
+    try:
+        yield lambda result: write(result, folder.location(f"{name}-result"))
+    finally:
+        _scratch.reset(outer)
+        folder.discard(name)
+
+
 def possibly_among(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key one of the others has, and a few more, without shuffling the rows.
 
@@ -89,8 +114,7 @@ def possibly_among(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> Da
 @contextmanager
 def spooled(frame: DataFrame) -> Iterator[DataFrame]:
     """`materialize` a frame of any size for the several reads of a `with` block, then delete it."""
-    folder = Folder(frame.sparkSession, shared_folder(frame.sparkSession))
-    name = folder.new_name("spool-")
+    folder, name = _new_place(frame.sparkSession, "spool-")
     try:
         yield materialize(frame, folder.location(name))
     finally:

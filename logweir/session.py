@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -75,7 +76,7 @@ def concurrently(spark: SparkSession, *steps: Callable[[], DataFrame]) -> list[D
     """Run independent steps at once, so that the small jobs of one fill the gaps of another."""
     in_this_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(in_this_job_group(step)) for step in steps]
+        running = [pool.submit(copy_context().run, in_this_job_group(step)) for step in steps]
     return [future.result() for future in running]
 
 

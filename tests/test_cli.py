@@ -7,8 +7,10 @@ import pytest
 from google.protobuf.json_format import ParseDict
 
 from logweir.cli import main
+from logweir.session import shared_folder
 from logweir.sources.brokers import FolderBroker
 from logweir.sources.datasets import DASHBOARD_VIEWS, REST_REQUESTS, STORED_LOGS, TOPIC_RECORDS
+from logweir.sources.files import Folder
 from logweir.sources.log_table import read_logs
 from logweir.sources.tables import open_table
 from tests.support import plain
@@ -95,3 +97,10 @@ def test_a_created_table_keeps_its_retention(spark, tmp_path, run):
 def test_a_blocked_strict_load_exits_with_a_failure(run, awkward_dir):
     source = f"--broker {TOPIC_RECORDS.location(awkward_dir)} --group writer"
     assert "message is required" in run(f"resume {source} --table @logs --state @s --strict", 1)
+
+
+def test_a_command_deletes_its_working_tables(spark, run, awkward_dir):
+    shared = Folder(spark, shared_folder(spark))
+    before = set(shared.names("*"))
+    assert "hops" in run(f"query service_blast_radius --data {awkward_dir}")
+    assert set(shared.names("*")) == before
