@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
-from contextvars import ContextVar
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logweir.llm.arrays import bounded_slices, raw_bytes
-from logweir.operators.frames import materialize
-from logweir.session import configure, overridden, shared_folder
+from logweir.operators import frames
+from logweir.session import configure, overridden
 from logweir.sources.datasets import Dataset
 from logweir.sources.files import Folder
 
@@ -43,32 +42,16 @@ _STAGING = {
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
-# The folder of the innermost `scratch` block.
-_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
-
-
-def _new_place(spark: SparkSession, prefix: str) -> tuple[Folder, str]:
-    folder = Folder(spark, _scratch.get() or shared_folder(spark))
-    return folder, folder.new_name(prefix)
-
 
 def stage(frame: DataFrame, path: str | None = None) -> DataFrame:
     """Write a step's result to shared storage and read it back, freeing the step's shuffles."""
-    folder, name = _new_place(frame.sparkSession, "stage-")
     with overridden(configure(frame.sparkSession), _STAGING):
-        return materialize(frame, path or folder.location(name))
+        return frames.materialize(frame, path)
 
 
-@contextmanager
-def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch(spark: SparkSession) -> AbstractContextManager[Callable[[DataFrame], DataFrame]]:
     """Delete what a `with` block stages when it ends. Yields a `stage` for its one result."""
-    folder, name = _new_place(spark, "scratch-")
-    outer = _scratch.set(folder.location(name))
-    try:
-        yield lambda result: stage(result, folder.location(f"{name}-result"))
-    finally:
-        _scratch.reset(outer)
-        folder.discard(name)
+    return frames.scratch(spark, stage)
 
 
 def stage_once(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> DataFrame:
