@@ -18,6 +18,8 @@ from logweir.llm.ranks import ranked
 from logweir.operators.frames import derive, derive_once, summarize, union_all
 
 _TOOL_COLUMNS = ("call_id", "tool", "arguments")
+_SHOWN = ("conv_id", "turn", "role", "text", *_TOOL_COLUMNS, "kind", "problems")
+_ORDER = ("at_turn", "wave", "kind", "call_id", "turn", "tie")
 _USED_RESULT = r'\{"\$result":"(?:[^"\\]++|\\.)*+"\}'
 _TURNS_PER_BLOCK = 256
 _LAST_TURN = 2**63 - 1
@@ -41,10 +43,10 @@ def transcripts(
             'id', call_id,
             'name', tool), NULL),
         'tool_call_id', if(kind = 'result', call_id, NULL)), map('ignoreNullFields', 'true'))"""
-    in_order = f"sort_array(collect_list(struct(position, {message} AS json))).json"
+    in_order = f"sort_array(collect_list(struct({', '.join(_ORDER)}, {message} AS json))).json"
     return summarize(
-        link_messages(messages, tools),
-        ["conv_id", f"position DIV {max_messages} AS part"],
+        _in_parts(_placed(messages, tools), max_messages),
+        ["conv_id", "part"],
         n_messages="count(*)",
         n_calls="count_if(kind = 'call')",
         problems="sort_array(array_distinct(flatten(collect_set(problems))))",
@@ -65,6 +67,26 @@ def link_messages(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFram
     null `conv_id` is one conversation, and a null role or text is absent from the JSON. Tool
     columns that are missing count as null, and other columns are ignored.
     """
+    return _numbered(_placed(messages, tools)).selectExpr(*_SHOWN, "rank AS position")
+
+
+def _numbered(placed: DataFrame) -> DataFrame:
+    return ranked(placed, ["chat"], f"at_turn DIV {_TURNS_PER_BLOCK}", _ORDER)
+
+
+def _in_parts(placed: DataFrame, max_messages: int) -> DataFrame:
+    """Add each message's `part`. Only conversations with several take the shuffle for ranks."""
+    sizes = summarize(placed, ["chat"], size="count(*)")
+    long = stage(sizes.where(f"size > {max_messages}").select("chat"))
+    whole = derive(placed.join(long, "chat", "left_anti"), part="0L")
+    if long.isEmpty():
+        return whole
+    cut = _numbered(placed.join(long, "chat", "left_semi"))
+    return union_all([whole, derive(cut, part=f"rank DIV {max_messages}")])
+
+
+def _placed(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
+    """The distinct messages, checked, with the columns that give their order in their `chat`."""
     optional = [c if c in messages.columns else f"string(NULL) AS {c}" for c in _TOOL_COLUMNS]
     rows = derive(
         messages.selectExpr("conv_id", "turn", "role", "text", *optional).distinct(),
@@ -73,25 +95,21 @@ def link_messages(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFram
         moment=f"""struct(coalesce(turn, {_LAST_TURN}) AS turn,
             xxhash64(to_json(struct(role, text, tool, arguments))) AS tie)""",
     )
-    shown = ["conv_id", "turn", "role", "text", *_TOOL_COLUMNS, "kind", "problems"]
     # The last wave of a turn takes the calls that can never run and the results that nobody awaits.
     wave = f"""CASE WHEN kind = 'plain' THEN -1
         WHEN cyclic OR kind = 'result' AND called IS NULL THEN {2**31 - 1}
         ELSE coalesce(wave, 0) END"""
     with scratch(messages.sparkSession) as keep:
         linked = derive_once(_linked(stage(rows)), parsed="try_parse_json(arguments)")
-        placed = keep(
+        return keep(
             derive(linked, problems=_problems(tools)).selectExpr(
-                *shown,
+                *_SHOWN,
                 "struct(conv_id) AS chat",
                 "if(kind = 'result', coalesce(called.turn, moment.turn), moment.turn) AS at_turn",
                 f"{wave} AS wave",
                 "moment.tie",
             )
         )
-    order = ["at_turn", "wave", "kind", "call_id", "turn", "tie"]
-    numbered = ranked(placed, ["chat"], f"at_turn DIV {_TURNS_PER_BLOCK}", order)
-    return numbered.selectExpr(*shown, "rank AS position")
 
 
 def _linked(rows: DataFrame) -> DataFrame:

@@ -180,6 +180,19 @@ def test_a_long_conversation_continues_in_parts(spark):
     assert sum(contents, []) == [text for *_, text in chat]
 
 
+def test_messages_have_one_order_whether_or_not_their_conversation_is_cut(spark):
+    tangle = [call("a", "b"), call("b"), call(None), result("a"), result("b", 5), result(None)]
+    tangle += [(1, "user", "tie"), (1, "user", "other tie"), (None, "user", "last")]
+    messages = chats(spark, tangle, tangle[:4])
+
+    def joined(max_messages: int) -> list[tuple]:
+        parts = values(transcripts(messages, TOOLS, max_messages), "conv_id", "part", "json")
+        return [(chat, m) for chat, _, text in parts for m in json.loads(text)["messages"]]
+
+    whole = joined(100)
+    assert len(whole) == 13 and joined(4) == whole
+
+
 def test_odd_rows_and_no_rows(spark):
     rows = [(None, None, "user", "last"), (None, 0, None, None), *[(None, 1, "user", LONG)] * 2]
     rows += [(1, 0, "user", ""), (1, 0, "user", "tie")]
