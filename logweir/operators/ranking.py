@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +12,9 @@ from pyspark.sql import functions as F
 
 from logweir.operators.frames import cached, derive, materialize, summarize
 
+# Takes the ranks of one or more chunks, and gives their rows, each with its `chunk_no` from 0.
+ChunkRows = Callable[[range], DataFrame]
+
 
 def top_rows(
     rows: DataFrame, order: Sequence[Column | str], limit: int, by: Sequence[str] = ()
@@ -47,29 +51,37 @@ def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Dat
     )
 
 
+@contextmanager
 def in_chunks(
     rows: DataFrame, size: int, order: Sequence[str]
-) -> Iterator[tuple[range, DataFrame]]:
-    """Cut cached rows into chunks of `size` in some order, each with the ranks that it holds.
+) -> Iterator[tuple[Iterator[range], ChunkRows]]:
+    """Cut cached rows into chunks of `size` in some order, for the length of a `with` block.
 
-    The cuts are the same on every run if rows that tie are equal. A chunk is valid until the next
-    one is asked for.
+    Yields the ranks that each chunk holds, and a way to get the rows. The cuts are the same on
+    every run if rows that tie are equal.
     """
-    if (total := rows.count()) <= size:
-        yield from [(range(total), rows)] if total else []
+    total = rows.count()
+    chunks = (range(start, min(start + size, total)) for start in range(0, total, size))
+    if total <= size:
+        yield chunks, lambda ranks: derive(rows, chunk_no="0L")
         return
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     # A row's id is its task's number, followed by 33 bits that count the rows of that task.
+    task_no = "int(shiftright(row_id, 33))"
     with cached(derive(ordered, row_id="monotonically_increasing_id()")) as queue:
-        tasks = summarize(queue, ["shiftright(row_id, 33)"], first="min(row_id)", rows="count(*)")
-        _, first_ids, counts = zip(*sorted(tasks.collect()))
+        tasks = summarize(queue, [task_no], first="min(row_id)", rows="count(*)")
+        numbers, first_ids, counts = zip(*sorted(tasks.collect()))
         first_ranks = [0, *accumulate(counts)]
+        shifts = [0] * (numbers[-1] + 1)
+        for number, first_id, first_rank in zip(numbers, first_ids, first_ranks):
+            shifts[number] = first_id - first_rank
+        shift = f"array({', '.join(f'{by}L' for by in shifts)})[{task_no}]"
 
         def row_id(rank: int) -> int:
-            task = bisect_right(first_ranks, rank) - 1
-            return first_ids[task] + rank - first_ranks[task]
+            return rank + shifts[numbers[bisect_right(first_ranks, rank) - 1]]
+
+        def chunk_rows(ranks: range) -> DataFrame:
+            held = queue.where(f"row_id BETWEEN {row_id(ranks[0])} AND {row_id(ranks[-1])}")
+            return derive(held, chunk_no=f"(row_id - {shift}) DIV {size}").drop("row_id")
 
-        for start in range(0, total, size):
-            ranks = range(start, min(start + size, total))
-            chunk = queue.where(f"row_id BETWEEN {row_id(ranks[0])} AND {row_id(ranks[-1])}")
-            yield ranks, chunk.drop("row_id")
+        yield chunks, chunk_rows

@@ -58,6 +58,11 @@ class Journal:
             self.folder.publish(draft, segment)
         return self._scan(segment)
 
+    def producers(self, prefix: str, number: int) -> list[str]:
+        """The producers with a prefix that have appended their batch of that number."""
+        segments = self.folder.names(f"segment={prefix}*-{number:010d}")
+        return [name.removeprefix("segment=").rpartition("-")[0] for name in segments]
+
     def read(self) -> DataFrame:
         return self._scan("") if self.folder.exists() else no_rows(self.spark, self.fields)
 

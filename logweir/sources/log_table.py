@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from contextlib import suppress
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager, suppress
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from logweir.schema import EVENT_COLUMNS, LOG_FIELDS
 from logweir.sources.datasets import STORED_LOGS, no_rows
 from logweir.sources.files import Folder
 from logweir.sources.journal import Batch
-from logweir.sources.tables import DEFINITION, ConcurrentRewrite, Table, check_fields
+from logweir.sources.tables import DEFINITION, ConcurrentRewrite, Draft, Table, check_fields
 
 SORT_KEY = ("service", "timestamp", "id")
 
@@ -26,6 +26,15 @@ def retention_cutoff(now: datetime, days: int) -> datetime:
     return (as_utc(now) - timedelta(days=days)).replace(microsecond=0) + timedelta(seconds=1)
 
 
+def _as_logs(events: DataFrame) -> DataFrame:
+    reason = rejection_reason()
+    stored = {name: or_zero(name) for name in EVENT_COLUMNS}
+    stored["message"] = f"if({reason} IS NULL, message, raise_error({reason}))"
+    stored["timestamp"] = whole_millis(f"coalesce(timestamp, raise_error({reason}))")
+    stored["ingested_at"] = whole_millis("current_timestamp()")
+    return derive(events, **stored)
+
+
 class LogTable(Table):
     """A log table. `extra_fields` are columns that a job keeps beside the usual ones.
 
@@ -66,11 +75,12 @@ class LogTable(Table):
         return where.apply(self.read(filter(where.touches_day, self.partitions())))
 
     def append_logs(
-        self, logs: DataFrame, batch: Batch | None = None, balance: bool = True
+        self, logs: DataFrame | Draft, batch: Batch | None = None, balance: bool = True
     ) -> None:
         """Add rows that were stored before, unchanged and with their `ingested_at`."""
         kept = self.unexpired()
-        self.append(derive(kept.apply(logs), log_date=LOG_DATE), batch, balance)
+        rows = logs if isinstance(logs, Draft) else derive(kept.apply(logs), log_date=LOG_DATE)
+        self.append(rows, batch, balance)
         if self.retention_days is not None:
             self._drop_days([day for day in self.partitions() if not kept.touches_day(day)])
 
@@ -85,17 +95,20 @@ class LogTable(Table):
         """Like `append_logs`, but the rows become the table's whole content."""
         self.replace(derive(logs, log_date=LOG_DATE))
 
-    def append_events(self, events: DataFrame, batch: Batch | None = None) -> None:
+    def append_events(self, events: DataFrame | Draft, batch: Batch | None = None) -> None:
         """Add events: times cut to milliseconds, nulls zeroed, `ingested_at` stamped.
 
-        One invalid event fails the append, and then none of its events are stored.
+        One invalid event fails the append, and then none of its events are stored. A draft from
+        `drafted_events` has been through all this already.
         """
-        reason = rejection_reason()
-        stored = {name: or_zero(name) for name in EVENT_COLUMNS}
-        stored["message"] = f"if({reason} IS NULL, message, raise_error({reason}))"
-        stored["timestamp"] = whole_millis(f"coalesce(timestamp, raise_error({reason}))")
-        stored["ingested_at"] = whole_millis("current_timestamp()")
-        self.append_logs(derive(events, **stored), batch)
+        self.append_logs(events if isinstance(events, Draft) else _as_logs(events), batch)
+
+    def drafted_events(
+        self, events: DataFrame, by: str
+    ) -> AbstractContextManager[Callable[[int], Draft]]:
+        """Like `drafted`, for many calls of `append_events`. They share one `ingested_at`."""
+        logs = self.unexpired().apply(_as_logs(events))
+        return self.drafted(derive(logs, log_date=LOG_DATE), by)
 
     def lacking(self, events: DataFrame, key: Sequence[str]) -> DataFrame:
         """The events whose key is not stored yet.

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import timedelta
 from typing import NamedTuple, Self
 
@@ -58,6 +60,13 @@ class Write(NamedTuple):
         return f"{self.partition}/write={self.generation}-{self.batch}-{self.attempt}"
 
 
+class Draft(NamedTuple):
+    """Rows that are written to a hidden folder, and not yet part of the table. By default, none."""
+
+    folder: str = ""
+    partitions: Collection[str] = ()
+
+
 def check_fields(found: Mapping[str, str], expected: Mapping[str, str], subject: str) -> None:
     """Raise `SchemaMismatch` unless every expected column is there with its type."""
     faults = [
@@ -135,15 +144,38 @@ class Table:
         reader = self.spark.read.format("parquet").schema(ddl(stored))
         return self._load(reader, writes).selectExpr(*self.fields)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None, balance: bool = True) -> None:
+    def append(
+        self, rows: DataFrame | Draft, batch: Batch | None = None, balance: bool = True
+    ) -> None:
         """Add the rows, unless the batch has been applied.
 
         Each partition is gathered into few tasks, and Spark splits those too large for one. With
         `balance` off, the rows' own partitioning decides how they are divided among files.
         """
-        if not self.has(batch):
+        if self.has(batch):
+            return
+        if isinstance(rows, Draft):
+            self._commit(rows, batch)
+        else:
             self._write(rows, batch, balance)
 
+    @contextmanager
+    def drafted(self, rows: DataFrame, by: str) -> Iterator[Callable[[int], Draft]]:
+        """Write the files of many appends in one job. The integer column `by` tells them apart.
+
+        Yields a way to get each number's draft. Appending one takes no job, and uses it up even if
+        that fails. The drafts that are left when the `with` block ends are deleted.
+        """
+        folder, filled = self.folder.new_name("_draft-"), defaultdict(list)
+        try:
+            self._write_files(rows, folder, balance=True, by=[by])
+            for name in self.folder.names(f"{folder}/{by}=*/*=*"):
+                _, draft, partition = name.split("/")
+                filled[draft].append(partition)
+            yield lambda number: Draft(f"{folder}/{by}={number}", filled[f"{by}={number}"])
+        finally:
+            self.folder.discard(folder)
+
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the table's whole content."""
         self.rewrite(lambda stored: rows)
@@ -215,18 +247,41 @@ class Table:
         generation: int = 0,
         replaced: Collection[Write] = (),
         before_commit: Callable[[Collection[Write]], None] = lambda own: None,
+    ) -> None:
+        folder = self.folder.new_name("_draft-")
+        try:
+            self._write_files(rows, folder, balance)
+            filled = [name.split("/")[1] for name in self.folder.names(f"{folder}/*=*")]
+            self._commit(Draft(folder, filled), batch, generation, replaced, before_commit)
+        finally:
+            self.folder.discard(folder)
+
+    def _write_files(
+        self, rows: DataFrame, folder: str, balance: bool, by: Sequence[str] = ()
     ) -> None:
         check_fields(dict(rows.dtypes), self.create().fields, f"rows for {self.folder.path}")
-        keys = [self.partition_by] if self.partition_by else []
-        rows = rows.selectExpr(*self.fields, *([] if keys else [f"0 AS {self._column}"]))
+        keys = [*by, self.partition_by] if self.partition_by else by
+        unpartitioned = [] if self.partition_by else [f"0 AS {self._column}"]
+        rows = rows.selectExpr(*by, *self.fields, *unpartitioned)
         rows = rows.hint("rebalance", *keys) if balance else rows
         rows = rows.sortWithinPartitions(*keys, *self.sort_by) if self.sort_by else rows
+        rows.write.partitionBy(*by, self._column).parquet(self.folder.location(folder))
 
+    def _commit(
+        self,
+        draft: Draft,
+        batch: Batch | None,
+        generation: int = 0,
+        replaced: Collection[Write] = (),
+        before_commit: Callable[[Collection[Write]], None] = lambda own: None,
+    ) -> None:
         attempt = self.folder.new_name()
-        draft, key, own = f"_draft-{attempt}", _key(batch or Batch(attempt)), []
+        key = _key(batch or Batch(attempt))
+        partitions = {*draft.partitions, *(write.partition for write in replaced)}
+        own = [Write(partition, generation, key, attempt) for partition in partitions]
 
         def place(write: Write) -> None:
-            source = f"{draft}/{write.partition}"
+            source = f"{draft.folder}/{write.partition}"
             if generation:
                 names = [old.name for old in replaced if old.partition == write.partition]
                 note = {"replaces": names, "empty": not self.folder.exists(source)}
@@ -234,10 +289,6 @@ class Table:
             self.folder.publish(source, write.name)
 
         try:
-            rows.write.partitionBy(self._column).parquet(self.folder.location(draft))
-            filled = {name.split("/")[1] for name in self.folder.names(f"{draft}/*=*")}
-            partitions = filled.union(write.partition for write in replaced)
-            own = [Write(partition, generation, key, attempt) for partition in partitions]
             with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
                 list(pool.map(place, own))
             before_commit(own)
@@ -247,8 +298,8 @@ class Table:
             own = []
             self.folder.create(f"{_MARKERS}/{key}/{attempt}")
         finally:
-            for name in (draft, *(write.name for write in own)):
-                self.folder.discard(name)
+            for write in own:
+                self.folder.discard(write.name)
 
     def _load(self, reader: DataFrameReader, writes: Sequence[Write]) -> DataFrame:
         paths = [self.folder.location(write.name) for write in writes]

@@ -4,26 +4,31 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
-from contextlib import closing
+from contextlib import ExitStack
 from dataclasses import dataclass
-from time import sleep
+from itertools import batched
+from time import sleep, time_ns
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from logweir.operators import payloads
 from logweir.operators.frames import cached, derive, summarize
-from logweir.operators.ranking import in_chunks
+from logweir.operators.ranking import ChunkRows, in_chunks
 from logweir.schema import DEFAULT_TOPIC, RECORD_KEY
 from logweir.sources.brokers import Broker, open_broker
 from logweir.sources.journal import Batch, Journal
 from logweir.sources.log_table import LogTable
 from logweir.sources.quarantine import rejected_records
+from logweir.sources.tables import Draft
 from logweir.streaming import runner
 
 # The default size of a flush, and about how many records a trigger fetches from each topic at most.
 BATCH_SIZE = 50_000_000
 
+# Starting a Spark job costs more than writing a small flush, so this many flushes share their jobs.
+FLUSHES_PER_JOB = 500
+
 # The column that a log table needs beside the usual ones, to recognise copies of its payloads.
 DIGEST_FIELDS = {"payload_digest": "binary"}
 
@@ -61,6 +66,36 @@ class Retry:
             raise ValueError("a write needs at least one attempt, and a pause is not negative")
 
 
+@dataclass
+class _Flush:
+    """The ranks of a trigger's records that are committed together, and how that went."""
+
+    number: int
+    ranks: range
+    cause: str
+    attempts: int = 0
+    redone: bool = False
+    ended_micros: int = 0
+
+
+def _span(flushes: Sequence[_Flush]) -> range:
+    return range(flushes[0].ranks.start, flushes[-1].ranks.stop)
+
+
+def _batch(trigger: Batch, ranks: range) -> Batch:
+    """Named after its ranks, so a redone trigger skips just the writes that were done."""
+    return Batch(f"{trigger.producer}-{ranks.start}-{ranks.stop}", trigger.number)
+
+
+def _missing_from(journal: Journal, flushes: Sequence[_Flush], trigger: Batch) -> Sequence[_Flush]:
+    """The flushes that a journal has not had from an earlier run of the trigger."""
+    if not any(flush.redone for flush in flushes):
+        return flushes
+    names = journal.producers(f"{trigger.producer}-", trigger.number)
+    reached = max((int(name.rpartition("-")[2]) for name in names), default=0)
+    return [flush for flush in flushes if not flush.redone or flush.ranks.stop > reached]
+
+
 @dataclass(frozen=True)
 class _Flusher:
     table: LogTable
@@ -73,57 +108,110 @@ class _Flusher:
     after_write: Callable[[Batch], None] | None
 
     def __call__(self, decoded: DataFrame, trigger: Batch) -> None:
-        chunks = in_chunks(decoded, self.batch_size, ["appended_at", *RECORD_KEY])
-        with cached(decoded), closing(chunks):
-            for flush_no, (ranks, chunk) in enumerate(chunks):
-                cause = "size" if len(ranks) == self.batch_size else self.cause_unless_full
-                facts = {"trigger_no": trigger.number, "flush_no": flush_no, "cause": cause}
-                # Named after its ranks, so a redone trigger skips just the flushes that were done.
-                batch = Batch(f"{trigger.producer}-{ranks.start}-{ranks.stop}", trigger.number)
-                self._flush(chunk, batch, facts)
+        order = ["appended_at", *RECORD_KEY]
+        with cached(decoded), in_chunks(decoded, self.batch_size, order) as (chunks, rows):
+            due = (_Flush(number, ranks, self._cause(ranks)) for number, ranks in enumerate(chunks))
+            for group in batched(due, FLUSHES_PER_JOB):
+                self._flush_each(group, rows, trigger)
+
+    def _cause(self, ranks: range) -> str:
+        return "size" if len(ranks) == self.batch_size else self.cause_unless_full
+
+    def _flush_each(self, group: Sequence[_Flush], rows: ChunkRows, trigger: Batch) -> None:
+        """Write the files of consecutive flushes in one job, then commit them one by one."""
+        poison = None if self.quarantine else rows(_span(group)).where("reason IS NOT NULL").first()
+        at_end, drafts, unreported = ExitStack(), None, []
+
+        def events(flush: _Flush) -> DataFrame | Draft:
+            nonlocal drafts
+            # A failed attempt may have used up its draft, so a retry writes its own files.
+            if flush.attempts > 1 or len(group) == 1:
+                return self._events_to_store([flush], rows)
+            if drafts is None:
+                rest = self._events_to_store(group[group.index(flush) :], rows)
+                drafts = at_end.enter_context(self.table.drafted_events(rest, "chunk_no"))
+            return drafts(flush.number)
+
+        with at_end:
+            at_end.callback(self._report, unreported, rows, trigger)
+            for flush in group:
+                if poison and poison.chunk_no == flush.number:
+                    place = f"{poison.topic}/{poison.partition_no} at offset {poison.offset_no}"
+                    raise PoisonRecord(f"{place}: {poison.reason}")
+                self._flush(flush, events, rows, trigger)
+                unreported.append(flush)
+                # A restart can make up for a missing report, but it cannot know about retries.
+                if self.after_write or flush.attempts > 1:
+                    self._report(unreported, rows, trigger)
+                    unreported.clear()
                 if self.after_write:
-                    self.after_write(batch)
-
-    def _flush(self, decoded: DataFrame, batch: Batch, facts: dict) -> None:
-        invalid = decoded.where("reason IS NOT NULL")
-        if not self.quarantine and (poison := invalid.first()):
-            place = f"{poison.topic}/{poison.partition_no} at offset {poison.offset_no}"
-            raise PoisonRecord(f"{place}: {poison.reason}")
-        for attempt in range(1, self.retry.attempts + 1):
+                    self.after_write(_batch(trigger, flush.ranks))
+
+    def _flush(
+        self,
+        flush: _Flush,
+        events: Callable[[_Flush], DataFrame | Draft],
+        rows: ChunkRows,
+        trigger: Batch,
+    ) -> None:
+        batch = _batch(trigger, flush.ranks)
+        while True:
+            flush.attempts += 1
             try:
-                self.table.append_events(self._events_to_store(decoded), batch)
-                break
+                flush.redone = self.table.has(batch)
+                self.table.append_events(Draft() if flush.redone else events(flush), batch)
+                flush.ended_micros = time_ns() // 1000
+                return
             except Exception:
-                if attempt == self.retry.attempts:
-                    failure = Batch(f"failed-{uuid.uuid4().hex}", batch.number)
-                    self._log(decoded, failure, facts | {"attempts": attempt}, written=False)
+                if flush.attempts == self.retry.attempts:
+                    flush.ended_micros = time_ns() // 1000
+                    failure = Batch(f"failed-{uuid.uuid4().hex}", trigger.number)
+                    self._log([flush], rows, failure, written=False)
                     raise
                 sleep(self.retry.pause_seconds)
-        if self.quarantine:
-            self.quarantine.append(derive(invalid, deliveries="1"), batch)
-        self._log(decoded, batch, facts | {"attempts": attempt}, written=True)
 
-    def _events_to_store(self, decoded: DataFrame) -> DataFrame:
-        events = decoded.where("reason IS NULL")
+    def _events_to_store(self, flushes: Sequence[_Flush], rows: ChunkRows) -> DataFrame:
+        events = rows(_span(flushes)).where("reason IS NULL")
         if not self.drop_copies:
             return events
         # Unlike a stream's dropDuplicates, this merges copies within each task before the shuffle.
         key = list(DIGEST_FIELDS)
-        return self.table.lacking(events.dropDuplicates(key), key)
+        if len(flushes) == 1:
+            return self.table.lacking(events.dropDuplicates(key), key)
+        earliest = summarize(events, key, event="min_by(struct(*), chunk_no)")
+        return self.table.lacking(earliest.select("event.*"), key)
+
+    def _report(self, done: Sequence[_Flush], rows: ChunkRows, trigger: Batch) -> None:
+        """Quarantine the invalid records of consecutive committed flushes, and log the flushes."""
+        if self.quarantine and (due := _missing_from(self.quarantine, done, trigger)):
+            invalid = rows(_span(due)).where("reason IS NOT NULL")
+            self.quarantine.append(derive(invalid, deliveries="1"), _batch(trigger, _span(due)))
+        if self.flush_log and (due := _missing_from(self.flush_log, done, trigger)):
+            self._log(due, rows, _batch(trigger, _span(due)), written=True)
+
+    def _log(self, flushes: Sequence[_Flush], rows: ChunkRows, batch: Batch, written: bool) -> None:
+        def recorded(fact: str) -> str:
+            facts = ", ".join(repr(getattr(flush, fact)) for flush in flushes)
+            return f"array({facts})[int(chunk_no - {flushes[0].number})]"
 
-    def _log(self, decoded: DataFrame, batch: Batch, facts: dict, written: bool) -> None:
         if self.flush_log:
             counts = summarize(
-                decoded,
-                ["topic"],
-                **{name: repr(fact) for name, fact in facts.items()},
+                rows(_span(flushes)),
+                ["chunk_no", "topic"],
                 records="count(*)",
                 events_written=f"count_if({written} AND reason IS NULL)",
                 decode_errors=f"count_if({written} AND reason IS NOT NULL)",
+            )
+            entries = derive(
+                counts,
+                trigger_no=str(batch.number),
+                flush_no="chunk_no",
+                cause=recorded("cause"),
                 write_errors=f"if({written}, 0, 1)",
-                flushed_at="current_timestamp()",
+                attempts=recorded("attempts"),
+                flushed_at=f"timestamp_micros({recorded('ended_micros')})",
             )
-            self.flush_log.append(counts, batch)
+            self.flush_log.append(entries, batch)
 
 
 def start_writer(
@@ -148,6 +236,9 @@ def start_writer(
     saved after the writes, and a batch that is redone after a crash is not stored twice, provided
     that the size is still the same. Late events go to their own day.
 
+    Each batch is committed and retried on its own. In a backlog, one job writes the files of up to
+    `FLUSHES_PER_JOB` batches ahead, and their rejects and log entries follow the commits together.
+
     Invalid records go to `quarantine`. If that is None, they stop the writer before their batch
     is written. With `drop_copies`, a payload that the table already holds is skipped; the table
     needs the `DIGEST_FIELDS` for that, and is the only state. `after_write` is called between a

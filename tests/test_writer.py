@@ -16,6 +16,7 @@ from logweir.schema import DEFAULT_TOPIC, RECORD_KEY
 from logweir.session import overridden
 from logweir.sources import brokers
 from logweir.sources.datasets import OFFSET_COMMITS, TOPIC_RECORDS
+from logweir.sources.files import Folder
 from logweir.sources.log_table import LogTable
 from logweir.sources.quarantine import rejected_records
 from logweir.streaming import writer
@@ -229,6 +230,96 @@ def test_one_file_is_flushed_in_order_and_a_crash_between_flushes_doubles_nothin
     assert flushes == [(0, "size", 4), (1, "size", 4), (2, "drain", 2)]
 
 
+def messages_per_commit(table: LogTable) -> list[list[str]]:
+    commits = defaultdict(list)
+    for folder in table.writes():
+        commits[folder.batch].append(folder)
+    return sorted(values(table.scan(folders), "message") for folders in commits.values())
+
+
+def test_more_flushes_take_more_commits_but_no_more_jobs(spark, tmp_path):
+    topics = add_file(tmp_path, [record(n, f"m{n:02}") for n in range(40)], TOPIC_RECORDS)
+
+    def jobs(size: int) -> int:
+        table = LogTable(spark, f"{tmp_path}/{size}/logs")
+        places = {n: f"{tmp_path}/{size}/{n}" for n in ("quarantine", "progress", "flush_log")}
+        query = writer.start_writer(spark, topics, table, batch_size=size, **places)
+        query.awaitTermination()
+        assert messages_per_commit(table) == [
+            [f"m{n:02}" for n in range(start, start + size)] for start in range(0, 40, size)
+        ]
+        logged = values(writer.flushes(spark, places["flush_log"]), "flush_no", "records")
+        assert logged == [(flush_no, size) for flush_no in range(40 // size)]
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(query.runId))
+
+    assert 0 < jobs(2) <= jobs(20)
+
+
+def test_a_flush_that_fails_half_way_is_retried_alone_and_whole(
+    spark, tmp_path, table, write, monkeypatch
+):
+    create, markers = table.folder.create, []
+
+    def lose_second_marker(name):
+        markers.append(name)
+        if len(markers) == 2:
+            raise OSError("store unavailable")
+        create(name)
+
+    monkeypatch.setattr(table.folder, "create", lose_second_marker)
+    write(*(record(n, message) for n, message in enumerate("abcde")), batch_size=2)
+    assert messages_per_commit(table) == [["a", "b"], ["c", "d"], ["e"]]
+    flushes = writer.flushes(spark, f"{tmp_path}/flush_log")
+    in_time = [row[1:] for row in values(flushes, "flushed_at", "cause", "attempts", "flush_no")]
+    assert in_time == [("size", 1, 0), ("size", 2, 1), ("drain", 1, 2)]
+    assert not table.folder.names("_draft-*")
+
+
+@pytest.mark.parametrize("broken", ["logs", "quarantine", "flush_log"])
+def test_a_backlog_that_fails_midway_is_stored_and_reported_once(
+    spark, tmp_path, table, write, monkeypatch, broken
+):
+    publish = Folder.publish
+
+    def fail_after_four_commits(folder, draft, name):
+        if folder.path.endswith(broken) and len(table.folder.names("_commits/*")) >= 4:
+            raise OSError("store unavailable")
+        return publish(folder, draft, name)
+
+    monkeypatch.setattr(writer, "FLUSHES_PER_JOB", 3)
+    records = [record(n, "" if n % 2 else f"m{n:02}") for n in range(14)]
+    with monkeypatch.context() as outage:
+        outage.setattr(Folder, "publish", fail_after_four_commits)
+        with pytest.raises(StreamingQueryException, match="store unavailable"):
+            write(*records, batch_size=2)
+    write(batch_size=2)
+    assert messages_per_commit(table) == [[f"m{n:02}"] for n in range(0, 14, 2)]
+    rejects = rejected_records(spark, f"{tmp_path}/quarantine").read()
+    assert values(rejects, "offset_no") == list(range(1, 14, 2))
+    flushes = writer.flushes(spark, f"{tmp_path}/flush_log")
+    logged = values(flushes, "write_errors", "flush_no", "events_written", "decode_errors")
+    gave_up = [(1, 4, 0, 0)] if broken == "logs" else []
+    assert logged == [(0, flush_no, 1, 1) for flush_no in range(7)] + gave_up
+
+
+def test_poison_in_a_backlog_stops_the_writer_at_its_own_flush(spark, tmp_path, table, write):
+    records = [record(n, "" if n in (5, 8) else f"m{n}") for n in reversed(range(10))]
+    for added in (records, []):
+        with pytest.raises(StreamingQueryException, match="offset 5: message is required"):
+            write(*added, batch_size=2, quarantine=None)
+        assert messages_per_commit(table) == [["m0", "m1"], ["m2", "m3"]]
+        assert values(writer.flushes(spark, f"{tmp_path}/flush_log"), "flush_no") == [0, 1]
+    assert not table.folder.names("_draft-*")
+
+
+@pytest.mark.parametrize("table", [writer.DIGEST_FIELDS], indirect=True)
+def test_copies_in_a_backlog_are_stored_by_the_first_flush_that_has_them(table, write):
+    write(record(0, "a"), drop_copies=True)
+    records = [record(n, message) for n, message in enumerate("abcbbcdc", start=1)]
+    write(*records, batch_size=2, drop_copies=True)
+    assert messages_per_commit(table) == [["a"], ["b"], ["c"], ["d"]]
+
+
 def test_a_missing_topic_folder_is_an_error_unless_it_is_awaited(spark, tmp_path, table):
     broker = brokers.FolderBroker(spark, f"{tmp_path}/typo")
     places = {"quarantine": None, "progress": f"{tmp_path}/progress"}
