substring_dedup: narrow the search by anchor windows

Symptom: Removing repeated passages shuffled 7.93 times its input.
Evidence: On 0.51 GB, the 4- and 8-word levels, which only narrow the search, sent a record for every word and made 1,999 of 4,039 MB of shuffle.
Fix: They now send only the short window with the least hash inside each full-length one. All copies of a passage pick the same, so no repeat is missed, and the last level still compares every window that is left.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 824 -> 833 s, shuffle 3.07 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 2.94 -> 3.30 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 4848 -> 4037 s, shuffle 50.76 -> 25.64 GB, spill 0.00 -> 0.00 GB, read 29.55 -> 33.92 GB, longest task 29 -> 39 s, peak JVM execution memory of a task 172 -> 67 MB; with hot keys, at 0.6 GB of input CPU 426 -> 402 s, shuffle 1.21 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.90 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -55,6 +55,17 @@ def merge_spans(
     return names[opens >> 32], opens & 0xFFFFFFFF, closes & 0xFFFFFFFF
 
 
+def sliding_argmin(values: np.ndarray, width: int) -> np.ndarray:
+    """For every run of `width` values, the index of its least one; of equal ones, the first."""
+    indices, covered = np.arange(len(values)), 1
+    while covered < width:
+        step = min(covered, width - covered)
+        indices = np.where(values[step:] < values[:-step], indices[step:], indices[:-step])
+        values = np.minimum(values[step:], values[:-step])
+        covered += step
+    return indices
+
+
 def least_connected(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """For nodes numbered from 0 and edges between them, the least node of each one's component."""
     least = np.arange(size)

@@ -1,12 +1,14 @@
 """Removing passages that an earlier document already has, found by level-wise doubling.
 
 A window of words can only be repeated if all shorter windows inside it are. So the search starts
-with short windows, reduces each document to the stretches in which they all recur elsewhere, and
+with short windows, reduces each document to the stretches around those that recur elsewhere, and
 looks there alone for windows of twice the length. It goes on until no candidate survives or the
 windows are long enough to be removed; any longer repeat is a chain of those.
 
-The earlier levels only narrow the search, so 32 bits of a hash within its bucket are enough for
-them: a false match costs a little work and changes no result. The deciding level compares 128 bits.
+The earlier levels only narrow the search: a false match costs a little work and changes no result.
+So 32 bits of a hash within its bucket are enough for them, and so is one short window of each
+full-length one, its anchor. The words alone decide which that is, so all copies of a window have
+the same anchor and none is missed. The deciding level compares every window left, by 128 bits.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from logweir.llm.arrays import (
     ragged_range,
     run_offsets,
     scrambled,
+    sliding_argmin,
 )
 from logweir.llm.bundles import BUNDLES, bundled, map_buckets
 from logweir.llm.corpus import BLOCK_BYTES, map_blocks, scratch, stage, text_bytes, texts_of
@@ -99,7 +102,7 @@ def _buckets(candidates: DataFrame) -> int:
 
 
 def _repeats(candidates: DataFrame, level: _Level) -> DataFrame:
-    """Per `doc_id`, the `spans` of at least `min_words` words whose windows all recur."""
+    """Per `doc_id`, the `spans` of all windows of `min_words` words around one that recurs."""
     windows = map_blocks(candidates, level.windows, BUNDLES)
     places = map_buckets(windows, level.buckets, level.record, level.repeated_places, BUNDLES)
     schema = f"doc_id bigint, spans {_SPANS}"
@@ -125,6 +128,11 @@ class _Level:
         key = ("key", "<u8", (2,)) if self.exact else ("key", "<u4", (1,))
         return np.dtype([key, *_PLACE, ("settled", "?")])
 
+    @property
+    def slack(self) -> int:
+        """How many words a full-length window has beyond one of this level."""
+        return self.min_words - self.length
+
     def _bucket_of(self, hashes: np.ndarray) -> np.ndarray:
         return (hashes >> np.uint64(32)) * np.uint64(self.buckets) >> np.uint64(32)
 
@@ -141,14 +149,28 @@ class _Level:
         leading = doc_ids == least[equals]
         return leading, ~leading if self.later_only else (least < most)[equals]
 
+    def _keyed(self, words: Words, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and keys of the windows to compare, for the full-length ones at `starts`."""
+        vocabulary, codes = words.encoded()
+
+        def hashed(seed: int) -> np.ndarray:
+            return window_hashes(hashes_of(vocabulary, seed)[codes], self.length)
+
+        if self.exact:
+            return starts, np.column_stack([hashed(seed)[starts] for seed in range(2)])
+        # Neighbours mostly share their least hash, so anchors are few. They are chosen by a
+        # scrambled copy, because hashes that are small themselves would crowd the first buckets.
+        hashes = hashed(0)
+        anchors = sliding_argmin(scrambled(hashes), self.slack + 1)[starts]
+        anchors = anchors[run_offsets(anchors)[:-1]]
+        return anchors, hashes[anchors, np.newaxis]
+
     def windows(self, block: pa.RecordBatch) -> pa.RecordBatch:
         """Bundle the leading windows by their hash, and those already `settled` by document."""
         words = Words.of(block["text"])
-        places, reach = _places(block, words), self.length - 1
+        places, reach = _places(block, words), self.min_words - 1
         starts = np.flatnonzero(places[reach:] - places[: max(0, len(words) - reach)] == reach)
-        vocabulary, codes = words.encoded()
-        hashes = (hashes_of(vocabulary, seed)[codes] for seed in range(2 if self.exact else 1))
-        keys = np.column_stack([window_hashes(each, self.length)[starts] for each in hashes])
+        starts, keys = self._keyed(words, starts)
         doc_ids = block["doc_id"].to_numpy()[places[starts] >> 32]
         leading, settled = map(np.flatnonzero, self._compare(keys, doc_ids))
 
@@ -172,17 +194,16 @@ class _Level:
             yield bundled(places, self._home_of(places["doc_id"]))
 
     def spans(self, parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        """Join each document's consecutive windows into spans of words."""
+        """Join each document's windows into spans of words. An anchor's may overrun the text."""
         places = np.concatenate(list(parts))
         ids, starts, stops = merge_spans(
             places["doc_id"], places["position"], places["position"] + 1
         )
-        ends = stops + self.length - 1
-        long_enough = ends - starts >= self.min_words
-        ids, starts, ends = merge_spans(ids[long_enough], starts[long_enough], ends[long_enough])
-        bounds = [starts.astype(np.int32), ends.astype(np.int32)]
-        spans, offsets = pa.StructArray.from_arrays(bounds, ["start", "end"]), run_offsets(ids)
-        yield pa.record_batch({"doc_id": ids[offsets[:-1]], "spans": lists(spans, offsets)})
+        starts, ends = np.maximum(starts - self.slack, 0), stops + self.min_words - 1
+        ids, starts, ends = merge_spans(ids, starts, ends)
+        offsets = run_offsets(ids)
+        spans = _span_lists(starts, ends, offsets)
+        yield pa.record_batch({"doc_id": ids[offsets[:-1]], "spans": spans})
 
 
 def _at_least(size: int, parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
@@ -197,6 +218,12 @@ def _at_least(size: int, parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.concatenate(held)
 
 
+def _span_lists(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    """Spans as consecutive lists."""
+    bounds = [starts.astype(np.int32), ends.astype(np.int32)]
+    return lists(pa.StructArray.from_arrays(bounds, ["start", "end"]), offsets)
+
+
 def _unpacked(spans: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row, start and end of every span."""
     starts, ends = (field.to_numpy() for field in spans.flatten().flatten())
@@ -220,16 +247,26 @@ def _joined(words: Words, first: np.ndarray, last: np.ndarray) -> pa.Array:
     return pc.binary_join(passages, b" ").view(pa.string())
 
 
+def _within(places: np.ndarray, spans: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last word of each unbroken stretch that the texts have of their spans."""
+    rows, starts, ends = _unpacked(spans)
+    first, stop = (np.searchsorted(places, rows << 32 | bound) for bound in (starts, ends))
+    cuts = np.union1d(np.flatnonzero(np.diff(places) > 1) + 1, np.concatenate([first, stop]))
+    inside = np.searchsorted(first, cuts[:-1], "right") > np.searchsorted(stop, cuts[:-1], "right")
+    return cuts[:-1][inside], cuts[1:][inside] - 1
+
+
 def _narrowed(candidates: DataFrame, repeats: DataFrame) -> DataFrame:
     """The candidates that have repeats, with nothing but those in their texts."""
 
     def narrow(block: pa.RecordBatch) -> pa.RecordBatch:
         words = Words.of(block["text"])
-        rows, starts, ends = _unpacked(block["spans"])
-        first = np.searchsorted(_places(block, words), rows << 32 | starts)
-        text = _joined(words, first, first + (ends - starts) - 1)
+        places = _places(block, words)
+        first, last = _within(places, block["spans"])
+        starts, ends = places[first] & 0xFFFFFFFF, (places[last] & 0xFFFFFFFF) + 1
+        excerpts = _span_lists(starts, ends, np.searchsorted(first, words.offsets))
         return pa.record_batch(
-            {"doc_id": block["doc_id"], "text": text, "excerpts": block["spans"]}
+            {"doc_id": block["doc_id"], "text": _joined(words, first, last), "excerpts": excerpts}
         )
 
     schema = f"doc_id bigint, text string, excerpts {_SPANS}"

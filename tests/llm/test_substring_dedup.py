@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from logweir.llm import queries, substring_dedup
@@ -56,6 +57,29 @@ def test_a_bucket_may_take_its_windows_in_several_helpings(spark, monkeypatch):
     assert outcome(remove_repeats(documents(spark, texts))) == brute_force(texts, 13)
 
 
+@pytest.mark.parametrize(("length", "share"), [(4, 0.2), (8, 0.3)])
+def test_a_narrowing_level_sends_few_windows_and_fills_its_buckets_evenly(length, share):
+    texts = [prose(1000, seed) for seed in range(50)]
+    level = substring_dedup._Level(length, 13, buckets=8, exact=False, later_only=False)
+    bundles = level.windows(pa.record_batch({"doc_id": list(range(50)), "text": texts}))
+    sent = [len(records) // level.record.itemsize for records in bundles["records"].to_pylist()]
+    assert sum(sent) < share * 50_000
+    assert len(sent) == 8 and max(sent) < 1.25 * min(sent)
+
+
+def test_repeats_of_about_one_window_are_found_wherever_they_lie(spark):
+    chance, source = random.Random(11), prose(1500, seed=5).split()
+
+    def quotation() -> str:
+        start, filler = chance.randrange(1480), prose(chance.randrange(25), chance.getrandbits(30))
+        return " ".join([*source[start : start + chance.randrange(4, 17)], *filler.split()])
+
+    texts = {n: " ".join(quotation() for _ in range(chance.randrange(8))) for n in range(300)}
+    expected = brute_force(texts, 13)
+    assert sum(n_removed == 13 for _, n_removed, _ in expected.values()) > 10
+    assert outcome(remove_repeats(documents(spark, texts))) == expected
+
+
 def test_what_is_kept_keeps_its_layout(spark):
     passage = prose(13, seed=3)
     texts = [f" {passage}\n{passage}\n", f"Dear\tall,\n\nsee {passage} and\n  so on"]
