@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.functions.events import LOG_DATE, rejection_reason
 from logweir.operators import payloads, rest
-from logweir.operators.frames import derive, spooled
-from logweir.schema import LOG_FIELDS
+from logweir.operators.frames import aliased, derive, spooled
+from logweir.schema import EVENT_COLUMNS, LOG_FIELDS
 from logweir.session import configure
 from logweir.sources.journal import Journal
 from logweir.sources.log_table import LogTable
 
+# What an archive's write finds out about the invalid logs that it passes over.
+_INVALID_LOGS = {
+    "undated": "count_if(timestamp IS NULL)",
+    "first_micros": "min(if(reason IS NULL, NULL, unix_micros(timestamp)))",
+    "last_micros": "max(if(reason IS NULL, NULL, unix_micros(timestamp)))",
+}
+
 
 def export_rest_bodies(logs: DataFrame, folder: str) -> None:
     """Write each log as one line of JSON that a gateway's REST endpoint takes."""
@@ -26,17 +33,33 @@ def read_rest_bodies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive(logs: DataFrame, folder: str, quarantine: str) -> None:
-    """Write valid logs as one payload per line, in a folder per day, and quarantine the others."""
-    checked = derive(logs, reason=rejection_reason(), log_date=LOG_DATE)
+    """Write valid logs as one payload per line, in a folder per day, and quarantine the others.
+
+    Stored logs are seldom invalid, so only the stretch of time that has any is read a second time.
+    """
+    seen = Observation()
+    # Observed before the shuffle, the figures would be lost whenever no log is valid.
+    by_day = derive(logs, log_date=LOG_DATE).hint("rebalance", "log_date")
     (
-        checked.where("reason IS NULL")
-        .hint("rebalance", "log_date")
+        derive(by_day.select("log_date", *EVENT_COLUMNS), reason=rejection_reason())
+        .observe(seen, *map(F.expr, aliased(_INVALID_LOGS)))
+        .where("reason IS NULL")
         .selectExpr("log_date", f"{payloads.encoded_event()} AS payload")
         .write.partitionBy("log_date")
         .text(folder)
     )
     rejects = Journal(logs.sparkSession, quarantine, {**LOG_FIELDS, "reason": "string"})
-    rejects.append(checked.where("reason IS NOT NULL"))
+    suspects = derive(logs.where(_in_stretch(**seen.get)), reason=rejection_reason())
+    rejects.append(suspects.where("reason IS NOT NULL"))
+
+
+def _in_stretch(undated: int, first_micros: int | None, last_micros: int | None) -> str:
+    """Whether a log's time is within the observed bounds. Parquet skips row groups by this."""
+    conditions = ["timestamp IS NULL"] if undated else []
+    if first_micros is not None:
+        first, last = f"timestamp_micros({first_micros})", f"timestamp_micros({last_micros})"
+        conditions.append(f"timestamp BETWEEN {first} AND {last}")
+    return " OR ".join(conditions) or "false"
 
 
 def restore(folder: str, table: LogTable, quarantine: str) -> None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import uuid
+from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -118,6 +119,21 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
         assert close and key[0] == wanted_key[0], f"got {got}, expected {wanted}"
 
 
+def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """How many rows the tasks of a job took from their scans."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        job()
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for info in jobs for stage in info.stageIds}
+    return sum(core.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan; after the frame has been collected, the one that really ran."""
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

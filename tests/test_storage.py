@@ -33,6 +33,7 @@ from tests.support.rows import (
     log,
     plan_of,
     rows_of,
+    rows_read,
     stored,
     values,
 )
@@ -438,3 +439,42 @@ def test_archives_quarantine_invalid_logs_and_damaged_lines(spark, tmp_path, tab
     assert_same_rows(table.read().select(*EVENT_COLUMNS), [log()])
     for folder, reason in (("invalid", "source.service is required"), ("damaged", "invalid json")):
         assert values(spark.read.parquet(f"{tmp_path}/{folder}"), "reason") == [reason]
+
+
+@pytest.mark.parametrize(("invalid", "read_again"), [([], 0), ([12, 17], 10)])
+def test_an_archive_reads_again_only_where_logs_are_invalid(spark, tmp_path, invalid, read_again):
+    services = ["" if n in invalid else "api" for n in range(30)]
+    logs = [log(id=n, timestamp=at(hours=n), service=name) for n, name in enumerate(services)]
+    for start in range(0, 30, 10):
+        add_file(tmp_path, logs[start : start + 10])
+    arguments = STORED_LOGS.load(spark, tmp_path), f"{tmp_path}/lines", f"{tmp_path}/invalid"
+    assert rows_read(spark, lambda: exports.archive(*arguments)) == 30 + read_again
+    assert values(spark.read.parquet(f"{tmp_path}/invalid"), "id") == invalid
+    assert spark.read.text(f"{tmp_path}/lines").count() == 30 - len(invalid)
+
+
+@pytest.mark.parametrize("valid", [[], [log(host=None, attrs=None)] * 2])
+@pytest.mark.parametrize(
+    "invalid",
+    [
+        [],
+        [log(timestamp=None, reason="timestamp is required")],
+        [
+            *[log(message=None, timestamp=at(microseconds=1), reason="message is required")] * 2,
+            log(log_level="LOUD", timestamp=at(days=-30_000), reason="logLevel is invalid"),
+            log(service=None, timestamp=None, reason="source.service is required"),
+        ],
+    ],
+)
+def test_an_archive_accounts_for_odd_logs_and_for_none(spark, tmp_path, table, valid, invalid):
+    logs = STORED_LOGS.read(spark, add_file(tmp_path, valid + invalid))
+    exports.archive(logs, f"{tmp_path}/lines", f"{tmp_path}/invalid")
+    exports.restore(f"{tmp_path}/lines", table, f"{tmp_path}/damaged")
+    assert_same_rows(table.read().select(*EVENT_COLUMNS), [log()] * len(valid))
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/invalid").drop("segment"), invalid)
+
+
+def test_an_empty_table_has_an_empty_archive(spark, tmp_path, table):
+    exports.archive(table.read(), f"{tmp_path}/lines", f"{tmp_path}/invalid")
+    assert spark.read.text(f"{tmp_path}/lines").isEmpty()
+    assert spark.read.parquet(f"{tmp_path}/invalid").isEmpty()
