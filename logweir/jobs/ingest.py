@@ -2,19 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 
 from logweir.jobs.gateway import run_gateway
+from logweir.session import overridden
 from logweir.sources.brokers import FolderBroker
 from logweir.sources.files import Folder
 from logweir.sources.log_table import LogTable
 from logweir.streaming.writer import start_writer
 
+# Only Spark's second Parquet reader can answer a count from the footers of the files.
+_FROM_FOOTERS = {
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
 
 class CountMismatch(RuntimeError):
     """The table did not grow by the number of events that were published."""
 
 
+def _count(spark: SparkSession, read: Callable[[], DataFrame]) -> int:
+    """Add up the row counts that Parquet files record. Rows behind a filter are still read."""
+    with overridden(spark, _FROM_FOOTERS):
+        return read().count()
+
+
 def ingest(spark: SparkSession, sources: dict[str, str], table: LogTable, folder: str) -> int:
     """Carry the requests at `sources` into the table, and return the number of events stored.
 
@@ -24,13 +39,13 @@ def ingest(spark: SparkSession, sources: dict[str, str], table: LogTable, folder
     if Folder(spark, folder).exists("topics"):
         raise FileExistsError(f"{folder} holds an earlier run")
     broker = FolderBroker(spark, f"{folder}/topics")
-    before = 0 if table.is_empty() else table.read().count()
+    before = 0 if table.is_empty() else _count(spark, table.read)
     run_gateway(spark, sources, broker, f"{folder}/rejected_requests")
     start_writer(
         spark, broker, table, quarantine=f"{folder}/rejected_records", progress=f"{folder}/progress"
     ).awaitTermination()
 
-    published, stored = broker.read().count(), table.read().count() - before
+    published, stored = _count(spark, broker.read), _count(spark, table.read) - before
     if stored != published:
         raise CountMismatch(f"{published} events were published, but {stored} were stored")
     return stored

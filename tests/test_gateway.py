@@ -19,7 +19,17 @@ from logweir.sources.otlp_json import usual_resource_logs
 from logweir.sources.quarantine import RejectedRequests
 from logweir.streaming.gateway import start_gateway
 from tests.support import awkward, plain
-from tests.support.rows import NOON, add_file, assert_same_rows, frame, rows_of, stored, values
+from tests.support.rows import (
+    NOON,
+    add_file,
+    assert_same_rows,
+    frame,
+    log,
+    rows_of,
+    rows_read,
+    stored,
+    values,
+)
 
 
 def decide(channel: str, requests: list[dict], *repair) -> list[dict]:
@@ -408,6 +418,40 @@ def test_ingest_fails_when_the_table_loses_events(spark, tmp_path):
         ingest(spark, sources, LeakyTable(spark, f"{tmp_path}/logs"), f"{tmp_path}/run")
 
 
+# Bodies made up for the tests: one that is accepted, and three that are not.
+GOOD_BODY = '{"timestamp": 1743595200000, "message": "up", "source": {"service": "api"}}'
+BAD_BODIES = [None, "", '{"message": "cut sh']
+
+
+def posted(folder, bodies: list[str | None]) -> dict[str, str]:
+    requests = [{"request_no": n, "received_at": NOON, "body": b} for n, b in enumerate(bodies)]
+    return {"rest": add_file(folder, requests, REST_REQUESTS)}
+
+
+def test_ingest_checks_its_counts_without_reading_the_events_again(spark, tmp_path):
+    sources = posted(tmp_path, [GOOD_BODY] * 200 + BAD_BODIES * 10)
+    table = LogTable(spark, f"{tmp_path}/logs")
+    read = rows_read(spark, lambda: ingest(spark, sources, table, f"{tmp_path}/run"))
+    # The requests, their spool for each sink, the topic, and a row per footer or cached batch.
+    assert 0 <= read - (230 + 2 * 230 + 200) < 20
+    assert table.read().count() == 200
+    rejects = RejectedRequests(spark, f"{tmp_path}/run/rejected_requests").read()
+    assert values(rejects, "request_no") == list(range(200, 230))
+
+
+@pytest.mark.parametrize(
+    ("bodies", "days"),
+    [([], None), (BAD_BODIES, None), ([GOOD_BODY] * 2, None), ([GOOD_BODY, None], 30)],
+)
+def test_ingest_counts_only_what_it_adds(spark, tmp_path, bodies, days):
+    table = LogTable(spark, f"{tmp_path}/logs", retention_days=days, now=NOON)
+    table.append_logs(frame(spark, [log()] * 3))
+    added = ingest(spark, posted(tmp_path, bodies), table, f"{tmp_path}/run")
+    assert added == bodies.count(GOOD_BODY) == table.read().count() - 3
+    rejects = RejectedRequests(spark, f"{tmp_path}/run/rejected_requests").read()
+    assert rejects.count() == len(bodies) - added
+
+
 def test_gateway_needs_a_feed(spark, tmp_path):
     with pytest.raises(ValueError, match="at least one"):
         run_gateway(spark, {}, f"{tmp_path}/topics", f"{tmp_path}/quarantine")
