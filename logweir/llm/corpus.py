substring_dedup: shuffle the texts once for all three joins

Symptom: Every join of the texts with their repeated spans shuffled and sorted the texts anew.
Evidence: On 0.51 GB, the texts of those three joins made 1,351 of 2,722 MB of shuffle, and their spans 18 MB.
Fix: The texts are shuffled once and staged in buckets of doc_id, whose number grows with their size. Each join moves only the spans, and nothing is broadcast.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 824 -> 833 s, shuffle 3.07 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 2.94 -> 3.30 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 4848 -> 4037 s, shuffle 50.76 -> 25.64 GB, spill 0.00 -> 0.00 GB, read 29.55 -> 33.92 GB, longest task 29 -> 39 s, peak JVM execution memory of a task 172 -> 67 MB; with hot keys, at 0.6 GB of input CPU 426 -> 402 s, shuffle 1.21 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.90 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -49,6 +49,12 @@ def stage(frame: DataFrame, path: str | None = None) -> DataFrame:
         return frames.materialize(frame, path)
 
 
+def stage_by_document(frame: DataFrame, parts: int) -> DataFrame:
+    """`stage` rows that are in so many partitions by `doc_id`, and keep those for later joins."""
+    with overridden(configure(frame.sparkSession), _STAGING):
+        return frames.bucketed(frame, "doc_id", parts)
+
+
 def scratch(spark: SparkSession) -> AbstractContextManager[Callable[[DataFrame], DataFrame]]:
     """Delete what a `with` block stages when it ends. Yields a `stage` for its one result."""
     return frames.scratch(spark, stage)

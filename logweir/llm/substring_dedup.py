@@ -33,7 +33,15 @@ from logweir.llm.arrays import (
     sliding_argmin,
 )
 from logweir.llm.bundles import BUNDLES, bundled, map_buckets
-from logweir.llm.corpus import BLOCK_BYTES, map_blocks, scratch, stage, text_bytes, texts_of
+from logweir.llm.corpus import (
+    BLOCK_BYTES,
+    map_blocks,
+    scratch,
+    stage,
+    stage_by_document,
+    text_bytes,
+    texts_of,
+)
 from logweir.llm.words import Words, hashes_of, window_hashes
 from logweir.operators.frames import summarize, union_all
 
@@ -45,6 +53,9 @@ _PLACE = [("position", "<i4"), ("doc_id", "<i8")]
 _WINDOWS_AT_ONCE = 1_000_000
 _SMALLEST_BUCKET_BYTES = 256 * 1024
 
+# A joining task holds the spans of its part of the texts, which has at most this many blocks.
+_BLOCKS_PER_PART = 32
+
 
 def remove_repeats(docs: DataFrame, min_words: int = 13, first_length: int = 4) -> DataFrame:
     """Cut out every word inside a window of `min_words` words that a lesser `doc_id` also has.
@@ -57,22 +68,25 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, first_length: int = 4)
     A null text is empty, and a text shorter than a window stays whole. Texts of any length are
     read to their end. Null and repeated ids are treated as by `corpus.identified`, and other
     columns are ignored.
+
+    The result reads from a staged copy of the texts, which a `scratch` block around it deletes.
     """
     if min(min_words, first_length) < 1:
         raise ValueError("a window has at least one word")
-    texts = texts_of(docs)
+    texts, buckets, parts = _laid_out(texts_of(docs))
     candidates, length = texts, min(first_length, min_words)
     with scratch(docs.sparkSession) as keep:
         while True:
             last = length == min_words
-            level = _Level(length, min_words, _buckets(candidates), exact=last, later_only=last)
+            level = _Level(length, min_words, buckets, exact=last, later_only=last)
             repeats = _repeats(candidates, level)
             if last or repeats.isEmpty():
                 break
-            candidates, length = _narrowed(candidates, repeats), min(2 * length, min_words)
+            candidates, length = _narrowed(candidates, repeats, parts), min(2 * length, min_words)
+            buckets = _buckets(candidates)
         repeats = keep(repeats)
     schema = f"doc_id bigint, n_words bigint, n_removed bigint, removed {_SPANS}, text string"
-    marked = texts.join(repeats, "doc_id", "left")
+    marked = texts.join(repeats.hint("shuffle_hash"), "doc_id", "left")
     return map_blocks(
         marked.selectExpr("doc_id", "text", "coalesce(spans, array()) AS spans"), _cut_out, schema
     )
@@ -85,14 +99,24 @@ def repeat_lengths(docs: DataFrame, first_length: int = 4) -> DataFrame:
     greatest of `first_length`, twice that and so on for which it does. This helps to choose
     `min_words`. Odd rows are treated as by `remove_repeats`.
     """
-    candidates, length, levels = texts_of(docs), first_length, []
+    candidates, buckets, parts = _laid_out(texts_of(docs))
+    length, levels = first_length, []
     while True:
-        level = _Level(length, length, _buckets(candidates), exact=True, later_only=False)
+        level = _Level(length, length, buckets, exact=True, later_only=False)
         repeats = _repeats(candidates, level)
         levels.append(repeats.selectExpr("doc_id", f"{length} AS length"))
         if repeats.isEmpty():
             return summarize(union_all(levels), ["doc_id"], length="max(length)")
-        candidates, length = _narrowed(candidates, repeats), 2 * length
+        candidates, length = _narrowed(candidates, repeats, parts), 2 * length
+        buckets = _buckets(candidates)
+
+
+def _laid_out(texts: DataFrame) -> tuple[DataFrame, int, int]:
+    """Shuffle the texts once for all their joins. Also gives their numbers of buckets and parts."""
+    buckets = _buckets(texts)
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(min(buckets, tasks), math.ceil(buckets / _BLOCKS_PER_PART))
+    return stage_by_document(texts.repartition(parts, "doc_id"), parts), buckets, parts
 
 
 def _buckets(candidates: DataFrame) -> int:
@@ -256,7 +280,7 @@ def _within(places: np.ndarray, spans: pa.ListArray) -> tuple[np.ndarray, np.nda
     return cuts[:-1][inside], cuts[1:][inside] - 1
 
 
-def _narrowed(candidates: DataFrame, repeats: DataFrame) -> DataFrame:
+def _narrowed(candidates: DataFrame, repeats: DataFrame, parts: int) -> DataFrame:
     """The candidates that have repeats, with nothing but those in their texts."""
 
     def narrow(block: pa.RecordBatch) -> pa.RecordBatch:
@@ -270,7 +294,8 @@ def _narrowed(candidates: DataFrame, repeats: DataFrame) -> DataFrame:
         )
 
     schema = f"doc_id bigint, text string, excerpts {_SPANS}"
-    return stage(map_blocks(candidates.join(repeats, "doc_id"), narrow, schema))
+    marked = candidates.join(repeats.hint("shuffle_hash"), "doc_id")
+    return stage_by_document(map_blocks(marked, narrow, schema), parts)
 
 
 def _cut_out(block: pa.RecordBatch) -> pa.RecordBatch:

@@ -84,6 +84,23 @@ def materialize(frame: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def bucketed(frame: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Like `materialize`, in buckets of a key. Joins on that key then shuffle only the other side.
+
+    The frame should be partitioned that way already, or every task writes a file to every bucket.
+    """
+    spark = frame.sparkSession
+    folder, name = _new_place(spark, "stage_")
+    # Unless it may open another file, a task sorts its rows even if they are all of one bucket.
+    with overridden(spark, {"spark.sql.maxConcurrentOutputFileWriters": "2"}):
+        frame.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=folder.location(name))
+    # Only a table can declare buckets. Its files and this scan of them outlast its name.
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 @contextmanager
 def scratch(
     spark: SparkSession, write: Callable[[DataFrame, str], DataFrame] = materialize

@@ -1,15 +1,17 @@
 """Removing repeated passages, against a search of every window."""
 
 import random
+import re
 
 import pyarrow as pa
 import pytest
 
 from logweir.llm import queries, substring_dedup
+from logweir.llm.corpus import map_blocks
 from logweir.llm.substring_dedup import remove_repeats, repeat_lengths
 from logweir.plans.statements import statement_for
 from tests.llm.support import ODD_TEXTS, corpus_sql, documents, odd_documents, prose, words_of
-from tests.support.rows import assert_same_rows, rows_of, values
+from tests.support.rows import assert_same_rows, plan_of, rows_of, values
 
 
 def brute_force(texts: dict, width: int) -> dict:
@@ -80,6 +82,24 @@ def test_repeats_of_about_one_window_are_found_wherever_they_lie(spark):
     assert outcome(remove_repeats(documents(spark, texts))) == expected
 
 
+def test_joins_move_the_spans_and_leave_the_texts_in_place(spark, monkeypatch):
+    plans = []
+
+    def recording(rows, *arguments):
+        plans.append(plan_of(rows))
+        return map_blocks(rows, *arguments)
+
+    monkeypatch.setattr(substring_dedup, "map_blocks", recording)
+    monkeypatch.setattr(substring_dedup, "_SMALLEST_BUCKET_BYTES", 1000)
+    texts, tables = patchwork(40), spark.catalog.listTables()
+    assert outcome(remove_repeats(documents(spark, texts))) == brute_force(texts, 13)
+    joins = [plan for plan in plans if "Join" in plan]
+    assert len(joins) == 3 and spark.catalog.listTables() == tables
+    for plan in joins:
+        assert plan.count("Exchange") == 1 and not re.search("Broadcast|Sort", plan)
+        assert "text#" not in plan.partition("Exchange")[2]
+
+
 def test_what_is_kept_keeps_its_layout(spark):
     passage = prose(13, seed=3)
     texts = [f" {passage}\n{passage}\n", f"Dear\tall,\n\nsee {passage} and\n  so on"]
